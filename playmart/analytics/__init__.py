@@ -1 +1 @@
-"""Reports on the star and on the staged events: audiences, charts, sessions and listening habits."""
+"""Reports on the star and the staged events: audiences, charts, sessions and listening habits."""

@@ -42,9 +42,8 @@ def co_listened_artists(
         "shared",
         "shared / (support_a + support_b - shared) AS similarity",
     )
-    return top_per_group(partners, ["artist"], [F.desc("similarity"), "other_artist"], places).select(
-        "artist", "position", "other_artist", "shared", "similarity"
-    )
+    best = top_per_group(partners, ["artist"], [F.desc("similarity"), "other_artist"], places)
+    return best.select("artist", "position", "other_artist", "shared", "similarity")
 
 
 def frequent_sets(
@@ -89,7 +88,8 @@ def scenes(events: DataFrame) -> DataFrame:
     labels = communities(artists, ties)
     inside = ties
     for end in ("source", "target"):
-        inside = join_on(inside, labels.selectExpr(f"node AS {end}", f"community AS {end}_in"), [end])
+        end_labels = labels.selectExpr(f"node AS {end}", f"community AS {end}_in")
+        inside = join_on(inside, end_labels, [end])
     loyal = (
         inside.where("source_in = target_in")
         .groupBy(F.col("source").alias("node"))
@@ -110,7 +110,9 @@ def scenes(events: DataFrame) -> DataFrame:
     )
 
 
-def similar_listeners(events: DataFrame, threshold: float = 0.5, min_artists: int = 10) -> DataFrame:
+def similar_listeners(
+    events: DataFrame, threshold: float = 0.5, min_artists: int = 10
+) -> DataFrame:
     """Pairs of listeners whose artists overlap by at least ``threshold``; a few may be missed."""
     heard = plays(events, "userid", "artist").selectExpr("userid AS owner", "artist AS item")
     pairs = similar_sets(heard.distinct(), threshold, min_artists)

@@ -99,14 +99,16 @@ def upgrade_steps(events: DataFrame) -> DataFrame:
         ),
         "funnel",
     )
-    counts = progress.groupBy("month").agg(*(F.expr(f"count_if(step = '{s}') AS {s}") for s in steps))
-    medians = exact_median(progress.where("step = 'submitted'"), ["month"], "hours", F.floor("hours"))
+    reached = [F.expr(f"count_if(step = '{step}') AS {step}") for step in steps]
+    counts = progress.groupBy("month").agg(*reached)
+    upgrades = progress.where("step = 'submitted'")
+    medians = exact_median(upgrades, ["month"], "hours", slice_by=F.floor("hours"))
     return counts.join(medians.withColumnRenamed("median", "median_hours"), "month", "left")
 
 
 def profiles(events: DataFrame) -> DataFrame:
     """Each listener's volume, variety, favourite artist and longest run of listening days."""
-    heard = once_each(plays(events, "userid", "ts"))
+    heard = once_each(plays(events, "userid", "ts"), "userid", "artist", "level")
     tastes = (
         heard.groupBy("userid", "artist")
         .agg(F.count("*").alias("plays"), F.expr("count_if(level = 'paid') AS paid_plays"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import month_of, week_of
-from playmart.operators.events import once_each, plays
+from playmart.operators.events import TRACK, once_each, plays
 from playmart.operators.grouping import count_by, with_group_value
 from playmart.operators.joins import join_on
 from playmart.operators.ordering import top_per_group
@@ -64,7 +64,8 @@ def monthly_artist_shares(events: DataFrame, songs: DataFrame) -> DataFrame:
 
     A play that matches several artists is split equally among them, so none is paid out twice.
     """
-    played = keyed_events(once_each(plays(events, "ts", "artist", "song").where("length > 0")))
+    timed = plays(events, "ts", *TRACK).where("length > 0")
+    played = keyed_events(once_each(timed, *TRACK, "length"))
     tracks = count_by(played, [month_of("ts").alias("month"), *MATCH_KEY], "plays")
     catalog = having(keyed_catalog(songs, "artist_id"), *MATCH_KEY, "artist_id")
     credits = with_group_value(catalog, MATCH_KEY, F.count("*").alias("artists"))

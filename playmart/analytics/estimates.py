@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer costs a big shuffle."""
+"""Estimates from summaries of bounded size, where the exact answer costs a big shuffle."""
 
 from __future__ import annotations
 
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from playmart.functions.times import day_of, month_of, seconds_between
 from playmart.operators.events import SESSION, TRACK, plays
 from playmart.operators.rows import having
-from playmart.storage.merging import upsert
+from playmart.storage.merging import rewrite
 from playmart.storage.spec import TableSpec
 from playmart.storage.warehouse import Warehouse
 
-DAILY_LISTENERS = TableSpec("daily_listeners", {"day": "date", "sketch": "binary"}).by_month_of("day")
+DAILY_LISTENERS = TableSpec(
+    "daily_listeners",
+    {"day": "date", "sketch": "binary"},
+).by_month_of("day")
 
 # Sketch sizes as powers of two. The standard errors are 1.1% and 0.8%.
 _ARTIST_SKETCH_BITS = 13
@@ -46,10 +49,10 @@ def merge_daily_listeners(warehouse: Warehouse, events: DataFrame) -> None:
         .agg(F.hll_sketch_agg(F.xxhash64("userid"), _DAY_SKETCH_BITS).alias("sketch"))
     )
 
-    def unite(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.union(new).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    def unite(stored: DataFrame) -> DataFrame:
+        return stored.union(sketches).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
 
-    upsert(warehouse[DAILY_LISTENERS], sketches, unite)
+    rewrite(warehouse[DAILY_LISTENERS], sketches, unite)
 
 
 def period_audiences(daily_listeners: DataFrame) -> DataFrame:

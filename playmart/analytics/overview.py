@@ -24,7 +24,7 @@ def with_user_and_artist(facts: DataFrame, users: DataFrame, artists: DataFrame)
     """
     levels = count_by(users, ["user_id", "level"], "user_rows")
     names = count_by(artists, ["artist_id", "name"], "artist_rows")
-    wanted = facts.join(names, "artist_id", "left_semi")
+    wanted = join_on(facts, artists.select("artist_id").distinct(), ["artist_id"])
     by_level = (
         join_on(count_by(wanted, ["user_id", "artist_id"], "facts"), levels, ["user_id"])
         .groupBy("artist_id", "level")
@@ -88,7 +88,8 @@ def play_totals(events: DataFrame) -> DataFrame:
     from a null value. The eightfold expansion is of one row per listener and month, not of plays.
     """
     month = month_of("ts").alias("month")
-    by_listener = count_by(once_each(plays(events)), [month, "level", "gender", "userid"], "plays")
+    listener = ("level", "gender", "userid")
+    by_listener = count_by(once_each(plays(events), *listener), [month, *listener], "plays")
     return (
         by_listener.cube("month", "level", "gender")
         .agg(

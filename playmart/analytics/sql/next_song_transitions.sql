@@ -8,6 +8,7 @@ SELECT
     artist, song,
     (row_number() OVER (PARTITION BY artist, song ORDER BY times DESC, next_artist, next_song))
         ::INTEGER AS position,
-    next_artist, next_song, times, times / sum(times) OVER (PARTITION BY artist, song) AS probability
+    next_artist, next_song, times,
+    times / sum(times) OVER (PARTITION BY artist, song) AS probability
 FROM transitions
 QUALIFY position <= 3

@@ -5,6 +5,8 @@ SELECT
 FROM (
     SELECT DISTINCT userid, sessionid, ts, artist, song
     FROM staging_events
-    WHERE page = 'NextSong' AND ts IS NOT NULL AND (userid || sessionid || artist || song) IS NOT NULL
+    WHERE page = 'NextSong'
+        AND ts IS NOT NULL
+        AND (userid || sessionid || artist || song) IS NOT NULL
 )
 WINDOW session AS (PARTITION BY userid, sessionid ORDER BY ts, artist, song)

@@ -25,7 +25,7 @@ _LENGTH_LIMIT = 1e18
 
 def daily_outcomes(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Per day, the plays that find one song, several or none, and how near the misses came."""
-    played = keyed_events(once_each(plays(events, "ts")))
+    played = keyed_events(once_each(plays(events, "ts"), *TRACK, "length"))
     tracks = count_by(played, [day_of("ts").alias("day"), *MATCH_KEY], "plays")
     known = count_by(keyed_catalog(having(songs, "song_id"), "song_id"), MATCH_KEY, "songs")
     titles = count_by(known, TRACK, "lengths")
@@ -51,16 +51,18 @@ def daily_outcomes(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def ambiguous_keys(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The match keys that several songs share, with those songs and the plays that they double."""
-    usable = having(songs, "song_id", "title", "artist_name").where(F.abs("duration") < _LENGTH_LIMIT)
     keys = (
-        keyed_catalog(usable, "song_id")
+        keyed_catalog(_named(songs).where(F.abs("duration") < _LENGTH_LIMIT), "song_id")
         .groupBy(*MATCH_KEY)
         .agg(F.sort_array(F.collect_list("song_id")).alias("song_ids"))
         .where("size(song_ids) > 1")
     )
     affected = join_on(keyed_events(plays(events, *TRACK, "length")), keys, MATCH_KEY, "left_semi")
-    return keys.join(count_by(once_each(affected), MATCH_KEY, "plays"), [*MATCH_KEY], "left").selectExpr(
-        "artist AS artist_name", "song AS title", "seconds", "song_ids", "coalesce(plays, 0) AS plays"
+    counts = count_by(once_each(affected, *MATCH_KEY), MATCH_KEY, "plays")
+    return (
+        keys.join(counts, list(MATCH_KEY), "left")
+        .withColumnsRenamed({"artist": "artist_name", "song": "title"})
+        .fillna(0, "plays")
     )
 
 
@@ -73,7 +75,7 @@ def relaxed_matches(events: DataFrame, songs: DataFrame, tolerance: int = 2) ->
     key = ["plain_artist", "plain_title", "seconds"]
     centre = whole_seconds(F.col("duration"))
     nearest = (
-        having(songs, "song_id", "title", "artist_name")
+        _named(songs)
         .where(F.abs("duration") <= _LENGTH_LIMIT)
         .select(
             normalise(F.col("artist_name")).alias("plain_artist"),
@@ -101,17 +103,22 @@ def title_suggestions(
 ) -> DataFrame:
     """For each played title that its artist does not have, that artist's closest one, if close."""
     titles = (
-        having(songs, "song_id", "title", "artist_name")
+        _named(songs)
         .groupBy(F.col("artist_name").alias("scope"), F.col("title").alias("entry"))
         .agg(F.min("song_id").alias("song_id"))
     )
     entries = titles.drop("song_id")
     played = plays(events, *TRACK).select(*TRACK).distinct().toDF("scope", "text")
+    close = near_spellings(played.subtract(entries), entries, max_edits, direct)
     return (
-        join_on(near_spellings(played.subtract(entries), entries, max_edits, direct), titles, entries.columns)
+        join_on(close, titles, entries.columns)
         .groupBy("scope", "text")
         .agg(F.min(F.struct("edits", "song_id", "entry")).alias("best"))
         .selectExpr(
             "scope AS artist", "text AS song", "best.song_id", "best.entry AS title", "best.edits"
         )
     )
+
+
+def _named(songs: DataFrame) -> DataFrame:
+    return having(songs, "song_id", "title", "artist_name")

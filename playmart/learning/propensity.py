@@ -108,7 +108,7 @@ def predict(events: DataFrame, question: Question, cutoff: date) -> DataFrame:
 def evaluate(
     predictions: DataFrame, events: DataFrame, question: Question, cutoff: date
 ) -> DataFrame:
-    """One row that holds the predictions against what happened in the four weeks from the cutoff."""
+    """One row that holds the predictions against what happened in the following four weeks."""
     end = cutoff + timedelta(days=HORIZON_DAYS)
     later = events.where((F.col("ts") >= moment(cutoff)) & (F.col("ts") < moment(end)))
     present = later.where(question.event).selectExpr("userid AS user_id", "true AS present")

@@ -58,7 +58,9 @@ def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_vectors(Dataset(spark, data_dir).events)
 
 
-def _predicted(name: str, events: DataFrame, question: propensity.Question, cutoff: date) -> DataFrame:
+def _predicted(
+    name: str, events: DataFrame, question: propensity.Question, cutoff: date
+) -> DataFrame:
     return _with_report(
         name,
         propensity.predict(events, question, cutoff),
@@ -66,7 +68,9 @@ def _predicted(name: str, events: DataFrame, question: propensity.Question, cuto
     )
 
 
-def _with_report(name: str, result: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _with_report(
+    name: str, result: DataFrame, assess: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Store the result, and beside it, as ``quality.json``, the one row that assesses it."""
     spark = result.sparkSession
     folder = scratch_folder(spark, name)

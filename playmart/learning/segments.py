@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.events import plays
@@ -32,13 +34,14 @@ def segment_listeners(events: DataFrame, segments: int = 4, seed: int = 7) -> Da
     if not found["users"]:
         return shares.withColumn("segment", F.lit(0))
     points = shares.select(array_to_vector(F.array(*DAY_PARTS)).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=100).fit(points)
+    # Unlike the default solver, this one copes with fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, solver="row").fit(points)
     centres = sorted(model.clusterCenters(), key=lambda centre: centre @ range(len(DAY_PARTS)))
-    distances = F.array(
-        *(
-            F.expr(" + ".join(f"pow({part} - {share}D, 2)" for part, share in zip(DAY_PARTS, centre)))
-            for centre in centres
-        )
-    )
+    distances = F.array(*map(_squared_distance, centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return shares.withColumn("segment", nearest.cast("int"))
+
+
+def _squared_distance(centre: Sequence[float]) -> Column:
+    terms = (f"pow({part} - {share}D, 2)" for part, share in zip(DAY_PARTS, centre))
+    return F.expr(" + ".join(terms))

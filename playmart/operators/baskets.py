@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playmart.operators.grouping import count_by, set_fingerprint
 from playmart.operators.joins import join_on, tiled_join
 from playmart.operators.ordering import top_per_group
+from playmart.operators.rows import having
 from playmart.storage.scratch import LoopState, materialize
 
 NARROW_ITEMS = 128
@@ -33,7 +34,7 @@ class Baskets:
         self._rows, found = LoopState("baskets").save(rows, wide=F.count("lone_item"))
         self._has_wide = found["wide"] > 0
         self._narrow = self._rows.where("lone_item IS NULL").select("items")
-        self._wide = self._rows.where("lone_item IS NOT NULL").selectExpr("basket", "lone_item AS item")
+        self._wide = having(self._rows, "lone_item").selectExpr("basket", "lone_item AS item")
 
     def supports(self) -> DataFrame:
         """Each ``item`` with ``support``, the number of baskets that hold it."""
@@ -81,16 +82,17 @@ class Baskets:
             ranked = eligible.join(self.supports(), "item")
             partners = top_per_group(ranked, ["profile"], ["support", "item"], best + 1)
         left, right = (
-            materialize(self._wide.join(items, "item", "left_semi"), "wide").withColumnRenamed("item", n)
-            for items, n in ((eligible, "x"), (partners, "y"))
+            materialize(join_on(self._wide, items, ["item"], "left_semi"), "wide-baskets")
+            for items in (eligible, partners)
         )
-        met = tiled_join(left, right, ["basket"]).where("x != y")
-        return met.selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+        met = tiled_join(left.toDF("basket", "x"), right.toDF("basket", "y"), ["basket"])
+        return met.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
 
     def _add_wide(self, counts: DataFrame, more: DataFrame, min_shared: int) -> DataFrame:
-        """Raise the counts, and those of ``more`` combinations, by the wide baskets holding them."""
+        """Raise the counts, and those of ``more`` combinations, by their wide baskets."""
         names = more.columns
-        candidates = materialize(_sum_shared(counts, more.withColumn("shared", F.lit(0))), "candidates")
+        uncounted = more.withColumn("shared", F.lit(0))
+        candidates = materialize(_sum_shared(counts, uncounted), "combinations")
         degrees = count_by(self._wide, ["item"], "degree")
         # Look only in the wide baskets of the member that is in the fewest.
         probes = candidates

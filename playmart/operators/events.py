@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import HOUR, slot_of
 from playmart.operators.ordering import with_next
 from playmart.operators.rows import having
+from playmart.schemas import EVENT_FIELDS
 
 PLAY_PAGE = "NextSong"
 
@@ -19,6 +20,8 @@ SESSION = ("userid", "sessionid")
 # What the player reports about a song; the catalog may or may not know it.
 TRACK = ("artist", "song")
 
+FINGERPRINT_TYPE = "struct<high:bigint,low:bigint>"
+
 
 def is_play() -> Column:
     """Whether an event is the start of a song."""
@@ -30,9 +33,22 @@ def plays(events: DataFrame, *required: str) -> DataFrame:
     return having(events.where(is_play()), *required)
 
 
-def once_each(events: DataFrame) -> DataFrame:
-    """Each event once, however often and on whichever days it was delivered."""
-    return events.drop("log_date").distinct()
+def once_each(events: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and ``ts`` of each event once, however often it was delivered."""
+    return with_fingerprint(events, *columns).distinct().drop("fingerprint")
+
+
+def with_fingerprint(events: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and ``ts``, with a 128-bit ``fingerprint`` in place of the other fields.
+
+    Telling events apart takes all their fields, but a shuffle or a stored table need not carry
+    them: this is a fifth of the bytes. Spark's hash skips nulls, so which fields are null is hashed
+    too.
+    """
+    kept = list(dict.fromkeys([*columns, "ts"]))
+    others = "".join(f", {c} IS NULL, {c}" for c in EVENT_FIELDS if c not in kept)
+    halves = f"xxhash64(1{others}) AS high, xxhash64(2{others}) AS low"
+    return events.selectExpr(*kept, f"struct({halves}) AS fingerprint")
 
 
 def plays_in_order(events: DataFrame, item: Sequence[str] = TRACK) -> DataFrame:

@@ -85,8 +85,8 @@ def communities(
     most beyond chance, which raises modularity (Barber and Clark, 2009). It ends when the share
     ``settled`` of the nodes would rather stay.
     """
-    weighted = edges.selectExpr("source AS node", "target", "weight")
-    links = materialize(with_group_value(weighted, ["node"], F.sum("weight").alias("degree")), "links")
+    weighted = with_group_value(edges, ["source"], F.sum("weight").alias("degree"))
+    links = materialize(weighted.withColumnRenamed("source", "node"), "community-links")
     labels = links.selectExpr("node", "degree", "node AS community").distinct()
     state = LoopState("communities")
     labels, graph = state.save(labels, volume=F.expr("coalesce(sum(degree), 1)"))
@@ -113,7 +113,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return (
         with_group_value(edges, ["high"], F.min("low").alias("parent"))
         .selectExpr(
-            "if(low = parent, high, low) AS high", "parent AS low", "moved OR low != parent AS moved"
+            "if(low = parent, high, low) AS high",
+            "parent AS low",
+            "moved OR low != parent AS moved",
         )
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))
@@ -149,6 +151,9 @@ def _move_nodes(links: DataFrame, labels: DataFrame, volume: int, number: int) -
             F.expr("max(if(own, community, NULL)) AS current"),
         )
         .selectExpr(
-            "node", "degree", f"if({rests}, current, best) AS community", "best = current AS content"
+            "node",
+            "degree",
+            f"if({rests}, current, best) AS community",
+            "best = current AS content",
         )
     )

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equally named keys, nulls being equal, in a shape whose skew Spark can split.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from
@@ -51,4 +53,5 @@ def tiled_join(
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile_key = [*keys, "_left", "_right"]
     left_tiles = spread(left, "_left", "_right").repartition(tasks, *tile_key)
-    return left_tiles.join(spread(right, "_right", "_left"), tile_key).drop("_left", "_right")
+    right_tiles = spread(right, "_right", "_left").repartition(tasks, *tile_key)
+    return left_tiles.join(right_tiles, tile_key).drop("_left", "_right")

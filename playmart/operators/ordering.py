@@ -36,14 +36,19 @@ def with_next(
 
     The order must not tie within a group.
     """
-    return _with_neighbour(rows, keys, order, slice_by, F.asc, "next")
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column
-) -> DataFrame:
-    """Add ``previous``, the counterpart of ``with_next``."""
-    return _with_neighbour(rows, keys, order, slice_by, F.desc, "previous")
+    following = F.lead(F.struct(*order))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    marked = rows.withColumn("_slice", slice_by).withColumns(
+        {"next": following.over(in_slice), "_opens": F.row_number().over(in_slice) == 1}
+    )
+    # Among the first and last rows of all slices, a last row is followed by the next slice's first.
+    bridged = (
+        marked.where("_opens OR next IS NULL")
+        .withColumn("_bridge", following.over(Window.partitionBy(*keys).orderBy(*order)))
+        .where("next IS NULL")
+        .select(*rows.columns, "_bridge")
+    )
+    return marked.where("next IS NOT NULL").select(*rows.columns, "next").union(bridged)
 
 
 def with_running_total(
@@ -51,10 +56,11 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row, and over its whole group.
 
-    They are named ``running_total`` and ``group_total``. Keys must not be null.
+    They are named ``running_total`` and ``group_total``. Keys must not be null; without any, all
+    rows are one group. A group's slice totals, one row each, are added up in one task.
     """
     sliced = rows.withColumn("_slice", slice_by)
-    slices = Window.partitionBy(*keys or [F.isnull("_slice")])
+    slices = Window.partitionBy(*keys)
     totals = sliced.groupBy(*keys, "_slice").agg(F.sum(amount).alias("_total"))
     carried = totals.select(
         *keys,
@@ -106,22 +112,3 @@ def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     )
     index = F.expr("_serial + _shift").alias(name)
     return ordered.join(F.broadcast(shifts), "_range").select(index, *rows.columns)
-
-
-def _with_neighbour(rows, keys, order, slice_by, direction, name) -> DataFrame:
-    sort = [direction(column) for column in order]
-    neighbour = F.lead(F.struct(*order))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*sort)
-    marked = rows.withColumn("_slice", slice_by).withColumns(
-        {name: neighbour.over(in_slice), "_opens": F.row_number().over(in_slice) == 1}
-    )
-    closes = F.isnull(name)
-    bridged = (
-        marked.where(F.col("_opens") | closes)
-        .withColumns(
-            {"_closes": closes, name: neighbour.over(Window.partitionBy(*keys).orderBy(*sort))}
-        )
-        .where("_closes")
-    )
-    columns = [*rows.columns, name]
-    return marked.where(~closes).select(*columns).union(bridged.select(*columns))

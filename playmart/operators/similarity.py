@@ -114,7 +114,8 @@ def _meet_by_deletion(texts: DataFrame, entries: DataFrame, deletions: int) -> D
 def _deletion_variants(rows: DataFrame, column: str, deletions: int) -> DataFrame:
     # The rows multiply hundredfold below, so they are spread out while they are still few.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = rows.repartition(tasks, f"{column}_id").selectExpr("*", f"{column} AS rest", "1 AS at")
+    spread = rows.repartition(tasks, f"{column}_id")
+    variants = spread.selectExpr("*", f"{column} AS rest", "1 AS at")
     for _ in range(deletions):
         # Deletions go from left to right; one past the end deletes nothing.
         variants = variants.withColumn("at", F.expr("explode(sequence(at, length(rest) + 1))"))

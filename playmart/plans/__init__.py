@@ -1 +1 @@
-"""The load plans: from landed files to staging, from staging to the star, and keeping it current."""
+"""The load plans: from landed files to staging, on to the star, and keeping the star current."""

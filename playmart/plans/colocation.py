@@ -1,40 +1,36 @@
 """Storing facts and users bucketed alike on the user, so that joining them needs no shuffle.
 
-Spark reads a bucket in one task. An account with more facts than one task should read, such as a
-shared login, is therefore stored apart, in files that any number of tasks can read.
+Spark reads a bucket in one task. An account that would swamp its bucket, such as a shared login,
+is therefore stored in a tier of its own, in files that any number of tasks can read.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_on
-from playmart.operators.rows import having
+from playmart.operators.grouping import count_by
+from playmart.operators.rows import having, union_all
 from playmart.schemas import SONGPLAYS, USERS
 from playmart.session import in_parallel
 from playmart.storage.files import Folder
 from playmart.storage.spec import TableSpec, ddl
 
-ROWS_PER_TASK = 20_000_000
-
-# A heavy user also holds more than one in this many rows, which bounds how many there are.
-_HEAVY_SHARE = 10_000
 _LAYOUT_FILE = "layout.json"
 
 
-def heavy_users(rows: DataFrame, column: str, rows_per_task: int = ROWS_PER_TASK) -> list[str]:
-    """The users, fewer than 10,000, who have more rows than one task should read."""
+def heavy_users(rows: DataFrame, column: str, buckets: int, min_rows: int = 250_000) -> list[str]:
+    """The users with more rows than two average buckets: at most half as many as the buckets."""
     total = rows.count()
-    if total <= rows_per_task:
+    if total <= min_rows:
         return []
-    counts = having(rows, column).groupBy(column).count()
-    heavy = counts.where(F.col("count") > max(rows_per_task, total // _HEAVY_SHARE))
+    counts = count_by(having(rows, column), [column], "rows")
+    heavy = counts.where(F.col("rows") > max(min_rows, 2 * total / buckets))
     return sorted(row[column] for row in heavy.collect())
 
 
@@ -48,7 +44,7 @@ class ColocatedPlays:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)
-        self._database = f"playmart_{hashlib.sha256(self._folder.uri.encode()).hexdigest()[:16]}"
+        self.database = f"playmart_{hashlib.sha256(self._folder.uri.encode()).hexdigest()[:16]}"
 
     def store(
         self, facts: DataFrame, users: DataFrame, buckets: int, heavy: Sequence[str] = ()
@@ -57,40 +53,37 @@ class ColocatedPlays:
         self._create_database()
         tables = ((SONGPLAYS, facts), (USERS, users))
         in_parallel(self._spark, [partial(self._write, *t, buckets, heavy) for t in tables])
-        self._folder.write_text(_LAYOUT_FILE, json.dumps({"buckets": buckets, "heavy": len(heavy)}))
+        self._folder.write_text(_LAYOUT_FILE, json.dumps({"buckets": buckets}))
 
     def table(self, spec: TableSpec) -> DataFrame:
         """One of the two tables, with its bucketing known to Spark and a ``tier`` column."""
-        name = f"{self._database}.{spec.name}"
+        name = f"{self.database}.{spec.name}"
         if not self._spark.catalog.tableExists(name):
+            buckets = json.loads(self._folder.read_text(_LAYOUT_FILE))["buckets"]
             self._create_database()
             self._spark.sql(
                 f"CREATE TABLE {name} ({ddl(spec.columns)}, tier string) USING parquet "
                 f"PARTITIONED BY (tier) CLUSTERED BY (user_id) SORTED BY (user_id) "
-                f"INTO {self._layout()['buckets']} BUCKETS LOCATION {self._folder / spec.name!r}"
+                f"INTO {buckets} BUCKETS LOCATION {self._folder / spec.name!r}"
             )
             self._spark.catalog.recoverPartitions(name)
         return self._spark.table(name)
 
-    def joined(self) -> DataFrame:
-        """Each fact with every ``users`` row of its user; ``level`` is that row's."""
-        facts, users = self.table(SONGPLAYS).drop("level"), self.table(USERS)
-
-        def tier(rows: DataFrame, name: str) -> DataFrame:
-            return rows.where(f"tier = '{name}'").drop("tier")
-
-        pairs = tier(facts, "regular").join(tier(users, "regular").hint("merge"), "user_id")
-        if self._layout()["heavy"]:
-            # Comparing null-safely hides the bucketing, so that Spark splits the heavy files.
-            heavy_facts, owners = tier(facts, "heavy"), tier(users, "heavy")
-            pairs = pairs.unionByName(join_on(heavy_facts, owners, ["user_id"]))
-        return pairs
+    def per_user(self, report: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Run ``report(facts, users)``, which must not mix users, on each tier."""
+        specs = (SONGPLAYS, USERS)
+        tiers = [[self.table(spec).where("tier = 'regular'").drop("tier") for spec in specs]]
+        heavy = [self._folder.glob(f"{spec.name}/tier=heavy") for spec in specs]
+        if all(heavy):
+            tiers.append([self._spark.read.parquet(self._folder / found[0]) for found in heavy])
+        return union_all(report(*tier) for tier in tiers)
 
     def _write(self, spec: TableSpec, rows: DataFrame, buckets: int, heavy: Sequence[str]) -> None:
-        is_heavy = F.col("user_id").isin(*heavy)
+        user = F.col("user_id")
+        is_heavy = user.isin(*heavy)
         # Hashing the user as the writer does gives each task one bucket, and so one file.
-        writer = F.when(is_heavy, F.xxhash64(*rows.columns).cast("string")).otherwise(F.col("user_id"))
-        rows = rows.repartition(buckets, writer)
+        task_key = F.when(is_heavy, F.xxhash64(*rows.columns).cast("string")).otherwise(user)
+        rows = rows.repartition(buckets, task_key)
         if spec.identity and spec.identity not in rows.columns:
             rows = rows.withColumn(spec.identity, F.monotonically_increasing_id())
         (
@@ -98,22 +91,26 @@ class ColocatedPlays:
             .write.partitionBy("tier")
             .bucketBy(buckets, "user_id")
             .sortBy("user_id")
-            .saveAsTable(f"{self._database}.{spec.name}", "parquet", path=self._folder / spec.name)
+            .saveAsTable(f"{self.database}.{spec.name}", "parquet", path=self._folder / spec.name)
         )
 
     def _create_database(self) -> None:
-        self._spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {self._folder.uri!r}"
-        )
+        # Dropping a database removes its location, so the data must lie outside that.
+        location = self._folder / "_database"
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location!r}")
 
-    def _layout(self) -> dict:
-        return json.loads(self._folder.read_text(_LAYOUT_FILE))
 
+def listening_by_user(facts: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user and level, the pairs of a fact and a users row, their songs and the last play.
 
-def listening_by_user(pairs: DataFrame) -> DataFrame:
-    """Per user and level, the joined rows, the different songs and the time of the last play."""
-    return pairs.groupBy("user_id", "level").agg(
-        F.count("*").alias("pairs"),
+    Both sides are counted within their buckets first, so many rows on both never multiply.
+    """
+    listening = facts.groupBy("user_id").agg(
+        F.count("*").alias("facts"),
         F.count_distinct("song_id").alias("songs"),
         F.max("start_time").alias("last_play"),
     )
+    levels = count_by(users, ["user_id", "level"], "user_rows")
+    return listening.join(levels.hint("merge"), "user_id").selectExpr(
+        "user_id", "level", "facts * user_rows AS pairs", "songs", "last_play"
+    )

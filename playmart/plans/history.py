@@ -6,16 +6,15 @@ back. So each user's distinct moments and levels are stored too, as *sightings*.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import DAY, moment, slot_of
+from playmart.functions.times import day_of
 from playmart.operators.joins import join_on
-from playmart.operators.ordering import with_next, with_previous, with_running_total
 from playmart.operators.rows import having, project
 from playmart.plans.incremental import DIMENSION_BUCKETS
-from playmart.storage.merging import append_new, folders_since, upsert
-from playmart.storage.scratch import materialize
+from playmart.session import in_parallel
+from playmart.storage.merging import rewrite, stored_since
 from playmart.storage.spec import TableSpec
 from playmart.storage.warehouse import Warehouse
 
@@ -49,30 +48,66 @@ def update_level_history(
     if earliest is None:
         return
     sightings = warehouse[LEVEL_SIGHTINGS]
-    append_new(sightings, batch)
-    recent = sightings.read(folders_since(sightings, earliest)).where(F.col("ts") >= moment(earliest))
+    recent = stored_since(sightings, earliest)
+    unseen = join_on(batch.distinct(), recent, batch.columns, "left_anti")
+    since = batch.groupBy("user_id").agg(F.min("ts").alias("since"))
 
-    def redo(stored: DataFrame, since: DataFrame) -> DataFrame:
+    def redo(stored: DataFrame) -> DataFrame:
         settled = join_on(stored, since, ["user_id"]).where("valid_from < since")
         unsettled = join_on(recent, since, ["user_id"]).where("ts >= since").drop("since")
-        known = unsettled.unionByName(settled.selectExpr("user_id", "valid_from AS ts", "level"))
-        others = join_on(stored, since, ["user_id"], "left_anti")
-        return others.unionByName(level_periods(known))
+        known = batch.union(unsettled).union(settled.select("user_id", "valid_from", "level"))
+        return join_on(stored, since, ["user_id"], "left_anti").union(level_periods(known))
 
-    upsert(warehouse[spec], batch.groupBy("user_id").agg(F.min("ts").alias("since")), redo)
+    in_parallel(
+        warehouse.spark,
+        [lambda: sightings.append(unseen), lambda: rewrite(warehouse[spec], batch, redo)],
+    )
 
 
 def level_periods(sightings: DataFrame) -> DataFrame:
-    """Each user's runs of one level. Of several levels at one moment, the greatest counts."""
-    user, order, day = ["user_id"], ["ts", "level"], slot_of("ts", DAY)
-    moments = sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    changes = with_previous(moments, user, order, day).where("NOT (previous.level <=> level)")
-    starts = materialize(changes.drop("previous"), "level-changes")
-    periods = with_running_total(with_next(starts, user, order, day), user, order, day, F.lit(1))
-    return periods.selectExpr(
+    """Each user's runs of one level. Of several levels at one moment, the greatest counts.
+
+    Runs are found within each day, in parallel, and then joined up through one row per user and
+    day, so an account that changes level with every event is never sorted in one task.
+    """
+    in_day = Window.partitionBy("user_id", "day").orderBy("ts")
+    runs = (
+        sightings.groupBy("user_id", "ts")
+        .agg(F.max("level").alias("level"))
+        .withColumn("day", day_of("ts"))
+        .withColumn("before", F.lag("level").over(in_day))
+        .where("NOT before <=> level")
+        .withColumns({"run": F.row_number().over(in_day), "until": F.lead("ts").over(in_day)})
+    )
+    return (
+        runs.join(_day_links(runs), ["user_id", "day"])
+        .where("run > carried_over")
+        .selectExpr(
+            "user_id",
+            "int(earlier_periods + run - carried_over) AS version",
+            "level",
+            "ts AS valid_from",
+            "coalesce(until, next_change) AS valid_to",
+        )
+    )
+
+
+def _day_links(runs: DataFrame) -> DataFrame:
+    """Per user and day: 1 if its first run only continues a period, and the periods around it."""
+    days = runs.groupBy("user_id", "day").agg(
+        F.expr("min(struct(ts, level, until)) AS first"),
+        F.expr("max(struct(run, level)) AS last"),
+    )
+    forward = Window.partitionBy("user_id").orderBy("day")
+    backward = Window.partitionBy("user_id").orderBy(F.desc("day"))
+    others = (Window.unboundedPreceding, -1)
+    continues = F.lag("last.level").over(forward).eqNullSafe(F.col("first.level"))
+    begun = F.sum(F.expr("last.run - carried_over")).over(forward.rowsBetween(*others))
+    first_change = F.expr("if(carried_over = 1, first.until, first.ts)")
+    return days.withColumn("carried_over", continues.cast("int")).select(
         "user_id",
-        "CAST(running_total AS int) AS version",
-        "level",
-        "ts AS valid_from",
-        "next.ts AS valid_to",
+        "day",
+        "carried_over",
+        F.coalesce(begun, F.lit(0)).alias("earlier_periods"),
+        F.min(first_change).over(backward.rowsBetween(*others)).alias("next_change"),
     )

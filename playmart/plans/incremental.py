@@ -20,7 +20,7 @@ from playmart.operators.rows import project, union_all
 from playmart.plans.star import USER_COLUMNS, song_candidates, songplay_candidates
 from playmart.schemas import SONGPLAYS, SONGS, USERS
 from playmart.session import small_frame
-from playmart.storage.merging import append_new, upsert
+from playmart.storage.merging import append_new, rewrite
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
@@ -80,7 +80,7 @@ def merge_users(
         F.lit(number).alias("inserted_batch"),
         F.lit(number).alias("updated_batch"),
     )
-    upsert(warehouse[spec], changes, _combine_users, batch)
+    rewrite(warehouse[spec], changes, lambda stored: _one_per_user(stored.union(changes)), batch)
 
 
 def merge_songs(warehouse: Warehouse, songs: DataFrame, spec: TableSpec = CURRENT_SONGS) -> None:
@@ -91,12 +91,12 @@ def merge_songs(warehouse: Warehouse, songs: DataFrame, spec: TableSpec = CURREN
     rows = spec.conform(songs).distinct()
     changes = first_per_key(spec.accepted(rows), spec.key).drop("variants")
 
-    def replace_delivered(stored: DataFrame, _: DataFrame) -> DataFrame:
+    def replace_delivered(stored: DataFrame) -> DataFrame:
         kept = join_on(spec.accepted(stored), changes, [spec.key], "left_anti")
         incomplete = stored.union(rows).where(spec.is_rejected()).distinct()
         return union_all([kept, changes, incomplete])
 
-    upsert(warehouse[spec], rows, replace_delivered)
+    rewrite(warehouse[spec], rows, replace_delivered)
 
 
 def song_merge_actions(before: DataFrame, after: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def restate_days(warehouse: Warehouse, events: DataFrame, new_events: DataFrame)
         .join(F.broadcast(small_frame(spark, zip(days), "day date")), "day", "left_semi")
     )
     summary = (
-        once_each(touched)
+        once_each(touched, "day", "userid")
         .groupBy("day")
         .agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
     )
@@ -144,12 +144,11 @@ def restate_days(warehouse: Warehouse, events: DataFrame, new_events: DataFrame)
     return days
 
 
-def _combine_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _one_per_user(rows: DataFrame) -> DataFrame:
     # The batch number breaks the last tie, so a repeat of the winning play updates nothing.
     values = ("first_name", "last_name", "gender", "level", "updated_batch", "last_ts")
     return (
-        stored.unionByName(changes)
-        .groupBy("user_id")
+        rows.groupBy("user_id")
         .agg(
             F.min(F.struct(latest_first("last_ts"), *values)).alias("winner"),
             F.min("first_ts").alias("first_ts"),

@@ -72,15 +72,18 @@ def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: staging.import_staged(warehouse, data.events, data.songs),
         ],
     )
-    before = warehouse.row_counts(STAGING_TABLES).selectExpr("table_name", "row_count AS rows_before")
+
+    def stored_rows(name: str) -> DataFrame:
+        return warehouse.row_counts(STAGING_TABLES).selectExpr("table_name", f"row_count AS {name}")
+
+    before = stored_rows("rows_before")
     loads = staging.stage(warehouse, logs.uri, songs.uri)
     added = small_frame(
         spark,
         [(name, load.rows, load.rejected) for name, load in loads.items()],
         "table_name string, rows_added bigint, bad_records bigint",
     )
-    after = warehouse.row_counts(STAGING_TABLES).selectExpr("table_name", "row_count AS rows_after")
-    return before.join(added, "table_name").join(after, "table_name")
+    return before.join(added, "table_name").join(stored_rows("rows_after"), "table_name")
 
 
 def map_jsonpaths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ def load_star(
                 if isinstance(unused, Draft):
                     unused.folder.discard()
             raise outcome
-        table.publish(outcome, replacing=table.folders() if mode == "overwrite" else (), batch=batch)
+        replaced = table.folders() if mode == "overwrite" else ()
+        table.publish(outcome, replacing=replaced, batch=batch)
     return drafts
 
 
@@ -103,11 +104,12 @@ def run_etl(
     rules: StarRules = StarRules(),
     mode: Mode = "append",
     strict: bool = False,
+    load_id: str | None = None,
 ) -> None:
     """The whole job: create the tables, stage both sources and load the star from staging."""
     warehouse.create_tables()
-    stage(warehouse, log_folder, song_folder, prefixes=prefixes, strict=strict)
-    load_star(warehouse, staged_star(warehouse, rules), mode=mode, strict=strict)
+    stage(warehouse, log_folder, song_folder, prefixes=prefixes, strict=strict, load_id=load_id)
+    load_star(warehouse, staged_star(warehouse, rules), mode=mode, strict=strict, load_id=load_id)
 
 
 def _try_draft(table: Table, star: Star) -> Draft | Exception:

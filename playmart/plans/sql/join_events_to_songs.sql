@@ -1,4 +1,5 @@
-SELECT ts, userid, page, artist, song, length::BIGINT AS seconds, song_id, artist_id, artist_location
+SELECT
+    ts, userid, page, artist, song, length::BIGINT AS seconds, song_id, artist_id, artist_location
 FROM staging_events
 JOIN (
     SELECT DISTINCT

@@ -3,7 +3,9 @@ WITH cleaned AS (
     SELECT
         *,
         list_transform(
-            doc ->> ['num_songs', 'artist_id', 'artist_location', 'artist_name', 'song_id', 'title'],
+            doc ->> [
+                'num_songs', 'artist_id', 'artist_location', 'artist_name', 'song_id', 'title'
+            ],
             lambda value: ${cleaned_text}
         ) AS t
     FROM ${song_file_values}

@@ -1,12 +1,14 @@
 """Loading landed JSON files into the staging tables.
 
 Loads append and do not deduplicate. A bad record goes to the table's quarantine with its file,
-its text and the reason; under ``strict`` it fails the load instead.
+its text and the reason; under ``strict`` it fails the load instead. A load returns what it added,
+or nothing if a load of the same ``load_id`` has run before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from playmart.sources import landing
 from playmart.sources.mapping import EVENT_KEYS, SONG_KEYS, KeyMapping
 from playmart.sources.records import parse_events, parse_songs
 from playmart.storage.scratch import materialize
-from playmart.storage.table import Draft, Table
+from playmart.storage.table import Batch, Draft, Table
 from playmart.storage.warehouse import Warehouse
 
 # Spark holds the listing of all files of one scan in memory.
@@ -30,12 +32,23 @@ class BadRecordsError(ValueError):
     """A strict load met records that it cannot take, and loaded nothing."""
 
 
+class _FolderOutcome(NamedTuple):
+    run: int
+    files: int
+    bad_files: int
+
+
 def load_logs(
-    warehouse: Warehouse, folder: str, *, keys: KeyMapping = EVENT_KEYS, strict: bool = False
-) -> Draft:
+    warehouse: Warehouse,
+    folder: str,
+    *,
+    keys: KeyMapping = EVENT_KEYS,
+    strict: bool = False,
+    load_id: str | None = None,
+) -> Draft | None:
     """Append every log file below the folder to ``staging_events``."""
     records = parse_events(landing.read_log_lines(warehouse.spark, folder), keys)
-    return _load(warehouse[STAGING_EVENTS], records, strict)
+    return _load(warehouse[STAGING_EVENTS], records, strict, load_id)
 
 
 def load_songs(
@@ -45,17 +58,19 @@ def load_songs(
     prefixes: int | None = None,
     keys: KeyMapping = SONG_KEYS,
     strict: bool = False,
-) -> Draft:
+    load_id: str | None = None,
+) -> Draft | None:
     """Append the song files below the folder to ``staging_songs``.
 
     With ``prefixes``, only that many three-letter folders are read, from ``A/A/A`` on, and 0
     stands for all of them.
     """
+    spark = warehouse.spark
     if prefixes is None:
-        files = landing.read_song_files(warehouse.spark, folder)
+        files = landing.read_song_files(spark, folder)
     else:
-        files = landing.read_song_prefixes(warehouse.spark, folder, landing.first_prefixes(prefixes))
-    return _load(warehouse[STAGING_SONGS], _parse_small_files(files, keys), strict)
+        files = landing.read_song_prefixes(spark, folder, landing.first_prefixes(prefixes))
+    return _load(warehouse[STAGING_SONGS], _parse_small_files(files, keys), strict, load_id)
 
 
 def stage(
@@ -67,14 +82,16 @@ def stage(
     event_keys: KeyMapping = EVENT_KEYS,
     song_keys: KeyMapping = SONG_KEYS,
     strict: bool = False,
-) -> dict[str, Draft]:
-    """Load both sources side by side, and say per table what was added."""
+    load_id: str | None = None,
+) -> dict[str, Draft | None]:
+    """Load both sources side by side, each all or nothing, and say per table what was added."""
+    options = {"strict": strict, "load_id": load_id}
     logs, songs = in_parallel(
         warehouse.spark,
         [
-            lambda: load_logs(warehouse, log_folder, keys=event_keys, strict=strict),
+            lambda: load_logs(warehouse, log_folder, keys=event_keys, **options),
             lambda: load_songs(
-                warehouse, song_folder, prefixes=prefixes, keys=song_keys, strict=strict
+                warehouse, song_folder, prefixes=prefixes, keys=song_keys, **options
             ),
         ],
     )
@@ -97,22 +114,25 @@ def load_song_folders(
     folder: str,
     *,
     stop_after: str = landing.ALL_PREFIXES[-1],
+    retry_failed: bool = False,
     files_per_commit: int = FILES_PER_COMMIT,
 ) -> None:
     """Load each prefix that no earlier run has decided, whole or, if it has a bad file, not at all.
 
     Prefixes are taken alphabetically, many to a Spark job. Their rows and the record of their
     outcome are one commit, so a run can stop anywhere and the next neither skips nor repeats one.
+    Once the bad files are mended, ``retry_failed`` gives their prefixes another go.
     """
     table = warehouse[STAGING_SONGS]
-    decided = dict(table.notes().get(_DECIDED_FOLDERS, {}))
-    run = 1 + max((outcome["run"] for outcome in decided.values()), default=0)
-    pending = [p for p in landing.ALL_PREFIXES if p <= stop_after and p not in decided]
+    decided = _decided_folders(table)
+    run = 1 + max((outcome.run for outcome in decided.values()), default=0)
+    done = {prefix for prefix, found in decided.items() if not (retry_failed and found.bad_files)}
+    pending = [p for p in landing.ALL_PREFIXES if p <= stop_after and p not in done]
     files = landing.count_files(warehouse.spark, folder, pending)
     for prefixes in _waves(pending, files, files_per_commit):
         draft, bad_files = _draft_clean_folders(table, folder, prefixes)
         for prefix in files.keys() & set(prefixes):
-            decided[prefix] = {"run": run, "files": files[prefix], "bad": bad_files.get(prefix, 0)}
+            decided[prefix] = _FolderOutcome(run, files[prefix], bad_files.get(prefix, 0))
         table.publish(draft, notes={_DECIDED_FOLDERS: decided})
 
 
@@ -122,8 +142,8 @@ def song_folder_report(warehouse: Warehouse, folder: str) -> DataFrame:
     outcomes = small_frame(
         warehouse.spark,
         [
-            (prefix, "failed" if found["bad"] else "loaded", found["run"], found["files"], found["bad"])
-            for prefix, found in table.notes().get(_DECIDED_FOLDERS, {}).items()
+            (prefix, "failed" if outcome.bad_files else "loaded", *outcome)
+            for prefix, outcome in _decided_folders(table).items()
         ],
         "prefix string, status string, run int, files bigint, bad_files bigint",
     )
@@ -132,7 +152,10 @@ def song_folder_report(warehouse: Warehouse, folder: str) -> DataFrame:
     return outcomes.join(loaded, "prefix", "left").fillna(0, "loaded_rows")
 
 
-def _load(table: Table, records: DataFrame, strict: bool) -> Draft:
+def _load(table: Table, records: DataFrame, strict: bool, load_id: str | None) -> Draft | None:
+    batch = Batch(load_id, 1) if load_id else None
+    if table.has_taken(batch):
+        return None
     draft = table.draft(records)
     if strict and draft.rejected:
         draft.folder.discard()
@@ -141,7 +164,7 @@ def _load(table: Table, records: DataFrame, strict: bool) -> Draft:
             f"{draft.rejected} bad record(s) for {table.spec.name}, "
             f"such as a {bad.reason} one in {bad.file_path}"
         )
-    table.publish(draft)
+    table.publish(draft, batch=batch)
     return draft
 
 
@@ -150,6 +173,11 @@ def _parse_small_files(files: DataFrame, keys: KeyMapping) -> DataFrame:
     return parse_songs(files.hint("rebalance", "file_path"), keys)
 
 
+def _decided_folders(table: Table) -> dict[str, _FolderOutcome]:
+    recorded = table.notes().get(_DECIDED_FOLDERS, {})
+    return {prefix: _FolderOutcome(*outcome) for prefix, outcome in recorded.items()}
+
+
 def _waves(prefixes: Sequence[str], files: Mapping[str, int], size: int) -> list[list[str]]:
     """Cut the prefixes into runs of about ``size`` files, leaving out a last run without any."""
     waves, held = [[]], 0

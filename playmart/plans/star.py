@@ -17,6 +17,7 @@ from playmart.functions.conversion import whole_seconds
 from playmart.functions.times import date_parts, latest_first, weekday_of
 from playmart.operators.events import plays
 from playmart.operators.grouping import first_per_key
+from playmart.operators.joins import join_on
 from playmart.operators.rows import having, project
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.dataset import Dataset
@@ -128,7 +129,8 @@ def latest_users(events: DataFrame) -> DataFrame:
     variants = sightings.groupBy(*USERS.columns).agg(F.max("ts").alias("last_ts"))
     values = [column for column in variants.columns if column != "user_id"]
     winner = F.min(F.struct(latest_first("last_ts"), *values)).alias("winner")
-    return variants.groupBy("user_id").agg(winner).select("user_id", *(f"winner.{c}" for c in values))
+    latest = variants.groupBy("user_id").agg(winner)
+    return latest.select("user_id", *(f"winner.{column}" for column in values))
 
 
 class Staged(NamedTuple):
@@ -150,6 +152,15 @@ class Star:
         """The star over the staging tables in a dataset folder."""
         return cls(Dataset(spark, data_dir), rules)
 
+    def of_artist(self, name: str) -> Star:
+        """This star with only the songs of the artists who are ever credited under the name.
+
+        A question about one artist then matches the events to a few songs, not to the catalog.
+        """
+        songs = self.staged.songs
+        named = songs.where(F.col("artist_name") == name).select("artist_id").distinct()
+        return Star(Staged(self.staged.events, join_on(songs, named, ["artist_id"])), self.rules)
+
     def candidates(self, spec: TableSpec) -> DataFrame:
         """The rows that a load offers to one of the five tables, rejected ones included."""
         staged = self.staged

@@ -156,11 +156,11 @@ def etl_rerun_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_colocated(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Each user's listening, joined without a shuffle from facts and users bucketed alike."""
-    star = Star.over(spark, data_dir)
+    star, buckets = Star.over(spark, data_dir), buckets or spark.sparkContext.defaultParallelism
     stored = ColocatedPlays(spark, scratch_folder(spark, "colocated").uri)
-    heavy = heavy_users(star.staged.events, "userid")
-    stored.store(star.facts, star.rows(USERS), buckets or spark.sparkContext.defaultParallelism, heavy)
-    return listening_by_user(stored.joined())
+    heavy = heavy_users(star.staged.events, "userid", buckets)
+    stored.store(star.facts, star.rows(USERS), buckets, heavy)
+    return stored.per_user(listening_by_user)
 
 
 def write_sorted(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from playmart.plans.star import (
     time_candidates,
     user_candidates,
 )
-from playmart.schemas import ARTISTS, SONG_FIELDS, TIME, USERS
+from playmart.schemas import ARTISTS, EVENT_FIELDS, SONG_FIELDS, TIME, USERS
 from playmart.sources.archive import log_records, song_records
 from playmart.sources.dataset import Dataset
 from playmart.sources.deliveries import deliveries
@@ -100,7 +100,7 @@ def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged events without their repeated deliveries."""
-    return once_each(Dataset(spark, data_dir).events)
+    return once_each(Dataset(spark, data_dir).events, *EVENT_FIELDS)
 
 
 def join_events_to_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from playmart.sources.records import parse_records, with_fields
 
 @dataclass(frozen=True)
 class RawSource:
-    """Records with ``file_path``, ``line_no`` and ``raw``, and the columns that they are to fill."""
+    """Records with ``file_path``, ``line_no`` and ``raw``, and the columns that they fill."""
 
     name: str
     records: DataFrame
@@ -32,7 +32,7 @@ class RawSource:
 
     def cleaning_counts(self) -> DataFrame:
         """Per key of a text column, the values that are missing, blank, cut short or unchanged."""
-        keys = {column: key for column, key in self.keys.items() if self.columns[column] == "string"}
+        keys = {name: key for name, key in self.keys.items() if self.columns[name] == "string"}
         value = F.col("value")
         outcome = (
             F.when(value.isNull(), "missing")

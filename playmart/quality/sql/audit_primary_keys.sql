@@ -20,7 +20,9 @@ spread AS (
     FROM cells
     GROUP BY ALL
 )
-SELECT table_name, key_value, row_count, string_agg(column_name, ',' ORDER BY column_name) AS differing
+SELECT
+    table_name, key_value, row_count,
+    string_agg(column_name, ',' ORDER BY column_name) AS differing
 FROM spread
 WHERE n > 1
 GROUP BY ALL

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.events import SESSION
+from playmart.operators.events import SESSION, with_fingerprint
 from playmart.operators.grouping import count_by
 from playmart.operators.ordering import with_next
 from playmart.operators.rows import having
-from playmart.schemas import EVENT_FIELDS
 from playmart.session import small_frame
 
 # A 32-bit item number falls in one of this many slices, each of this many numbers.
@@ -17,7 +16,7 @@ _ITEMS_PER_SLICE = 2**16
 
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
-    """Per column, in one scan: nulls, exact distinct values, the top value's rows and text width."""
+    """Per column, in one scan: nulls, distinct values, the top value's rows and text width."""
     # Adding zero makes one value of a double's two zeros.
     texts = [
         f"string(`{name}`{' + 0' if kind == 'double' else ''}) AS `{name}`"
@@ -52,7 +51,8 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
 def delivery_counts(events: DataFrame) -> DataFrame:
     """Per log date, the rows delivered and how many of them were new, repeated, late or undated."""
     arrivals = (
-        events.groupBy(*EVENT_FIELDS)
+        with_fingerprint(events, "log_date")
+        .groupBy("ts", "fingerprint")
         .agg(F.min("log_date").alias("log_date"))
         .withColumn("delay", F.expr("datediff(log_date, date(ts))"))
         .groupBy("log_date")
@@ -80,7 +80,7 @@ def delivery_counts(events: DataFrame) -> DataFrame:
 
 
 def missing_items(events: DataFrame) -> DataFrame:
-    """The runs of item numbers that are missing inside a session, each a stretch of lost records."""
+    """The runs of item numbers missing inside a session, each a stretch of lost records."""
     columns = (*SESSION, "iteminsession")
     items = having(events, *columns).select(*columns).distinct()
     block = F.floor(F.col("iteminsession") / _ITEMS_PER_SLICE)

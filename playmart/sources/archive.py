@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,20 +70,22 @@ def _write_files(texts: DataFrame, folder: Folder | None = None) -> Folder:
     folder.make_folder("")
     file_system, root = arrow_location(folder)
 
+    def joined_texts(batch):
+        runs = pc.run_end_encode(batch["name"])
+        offsets = [0, *runs.run_ends.to_pylist()]
+        lists = pa.ListArray.from_arrays(offsets, batch["text"].cast("string"))
+        return zip(runs.values.to_pylist(), pc.binary_join(lists, ""))
+
     def write(batches):
-        rows = (
-            row
-            for batch in batches
-            for row in zip(batch["name"].to_pylist(), batch["text"].cast("binary").to_pylist())
-        )
+        rows = chain.from_iterable(map(joined_texts, batches))
         files = 0
         for name, pieces in groupby(rows, key=itemgetter(0)):
             parent = posixpath.dirname(f"{root}/{name}")
             pending = f"{parent}/_pending-{uuid.uuid4().hex}"
             file_system.create_dir(parent)
-            with file_system.open_output_stream(pending, buffer_size=1 << 16) as stream:
+            with file_system.open_output_stream(pending) as stream:
                 for _, text in pieces:
-                    stream.write(text)
+                    stream.write(text.as_buffer())
             file_system.move(pending, f"{root}/{name}")
             files += 1
         yield pa.record_batch({"files": [files]})

@@ -33,8 +33,6 @@ _STRICT_JSON = {
 _UP_TO_NUMBER = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+[-\d]))*+:\s*+)'
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 
-_DATE_IN_FILE_NAME = r"(?:\A|/)(\d{4}-\d{2}-\d{2})[^/]*\z"
-
 
 def with_fields(records: DataFrame, keys: KeyMapping) -> DataFrame:
     """Add ``is_object`` and ``fields``, a struct with the unchanged text of each mapped value."""
@@ -64,24 +62,33 @@ def parse_records(records: DataFrame, columns: Mapping[str, str], keys: KeyMappi
     ``bad_value`` if a value does not fit its column; ``bad_key`` then names the first such key.
     Only bad records keep their ``raw`` text.
     """
-    texts = {column: F.col(f"fields.`{column}`") for column in columns}
-    typed = with_fields(records.where(~is_blank(F.col("raw"))), keys).withColumns(
-        {column: convert(texts[column], data_type) for column, data_type in columns.items()}
+    texts = [column for column, data_type in columns.items() if data_type == "string"]
+    others = {column: F.col(f"fields.`{column}`") for column in columns if column not in texts}
+    # One expression cleans all texts; one each would generate more code than the JVM compiles.
+    cleaned = F.transform(
+        F.array(*(f"fields.`{column}`" for column in texts)).cast("array<string>"),
+        lambda text: convert(text, "string"),
+    )
+    values = {column: F.expr(f"_texts[{position}]") for position, column in enumerate(texts)}
+    values |= {column: convert(text, columns[column]) for column, text in others.items()}
+    misfits = [F.when(F.isnull(c) & ~is_blank(text), keys[c]) for c, text in others.items()]
+    first_misfit = F.coalesce(*misfits, F.expr("string(NULL)"))
+    reason = f"if(is_object, nvl2(bad_key, '{BAD_VALUE}', NULL), '{MALFORMED}')"
+    return (
+        with_fields(records.where(~is_blank(F.col("raw"))), keys)
+        .withColumn("_texts", cleaned)
+        .withColumns({column: values[column] for column in columns})
+        .withColumn("bad_key", F.when(F.col("is_object"), first_misfit))
+        .withColumn("reason", F.expr(reason))
+        .withColumn("raw", F.expr("if(reason IS NULL, NULL, raw)"))
+        .drop("is_object", "fields", "_texts")
     )
-    misfits = [
-        F.when(F.isnull(column) & ~is_blank(texts[column]), keys[column])
-        for column, data_type in columns.items()
-        if data_type != "string"
-    ]
-    bad_key = F.when(F.col("is_object"), F.coalesce(*misfits, F.lit(None).cast("string")))
-    reason = F.when(~F.col("is_object"), MALFORMED).when(bad_key.isNotNull(), BAD_VALUE)
-    verdict = {"reason": reason, "bad_key": bad_key, "raw": F.when(reason.isNotNull(), F.col("raw"))}
-    return typed.withColumns(verdict).drop("is_object", "fields")
 
 
 def parse_events(lines: DataFrame, keys: KeyMapping = EVENT_KEYS) -> DataFrame:
     """Parse log lines. ``log_date`` is the date that starts the file's name, if one does."""
-    log_date = F.regexp_extract("file_path", _DATE_IN_FILE_NAME, 1).try_cast("date")
+    start = F.expr("left(substring_index(file_path, '/', -1), 10)")
+    log_date = F.when(start.rlike(r"\d{4}-\d{2}-\d{2}"), start.try_cast("date"))
     return parse_records(lines, EVENT_FIELDS, keys).withColumn("log_date", log_date)
 
 

@@ -7,11 +7,13 @@ the two. ``${name}`` inside a statement stands for the statement of that name, i
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 
 
+@cache
 def statement_files() -> dict[str, Path]:
     """Every statement's file, by name."""
     return {path.stem: path for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}

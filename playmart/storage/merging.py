@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.times import moment
 from playmart.operators.joins import join_on
 from playmart.storage.table import Batch, Table
 
@@ -23,6 +24,11 @@ def folders_since(table: Table, start: datetime) -> set[str]:
     return {name for name in table.folders() if int(name.removeprefix("period=")) >= first}
 
 
+def stored_since(table: Table, start: datetime) -> DataFrame:
+    """The rows of a table laid out by month from ``start`` on."""
+    return table.read(folders_since(table, start)).where(F.col(table.spec.order) >= moment(start))
+
+
 def stored_during(table: Table, times: DataFrame) -> DataFrame:
     """What a table laid out by month holds in the months, and within the span, of ``times``.
 
@@ -60,21 +66,17 @@ def append_new(
     table.append(join_on(rows.distinct(), stored, compared, "left_anti"), batch)
 
 
-def upsert(
+def rewrite(
     table: Table,
     changes: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
     batch: Batch | None = None,
 ) -> None:
-    """Replace the folders that the changes fall in by ``merge(stored, changes)``.
-
-    ``stored`` is all that those folders hold, their quarantined rows included.
-    """
+    """Replace the folders that the changes fall in by ``merge`` of all the rows that they hold."""
     if table.has_taken(batch):
         return
     folders = touched_folders(table, changes) if table.folders() else set()
-    merged = merge(table.read_with_quarantine(folders), changes)
-    table.overwrite(gather(table, merged), folders, batch)
+    table.overwrite(gather(table, merge(table.read_with_quarantine(folders))), folders, batch)
 
 
 def gather(table: Table, rows: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ from playmart.session import small_frame
 from playmart.storage.files import Folder, FreshFolder
 from playmart.storage.spec import TableSpec, ddl
 
+COMMITS = "_commits"
+
 _ACCEPTED = "verdict=accepted"
 _REJECTED = "verdict=rejected"
 
@@ -211,9 +213,14 @@ class Table:
 
         Ask while nothing is writing to the table: a draft in progress is listed too.
         """
-        used = {part.path for part in self._head().parts}
-        pattern = "/".join(f"{c}=*" for c in ("write", "verdict", *self.spec.folders))
-        return [self._folder / name for name in self._folder.glob(pattern) if name not in used]
+        head = self._head()
+        writes = {part.write for part in head.parts}
+        unused = [name for name in self._folder.glob("write=*") if name not in writes]
+        if writes:
+            pattern = "/".join(f"{c}=*" for c in ("write", "verdict", *head.definition["folders"]))
+            found = {_Part(*name.split("/", 2)) for name in self._folder.glob(pattern)}
+            unused += [part.path for part in found - set(head.parts) if part.write in writes]
+        return [self._folder / name for name in sorted(unused)]
 
     def _scan(
         self, head: _Commit, verdicts: set[str], folders: Collection[str] | None, lineage: bool
@@ -234,11 +241,11 @@ class Table:
         return rows if rows.columns == list(columns) else rows.select(*columns)
 
     def _head(self) -> _Commit:
-        commits = self._folder.glob("_commits/*.json")
+        commits = self._folder.glob(f"{COMMITS}/*.json")
         if not commits:
             return _Commit()
         stored = json.loads(self._folder.read_text(commits[-1]))
         return _Commit(**{**stored, "parts": [_Part(*part) for part in stored["parts"]]})
 
     def _commit(self, commit: _Commit) -> None:
-        self._folder.write_text(f"_commits/{commit.version:010}.json", json.dumps(asdict(commit)))
+        self._folder.write_text(f"{COMMITS}/{commit.version:010}.json", json.dumps(asdict(commit)))

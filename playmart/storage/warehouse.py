@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.rows import union_all
 from playmart.schemas import STAGING_TABLES, STAR_TABLES
 from playmart.session import small_frame
+from playmart.storage.files import Folder
 from playmart.storage.scratch import scratch_folder
 from playmart.storage.spec import TableSpec
-from playmart.storage.table import Table
+from playmart.storage.table import COMMITS, Table
 
 ALL_TABLES = (*STAGING_TABLES, *STAR_TABLES)
 
@@ -48,6 +49,12 @@ class Warehouse:
         for spec in specs:
             self[spec].read().createOrReplaceTempView(spec.name)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that none of the tables at this location uses any more."""
+        logs = Folder(self.spark, self.location).glob(f"*/{COMMITS}")
+        names = [log.split("/")[0] for log in logs]
+        return [folder for name in names for folder in self[TableSpec(name, {})].unused_folders()]
+
     def describe(self) -> DataFrame:
         """One row per column of each existing table: its position and type, and the row count."""
         found = [spec for spec in ALL_TABLES if self[spec].exists()]
@@ -68,25 +75,27 @@ class Warehouse:
 
     def key_counts(self, specs: Iterable[TableSpec] = STAR_TABLES) -> DataFrame:
         """``row_counts`` with the number of different keys, which is lower where keys repeat."""
-        per_key = self._keys(specs).groupBy("table_name", "key").agg(*_row_totals())
-        return per_key.groupBy("table_name").agg(
-            *_row_totals(), F.count("key").alias("distinct_keys")
-        )
+        rows = self._keys(specs)
+        keys = [column for column in rows.columns if column.startswith("key_")]
+        per_key = rows.groupBy("table_name", *keys).agg(*_row_totals())
+        stored_keys = F.expr("count_if(row_count > 0) AS distinct_keys")
+        return per_key.groupBy("table_name").agg(*_row_totals(), stored_keys)
 
     def _keys(self, specs: Iterable[TableSpec]) -> DataFrame:
-        """A row for each stored or quarantined row, and one per table that counts as neither."""
-        branches = []
+        """A row for each stored or quarantined row, and one per table that counts as neither.
+
+        Keys of different types get a column each, so that one aggregation serves all tables.
+        """
+        specs = list(specs)
+        blanks = [(spec.name, 0, 0) for spec in specs]
+        parts = [small_frame(self.spark, blanks, "table_name string, row_count int, rejected int")]
         for spec in specs:
             table, name = self[spec], f"'{spec.name}' AS table_name"
-            for rows, key, stored, rejected in (
-                (table.read(), spec.key, 1, 0),
-                (table.quarantine(), "NULL", 0, 1),
-                (self.spark.range(0, 1, 1, 1), "NULL", 0, 0),
-            ):
-                weights = (f"{stored} AS row_count", f"{rejected} AS rejected")
-                branches.append(rows.selectExpr(name, f"CAST({key} AS string) AS key", *weights))
-        return union_all(branches)
+            key = f"{spec.key} AS key_{spec.columns[spec.key]}"
+            parts.append(table.read().selectExpr(name, "1 AS row_count", key))
+            parts.append(table.quarantine().selectExpr(name, "1 AS rejected"))
+        return union_all(parts)
 
 
-def _row_totals() -> list:
+def _row_totals() -> list[Column]:
     return [F.sum(count).alias(count) for count in ("row_count", "rejected")]

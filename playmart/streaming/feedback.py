@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.times import add_seconds, moment
+from playmart.functions.times import add_seconds
 from playmart.operators.events import SESSION, is_play
 from playmart.operators.intervals import join_during
 from playmart.operators.joins import join_on
 from playmart.operators.rows import having
 from playmart.session import in_parallel
-from playmart.storage.merging import folders_since
+from playmart.storage.merging import stored_since
 from playmart.storage.spec import TableSpec
-from playmart.storage.table import Batch, Table
+from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import start
 
@@ -60,15 +60,11 @@ def follow_feedback(
         earliest = rows.agg(F.min("ts")).first()[0]
         if earliest is None:
             return
-
-        def recent(table: Table) -> DataFrame:
-            stored = table.read(folders_since(table, earliest))
-            return stored.where(F.col(table.spec.order) >= moment(earliest))
-
-        new, known = rows.distinct(), recent(moments)
-        pairs = _pairs(new.union(join_on(known, new, _SESSION, "left_semi")))
+        new, known = rows.distinct(), stored_since(moments, earliest)
+        sessions = rows.select(*_SESSION).distinct()
+        pairs = _pairs(new.union(join_on(known, sessions, _SESSION, "left_semi")))
         unseen = join_on(new, known, new.columns, "left_anti")
-        unreported = join_on(pairs, recent(feedback), pairs.columns, "left_anti")
+        unreported = join_on(pairs, stored_since(feedback, earliest), pairs.columns, "left_anti")
         in_parallel(
             warehouse.spark,
             [lambda: moments.append(unseen, batch), lambda: feedback.append(unreported, batch)],
@@ -95,7 +91,9 @@ def _moments(events: DataFrame) -> DataFrame:
 
 
 def _pairs(moments: DataFrame) -> DataFrame:
-    reactions = moments.where(~is_play()).selectExpr(*_SESSION, "page AS reaction", "ts AS reacted_at")
+    reactions = moments.where(~is_play()).selectExpr(
+        *_SESSION, "page AS reaction", "ts AS reacted_at"
+    )
     songs = moments.where(is_play()).withColumnRenamed("ts", "played_at")
     pairs = join_during(reactions, songs, _SESSION, "reacted_at", "played_at", "ends")
     return pairs.select(*PLAY_FEEDBACK.columns).distinct()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import HOUR, slot_start
-from playmart.operators.events import plays
-from playmart.schemas import EVENT_FIELDS, STAGING_EVENTS
+from playmart.operators.events import FINGERPRINT_TYPE, plays, with_fingerprint
+from playmart.schemas import STAGING_EVENTS
 from playmart.session import in_parallel
 from playmart.storage.merging import append_new
 from playmart.storage.spec import TableSpec
@@ -16,13 +16,21 @@ from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import start
 
-COUNTED_PLAYS = TableSpec("counted_plays", EVENT_FIELDS).by_month_of("ts")
+COUNTED_PLAYS = TableSpec(
+    "counted_plays", {"ts": "timestamp_ntz", "level": "string", "fingerprint": FINGERPRINT_TYPE}
+).by_month_of("ts")
+
 TOO_LATE_PLAYS = TableSpec("too_late_plays", STAGING_EVENTS.columns)
 
 # One row per hour of the calendar and level, which is small enough to rewrite with each batch.
 HOURLY_PLAYS = TableSpec(
     "hourly_plays",
-    {"hour_start": "timestamp_ntz", "level": "string", "plays": "bigint", "too_late_rows": "bigint"},
+    {
+        "hour_start": "timestamp_ntz",
+        "level": "string",
+        "plays": "bigint",
+        "too_late_rows": "bigint",
+    },
     order="hour_start",
 )
 
@@ -41,10 +49,11 @@ def follow_hourly_plays(
     hour = slot_start("ts", HOUR)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
+        in_time = with_fingerprint(rows.where(~too_late), "level")
         in_parallel(
             warehouse.spark,
             [
-                lambda: append_new(counted, rows.where(~too_late).drop("log_date"), batch),
+                lambda: append_new(counted, in_time, batch),
                 lambda: set_aside.append(rows.where(too_late), batch),
             ],
         )

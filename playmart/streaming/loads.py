@@ -56,7 +56,8 @@ def follow_facts(
         add_facts(warehouse, rows, songs, number=batch.number, batch=batch)
 
     track = ("artist", "song", "length")
-    needed = having(events, *track).select(*track, "ts", "userid", "level", "sessionid", "useragent")
+    listener = ("userid", "level", "sessionid", "useragent")
+    needed = having(events, *track).select("ts", *track, *listener)
     return start(warehouse, "facts", needed, apply, every)
 
 

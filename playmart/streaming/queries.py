@@ -26,7 +26,7 @@ from playmart.streaming.trending import TRENDING_ARTISTS, follow_trending_artist
 
 
 def stream_load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log file, what was staged and quarantined when the files were picked up as they landed."""
+    """Per log file, what a stream staged and quarantined as the files landed."""
     warehouse = Warehouse.in_scratch(spark)
     log_lines = Dataset(spark, data_dir).log_lines
     archived_path = replay_log_files(log_lines, partial(loads.follow_log_files, warehouse))

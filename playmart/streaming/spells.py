@@ -29,7 +29,11 @@ LISTENING_SPELLS = TableSpec(
 
 
 def follow_spells(
-    warehouse: Warehouse, events: DataFrame, *, gap: timedelta = 30 * MINUTE, every: str | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    *,
+    gap: timedelta = 30 * MINUTE,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each user's runs of plays that start at most ``gap`` apart, open ones included.
 
