@@ -6,6 +6,7 @@ Values come from small pools, so that ties, repeats, shared keys and nulls meet
 from __future__ import annotations
 
 import json
+import math
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -13,9 +14,10 @@ from pathlib import Path
 from playmart.sources.mapping import EVENT_KEYS
 from tests.support import event, song, write_dataset
 
-ARTISTS = ["The Ombrel Quivets", "Ann", "ann", " Ann ", "Boé", "Boé", "", "～", "😀"]
-TITLES = ["Alpha", "alpha", "Alpah", "Al  pha", "Al pha\t", "A", "", "ワタキビ", "ワタキ", "a😀b", "a😁b"]
-DURATIONS = [99.4, 98.6, 99.5, 100.5, 101.5, 102.6, 30.0, 0.0, -0.5, 1e300, float("nan"), float("inf")]
+ARTISTS = ["The Ombrel Quivets", "Ann", "ann", " Ann ", "Bo\u00e9", "Boe\u0301", "", "～", "😀"]
+TITLES = ["Alpha", "alpha", "Alpah", "Al  pha", "Al pha\t", "A", ""]
+TITLES += ["ワタキビ", "ワタキ", "a😀b", "a😁b"]
+DURATIONS = [99.4, 98.6, 99.5, 100.5, 101.5, 102.6, 30.0, 0.0, -0.5, 1e300, math.nan, math.inf]
 LENGTHS = [99, 99, 100, 101, 102, 30, 0, -1, 90_000, 10**17]
 USERS = ["1", "1", "1", "2", "10", "", " 1", "3", "4", "5", "11"]
 PAGES = ["NextSong"] * 12 + ["Like", "Dislike", "Error", "Upgrade", "SubmitUpgrade", "nextsong"]
@@ -91,9 +93,11 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     events = [_event(rng, songs) for _ in range(900)]
     events += [{**row, "log_date": _log_date(rng, row["ts"])} for row in rng.sample(events, 150)]
     events += [event(page="CloseAccount", userid=user) for user in ("2", "99", None)]
+    events += [event(sessionid="lone", artist="Hermit"), event(sessionid="last", artist="Ann")]
+    events += [event(sessionid="last", artist="Dead End")]
     new_songs = [_song(rng) for _ in range(40)] + songs[:10]
     lines = ODD_LINES + [_log_line(_event(rng, new_songs)) for _ in range(120)]
-    song_files = {
+    song_files = ODD_SONG_FILES | {
         f"song_data/A/{rng.choice('AE')}/{rng.choice('ABZ')}/{number}.json": _song_file(row)
         for number, row in enumerate(new_songs)
     }
@@ -105,9 +109,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
             {"file_path": rng.choice(LOG_FILES), "line_no": 3 * number, "line": line}
             for number, line in enumerate(lines + lines[-5:])
         ],
-        song_files=[
-            {"file_path": path, "body": body} for path, body in {**song_files, **ODD_SONG_FILES}.items()
-        ],
+        song_files=[{"file_path": path, "body": body} for path, body in song_files.items()],
     )
 
 

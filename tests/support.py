@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import small_frame
 from playmart.sources.dataset import TABLE_COLUMNS
 from playmart.statements import statement
-from playmart.storage.spec import ddl
+from playmart.storage.spec import TableSpec, ddl
+from playmart.storage.table import Table
 
 START = datetime(2025, 1, 6, 12)
 
@@ -143,10 +148,32 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names, column types and rows."""
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _type_names(actual) == _type_names(expected)
     assert_same_rows(actual, expected)
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan; once the frame was collected, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def failing_commit(spec: TableSpec, after: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to crash just before, or just after, it commits to the table."""
+    publish = Table.publish
+
+    def crash(table: Table, *arguments, **options) -> None:
+        if after or table.spec.name != spec.name:
+            publish(table, *arguments, **options)
+        if table.spec.name == spec.name:
+            raise OSError("cluster stopped")
+
+    with patch.object(Table, "publish", crash), pytest.raises(Exception, match="cluster stopped"):
+        yield
+
+
 def _frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     columns = TABLE_COLUMNS[table]
     return small_frame(spark, ([row[name] for name in columns] for row in rows), ddl(columns))
@@ -156,8 +183,9 @@ def _with_decimals(row: dict, *columns: str) -> dict:
     return {**row, **{name: Decimal(row[name]) for name in columns if row[name] is not None}}
 
 
-def _type_name(kind: pa.DataType) -> str:
-    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+def _type_names(table: pa.Table) -> list[str]:
+    kinds = table.schema.types
+    return [f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind) for kind in kinds]
 
 
 def _sort_key(value: float | str | date | None) -> tuple:
