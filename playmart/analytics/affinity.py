@@ -54,7 +54,7 @@ def frequent_sets(
     A set can only be frequent if all its subsets are, so rare artists are dropped before pairs are
     counted, and rare pairs before triples are.
     """
-    members = session_artists(events)
+    members = materialize(session_artists(events), "session-artists")
     total = members.select("basket").distinct().count()
     needed = max(2, -(-total // one_in))
     frequent = count_by(members, ["item"], "support").where(f"support >= {needed}")

@@ -16,10 +16,12 @@ from playmart.plans.erasure import erase_closed
 from playmart.plans.loading import load_star, staged_star
 from playmart.plans.staging import stage
 from playmart.plans.star import StarRules
+from playmart.quality.losses import quarantine_causes
 from playmart.registry import all_queries
 from playmart.schemas import ARTISTS, EVENT_FIELDS, SONG_FIELDS, SONGPLAYS, TIME, USERS
 from playmart.session import build_session
 from playmart.sources.mapping import EVENT_KEYS, SONG_KEYS, read_mapping
+from playmart.storage.merging import compact
 from playmart.storage.warehouse import Warehouse
 
 REPORTS = ("levels", "genders", "months", "artist")
@@ -114,6 +116,18 @@ def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return erase_closed(Warehouse(spark, options.warehouse))
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the quarantined rows by table and cause."""
+    return quarantine_causes(Warehouse(spark, options.warehouse))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files that incremental loads leave in the fact table."""
+    warehouse = Warehouse(spark, options.warehouse)
+    compact(warehouse[SONGPLAYS])
+    return warehouse.row_counts([SONGPLAYS])
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that no table uses any more."""
     for folder in Warehouse(spark, options.warehouse).unused_folders():
@@ -162,8 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("question", choices=REPORTS)
     report.add_argument("--name", help="the artist's name")
     add(_sql, "warehouse", "statement")
-    add(_erase, "warehouse")
-    add(_unused, "warehouse")
+    for action in (_quarantine, _erase, _compact, _unused):
+        add(action, "warehouse")
     add(_run, "query", "dataset")
     return parser
 

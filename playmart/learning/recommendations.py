@@ -28,15 +28,15 @@ class Recommender:
     def __init__(self, history: DataFrame, places: int = 10, neighbours: int = 20):
         self._places = places
         heard = count_by(plays(history, "userid", "artist"), ["userid", "artist"], "plays")
-        audiences = count_by(heard, ["artist"], "listeners")
-        self._heard, self._popular, self._neighbours = in_parallel(
+        self._heard, self._neighbours = in_parallel(
             history.sparkSession,
             [
                 lambda: materialize(heard, "heard"),
-                lambda: with_row_index(audiences, [F.desc("listeners"), "artist"], "rank"),
                 lambda: materialize(_nearest_artists(history, neighbours), "neighbours"),
             ],
         )
+        audiences = count_by(self._heard, ["artist"], "listeners")
+        self._popular = with_row_index(audiences, [F.desc("listeners"), "artist"], "rank")
 
     def recommendations(self) -> DataFrame:
         """The best unheard artists of every listener. Popular ones fill up a short list."""

@@ -6,10 +6,14 @@ back. So each user's distinct moments and levels are stored too, as *sightings*.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import day_of
+from playmart.functions.times import day_of, moment
+from playmart.operators.events import once_each, plays
+from playmart.operators.intervals import join_during
 from playmart.operators.joins import join_on
 from playmart.operators.rows import having, project
 from playmart.plans.incremental import DIMENSION_BUCKETS
@@ -92,6 +96,20 @@ def level_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
+def plays_per_period(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """The periods with their plays, found by time, and how many of those name no level."""
+    played = once_each(plays(events, "userid", "ts"), "userid", "level").selectExpr(
+        "userid AS user_id", "ts", "level IS NULL AS unlabelled"
+    )
+    spans = periods.withColumn("until", F.coalesce("valid_to", moment(datetime.max)))
+    counts = (
+        join_during(played, spans, ["user_id"], "ts", "valid_from", "until")
+        .groupBy("user_id", "version")
+        .agg(F.count("*").alias("plays"), F.count_if("unlabelled").alias("plays_without_level"))
+    )
+    return periods.join(counts, ["user_id", "version"], "left").fillna(0)
+
+
 def _day_links(runs: DataFrame) -> DataFrame:
     """Per user and day: 1 if its first run only continues a period, and the periods around it."""
     days = runs.groupBy("user_id", "day").agg(

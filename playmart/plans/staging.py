@@ -133,7 +133,7 @@ def load_song_folders(
         draft, bad_files = _draft_clean_folders(table, folder, prefixes)
         for prefix in files.keys() & set(prefixes):
             decided[prefix] = _FolderOutcome(run, files[prefix], bad_files.get(prefix, 0))
-        table.publish(draft, notes={_DECIDED_FOLDERS: decided})
+        table.publish(draft, notes={_DECIDED_FOLDERS: dict(decided)})
 
 
 def song_folder_report(warehouse: Warehouse, folder: str) -> DataFrame:

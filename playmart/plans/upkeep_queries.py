@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans import incremental
+from playmart.operators.grouping import count_by
+from playmart.plans import history, incremental
 from playmart.plans.erasure import erase_closed
-from playmart.plans.history import LEVEL_HISTORY, update_level_history
 from playmart.plans.incremental import CURRENT_SONGS, CURRENT_USERS, DAILY_PLAYS
 from playmart.plans.loading import load_star
 from playmart.plans.staging import load_songs
@@ -19,6 +19,7 @@ from playmart.session import in_parallel, small_frame
 from playmart.sources.archive import restore_songs
 from playmart.sources.dataset import Dataset
 from playmart.sources.deliveries import deliveries
+from playmart.storage.merging import compact
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
 
@@ -32,6 +33,22 @@ def songplays_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[SONGPLAYS].read(lineage=True)
 
 
+def compact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the writes that late logs scatter the facts over, before and after compaction."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    for number, events in deliveries(data.events):
+        incremental.add_facts(warehouse, events, data.songs, number=number)
+    facts = warehouse[SONGPLAYS]
+    before = facts.writes_per_folder()
+    compact(facts)
+    writes = small_frame(
+        spark,
+        [(folder, before[folder], after) for folder, after in facts.writes_per_folder().items()],
+        "folder string, writes_before bigint, writes_after bigint",
+    )
+    return writes.join(count_by(facts.read(), [SONGPLAYS.folder_name()], "row_count"), "folder")
+
+
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current users, merged one delivery of logs at a time, with the first one given again."""
     warehouse = Warehouse.in_scratch(spark)
@@ -45,8 +62,15 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's subscription periods, kept up to date one delivery of logs at a time."""
     warehouse = Warehouse.in_scratch(spark)
     for _, events in deliveries(Dataset(spark, data_dir).events):
-        update_level_history(warehouse, events)
-    return warehouse[LEVEL_HISTORY].read()
+        history.update_level_history(warehouse, events)
+    return warehouse[history.LEVEL_HISTORY].read()
+
+
+def plays_by_level_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscription period with the plays in it, even those logged without a level."""
+    events, warehouse = Dataset(spark, data_dir).events, Warehouse.in_scratch(spark)
+    history.update_level_history(warehouse, events)
+    return history.plays_per_period(events, warehouse[history.LEVEL_HISTORY].read())
 
 
 def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Data-quality reports on raw records, on staged rows and on the star. None changes any data."""
+"""Data-quality reports on raw records, on staged rows and on the star."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.rows import union_all
+from playmart.plans.loading import load_star
 from playmart.plans.star import Star
-from playmart.quality import constraints, staged
+from playmart.quality import constraints, losses, staged
 from playmart.quality.raw import RawSource
 from playmart.schemas import (
     ARTISTS,
@@ -22,6 +23,7 @@ from playmart.schemas import (
 from playmart.sources.archive import log_records, song_records
 from playmart.sources.dataset import Dataset
 from playmart.sources.mapping import EVENT_KEYS, SONG_KEYS
+from playmart.storage.warehouse import Warehouse
 
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,19 @@ def audit_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.join_losses(star.facts, dimensions)
 
 
+def reconcile_events_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day's logs, how many staged rows reach the fact table and why the others do not."""
+    data = Dataset(spark, data_dir)
+    return losses.event_fates(data.events, data.songs)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a star load leaves in each table's quarantine, by the columns that are missing."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_star(warehouse, Star.over(spark, data_dir))
+    return losses.quarantine_causes(warehouse)
+
+
 def _raw_sources(spark: SparkSession, data_dir: str) -> list[RawSource]:
     data = Dataset(spark, data_dir)
     return [

@@ -82,7 +82,10 @@ def count_files(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> di
 
     Unlike a Spark scan, this sees files of length 0. Like one, it ignores hidden files.
     """
-    file_system, root = arrow_location(Folder(spark, folder))
+    catalog = Folder(spark, folder)
+    if not catalog.exists(""):
+        return {}
+    file_system, root = arrow_location(catalog)
 
     def list_folders(batches):
         for batch in batches:
@@ -101,9 +104,10 @@ def count_files(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> di
 
 def arrow_location(folder: Folder) -> tuple[arrow_fs.FileSystem, str]:
     """The folder as a file system and path that Python tasks can use."""
-    if folder.uri.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", folder.uri)
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder.uri))
+    uri = folder.real_uri()
+    if uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", uri)
+    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def _covering_folders(prefixes: Collection[str]) -> list[str]:

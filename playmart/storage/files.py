@@ -21,6 +21,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._file_system.exists(self._path(name))
+
+    def real_uri(self) -> str:
+        """Where the folder, which must exist, really lies if a mount table leads to it."""
+        return self._file_system.resolvePath(self._path("")).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names of the files and folders that match a Hadoop glob."""
         found = self._file_system.globStatus(self._path(pattern))

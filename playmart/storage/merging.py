@@ -79,6 +79,20 @@ def rewrite(
     table.overwrite(gather(table, merge(table.read_with_quarantine(folders))), folders, batch)
 
 
+def compact(table: Table) -> None:
+    """Rewrite the folders that several writes have added to, as few files in the table's order.
+
+    Rows, ids and the quarantine stay as they are.
+    """
+    folders = {folder for folder, writes in table.writes_per_folder().items() if writes > 1}
+    if not folders:
+        return
+    rows, spec = table.read_with_quarantine(folders), table.spec
+    # The hash of the whole row lets a frequent value of the order span several files.
+    order = [spec.folder_name(), *filter(None, [spec.order]), F.xxhash64(*spec.columns)]
+    table.overwrite(rows.repartitionByRange(*order), folders)
+
+
 def gather(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each folder's rows together so that it gets few files; Spark splits large folders."""
     return rows.withColumn("_folder", table.spec.folder_name()).hint("rebalance", "_folder")

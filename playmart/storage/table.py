@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import posixpath
+from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -84,6 +85,7 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, posixpath.join(root, spec.name))
         self._definition = {"columns": dict(spec.columns), "folders": dict(spec.folders)}
+        self._seen = _Commit()
 
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
@@ -116,13 +118,17 @@ class Table:
     def read_last_batch(self, source: str) -> DataFrame:
         """The rows that the last batch from ``source`` added."""
         head = self._head()
-        parts = [part for part in head.parts if part.write == head.batches[source]["write"]]
+        parts = [_Part(*part) for part in head.batches[source]["parts"]]
         return self._scan(replace(head, parts=parts), {_ACCEPTED}, None, False)
 
     def folders(self) -> set[str]:
         """The folders that hold rows, such as ``period=202503``."""
         return {part.folder for part in self._head().parts}
 
+    def writes_per_folder(self) -> Counter[str]:
+        """For each folder, how many separate writes its accepted rows lie in."""
+        return Counter(part.folder for part in self._head().parts if part.verdict == _ACCEPTED)
+
     def last_batch(self, source: str) -> int | None:
         """The number of the last batch taken from ``source``."""
         return self._head().batches.get(source, {}).get("number")
@@ -204,7 +210,7 @@ class Table:
         parts = [part for part in head.parts if part.folder not in replacing] + added
         batches = dict(head.batches)
         if batch:
-            batches[batch.source] = {"number": batch.number, "write": draft.folder.name}
+            batches[batch.source] = {"number": batch.number, "parts": added}
         notes = {**head.notes, **(notes or {})}
         self._commit(_Commit(draft.version, self._definition, parts, draft.next_id, batches, notes))
 
@@ -241,11 +247,16 @@ class Table:
         return rows if rows.columns == list(columns) else rows.select(*columns)
 
     def _head(self) -> _Commit:
-        commits = self._folder.glob(f"{COMMITS}/*.json")
-        if not commits:
-            return _Commit()
-        stored = json.loads(self._folder.read_text(commits[-1]))
-        return _Commit(**{**stored, "parts": [_Part(*part) for part in stored["parts"]]})
+        """The latest commit. Commits are only listed if there is one that is new to this object."""
+        if self._folder.exists(_commit_file(self._seen.version + 1)):
+            stored = json.loads(self._folder.read_text(self._folder.glob(f"{COMMITS}/*.json")[-1]))
+            self._seen = _Commit(**{**stored, "parts": [_Part(*part) for part in stored["parts"]]})
+        return self._seen
 
     def _commit(self, commit: _Commit) -> None:
-        self._folder.write_text(f"{COMMITS}/{commit.version:010}.json", json.dumps(asdict(commit)))
+        self._folder.write_text(_commit_file(commit.version), json.dumps(vars(commit)))
+        self._seen = commit
+
+
+def _commit_file(version: int) -> str:
+    return f"{COMMITS}/{version:010}.json"

@@ -24,6 +24,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
+        self._open: dict[str, Table] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -31,7 +32,10 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").uri)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.location, spec)
+        table = self._open.get(spec.name)
+        if table is None or table.spec != spec:
+            table = self._open[spec.name] = Table(self.spark, self.location, spec)
+        return table
 
     def create_tables(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
         """Create the tables that are missing, empty; those that exist keep their rows."""

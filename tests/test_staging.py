@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from playmart.plans import staging
+from playmart.quality.losses import quarantine_causes
 from playmart.schemas import EVENT_FIELDS, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import small_frame
 from playmart.sources import archive, landing
@@ -49,6 +50,8 @@ def test_bad_lines_are_quarantined_with_their_file_text_and_reason(warehouse, tm
     quarantined = warehouse[STAGING_EVENTS].quarantine().collect()
     assert {row.raw: (row.reason, row.bad_key) for row in quarantined} == bad
     assert all(row.file_path.endswith(LOG) for row in quarantined)
+    causes = rows_of(quarantine_causes(warehouse), "cause", "row_count")
+    assert causes == [("bad_value, length", 1), ("malformed", 4)]
 
 
 def test_a_strict_load_fails_on_one_bad_record_and_leaves_nothing(warehouse, tmp_path):

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.session import small_frame
-from playmart.storage.merging import append_new, stored_during
+from playmart.storage.merging import append_new, compact, stored_during
 from playmart.storage.scratch import LoopState, scratch_folder
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
+from playmart.storage.warehouse import Warehouse
 from tests.support import rows_of
 
 NOTES = TableSpec(
@@ -140,6 +141,25 @@ def test_a_stray_date_does_not_widen_the_read_to_the_months_between(table, notes
     assert [Path(file).parent.name for file in nearby.inputFiles()] == ["period=202503"]
 
 
+def test_compaction_keeps_rows_ids_quarantine_and_the_last_batch(table, notes):
+    table.append(notes((JANUARY, "a"), (FEBRUARY, "b"), (None, "undated")))
+    table.append(notes((JANUARY, "c")), Batch("stream", 0))
+    before, february = rows_of(table.read_with_quarantine()), table.read({"period=202502"})
+    compact(table)
+    assert rows_of(table.read_with_quarantine()) == before
+    assert len(table.read({"period=202501"}).inputFiles()) == 1
+    assert table.read({"period=202502"}).inputFiles() == february.inputFiles()
+    assert texts(table.read_last_batch("stream")) == ["c"]
+
+
+def test_a_table_sees_what_another_session_commits(warehouse, table, notes):
+    table.create()
+    other = Warehouse(warehouse.spark.newSession(), warehouse.location)[NOTES]
+    for number, text in enumerate("ab"):
+        other.append(notes((JANUARY, text)), Batch("stream", number))
+    assert (texts(table.read()), texts(table.read_last_batch("stream"))) == (["a", "b"], ["b"])
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     state = LoopState("test")
     first, _ = state.save(spark.range(3), rows=F.count("*"))
