@@ -36,8 +36,9 @@ def with_user_and_artist(facts: DataFrame, users: DataFrame, artists: DataFrame)
 
 
 def monthly_plays(facts: DataFrame, time: DataFrame) -> DataFrame:
-    """Plays per calendar month, counted through the time dimension."""
-    return count_by(with_calendar(facts, time), ["year", "month"], "plays")
+    """Plays per calendar month, counted per moment and then joined to the time dimension."""
+    moments = count_by(facts, ["start_time"], "plays").join(time, "start_time")
+    return moments.groupBy("year", "month").agg(F.sum("plays").alias("plays"))
 
 
 def artist_plays_by_user_level(

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from playmart.functions.conversion import whole_seconds
 from playmart.functions.text import normalise
 from playmart.functions.times import day_of
-from playmart.operators.events import TRACK, once_each, plays
+from playmart.operators.events import TRACK, once_each, plays, with_fingerprint
 from playmart.operators.grouping import count_by, percent_within
 from playmart.operators.joins import join_on
 from playmart.operators.rows import having
 from playmart.operators.similarity import DIRECT_COMPARISONS, near_spellings
 from playmart.plans.star import MATCH_KEY, keyed_catalog, keyed_events
+from playmart.storage.scratch import materialize
 
 # A played length has at most 18 digits.
 _LENGTH_LIMIT = 1e18
@@ -51,14 +52,16 @@ def daily_outcomes(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def ambiguous_keys(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The match keys that several songs share, with those songs and the plays that they double."""
-    keys = (
+    keys = materialize(
         keyed_catalog(_named(songs).where(F.abs("duration") < _LENGTH_LIMIT), "song_id")
         .groupBy(*MATCH_KEY)
         .agg(F.sort_array(F.collect_list("song_id")).alias("song_ids"))
-        .where("size(song_ids) > 1")
+        .where("size(song_ids) > 1"),
+        "ambiguous-keys",
     )
-    affected = join_on(keyed_events(plays(events, *TRACK, "length")), keys, MATCH_KEY, "left_semi")
-    counts = count_by(once_each(affected, *MATCH_KEY), MATCH_KEY, "plays")
+    played = with_fingerprint(keyed_events(plays(events, *TRACK, "length")), *MATCH_KEY)
+    affected = join_on(played, keys.drop("song_ids"), MATCH_KEY).distinct()
+    counts = count_by(affected, MATCH_KEY, "plays")
     return (
         keys.join(counts, list(MATCH_KEY), "left")
         .withColumnsRenamed({"artist": "artist_name", "song": "title"})

@@ -106,7 +106,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL over the staging and star tables."""
+    """Run Spark SQL over the warehouse's tables."""
     Warehouse(spark, options.warehouse).register_views()
     return spark.sql(options.statement)
 
@@ -121,11 +121,12 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return quarantine_causes(Warehouse(spark, options.warehouse))
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge the small files that incremental loads leave in the fact table."""
-    warehouse = Warehouse(spark, options.warehouse)
-    compact(warehouse[SONGPLAYS])
-    return warehouse.row_counts([SONGPLAYS])
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that incremental loads leave in a table."""
+    tables = {table.spec.name: table for table in Warehouse(spark, options.warehouse).tables()}
+    if options.table not in tables:
+        raise SystemExit(f"unknown table {options.table!r}; there are: {', '.join(tables)}")
+    compact(tables[options.table])
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,7 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("question", choices=REPORTS)
     report.add_argument("--name", help="the artist's name")
     add(_sql, "warehouse", "statement")
-    for action in (_quarantine, _erase, _compact, _unused):
+    add(_compact, "warehouse", "table")
+    for action in (_quarantine, _erase, _unused):
         add(action, "warehouse")
     add(_run, "query", "dataset")
     return parser

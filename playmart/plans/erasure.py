@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.operators.rows import having, union_all
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, USERS
+from playmart.schemas import STAGING_EVENTS
 from playmart.session import in_parallel, small_frame
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Table
@@ -17,8 +16,8 @@ from playmart.storage.warehouse import Warehouse
 
 CLOSED_ACCOUNTS = TableSpec("closed_accounts", {"closed_id": "string"})
 
-# Each table with the column that names the account.
-PERSONAL_DATA = ((STAGING_EVENTS, "userid"), (SONGPLAYS, "user_id"), (USERS, "user_id"))
+# A table holds personal data if it has one of these columns.
+ACCOUNT_COLUMNS = ("userid", "user_id")
 
 
 class ErasureIncompleteError(RuntimeError):
@@ -37,16 +36,19 @@ def record_closed_accounts(warehouse: Warehouse) -> DataFrame:
     return listed.read()
 
 
-def erase_closed(
-    warehouse: Warehouse, targets: Sequence[tuple[TableSpec, str]] = PERSONAL_DATA
-) -> DataFrame:
-    """Delete every row of a closed account, quarantined ones too, and report per table.
+def erase_closed(warehouse: Warehouse) -> DataFrame:
+    """Delete the rows of closed accounts from every table that names accounts; report per table.
 
-    Only folders that hold such a row are rewritten, and all other rows keep their ids. The
-    replaced files are then among the table's ``unused_folders``, which must be purged.
+    Quarantined rows go too. Only folders that hold such a row are rewritten, and all other rows
+    keep their ids. The replaced files are then among the ``unused_folders``, which must be purged.
     """
     closed = record_closed_accounts(warehouse)
-    jobs = [partial(_erase, warehouse[spec], column, closed) for spec, column in targets]
+    jobs = [
+        partial(_erase, table, column, closed)
+        for table in warehouse.tables()
+        for column in ACCOUNT_COLUMNS
+        if column in table.spec.columns
+    ]
     return small_frame(
         warehouse.spark,
         in_parallel(warehouse.spark, jobs),

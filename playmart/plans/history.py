@@ -18,7 +18,7 @@ from playmart.operators.joins import join_on
 from playmart.operators.rows import having, project
 from playmart.plans.incremental import DIMENSION_BUCKETS
 from playmart.session import in_parallel
-from playmart.storage.merging import rewrite, stored_since
+from playmart.storage.merging import rewrite, stored_during
 from playmart.storage.spec import TableSpec
 from playmart.storage.warehouse import Warehouse
 
@@ -52,7 +52,7 @@ def update_level_history(
     if earliest is None:
         return
     sightings = warehouse[LEVEL_SIGHTINGS]
-    recent = stored_since(sightings, earliest)
+    recent = stored_during(sightings, [(earliest, datetime.max)])
     unseen = join_on(batch.distinct(), recent, batch.columns, "left_anti")
     since = batch.groupBy("user_id").agg(F.min("ts").alias("since"))
 

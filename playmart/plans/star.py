@@ -21,6 +21,7 @@ from playmart.operators.joins import join_on
 from playmart.operators.rows import having, project
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.dataset import Dataset
+from playmart.storage.scratch import materialize
 from playmart.storage.spec import TableSpec
 
 # An event and a catalog row are the same song if they agree exactly in these.
@@ -155,11 +156,13 @@ class Star:
     def of_artist(self, name: str) -> Star:
         """This star with only the songs of the artists who are ever credited under the name.
 
-        A question about one artist then matches the events to a few songs, not to the catalog.
+        The few songs are written down first. Spark then knows their size before it starts on the
+        events, and matches those without shuffling them.
         """
         songs = self.staged.songs
         named = songs.where(F.col("artist_name") == name).select("artist_id").distinct()
-        return Star(Staged(self.staged.events, join_on(songs, named, ["artist_id"])), self.rules)
+        own_songs = materialize(join_on(songs, having(named, "artist_id"), ["artist_id"]), "songs")
+        return Star(Staged(self.staged.events, own_songs), self.rules)
 
     def candidates(self, spec: TableSpec) -> DataFrame:
         """The rows that a load offers to one of the five tables, rejected ones included."""

@@ -16,17 +16,17 @@ from playmart.sources.landing import arrow_location, path_below
 from playmart.storage.files import Folder
 from playmart.storage.scratch import scratch_folder
 
-LINES_PER_PIECE = 250_000
+LINES_PER_PIECE = 100_000
 
 
 def log_records(log_lines: DataFrame) -> DataFrame:
     """Archived log lines as raw records, with their line numbers."""
-    return log_lines.selectExpr("file_path", "line_no", "line AS raw")
+    return _on_every_core(log_lines.selectExpr("file_path", "line_no", "line AS raw"))
 
 
 def song_records(song_files: DataFrame) -> DataFrame:
     """Archived song files as raw records, each counting as line 1."""
-    return song_files.selectExpr("file_path", "1L AS line_no", "body AS raw")
+    return _on_every_core(song_files.selectExpr("file_path", "1L AS line_no", "body AS raw"))
 
 
 def restore_logs(
@@ -56,6 +56,14 @@ def archived_path(spark: SparkSession, folder: str) -> Column:
     return F.url_decode(F.substring_index(path_below(spark, folder), "~", 1))
 
 
+def _on_every_core(records: DataFrame) -> DataFrame:
+    """Spread an archive that is too small to be split: a few compressed megabytes are much JSON."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "file_path", "line_no")
+
+
 def _safe_name() -> Column:
     """``file_path`` escaped so that it cannot leave its folder, act as a glob or be hidden."""
     name = F.regexp_replace(F.url_encode("file_path"), r"(?<=.)(?<!%2F)%2F(?=.)", "/")

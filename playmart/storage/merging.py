@@ -2,53 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import moment
+from playmart.functions.times import month_of
 from playmart.operators.joins import join_on
+from playmart.operators.rows import having
 from playmart.storage.table import Batch, Table
 
+# The first and the last moment of a stretch of time.
+Span = tuple[datetime, datetime]
+
 
 def touched_folders(table: Table, rows: DataFrame) -> set[str]:
-    """The folders that the rows belong in: no more than the table has buckets or periods."""
-    return {row.folder for row in rows.select(table.spec.folder_name()).distinct().collect()}
+    """Those of the table's folders that the rows belong in."""
+    stored = table.folders()
+    if not stored:
+        return stored
+    wanted = rows.select(table.spec.folder_name()).distinct()
+    return stored & {row.folder for row in wanted.collect()}
+
 
+def time_spans(
+    rows: DataFrame, start: str, end: str | None = None, margin: timedelta = timedelta()
+) -> list[Span]:
+    """The time that the rows cover, widened by a margin, as one span per month in which any starts.
 
-def folders_since(table: Table, start: datetime) -> set[str]:
-    """The folders of a table laid out by month that can hold times from ``start`` on."""
-    first = start.year * 100 + start.month
-    return {name for name in table.folders() if int(name.removeprefix("period=")) >= first}
+    A stray date thus adds a span of its own, not all the time up to the other rows.
+    """
+    months = having(rows, start).groupBy(month_of(start)).agg(F.min(start), F.max(end or start))
+    return sorted(
+        (max(first, datetime.min + margin) - margin, min(last, datetime.max - margin) + margin)
+        for _, first, last in months.collect()
+    )
 
 
-def stored_since(table: Table, start: datetime) -> DataFrame:
-    """The rows of a table laid out by month from ``start`` on."""
-    return table.read(folders_since(table, start)).where(F.col(table.spec.order) >= moment(start))
+def overlaps(spans: Sequence[Span], start: str, end: str) -> Column:
+    """Whether a row's time from ``start`` to ``end`` meets a span. It reaches a Parquet scan."""
+    tests = (
+        f"{start} <= TIMESTAMP_NTZ '{last}' AND {end} >= TIMESTAMP_NTZ '{first}'"
+        for first, last in spans
+    )
+    return F.expr(" OR ".join(["false", *tests]))
 
 
-def stored_during(table: Table, times: DataFrame) -> DataFrame:
-    """What a table laid out by month holds in the months, and within the span, of ``times``.
+def stored_during(table: Table, spans: Sequence[Span], start: str | None = None) -> DataFrame:
+    """What a table laid out by month holds in the spans, with its undated and quarantined rows.
 
-    Quarantined and undated rows are included. One stray date adds its own month to the read, not
-    all the months in between.
+    If ``start`` names a column, rows last from there until the time that they are laid out by.
     """
-    time = F.col(table.spec.order)
-    if not table.folders():
-        return table.read_with_quarantine()
-    months = (
-        times.groupBy(table.spec.folder_name())
-        .agg(F.min(time).cast("string").alias("first"), F.max(time).cast("string").alias("last"))
-        .collect()
-    )
-    dated = [month for month in months if month.first]
-    in_span = time.isNull()
-    if dated:
-        first, last = min(m.first for m in dated), max(m.last for m in dated)
-        in_span |= time.between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last)))
-    return table.read_with_quarantine({month.folder for month in months}).where(in_span)
+    time = table.spec.order
+    periods = [(_period(first), _period(datetime.max if start else last)) for first, last in spans]
+    folders = {
+        name
+        for name in table.folders()
+        if any(low <= int(name.removeprefix("period=")) <= high for low, high in [(0, 0), *periods])
+    }
+    in_spans = F.isnull(time) | overlaps(spans, start or time, time)
+    return table.read_with_quarantine(folders).where(in_spans)
 
 
 def append_new(
@@ -62,8 +76,11 @@ def append_new(
     if table.has_taken(batch):
         return
     compared = [column for column in table.spec.columns if column != table.spec.identity]
-    stored = stored_during(table, rows if times is None else times)
-    table.append(join_on(rows.distinct(), stored, compared, "left_anti"), batch)
+    new = rows.distinct()
+    if table.folders():
+        spans = time_spans(rows if times is None else times, table.spec.order)
+        new = join_on(new, stored_during(table, spans), compared, "left_anti")
+    table.append(new, batch)
 
 
 def rewrite(
@@ -75,7 +92,7 @@ def rewrite(
     """Replace the folders that the changes fall in by ``merge`` of all the rows that they hold."""
     if table.has_taken(batch):
         return
-    folders = touched_folders(table, changes) if table.folders() else set()
+    folders = touched_folders(table, changes)
     table.overwrite(gather(table, merge(table.read_with_quarantine(folders))), folders, batch)
 
 
@@ -96,3 +113,7 @@ def compact(table: Table) -> None:
 def gather(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each folder's rows together so that it gets few files; Spark splits large folders."""
     return rows.withColumn("_folder", table.spec.folder_name()).hint("rebalance", "_folder")
+
+
+def _period(time: datetime) -> int:
+    return time.year * 100 + time.month

@@ -67,15 +67,22 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    """A table's state. It has no definition before it is created and after it is dropped."""
+    """A table's state. It has no spec before it is created and after it is dropped."""
 
     version: int = 0
-    definition: dict | None = None
+    spec: TableSpec | None = None
     parts: list[_Part] = field(default_factory=list)
     next_id: int = 0
     batches: dict = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> _Commit:
+        stored = json.loads(text)
+        if spec := stored["spec"]:
+            stored["spec"] = TableSpec(**{**spec, "required": tuple(spec["required"])})
+        return cls(**{**stored, "parts": [_Part(*part) for part in stored["parts"]]})
+
 
 class Table:
     """A table in its own folder under ``root``. It has one writer at a time."""
@@ -84,23 +91,26 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, posixpath.join(root, spec.name))
-        self._definition = {"columns": dict(spec.columns), "folders": dict(spec.folders)}
         self._seen = _Commit()
 
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
-        return self._head().definition is not None
+        return self.stored_spec() is not None
+
+    def stored_spec(self) -> TableSpec | None:
+        """The definition that the table was created with."""
+        return self._head().spec
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         head = self._head()
-        if head.definition is None:
-            self._commit(_Commit(head.version + 1, self._definition))
+        if head.spec is None:
+            self._commit(_Commit(head.version + 1, self.spec))
 
     def drop(self) -> None:
         """Drop the table with its quarantine, if it exists."""
         head = self._head()
-        if head.definition is not None:
+        if head.spec is not None:
             self._commit(_Commit(head.version + 1))
 
     def read(self, folders: Collection[str] | None = None, *, lineage: bool = False) -> DataFrame:
@@ -158,8 +168,8 @@ class Table:
     def draft(self, rows: DataFrame) -> Draft:
         """Check each row against the constraints and write it aside, without changing the table."""
         spec, head = self.spec, self._head()
-        if head.definition not in (None, self._definition):
-            raise ValueError(f"{self._folder.uri} holds another table: {head.definition}")
+        if head.spec not in (None, spec):
+            raise ValueError(f"{self._folder.uri} holds another table: {head.spec}")
         if spec.identity and spec.identity not in rows.columns:
             # No shuffle follows, so a task that runs again hands out the same range of ids.
             rows = rows.withColumn(spec.identity, F.monotonically_increasing_id() + head.next_id)
@@ -212,7 +222,7 @@ class Table:
         if batch:
             batches[batch.source] = {"number": batch.number, "parts": added}
         notes = {**head.notes, **(notes or {})}
-        self._commit(_Commit(draft.version, self._definition, parts, draft.next_id, batches, notes))
+        self._commit(_Commit(draft.version, self.spec, parts, draft.next_id, batches, notes))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and abandoned drafts, for a retention job to remove.
@@ -223,7 +233,7 @@ class Table:
         writes = {part.write for part in head.parts}
         unused = [name for name in self._folder.glob("write=*") if name not in writes]
         if writes:
-            pattern = "/".join(f"{c}=*" for c in ("write", "verdict", *head.definition["folders"]))
+            pattern = "/".join(f"{c}=*" for c in ("write", "verdict", *head.spec.folders))
             found = {_Part(*name.split("/", 2)) for name in self._folder.glob(pattern)}
             unused += [part.path for part in found - set(head.parts) if part.write in writes]
         return [self._folder / name for name in sorted(unused)]
@@ -231,9 +241,8 @@ class Table:
     def _scan(
         self, head: _Commit, verdicts: set[str], folders: Collection[str] | None, lineage: bool
     ) -> DataFrame:
-        columns = (head.definition or self._definition)["columns"]
-        if lineage:
-            columns = {**columns, **self.spec.lineage}
+        spec = head.spec or self.spec
+        columns = {**spec.columns, **spec.lineage} if lineage else spec.columns
         paths = [
             self._folder / part.path
             for part in head.parts
@@ -242,19 +251,19 @@ class Table:
         if not paths:
             return small_frame(self.spark, [], ddl(columns))
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.uri)
-        layout_only = {"write", "verdict", *self.spec.folders} - set(columns)
+        layout_only = {"write", "verdict", *spec.folders} - set(columns)
         rows = reader.parquet(*paths).drop(*layout_only)
         return rows if rows.columns == list(columns) else rows.select(*columns)
 
     def _head(self) -> _Commit:
         """The latest commit. Commits are only listed if there is one that is new to this object."""
         if self._folder.exists(_commit_file(self._seen.version + 1)):
-            stored = json.loads(self._folder.read_text(self._folder.glob(f"{COMMITS}/*.json")[-1]))
-            self._seen = _Commit(**{**stored, "parts": [_Part(*part) for part in stored["parts"]]})
+            latest = self._folder.glob(f"{COMMITS}/*.json")[-1]
+            self._seen = _Commit.from_json(self._folder.read_text(latest))
         return self._seen
 
     def _commit(self, commit: _Commit) -> None:
-        self._folder.write_text(_commit_file(commit.version), json.dumps(vars(commit)))
+        self._folder.write_text(_commit_file(commit.version), json.dumps(commit, default=vars))
         self._seen = commit
 
 

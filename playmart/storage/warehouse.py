@@ -48,16 +48,18 @@ class Warehouse:
             self[spec].drop()
         self.create_tables()
 
-    def register_views(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
+    def tables(self) -> list[Table]:
+        """Every table that exists at this location, the derived ones included."""
+        return [self[table.stored_spec()] for table in self._found() if table.exists()]
+
+    def register_views(self) -> None:
         """Let ``spark.sql`` read the tables, as they are now, under their names."""
-        for spec in specs:
-            self[spec].read().createOrReplaceTempView(spec.name)
+        for table in self.tables():
+            table.read().createOrReplaceTempView(table.spec.name)
 
     def unused_folders(self) -> list[str]:
         """The folders that none of the tables at this location uses any more."""
-        logs = Folder(self.spark, self.location).glob(f"*/{COMMITS}")
-        names = [log.split("/")[0] for log in logs]
-        return [folder for name in names for folder in self[TableSpec(name, {})].unused_folders()]
+        return [folder for table in self._found() for folder in table.unused_folders()]
 
     def describe(self) -> DataFrame:
         """One row per column of each existing table: its position and type, and the row count."""
@@ -85,6 +87,11 @@ class Warehouse:
         stored_keys = F.expr("count_if(row_count > 0) AS distinct_keys")
         return per_key.groupBy("table_name").agg(*_row_totals(), stored_keys)
 
+    def _found(self) -> list[Table]:
+        """The tables with a commit here, dropped ones too, opened by their name alone."""
+        logs = Folder(self.spark, self.location).glob(f"*/{COMMITS}")
+        return [Table(self.spark, self.location, TableSpec(log.split("/")[0], {})) for log in logs]
+
     def _keys(self, specs: Iterable[TableSpec]) -> DataFrame:
         """A row for each stored or quarantined row, and one per table that counts as neither.
 

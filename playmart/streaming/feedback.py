@@ -12,7 +12,7 @@ from playmart.operators.intervals import join_during
 from playmart.operators.joins import join_on
 from playmart.operators.rows import having
 from playmart.session import in_parallel
-from playmart.storage.merging import stored_since
+from playmart.storage.merging import stored_during, time_spans
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
@@ -57,14 +57,12 @@ def follow_feedback(
     moments, feedback = warehouse[SESSION_MOMENTS], warehouse[PLAY_FEEDBACK]
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        earliest = rows.agg(F.min("ts")).first()[0]
-        if earliest is None:
-            return
-        new, known = rows.distinct(), stored_since(moments, earliest)
+        spans = time_spans(rows, "ts", "ends")
+        new, known = rows.distinct(), stored_during(moments, spans, start="ts")
         sessions = rows.select(*_SESSION).distinct()
         pairs = _pairs(new.union(join_on(known, sessions, _SESSION, "left_semi")))
         unseen = join_on(new, known, new.columns, "left_anti")
-        unreported = join_on(pairs, stored_since(feedback, earliest), pairs.columns, "left_anti")
+        unreported = join_on(pairs, stored_during(feedback, spans), pairs.columns, "left_anti")
         in_parallel(
             warehouse.spark,
             [lambda: moments.append(unseen, batch), lambda: feedback.append(unreported, batch)],

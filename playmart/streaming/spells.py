@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.times import MINUTE, moment, slot_of
+from playmart.functions.times import MINUTE, slot_of
 from playmart.operators.events import plays
 from playmart.operators.intervals import with_spell_number
-from playmart.storage.merging import append_new, folders_since, gather
+from playmart.storage.merging import (
+    append_new,
+    gather,
+    overlaps,
+    stored_during,
+    time_spans,
+    touched_folders,
+)
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
@@ -38,19 +45,16 @@ def follow_spells(
     """Keep each user's runs of plays that start at most ``gap`` apart, open ones included.
 
     The plays that a batch adds are merged with the stored spells, not with their plays, and only
-    the months in which a spell could end near one of them are rewritten.
+    the months that hold a spell near them are rewritten.
     """
     seen, spells = warehouse[SPELL_PLAYS], warehouse[LISTENING_SPELLS]
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         append_new(seen, rows, batch)
         added = seen.read_last_batch(batch.source)
-        earliest = added.agg(F.min("ts")).first()[0]
-        if earliest is None:
-            return
-        horizon = max(earliest, datetime.min + gap) - gap
-        folders = folders_since(spells, horizon)
-        stored, in_reach = spells.read(folders), F.col("ended") >= moment(horizon)
+        spans = time_spans(added, "ts", margin=gap)
+        folders = touched_folders(spells, stored_during(spells, spans, start="started"))
+        stored, in_reach = spells.read(folders), overlaps(spans, "started", "ended")
         pieces = added.groupBy("user_id", slot_of("ts", gap).alias("slot")).agg(
             F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("plays")
         )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,7 @@ from playmart.operators.events import plays
 from playmart.operators.joins import join_on
 from playmart.operators.ordering import top_per_group
 from playmart.session import in_parallel
-from playmart.storage.merging import stored_during
+from playmart.storage.merging import stored_during, time_spans
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
@@ -49,7 +47,7 @@ def follow_trending_artists(
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         heard = rows.distinct()
-        nearby = stored_during(listeners, _shifted(rows, [-reach, reach], "slide"))
+        nearby = stored_during(listeners, time_spans(rows, "slide", margin=reach))
         touched = _in_windows(rows.select("slide", "artist").distinct()).select(*entry)
         recounted = (
             join_on(_in_windows(nearby.union(heard)), touched, entry, "left_semi")
@@ -74,8 +72,5 @@ def follow_trending_artists(
 
 
 def _in_windows(slides: DataFrame) -> DataFrame:
-    return _shifted(slides, [-SLIDE * back for back in range(SLIDES_PER_WINDOW)], "window_start")
-
-
-def _shifted(slides: DataFrame, shifts: list[timedelta], name: str) -> DataFrame:
-    return slides.withColumn(name, F.explode(F.array(*(F.col("slide") + s for s in shifts))))
+    starts = (F.col("slide") - SLIDE * back for back in range(SLIDES_PER_WINDOW))
+    return slides.withColumn("window_start", F.explode(F.array(*starts)))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.session import small_frame
-from playmart.storage.merging import append_new, compact, stored_during
+from playmart.storage.merging import append_new, compact, stored_during, time_spans
 from playmart.storage.scratch import LoopState, scratch_folder
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
@@ -137,7 +137,7 @@ def test_appending_new_rows_compares_nulls_as_equal(table, notes):
 
 def test_a_stray_date_does_not_widen_the_read_to_the_months_between(table, notes):
     table.append(notes((JANUARY, "a"), (FEBRUARY, "b"), (MARCH, "c")))
-    nearby = stored_during(table, notes((datetime(1970, 1, 1), "x"), (MARCH, "y")))
+    nearby = stored_during(table, time_spans(notes((datetime.min, "x"), (MARCH, "y")), "ts"))
     assert [Path(file).parent.name for file in nearby.inputFiles()] == ["period=202503"]
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-import pytest
-
 from playmart.analytics.estimates import DAILY_LISTENERS, merge_daily_listeners, period_audiences
 from playmart.plans import incremental
 from playmart.plans.erasure import erase_closed
@@ -14,6 +12,7 @@ from playmart.plans.incremental import CURRENT_SONGS, CURRENT_USERS, DAILY_PLAYS
 from playmart.plans.loading import load_star
 from playmart.plans.staging import import_staged
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, USERS
+from playmart.storage.warehouse import Warehouse
 from tests.support import at, event, events_frame, failing_commit, rows_of, song, songs_frame
 
 DAY = 86_400
@@ -119,3 +118,12 @@ def test_an_erasure_finishes_after_a_stop_although_the_closing_event_is_gone(spa
     assert rows_of(warehouse[SONGPLAYS].read()) == others
     assert rows_of(warehouse[SONGPLAYS].quarantine(), "user_id") == [(None,)]
     assert warehouse[USERS].quarantine().count() == 0
+
+
+def test_an_erasure_finds_derived_tables_that_it_was_not_told_of(spark, warehouse):
+    events = events_frame(spark, [event(), event(page="CloseAccount"), event(userid="2")])
+    warehouse[STAGING_EVENTS].append(events)
+    incremental.merge_users(warehouse, events, 1)
+    report = erase_closed(Warehouse(spark, warehouse.location))
+    assert rows_of(report) == [("current_users", 2, 1, 1, 1), ("staging_events", 3, 2, 1, 1)]
+    assert rows_of(warehouse[CURRENT_USERS].read(), "user_id") == [("2",)]
