@@ -7,12 +7,14 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import overview
 from playmart.operators.grouping import percent_of_total
 from playmart.plans.erasure import erase_closed
+from playmart.plans.incremental import update_star
 from playmart.plans.loading import load_star, staged_star
 from playmart.plans.staging import stage
 from playmart.plans.star import StarRules
@@ -79,8 +81,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fill the star from the staging tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    rules = StarRules(**{rule.name: getattr(options, rule.name) for rule in fields(StarRules)})
-    star = staged_star(warehouse, rules)
+    star = staged_star(warehouse, _rules(options))
     load_star(warehouse, star, mode=options.mode, strict=options.strict, load_id=options.load_id)
     return warehouse.row_counts()
 
@@ -91,6 +92,16 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _load(spark, options)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Stage new files, to which alone --strict applies, and add to the star what they give."""
+    if not options.load_id:
+        raise SystemExit("an update needs a --load-id")
+    _stage(spark, options)
+    warehouse = Warehouse(spark, options.warehouse)
+    update_star(warehouse, options.load_id, _rules(options))
+    return warehouse.row_counts()
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one of the standing questions from the stored star."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -143,6 +154,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return queries[options.query](spark, options.dataset)
 
 
+def _rules(options: argparse.Namespace) -> StarRules:
+    return StarRules(**{rule.name: getattr(options, rule.name) for rule in fields(StarRules)})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -160,19 +175,19 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_create, "warehouse")
     add(_reset, "warehouse").add_argument("--staging-too", action="store_true")
-    staging, loading = add(_stage, "warehouse", "logs", "songs"), add(_load, "warehouse")
-    etl = add(_etl, "warehouse", "logs", "songs")
-    for command in (staging, loading, etl):
+    staging, etl, update = (add(a, "warehouse", "logs", "songs") for a in (_stage, _etl, _update))
+    loading = add(_load, "warehouse")
+    for command in (staging, loading, etl, update):
         command.add_argument("--strict", action="store_true", help="fail instead of quarantining")
         command.add_argument("--load-id", help="a name under which a stopped load can be resumed")
-    for command in (staging, etl):
+    for command in (staging, etl, update):
         command.add_argument("--prefixes", type=int, help="read only the first N song folders")
         command.add_argument("--log-mapping", help="a JSON path mapping file for the logs")
         command.add_argument("--song-mapping", help="a JSON path mapping file for the songs")
     for command in (loading, etl):
         command.add_argument("--mode", choices=("append", "overwrite"), default="append")
-        for rule in fields(StarRules):
-            command.add_argument(f"--{rule.name.replace('_', '-')}", action="store_true")
+    for command, rule in product((loading, etl, update), fields(StarRules)):
+        command.add_argument(f"--{rule.name.replace('_', '-')}", action="store_true")
     report = add(_report, "warehouse")
     report.add_argument("question", choices=REPORTS)
     report.add_argument("--name", help="the artist's name")

@@ -19,7 +19,7 @@ from playmart.functions.times import moment
 from playmart.operators.events import PLAY_PAGE
 from playmart.operators.rows import having
 from playmart.session import small_frame
-from playmart.storage.scratch import LoopState
+from playmart.storage.scratch import measure
 
 HORIZON_DAYS = 28
 
@@ -91,8 +91,9 @@ def predict(events: DataFrame, question: Question, cutoff: date) -> DataFrame:
     If history does not show both outcomes, everyone gets the smoothed share that it does show.
     """
     history = having(events, "userid").where(F.col("ts") < moment(cutoff))
-    examples, seen = LoopState("examples").save(
+    examples, seen = measure(
         _examples(history, question, cutoff),
+        "examples",
         count=F.expr("count_if(lead > 0)"),
         positives=F.expr("count_if(lead > 0 AND label = 1)"),
     )
@@ -112,10 +113,11 @@ def evaluate(
     end = cutoff + timedelta(days=HORIZON_DAYS)
     later = events.where((F.col("ts") >= moment(cutoff)) & (F.col("ts") < moment(end)))
     present = later.where(question.event).selectExpr("userid AS user_id", "true AS present")
-    outcomes, found = LoopState("outcomes").save(
+    outcomes, found = measure(
         predictions.join(present.distinct(), "user_id", "left").selectExpr(
             "probability", f"double((present IS NOT NULL) = {question.if_present}) AS label"
         ),
+        "outcomes",
         users=F.count("*"),
         true_share=F.avg("label"),
         mean_probability=F.avg("probability"),

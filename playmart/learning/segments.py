@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.events import plays
-from playmart.storage.scratch import LoopState
+from playmart.storage.scratch import measure
 
 # Six hours each, from midnight.
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
@@ -30,7 +30,7 @@ def day_part_shares(events: DataFrame) -> DataFrame:
 
 def segment_listeners(events: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
     """The shares with a k-means ``segment``, numbered from the earliest listeners to the latest."""
-    shares, found = LoopState("day-parts").save(day_part_shares(events), users=F.count("*"))
+    shares, found = measure(day_part_shares(events), "day-parts", users=F.count("*"))
     if not found["users"]:
         return shares.withColumn("segment", F.lit(0))
     points = shares.select(array_to_vector(F.array(*DAY_PARTS)).alias("features"))

@@ -14,7 +14,7 @@ from playmart.operators.grouping import count_by, set_fingerprint
 from playmart.operators.joins import join_on, tiled_join
 from playmart.operators.ordering import top_per_group
 from playmart.operators.rows import having
-from playmart.storage.scratch import LoopState, materialize
+from playmart.storage.scratch import materialize, measure
 
 NARROW_ITEMS = 128
 
@@ -31,7 +31,7 @@ class Baskets:
             .groupBy("basket", F.expr("if(size IS NULL, NULL, item) AS lone_item"))
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
         )
-        self._rows, found = LoopState("baskets").save(rows, wide=F.count("lone_item"))
+        self._rows, found = measure(rows, "baskets", wide=F.count("lone_item"))
         self._has_wide = found["wide"] > 0
         self._narrow = self._rows.where("lone_item IS NULL").select("items")
         self._wide = having(self._rows, "lone_item").selectExpr("basket", "lone_item AS item")

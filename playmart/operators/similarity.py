@@ -9,30 +9,37 @@ from pyspark.sql import functions as F
 
 from playmart.operators.grouping import count_by, set_fingerprint, with_group_value
 from playmart.operators.joins import join_on, tiled_join
-from playmart.storage.scratch import materialize
+from playmart.operators.rows import union_all
+from playmart.storage.scratch import materialize, measure
 
 # Up to this many entries, comparing a text with each costs less than indexing its deletions.
 DIRECT_COMPARISONS = 256
 
+# Entries up to this length are indexed by their deletions, longer ones by their segments.
+_SHORT_ENTRY = 32
+
 
 def similar_sets(
     members: DataFrame,
     threshold: float,
     min_size: int = 1,
-    band_size: int = 4,
+    band_size: int | None = None,
     miss_rate: float = 0.01,
 ) -> DataFrame:
     """Owners ``a < b`` whose items reach a Jaccard ``similarity``, with the number ``shared``.
 
     ``members`` has distinct rows of ``owner`` and ``item``. Candidates come from MinHash bands and
     are then measured exactly, so every row is right. A pair just at the threshold is missed with
-    probability ``miss_rate``, and closer ones far less often. A larger ``band_size`` costs more
-    bands but lets fewer unlike pairs through. Equal sets are searched as one.
+    probability ``miss_rate``, and closer ones far less often. Equal sets are searched as one.
+
+    By default a band gets one more hash for every tenfold growth in owners. The unrelated sets
+    that a set meets in a band, at a similarity of a tenth, then stay constant in number.
     """
     owners = members.groupBy("owner").agg(
         F.count("*").alias("size"), set_fingerprint("item").alias("set")
     )
-    owners = materialize(owners.where(f"size >= {min_size}"), "set-owners")
+    owners, found = measure(owners.where(f"size >= {min_size}"), "set-owners", count=F.count("*"))
+    band_size = band_size or max(3, len(str(found["count"])))
     sets = materialize(join_on(members, owners, ["owner"]).drop("owner").distinct(), "sets")
     bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold, 0.99) ** band_size))
 
@@ -62,8 +69,8 @@ def near_spellings(
     """Every ``text`` and ``entry`` of one ``scope`` within ``max_edits``, with their ``edits``.
 
     Both inputs have distinct rows. In a scope with few entries each text is compared with them
-    all. In a larger one, a text meets only the entries that come to the same string when both lose
-    up to ``max_edits`` characters, which every close pair does.
+    all. In a larger one it meets only the entries that share a signature with it, which every
+    close pair does.
     """
     large = count_by(entries, ["scope"], "entries").where(f"entries > {direct}")
     if large.isEmpty():
@@ -71,7 +78,7 @@ def near_spellings(
     else:
         pairs = join_on(texts, join_on(entries, large, ["scope"], "left_anti"), ["scope"])
         texts, entries = (join_on(side, large, ["scope"], "left_semi") for side in (texts, entries))
-        pairs = pairs.unionByName(_meet_by_deletion(texts, entries, max_edits))
+        pairs = pairs.unionByName(_meet_by_signature(texts, entries, max_edits))
     return pairs.withColumn("edits", F.levenshtein("text", "entry", max_edits)).where("edits >= 0")
 
 
@@ -98,26 +105,47 @@ def _by_owner(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def _meet_by_deletion(texts: DataFrame, entries: DataFrame, deletions: int) -> DataFrame:
-    """Only hashes travel with the many variants; a collision adds a candidate and loses none."""
+def _meet_by_signature(texts: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
+    """Only hashes travel with the many signatures; a collision adds a candidate and loses none."""
     texts = texts.withColumn("text_id", F.xxhash64("scope", "text"))
     entries = entries.withColumn("entry_id", F.xxhash64("scope", "entry"))
-    met = join_on(
-        _deletion_variants(texts, "text", deletions),
-        _deletion_variants(entries, "entry", deletions),
-        ["variant"],
-    )
-    with_text = join_on(met.drop("variant").distinct(), texts, ["text_id"])
+    probes = _signatures(texts, "text", edits, slack=edits)
+    met = join_on(probes, _signatures(entries, "entry", edits, slack=0), ["signature"])
+    with_text = join_on(met.drop("signature").distinct(), texts, ["text_id"])
     return join_on(with_text, entries, ["scope", "entry_id"]).select("scope", "text", "entry")
 
 
-def _deletion_variants(rows: DataFrame, column: str, deletions: int) -> DataFrame:
+def _signatures(rows: DataFrame, column: str, edits: int, slack: int) -> DataFrame:
+    """The signatures under which a string finds entries up to ``slack`` longer or shorter."""
     # The rows multiply hundredfold below, so they are spread out while they are still few.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartition(tasks, f"{column}_id")
-    variants = spread.selectExpr("*", f"{column} AS rest", "1 AS at")
-    for _ in range(deletions):
+    strings = rows.repartition(tasks, f"{column}_id").withColumnRenamed(column, "string")
+    short = strings.where(f"length(string) - {slack} <= {_SHORT_ENTRY}")
+    long = strings.where(f"length(string) + {slack} > {_SHORT_ENTRY}")
+    found = union_all([_deletions(short, edits), _segments(long, edits, slack)])
+    return found.select(f"{column}_id", "signature").distinct()
+
+
+def _deletions(strings: DataFrame, edits: int) -> DataFrame:
+    """Close strings become equal when each loses up to ``edits`` characters."""
+    rest = strings.withColumn("at", F.lit(1))
+    for _ in range(edits):
         # Deletions go from left to right; one past the end deletes nothing.
-        variants = variants.withColumn("at", F.expr("explode(sequence(at, length(rest) + 1))"))
-        variants = variants.withColumn("rest", F.expr("left(rest, at - 1) || substr(rest, at + 1)"))
-    return variants.selectExpr(f"{column}_id", "xxhash64(scope, rest) AS variant").distinct()
+        rest = rest.withColumn("at", F.expr("explode(sequence(at, length(string) + 1))"))
+        rest = rest.withColumn("string", F.expr("left(string, at - 1) || substr(string, at + 1)"))
+    return rest.withColumn("signature", F.xxhash64("scope", "string"))
+
+
+def _segments(strings: DataFrame, edits: int, slack: int) -> DataFrame:
+    """Of an entry's ``edits + 1`` segments, one is whole in a close text, in nearly its place."""
+    start, end = (f"int(size * {number} DIV {edits + 1})" for number in ("part", "(part + 1)"))
+    segment = f"substr(string, {start} + shift + 1, {end} - {start})"
+    nearby = F.expr(f"explode(sequence(-{slack}, {slack}))")
+    return (
+        strings.withColumn("longer", nearby)
+        .withColumn("shift", nearby)
+        .where(f"abs(shift) + abs(shift + longer) <= {edits}")
+        .withColumn("size", F.expr("length(string) + longer"))
+        .withColumn("part", F.expr(f"explode(sequence(0, {edits}))"))
+        .withColumn("signature", F.expr(f"xxhash64(scope, size, part, {segment})"))
+    )

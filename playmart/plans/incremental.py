@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,18 @@ from playmart.operators.events import once_each, plays
 from playmart.operators.grouping import first_per_key
 from playmart.operators.joins import join_on
 from playmart.operators.rows import project, union_all
-from playmart.plans.star import USER_COLUMNS, song_candidates, songplay_candidates
-from playmart.schemas import SONGPLAYS, SONGS, USERS
-from playmart.session import small_frame
+from playmart.plans.star import (
+    USER_COLUMNS,
+    Staged,
+    Star,
+    StarRules,
+    song_candidates,
+    songplay_candidates,
+)
+from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, USERS
+from playmart.session import in_parallel, small_frame
 from playmart.storage.merging import append_new, rewrite
+from playmart.storage.scratch import materialize
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
@@ -46,6 +55,28 @@ DAILY_PLAYS = TableSpec(
 )
 
 
+def update_star(warehouse: Warehouse, load_id: str, rules: StarRules = StarRules()) -> None:
+    """Add to the stored star what the rows staged under ``load_id`` give and it does not hold yet.
+
+    New events meet the whole catalog and new songs all events, so the star ends up as a full load
+    from staging would leave it, but with its fact ids unchanged.
+    """
+    if rules.one_per_key:
+        raise ValueError("one row per key cannot be kept by adding rows; merge users and songs")
+    events, songs = warehouse[STAGING_EVENTS], warehouse[STAGING_SONGS]
+    new = Staged(events.read_last_batch(load_id), songs.read_last_batch(load_id))
+    facts = songplay_candidates(new.events, songs.read(), rules).union(
+        songplay_candidates(events.read(), new.songs, rules)
+    )
+
+    def add(spec: TableSpec) -> None:
+        is_facts = spec is SONGPLAYS
+        rows = materialize(facts, "new-facts") if is_facts else Star(new, rules).candidates(spec)
+        append_new(warehouse[spec], rows)
+
+    in_parallel(warehouse.spark, [partial(add, spec) for spec in STAR_TABLES])
+
+
 def add_facts(
     warehouse: Warehouse,
     events: DataFrame,

@@ -11,7 +11,9 @@ from importlib.resources import as_file, files
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import staging
-from playmart.plans.loading import run_etl
+from playmart.plans.incremental import update_star
+from playmart.plans.loading import load_star, run_etl
+from playmart.plans.star import Star
 from playmart.schemas import SONG_FIELDS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
 from playmart.session import in_parallel, small_frame
 from playmart.sources.archive import log_records, restore_logs, restore_songs
@@ -102,3 +104,20 @@ def etl_json_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     run_etl(warehouse, logs.uri, songs.uri)
     staged = warehouse.row_counts(STAGING_TABLES)
     return warehouse.key_counts().unionByName(staged, allowMissingColumns=True)
+
+
+def etl_incremental_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of a filled star after the archived files are staged and only their rows added."""
+    data, warehouse, load_id = Dataset(spark, data_dir), Warehouse.in_scratch(spark), "new-files"
+    logs, songs, *_ = in_parallel(
+        spark,
+        [
+            lambda: restore_logs(data.log_lines),
+            lambda: restore_songs(data.song_files),
+            lambda: staging.import_staged(warehouse, data.events, data.songs),
+            lambda: load_star(warehouse, Star(data)),
+        ],
+    )
+    staging.stage(warehouse, logs.uri, songs.uri, load_id=load_id)
+    update_star(warehouse, load_id)
+    return warehouse.key_counts()

@@ -68,18 +68,21 @@ def stored_during(table: Table, spans: Sequence[Span], start: str | None = None)
 def append_new(
     table: Table, rows: DataFrame, batch: Batch | None = None, times: DataFrame | None = None
 ) -> None:
-    """Append those of the distinct rows that a table laid out by month does not hold yet.
+    """Append those of the distinct rows that the table does not hold yet.
 
-    Rows are compared on all columns but the identity, nulls being equal. ``times`` may give a
-    superset of the rows' times where that is cheaper to compute than the rows are.
+    Rows are compared on all columns but the identity, nulls being equal. A table laid out by month
+    is only read at the rows' times, for which ``times`` may give a superset that is cheaper to get.
     """
     if table.has_taken(batch):
         return
-    compared = [column for column in table.spec.columns if column != table.spec.identity]
-    new = rows.distinct()
+    spec, new = table.spec, rows.distinct()
     if table.folders():
-        spans = time_spans(rows if times is None else times, table.spec.order)
-        new = join_on(new, stored_during(table, spans), compared, "left_anti")
+        if "period" in spec.folders:
+            stored = stored_during(table, time_spans(rows if times is None else times, spec.order))
+        else:
+            stored = table.read_with_quarantine()
+        compared = [column for column in spec.columns if column != spec.identity]
+        new = join_on(new, stored, compared, "left_anti")
     table.append(new, batch)
 
 

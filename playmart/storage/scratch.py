@@ -30,6 +30,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def measure(rows: DataFrame, purpose: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with the values of some aggregates of the rows, taken in the same pass."""
+    return LoopState(purpose).save(rows, **aggregates)
+
+
 class LoopState:
     """The state of an iterative job. Saving a state removes the files of the one before."""
 
@@ -37,10 +42,10 @@ class LoopState:
         self._purpose = purpose
         self._folder: FreshFolder | None = None
 
-    def save(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-        """The saved rows, and the given aggregates of them, taken in the same pass."""
+    def save(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """The saved rows, and the values of the given aggregates of them."""
         observation = Observation()
-        observed = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
+        observed = rows.observe(observation, *(a.alias(name) for name, a in aggregates.items()))
         folder = scratch_folder(rows.sparkSession, self._purpose)
         saved = _write_and_read(observed, folder)
         if self._folder:

@@ -181,3 +181,25 @@ def test_near_spellings_are_all_found_with_and_without_the_index(spark, direct):
     measured = [(s, t, e, edit_distance(t, e)) for s, t in texts for z, e in entries if s == z]
     expected = sorted(row for row in measured if row[3] <= 2)
     assert rows_of(found, "scope", "text", "entry", "edits") == expected
+
+
+def test_near_spellings_are_found_at_every_length(spark):
+    rng = random.Random(5)
+
+    def edited(word):
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(word) + 1)
+            word = word[:at] + rng.choice(["", "x", "😀"]) + word[at + rng.randrange(2) :]
+        return word
+
+    sizes = [*range(27, 39)] * 3 + [80, 256, 5000]
+    entries = ["".join(rng.choices("abcé😀", k=size)) for size in sizes]
+    texts = {edited(entry) for entry in entries for _ in range(15)}
+    frames = [
+        small_frame(spark, [("scope", word) for word in words], f"scope string, {name} string")
+        for name, words in (("text", texts), ("entry", entries))
+    ]
+    indexed, compared = (
+        rows_of(near_spellings(*frames, 2, direct), "text", "entry", "edits") for direct in (1, 100)
+    )
+    assert indexed == compared and len(compared) > 300
