@@ -101,9 +101,9 @@ def heavy_tracks(events: DataFrame, one_in: int = 1000) -> DataFrame:
     counters, track = 4 * one_in, list(TRACK)
 
     def summarise(batches):
-        summary = None
+        summary, seen = None, 0
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
+            rows, seen = pa.Table.from_batches([batch]), seen + len(batch)
             rows = rows if summary is None else pa.concat_tables([summary, rows])
             sums = rows.group_by(track, use_threads=False).aggregate([("play_rows", "sum")])
             counts = sums["play_rows_sum"]
@@ -111,13 +111,18 @@ def heavy_tracks(events: DataFrame, one_in: int = 1000) -> DataFrame:
                 counts = pc.subtract(counts, counts.sort("descending")[counters])
             summary = pa.table([*(sums[c] for c in track), counts], schema=rows.schema)
             summary = summary.filter(pc.greater(counts, 0))
-        yield from [] if summary is None else summary.to_batches()
+        if seen:
+            # A row without a track holds what the counters forgot, so that the total stays exact.
+            forgotten = seen - pc.sum(summary["play_rows"], min_count=0).as_py()
+            yield pa.RecordBatch.from_pylist([{"play_rows": forgotten}], summary.schema)
+            yield from summary.to_batches()
 
     records = plays(events, *TRACK).selectExpr(*TRACK, "1L AS play_rows")
-    return (
-        records.mapInArrow(summarise, records.schema)
+    estimates = (
+        records.mapInArrow(summarise, "artist string, song string, play_rows bigint")
         .groupBy(*TRACK)
         .agg(F.sum("play_rows").alias("play_rows"))
-        .withColumn("total_rows", records.agg(F.count("*")).scalar())
-        .where(f"play_rows >= total_rows / {one_in} - total_rows / {counters}")
+    )
+    return estimates.withColumn("total_rows", estimates.agg(F.sum("play_rows")).scalar()).where(
+        f"if(song IS NULL, 0, play_rows) >= total_rows / {one_in} - total_rows / {counters}"
     )

@@ -32,9 +32,9 @@ def artist_plays_by_level(
     spark: SparkSession, data_dir: str, artist: str = "The Ombrel Quivets"
 ) -> DataFrame:
     """One artist's plays by the levels that their listeners have in the users table."""
-    star = Star.over(spark, data_dir).of_artist(artist)
+    star = Star.over(spark, data_dir)
     return overview.artist_plays_by_user_level(
-        star.facts, star.rows(USERS), star.rows(ARTISTS), artist
+        star.facts_of(artist), star.rows(USERS), star.rows(ARTISTS), artist
     )
 
 

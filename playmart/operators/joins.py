@@ -27,6 +27,11 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark exploded rows for a shuffled join: Spark's size estimate does not see them multiply."""
+    return rows.hint("merge")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 2_000
 ) -> DataFrame:
@@ -54,4 +59,4 @@ def tiled_join(
     tile_key = [*keys, "_left", "_right"]
     left_tiles = spread(left, "_left", "_right").repartition(tasks, *tile_key)
     right_tiles = spread(right, "_right", "_left").repartition(tasks, *tile_key)
-    return left_tiles.join(right_tiles, tile_key).drop("_left", "_right")
+    return left_tiles.join(never_broadcast(right_tiles), tile_key).drop("_left", "_right")

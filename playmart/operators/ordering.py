@@ -59,7 +59,8 @@ def with_running_total(
     They are named ``running_total`` and ``group_total``. Keys must not be null; without any, all
     rows are one group. A group's slice totals, one row each, are added up in one task.
     """
-    sliced = rows.withColumn("_slice", slice_by)
+    # A slice that cannot be null gets no null filter, so both branches share the rows' shuffle.
+    sliced = rows.withColumn("_slice", F.coalesce(slice_by, F.lit(0)))
     slices = Window.partitionBy(*keys)
     totals = sliced.groupBy(*keys, "_slice").agg(F.sum(amount).alias("_total"))
     carried = totals.select(

@@ -15,7 +15,8 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
 
 def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Only the columns among the keys of ``names``, each under the name given for it."""
-    return rows.selectExpr(*(f"`{old}` AS `{new}`" for old, new in names.items()))
+    # An alias that changes nothing can still keep Spark from sharing a shuffle between branches.
+    return rows.selectExpr(*(f"`{a}`" if a == b else f"`{a}` AS `{b}`" for a, b in names.items()))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

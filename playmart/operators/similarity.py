@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.grouping import count_by, set_fingerprint, with_group_value
-from playmart.operators.joins import join_on, tiled_join
+from playmart.operators.joins import join_on, never_broadcast, tiled_join
 from playmart.operators.rows import union_all
 from playmart.storage.scratch import materialize, measure
 
@@ -91,8 +91,8 @@ def _shared_buckets(sets: DataFrame, bands: int, band_size: int) -> DataFrame:
         .groupBy("set", "size", "band")
         .agg(F.expr(f"xxhash64(band, {minima}) AS bucket"))
     )
-    crowded = with_group_value(buckets, ["bucket"], F.count("*").alias("sets")).where("sets > 1")
-    return materialize(crowded.select("bucket", "set", "size"), "buckets")
+    counted = with_group_value(never_broadcast(buckets), ["bucket"], F.count("*").alias("sets"))
+    return materialize(counted.where("sets > 1").select("bucket", "set", "size"), "buckets")
 
 
 def _by_owner(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ def _meet_by_signature(texts: DataFrame, entries: DataFrame, edits: int) -> Data
     texts = texts.withColumn("text_id", F.xxhash64("scope", "text"))
     entries = entries.withColumn("entry_id", F.xxhash64("scope", "entry"))
     probes = _signatures(texts, "text", edits, slack=edits)
-    met = join_on(probes, _signatures(entries, "entry", edits, slack=0), ["signature"])
+    index = never_broadcast(_signatures(entries, "entry", edits, slack=0))
+    met = join_on(probes, index, ["signature"])
     with_text = join_on(met.drop("signature").distinct(), texts, ["text_id"])
     return join_on(with_text, entries, ["scope", "entry_id"]).select("scope", "text", "entry")
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from playmart.operators.grouping import count_by
 from playmart.operators.rows import having, union_all
 from playmart.schemas import STAGING_EVENTS
 from playmart.session import in_parallel, small_frame
@@ -76,10 +77,11 @@ def _tally(table: Table, column: str, closed: DataFrame) -> Row:
         for part, accepted in ((table.read(), True), (table.quarantine(), False))
     )
     return (
-        rows.join(closed, F.expr(f"{column} = closed_id"), "left")
+        count_by(rows, rows.columns, "rows")
+        .join(closed, F.expr(f"{column} = closed_id"), "left")
         .selectExpr(
-            "count_if(accepted) AS stored",
-            "count(closed_id) FILTER (WHERE accepted) AS closed",
+            "coalesce(sum(rows) FILTER (WHERE accepted), 0) AS stored",
+            "coalesce(sum(rows) FILTER (WHERE accepted AND closed_id IS NOT NULL), 0) AS closed",
             "count(DISTINCT if(accepted, closed_id, NULL)) AS accounts",
             "collect_set(if(closed_id IS NULL, NULL, folder)) AS folders",
         )

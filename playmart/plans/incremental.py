@@ -23,6 +23,7 @@ from playmart.plans.star import (
     Staged,
     Star,
     StarRules,
+    events_of,
     song_candidates,
     songplay_candidates,
 )
@@ -66,7 +67,7 @@ def update_star(warehouse: Warehouse, load_id: str, rules: StarRules = StarRules
     events, songs = warehouse[STAGING_EVENTS], warehouse[STAGING_SONGS]
     new = Staged(events.read_last_batch(load_id), songs.read_last_batch(load_id))
     facts = songplay_candidates(new.events, songs.read(), rules).union(
-        songplay_candidates(events.read(), new.songs, rules)
+        songplay_candidates(events_of(events.read(), new.songs), new.songs, rules)
     )
 
     def add(spec: TableSpec) -> None:
@@ -87,13 +88,19 @@ def add_facts(
 ) -> None:
     """Match events to songs and append the facts that are not stored yet, under unused ids.
 
-    Pass new events with the whole catalog, or all events with newly arrived songs to backfill.
     ``number`` is kept with each added fact, as the lineage column ``batch``.
     """
     facts = songplay_candidates(events, songs).withColumn("batch", F.lit(number).cast("int"))
     append_new(warehouse[SONGPLAYS], facts, batch, times=project(events, {"ts": "start_time"}))
 
 
+def backfill_facts(
+    warehouse: Warehouse, events: DataFrame, new_songs: DataFrame, batch: Batch | None = None
+) -> None:
+    """Append the facts for earlier events that only the newly arrived songs give."""
+    add_facts(warehouse, events_of(events, new_songs), new_songs, batch=batch)
+
+
 def merge_users(
     warehouse: Warehouse,
     events: DataFrame,

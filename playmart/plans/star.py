@@ -27,6 +27,9 @@ from playmart.storage.spec import TableSpec
 # An event and a catalog row are the same song if they agree exactly in these.
 MATCH_KEY = ("artist", "song", "seconds")
 
+# All that a fact needs of an event.
+FACT_SOURCES = ("artist", "song", "length", "ts", "userid", "level", "sessionid", "useragent")
+
 USER_COLUMNS = {
     "userid": "user_id",
     "firstname": "first_name",
@@ -86,7 +89,11 @@ def match_events(events: DataFrame, songs: DataFrame) -> DataFrame:
 def songplay_candidates(
     events: DataFrame, songs: DataFrame, rules: StarRules = StarRules()
 ) -> DataFrame:
-    """The facts, which get their ids when they are stored."""
+    """The facts, which get their ids when they are stored.
+
+    Copies of an event are removed before the join as well as after it. They compress so well that
+    Spark would not see their partition as skewed, and every matching song would multiply them.
+    """
     columns = {
         "ts": "start_time",
         "userid": "user_id",
@@ -97,8 +104,14 @@ def songplay_candidates(
         "location" if rules.listener_location else "artist_location": "location",
         "useragent": "user_agent",
     }
-    matches = match_events(plays(events) if rules.plays_only else events, songs)
-    return project(matches, columns).distinct()
+    sources = [*FACT_SOURCES, "location"] if rules.listener_location else FACT_SOURCES
+    different = (plays(events) if rules.plays_only else events).select(*sources).distinct()
+    return project(match_events(different, songs), columns).distinct()
+
+
+def events_of(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The events that match any of a few stored songs, picked out before anything is shuffled."""
+    return keyed_events(events).join(keyed_catalog(songs), list(MATCH_KEY), "left_semi")
 
 
 def user_candidates(events: DataFrame) -> DataFrame:
@@ -142,7 +155,7 @@ class Staged(NamedTuple):
 
 
 class Star:
-    """The star over staged rows, as lazy DataFrames. Nothing is written."""
+    """The star over staged rows, as DataFrames that no table holds yet."""
 
     def __init__(self, staged: Staged | Dataset, rules: StarRules = StarRules()):
         self.staged = staged
@@ -153,17 +166,6 @@ class Star:
         """The star over the staging tables in a dataset folder."""
         return cls(Dataset(spark, data_dir), rules)
 
-    def of_artist(self, name: str) -> Star:
-        """This star with only the songs of the artists who are ever credited under the name.
-
-        The few songs are written down first. Spark then knows their size before it starts on the
-        events, and matches those without shuffling them.
-        """
-        songs = self.staged.songs
-        named = songs.where(F.col("artist_name") == name).select("artist_id").distinct()
-        own_songs = materialize(join_on(songs, having(named, "artist_id"), ["artist_id"]), "songs")
-        return Star(Staged(self.staged.events, own_songs), self.rules)
-
     def candidates(self, spec: TableSpec) -> DataFrame:
         """The rows that a load offers to one of the five tables, rejected ones included."""
         staged = self.staged
@@ -190,3 +192,15 @@ class Star:
     def facts(self) -> DataFrame:
         """The rows of ``songplays``, without ids."""
         return self.rows(SONGPLAYS)
+
+    def facts_of(self, name: str) -> DataFrame:
+        """The facts of the artists who are ever credited under the name.
+
+        Their songs are written down first, so that Spark knows how few they are before it starts
+        on the events.
+        """
+        songs = having(self.staged.songs, "artist_id")
+        named = songs.where(F.col("artist_name") == name).select("artist_id").distinct()
+        own_songs = materialize(join_on(songs, named, ["artist_id"]), "songs")
+        own_events = events_of(self.staged.events, own_songs)
+        return SONGPLAYS.accepted(songplay_candidates(own_events, own_songs, self.rules))

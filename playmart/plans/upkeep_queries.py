@@ -99,7 +99,7 @@ def backfill_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     backfill = Batch("backfill", 1)
-    incremental.add_facts(warehouse, data.events, new_songs, batch=backfill)
+    incremental.backfill_facts(warehouse, data.events, new_songs, backfill)
     return warehouse[SONGPLAYS].read_last_batch(backfill.source)
 
 

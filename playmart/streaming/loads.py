@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.operators.events import plays
+from playmart.operators.events import TRACK, plays
 from playmart.operators.rows import having
 from playmart.plans.incremental import add_facts, merge_users
-from playmart.plans.star import USER_COLUMNS
+from playmart.plans.star import FACT_SOURCES, USER_COLUMNS
 from playmart.schemas import STAGING_EVENTS
 from playmart.sources.records import parse_events
 from playmart.storage.table import Batch
@@ -55,9 +55,7 @@ def follow_facts(
     def apply(rows: DataFrame, batch: Batch) -> None:
         add_facts(warehouse, rows, songs, number=batch.number, batch=batch)
 
-    track = ("artist", "song", "length")
-    listener = ("userid", "level", "sessionid", "useragent")
-    needed = having(events, *track).select("ts", *track, *listener)
+    needed = having(events, *TRACK, "length").select(*FACT_SOURCES)
     return start(warehouse, "facts", needed, apply, every)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -133,3 +135,28 @@ def test_the_command_line_lists_and_runs_ready_made_queries(spark, tmp_path, cap
     output = str(tmp_path / "result")
     main(["run", "users_by_level", shared_data("sf0.001"), "--output", output], spark)
     assert sum(row.pct for row in spark.read.parquet(output).collect()) == pytest.approx(100)
+
+
+def test_a_daily_update_adds_new_rows_once_and_backfills_old_events(spark, sources, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    run_etl(warehouse, *sources)
+    before = rows_of(warehouse[SONGPLAYS].read())
+    plays = [EVENTS[0], (1546300800000, "2", "paid", "NextSong", "Delta", "Di", 60)]
+    lines = [json.dumps(dict(zip(EVENT_KEYS, row)) | ACCOUNTS[row[1]]) for row in plays]
+    late_song = dict(zip(SONG_KEYS, SONG_FILES["A/A/A"])) | {"song_id": "SO6", "title": "alpha"}
+    logs = write_files(tmp_path / "logs", {"2019-01-01-events.json": "\n".join(lines)})
+    songs = write_files(tmp_path / "songs", {"A/A/A/TR.json": json.dumps(late_song)})
+
+    for _ in range(2):
+        main(["update", warehouse.location, logs, songs, "--load-id", "new-year"], spark)
+    main(["compact", warehouse.location, "songplays"], spark)
+    facts = warehouse[SONGPLAYS].read()
+    assert rows_of(facts)[:5] == before
+    assert sorted(row[4] for row in rows_of(facts)[5:]) == ["SO5", "SO6"]
+    by_month = overview.monthly_plays(facts, warehouse[TIME].read())
+    assert rows_of(by_month) == [(2018, 11, 3), (2018, 12, 2), (2019, 1, 1)]
+
+
+def test_every_ready_made_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == [*all_queries()]

@@ -21,6 +21,8 @@ from tests.support import (
     events_frame,
     final_plan,
     shared_data,
+    song,
+    songs_frame,
     stated_result,
     write_dataset,
 )
@@ -72,7 +74,8 @@ def test_a_top_list_is_cut_before_its_shuffle(spark):
 
 def test_the_plays_of_a_hit_are_matched_by_several_tasks(spark, settings):
     settings(AS_IF_LARGE)
-    data = Dataset(spark, shared_data("sf0.01"))
+    # Spark splits a partition by its writers, and gives under a megabyte of events only one.
+    data = Dataset(spark, shared_data("sf0.1"))
     hit = data.songs.dropna().selectExpr("artist_name", "title", "round(duration)").first()
     is_hit = F.col("iteminsession") % 2 == 0
     events = data.events.repartition(8).withColumns(
@@ -86,6 +89,12 @@ def test_the_plays_of_a_hit_are_matched_by_several_tasks(spark, settings):
     assert "skew=true" in final_plan(facts)
 
 
+def test_copies_of_a_play_are_not_multiplied_by_the_songs_that_they_match(spark):
+    copies = events_frame(spark, [event()]).withColumn("n", F.expr("explode(sequence(1, 500000))"))
+    songs = songs_frame(spark, [song(song_id=str(number)) for number in range(20_000)])
+    assert songplay_candidates(copies, songs).count() == 20_000
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, settings):
     settings(AS_IF_LARGE)
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, -1, id) AS key", "hash(id) AS n")
