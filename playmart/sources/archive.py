@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from itertools import chain, groupby
 from operator import itemgetter
@@ -18,6 +19,9 @@ from playmart.storage.scratch import scratch_folder
 
 LINES_PER_PIECE = 100_000
 
+# What is escaped in a restored path, so that it cannot leave its folder, act as a glob or hide.
+_UNSAFE = re.compile(r"[^A-Za-z0-9/._-]|(?<![^/])[/._]|(?<=\.)_|/\Z")
+
 
 def log_records(log_lines: DataFrame) -> DataFrame:
     """Archived log lines as raw records, with their line numbers."""
@@ -37,18 +41,18 @@ def restore_logs(
     A long file goes on in pieces named ``<file>~1``, ``<file>~2`` and so on, so that no task has
     to write the whole of it.
     """
-    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    name = F.concat_ws("~", _safe_name(), F.nullif(piece, F.lit(0)).cast("string"))
-    lines = log_lines.select(name.alias("name"), "line_no", F.expr("line || '\n' AS text"))
-    return _write_files(lines.repartition("name").sortWithinPartitions("name", "line_no"), folder)
+    piece = f"floor((line_no - 1) / {lines_per_piece}) AS piece"
+    lines = log_lines.selectExpr("file_path", piece, "line_no", "line || '\\n' AS text")
+    name = ["file_path", "piece"]
+    return _write_files(lines.repartition(*name).sortWithinPartitions(*name, "line_no"), folder)
 
 
 def restore_songs(song_files: DataFrame) -> Folder:
     """Write archived song files out under their paths, in a new scratch folder."""
-    files = song_files.select(_safe_name().alias("name"), F.col("body").alias("text"))
+    files = song_files.selectExpr("file_path", "0 AS piece", "body AS text")
     # The cost is per file, not per byte, so even a small archive is worth every core.
     writers = files.sparkSession.sparkContext.defaultParallelism
-    return _write_files(files.repartition(writers, "name"))
+    return _write_files(files.repartition(writers, "file_path"))
 
 
 def archived_path(spark: SparkSession, folder: str) -> Column:
@@ -64,16 +68,8 @@ def _on_every_core(records: DataFrame) -> DataFrame:
     return records.repartition(cores, "file_path", "line_no")
 
 
-def _safe_name() -> Column:
-    """``file_path`` escaped so that it cannot leave its folder, act as a glob or be hidden."""
-    name = F.regexp_replace(F.url_encode("file_path"), r"(?<=.)(?<!%2F)%2F(?=.)", "/")
-    for unsafe, escaped in ((r"\*", "%2A"), (r"(?<![^/])\.", "%2E"), (r"(?<![^/.])_", "%5F")):
-        name = F.regexp_replace(name, unsafe, escaped)
-    return name
-
-
 def _write_files(texts: DataFrame, folder: Folder | None = None) -> Folder:
-    """Write each run of rows with one ``name`` as a file. A task can safely run twice."""
+    """Write each run of one ``file_path`` and ``piece`` as a file. A task can safely run twice."""
     folder = folder or scratch_folder(texts.sparkSession, "landing")
     folder.make_folder("")
     file_system, root = arrow_location(folder)
@@ -84,19 +80,22 @@ def _write_files(texts: DataFrame, folder: Folder | None = None) -> Folder:
         lists = pa.ListArray.from_arrays(offsets, batch["text"].cast("string"))
         return zip(runs.values.to_pylist(), pc.binary_join(lists, ""))
 
+    def location(name):
+        file_path, piece = name.rsplit("~", 1)
+        escaped = _UNSAFE.sub(lambda found: "%" + found[0].encode().hex("%"), file_path)
+        return f"{root}/{escaped}" + ("" if piece == "0" else f"~{piece}")
+
     def write(batches):
-        rows = chain.from_iterable(map(joined_texts, batches))
-        files = 0
-        for name, pieces in groupby(rows, key=itemgetter(0)):
-            parent = posixpath.dirname(f"{root}/{name}")
-            pending = f"{parent}/_pending-{uuid.uuid4().hex}"
-            file_system.create_dir(parent)
+        for name, parts in groupby(chain.from_iterable(map(joined_texts, batches)), itemgetter(0)):
+            path = location(name)
+            pending = f"{posixpath.dirname(path)}/_pending-{uuid.uuid4().hex}"
+            file_system.create_dir(posixpath.dirname(path))
             with file_system.open_output_stream(pending) as stream:
-                for _, text in pieces:
+                for _, text in parts:
                     stream.write(text.as_buffer())
-            file_system.move(pending, f"{root}/{name}")
-            files += 1
-        yield pa.record_batch({"files": [files]})
+            file_system.move(pending, path)
+        yield from ()
 
-    texts.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+    named = texts.selectExpr("file_path || '~' || piece AS name", "text")
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
     return folder

@@ -29,8 +29,9 @@ _STRICT_JSON = {
 }
 
 # from_json respells a number that it reads as text (1540919166796.0 as 1.540919166796E12), so
-# numbers are put in quotes first. The first group skips whole strings up to the next number.
-_UP_TO_NUMBER = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+[-\d]))*+:\s*+)'
+# numbers are put in quotes first. A quote ends a key, rather than starting a string or standing
+# inside one, if it follows neither punctuation of JSON, nor white space, nor a backslash.
+_KEY_END = r'"(?=[ \t\r\n]*+:[ \t\r\n]*+[-0-9])(?<![{\[,:\s\\]")\s*+:\s*+'
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 
 
@@ -38,7 +39,7 @@ def with_fields(records: DataFrame, keys: KeyMapping) -> DataFrame:
     """Add ``is_object`` and ``fields``, a struct with the unchanged text of each mapped value."""
     wanted = [_UNPARSED, *dict.fromkeys(keys.values())]
     schema = StructType([StructField(key, StringType()) for key in wanted])
-    quoted = F.regexp_replace("raw", _UP_TO_NUMBER + _NUMBER, '$1"$2"')
+    quoted = F.regexp_replace("raw", _KEY_END + _NUMBER, '":"$1"')
     parsed = F.from_json(quoted, schema, _STRICT_JSON)
     # Positional names keep apart keys that differ only in case. Later filters cannot be pushed
     # through the generator, so each record is parsed once.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations, pairwise
 from pathlib import Path
 
@@ -19,8 +20,9 @@ from playmart.plans.sorted_layout import (
     verify_sorted,
 )
 from playmart.plans.star import Staged, Star, latest_users
+from playmart.plans.star_queries import build_songplays, songplays_dense_ids
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, USERS
-from playmart.session import small_frame
+from playmart.session import in_parallel, small_frame
 from tests.support import (
     assert_same_rows,
     at,
@@ -28,6 +30,7 @@ from tests.support import (
     events_frame,
     final_plan,
     rows_of,
+    shared_data,
     song,
     songs_frame,
     stated_result,
@@ -144,3 +147,18 @@ def test_an_export_replaces_the_last_one_unless_it_would_multiply_facts(warehous
     assert rows_of(exported, "year", "month", "title") == [(2025, 1, "Alpha"), (2025, 2, "Alpha")]
     folders = sorted(Path(file).parts[-3:-1] for file in exported.inputFiles())
     assert folders == [("year=2025", "month=1"), ("year=2025", "month=2")]
+
+
+@pytest.mark.parametrize("query", [build_songplays, songplays_dense_ids])
+def test_facts_and_their_ids_survive_the_loss_of_shuffle_output(spark, settings, query):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    folder, environment = shared_data("sf0.01"), spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_executor_three_times():
+        for _ in range(3):
+            time.sleep(0.4)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    facts, _ = in_parallel(spark, [lambda: query(spark, folder), lose_executor_three_times])
+    assert_same_rows(facts.drop("songplay_id"), stated_result(folder, "facts"))
+    assert facts.select("songplay_id").distinct().count() == facts.count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from playmart.schemas import EVENT_FIELDS, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import small_frame
 from playmart.sources import archive, landing
 from playmart.sources.mapping import EVENT_KEYS, read_mapping
+from playmart.sources.records import with_fields
 from playmart.storage.table import Table
 from tests.support import rows_of, write_files
 
@@ -158,3 +160,25 @@ def test_a_long_archived_log_is_restored_in_pieces_that_map_back(spark):
     read = landing.read_log_lines(spark, folder.uri)
     round_trip = read.select(archive.archived_path(spark, folder.uri), "raw")
     assert rows_of(round_trip) == sorted((path, line) for path, _, line in lines)
+
+
+def test_parsing_agrees_with_a_strict_json_parser_on_damaged_records(spark):
+    rng = random.Random(0)
+    values = ["1.50", "-0", "2e1", '":1.0"', '"a\\":2.0"', '"\\\\"', '" :3.0"', '""', "null"]
+
+    def damaged():
+        members = [f'"{key}"{rng.choice([":", " : "])}{rng.choice(values)}' for key in "abc"]
+        text = "{" + ",".join([*members, f'"z":[{rng.choice(values)},{{"a":1.0}}]']) + "}"
+        at = rng.randrange(len(text) - 12)
+        return text[:at] + rng.choice(["", *'"\\:, 1.-e']) + text[at + rng.randrange(2) :]
+
+    def strictly(text):
+        try:
+            return tuple(map(json.loads(text, parse_int=str, parse_float=str).get, "abc"))
+        except ValueError:
+            return None
+
+    expected = {text: strictly(text) for text in (damaged() for _ in range(4000))}
+    records = with_fields(small_frame(spark, zip(expected), "raw string"), dict(zip("abc", "abc")))
+    found = {row.raw: tuple(row.fields) if row.is_object else None for row in records.collect()}
+    assert found == expected

@@ -67,3 +67,16 @@ def test_log_files_are_staged_once_across_a_crash_after_the_commit(spark, wareho
 
     assert rows_of(warehouse[STAGING_EVENTS].read(), "page") == [("a",), ("a",), ("b",), ("old",)]
     assert rows_of(warehouse[STAGING_EVENTS].quarantine(), "raw") == [('{"pa',)]
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path):
+    folder = write_files(tmp_path / "logs", {"03/a.json": '{"page": "a"}'})
+    query = follow_log_files(warehouse, stream_log_lines(spark, folder), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_files(tmp_path, {"b.json": '{"page": "b"}'})
+        (tmp_path / "b.json").rename(tmp_path / "logs" / "03" / "b.json")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse[STAGING_EVENTS].read(), "page") == [("a",), ("b",)]
