@@ -1,16 +1,17 @@
 WITH everything AS ${session_artists},
 heard AS (
-    SELECT *, (SELECT count(DISTINCT (userid, sessionid)) FROM everything) AS n FROM everything
+    SELECT *, support / n AS share
+    FROM (SELECT *, count(DISTINCT (userid, sessionid)) OVER () AS n FROM everything)
 ),
 sets AS (
     SELECT
         a.artist AS artist_1, b.artist AS artist_2, NULL AS artist_3, a.n,
-        a.support / a.n * b.support / a.n AS chance
+        a.share * b.share AS chance
     FROM heard AS a
     JOIN heard AS b USING (userid, sessionid)
     WHERE a.artist < b.artist
     UNION ALL
-    SELECT a.artist, b.artist, c.artist, a.n, a.support / a.n * b.support / a.n * c.support / a.n
+    SELECT a.artist, b.artist, c.artist, a.n, a.share * b.share * c.share
     FROM heard AS a
     JOIN heard AS b USING (userid, sessionid)
     JOIN heard AS c USING (userid, sessionid)

@@ -18,7 +18,6 @@ _CALENDAR_SECONDS = (datetime.max - datetime.min) // timedelta(seconds=1) + 1
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
 
 
 def moment(value: date | datetime) -> Column:

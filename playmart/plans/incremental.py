@@ -7,13 +7,14 @@ outcome, and takes events however late they come.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, time
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import DAY, day_of, latest_first, moment
+from playmart.functions.times import day_of, latest_first
 from playmart.operators.events import once_each, plays
 from playmart.operators.grouping import first_per_key
 from playmart.operators.joins import join_on
@@ -29,7 +30,7 @@ from playmart.plans.star import (
 )
 from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, USERS
 from playmart.session import in_parallel, small_frame
-from playmart.storage.merging import append_new, rewrite
+from playmart.storage.merging import append_new, overlaps, rewrite
 from playmart.storage.scratch import materialize
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
@@ -157,17 +158,19 @@ def song_merge_actions(before: DataFrame, after: DataFrame, delivery: DataFrame)
 def restate_days(warehouse: Warehouse, events: DataFrame, new_events: DataFrame) -> list[date]:
     """Recount and rewrite the daily summary for the days on which ``new_events`` has a play.
 
-    ``events`` is everything delivered so far, the new events included; only the span of the
-    touched days is read from it. Returns those days, of which the calendar bounds the number.
+    ``events`` is everything delivered so far, the new events included; it is only read around
+    the touched days. Returns those days, of which the calendar bounds the number.
     """
     new_days = plays(new_events, "ts").select(day_of("ts").alias("day")).distinct()
     days = sorted(row.day for row in new_days.collect())
     if not days:
         return days
-    spark, ts = warehouse.spark, F.col("ts")
+    spark = warehouse.spark
+    months = [list(month) for _, month in groupby(days, lambda day: day.replace(day=1))]
+    spans = [(datetime.combine(m[0], time.min), datetime.combine(m[-1], time.max)) for m in months]
     touched = (
         plays(events)
-        .where((ts >= moment(days[0])) & (ts < moment(days[-1]) + DAY))
+        .where(overlaps(spans, "ts", "ts"))
         .withColumn("day", day_of("ts"))
         .join(F.broadcast(small_frame(spark, zip(days), "day date")), "day", "left_semi")
     )

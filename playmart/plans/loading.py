@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 from functools import partial
 from typing import Literal
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-
 from playmart.plans.staging import stage
 from playmart.plans.star import Staged, Star, StarRules
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
-from playmart.session import in_parallel
+from playmart.session import running
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch, Draft, Table
 from playmart.storage.warehouse import Warehouse
@@ -51,7 +49,7 @@ def load_star(
 ) -> dict[str, Draft]:
     """Write the star's tables and say, by name, what each was given.
 
-    All tables are checked and drafted side by side, then committed one by one in order, each all
+    All tables are checked and drafted side by side, and committed one by one in order, each all
     or nothing. An error is raised once the tables before the one that caused it are committed.
 
     Args:
@@ -68,25 +66,23 @@ def load_star(
         raise ValueError(f"unknown mode: {mode}")
     star = star or staged_star(warehouse)
     warehouse.create_tables(STAR_TABLES)
-    batch, pending = None, [warehouse[spec] for spec in tables]
-    if load_id:
-        runs = committed_runs(warehouse, load_id)
-        batch = Batch(load_id, 1 + max(runs.values(), default=0))
-        pending = [table for table in pending if table.spec.name not in runs]
-
-    outcomes = in_parallel(warehouse.spark, [partial(_try_draft, table, star) for table in pending])
-    drafts = {t.spec.name: o for t, o in zip(pending, outcomes) if isinstance(o, Draft)}
-    for position, (table, outcome) in enumerate(zip(pending, outcomes)):
-        if isinstance(outcome, Draft) and strict and outcome.rejected:
-            outcome = RequiredColumnError(table.spec.name, drafts)
-        if isinstance(outcome, Exception):
-            for unused in outcomes[position:]:
-                if isinstance(unused, Draft):
-                    unused.folder.discard()
-            raise outcome
-        replaced = table.folders() if mode == "overwrite" else ()
-        table.publish(outcome, replacing=replaced, batch=batch)
-    return drafts
+    runs = committed_runs(warehouse, load_id) if load_id else {}
+    batch = Batch(load_id, 1 + max(runs.values(), default=0)) if load_id else None
+    pending = {spec.name: warehouse[spec] for spec in tables if spec.name not in runs}
+
+    with running(warehouse.spark, [partial(_draft, t, star) for t in pending.values()]) as futures:
+        drafts = dict(zip(pending, futures))
+        try:
+            for name, future in drafts.items():
+                table, draft = pending[name], future.result()
+                if strict and draft.rejected:
+                    raise RequiredColumnError(name, _finished(drafts))
+                replaced = table.folders() if mode == "overwrite" else ()
+                pending.pop(name).publish(draft, replacing=replaced, batch=batch)
+        finally:
+            for unused in _finished({name: drafts[name] for name in pending}).values():
+                unused.folder.discard()
+    return _finished(drafts)
 
 
 def committed_runs(warehouse: Warehouse, load_id: str) -> dict[str, int]:
@@ -112,10 +108,10 @@ def run_etl(
     load_star(warehouse, staged_star(warehouse, rules), mode=mode, strict=strict, load_id=load_id)
 
 
-def _try_draft(table: Table, star: Star) -> Draft | Exception:
-    """The draft, or Spark's error, which must wait until the earlier tables are committed."""
-    try:
-        return table.draft(star.candidates(table.spec))
-    except (PySparkException, Py4JJavaError) as error:
-        error.add_note(f"while loading {table.spec.name}")
-        return error
+def _draft(table: Table, star: Star) -> Draft:
+    return table.draft(star.candidates(table.spec))
+
+
+def _finished(drafts: Mapping[str, Future[Draft]]) -> dict[str, Draft]:
+    """Wait for the drafts, and leave out those that could not be written."""
+    return {name: future.result() for name, future in drafts.items() if not future.exception()}

@@ -168,25 +168,18 @@ class Star:
 
     def candidates(self, spec: TableSpec) -> DataFrame:
         """The rows that a load offers to one of the five tables, rejected ones included."""
-        staged = self.staged
-        rows = {
-            SONGPLAYS.name: lambda: songplay_candidates(staged.events, staged.songs, self.rules),
-            USERS.name: lambda: user_candidates(staged.events),
-            SONGS.name: lambda: song_candidates(staged.songs),
-            ARTISTS.name: lambda: artist_candidates(staged.songs),
-            TIME.name: lambda: time_candidates(staged.events, self.rules),
-        }[spec.name]()
-        if not self.rules.one_per_key or spec.name in (SONGPLAYS.name, TIME.name):
-            return rows
-        if spec.name == USERS.name:
-            chosen = latest_users(staged.events)
-        else:
-            chosen = first_per_key(spec.accepted(rows), spec.key)
-        return spec.conform(chosen).union(rows.where(spec.is_rejected()))
+        versions = self._versions(spec)
+        if not self._keeps_one_per_key(spec):
+            return versions
+        return self.rows(spec).union(versions.where(spec.is_rejected()))
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """The rows that the table takes."""
-        return spec.accepted(self.candidates(spec))
+        if not self._keeps_one_per_key(spec):
+            return spec.accepted(self._versions(spec))
+        if spec.name == USERS.name:
+            return spec.conform(latest_users(self.staged.events))
+        return spec.conform(first_per_key(spec.accepted(self._versions(spec)), spec.key))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -204,3 +197,16 @@ class Star:
         own_songs = materialize(join_on(songs, named, ["artist_id"]), "songs")
         own_events = events_of(self.staged.events, own_songs)
         return SONGPLAYS.accepted(songplay_candidates(own_events, own_songs, self.rules))
+
+    def _versions(self, spec: TableSpec) -> DataFrame:
+        staged = self.staged
+        return {
+            SONGPLAYS.name: lambda: songplay_candidates(staged.events, staged.songs, self.rules),
+            USERS.name: lambda: user_candidates(staged.events),
+            SONGS.name: lambda: song_candidates(staged.songs),
+            ARTISTS.name: lambda: artist_candidates(staged.songs),
+            TIME.name: lambda: time_candidates(staged.events, self.rules),
+        }[spec.name]()
+
+    def _keeps_one_per_key(self, spec: TableSpec) -> bool:
+        return self.rules.one_per_key and spec.name in (USERS.name, SONGS.name, ARTISTS.name)

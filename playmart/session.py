@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -36,14 +37,20 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+@contextmanager
+def running(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
     """Run independent Spark actions side by side, so that one's last tasks leave no core idle.
 
-    All of them have ended when this returns their results, or raises the first one's error.
+    All of them have ended when the block is left, in whatever way.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of actions that run side by side, or the error of the first that has one."""
+    with running(spark, actions) as futures:
+        return [future.result() for future in futures]
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -6,6 +6,7 @@ catalog holds one object per file, under three levels of one-letter folders call
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections import Counter
 from collections.abc import Collection, Sequence
@@ -44,7 +45,7 @@ def stream_log_lines(
 
 
 def read_song_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below the folder, whole."""
+    """Every file below the folder, whole. Reading by prefixes lists a large catalog faster."""
     return _as_records(spark.read.text(str(folder), **_WHOLE_FILES))
 
 
@@ -111,13 +112,13 @@ def arrow_location(folder: Folder) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def _covering_folders(prefixes: Collection[str]) -> list[str]:
-    """The fewest folders that hold just these prefixes: a parent stands for all 26 children."""
-    folders = set(prefixes)
-    for depth in (2, 1):
-        children = Counter(name[:-2] for name in folders if name.count("/") == depth)
-        complete = {parent for parent, count in children.items() if count == len(ascii_uppercase)}
-        folders = complete | {name for name in folders if name[:-2] not in complete}
-    return sorted(folders)
+    """Folders that hold just these prefixes: a two-letter folder stands for all its children.
+
+    Going no higher leaves a large catalog enough folders for Spark to list them on the executors.
+    """
+    children = Counter(map(posixpath.dirname, set(prefixes)))
+    complete = {parent for parent, count in children.items() if count == len(ascii_uppercase)}
+    return sorted(complete | {p for p in prefixes if posixpath.dirname(p) not in complete})
 
 
 def _as_records(text: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def compact(table: Table) -> None:
         return
     rows, spec = table.read_with_quarantine(folders), table.spec
     # The hash of the whole row lets a frequent value of the order span several files.
-    order = [spec.folder_name(), *filter(None, [spec.order]), F.xxhash64(*spec.columns)]
+    order = [spec.folder_name(), *spec.order_columns, F.xxhash64(*spec.columns)]
     table.overwrite(rows.repartitionByRange(*order), folders)
 
 

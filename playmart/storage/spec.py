@@ -42,6 +42,11 @@ class TableSpec:
         """The declared key column."""
         return next(iter(self.columns))
 
+    @property
+    def order_columns(self) -> list[str]:
+        """The sort column as a list, which is empty for an unsorted table."""
+        return [self.order] if self.order else []
+
     def by_month_of(self, time: str) -> TableSpec:
         """This table in folders such as ``period=202503``, each file in time order."""
         period = f"coalesce(year({time}) * 100 + month({time}), 0)"

@@ -15,6 +15,7 @@ Published files are never changed or removed; ``unused_folders`` names those tha
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 from collections import Counter
 from collections.abc import Collection, Mapping
@@ -33,6 +34,8 @@ COMMITS = "_commits"
 _ACCEPTED = "verdict=accepted"
 _REJECTED = "verdict=rejected"
 
+_log = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """A numbered piece of input. A table remembers the last one it took from each source."""
@@ -187,12 +190,12 @@ class Table:
             *spec.null_counts(),
         )
         folder = FreshFolder(self.spark, self._folder.uri, f"write=v{head.version + 1}")
-        (
-            checked.withColumns(layout)
-            .sortWithinPartitions(*layout, *filter(None, [spec.order]))
-            .write.partitionBy(*layout)
-            .parquet(folder.uri)
-        )
+        ordered = checked.withColumns(layout).sortWithinPartitions(*layout, *spec.order_columns)
+        try:
+            ordered.write.partitionBy(*layout).parquet(folder.uri)
+        except Exception as error:
+            error.add_note(f"while loading {spec.name}")
+            raise
         found = observation.get
         return Draft(
             folder,
@@ -223,6 +226,7 @@ class Table:
             batches[batch.source] = {"number": batch.number, "parts": added}
         notes = {**head.notes, **(notes or {})}
         self._commit(_Commit(draft.version, self.spec, parts, draft.next_id, batches, notes))
+        _log.info("%s: wrote %d rows, quarantined %d", self.spec.name, draft.rows, draft.rejected)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and abandoned drafts, for a retention job to remove.
