@@ -58,8 +58,8 @@ def load_song_folders_resume(
     """The outcome per song folder of a load that stops partway and is started again."""
     warehouse = Warehouse.in_scratch(spark)
     catalog = restore_songs(Dataset(spark, data_dir).song_files) / SONG_CATALOG
-    staging.load_song_folders(warehouse, catalog, stop_after=stop_after)
-    staging.load_song_folders(warehouse, catalog)
+    staging.load_song_folders(warehouse, catalog, run=1, stop_after=stop_after)
+    staging.load_song_folders(warehouse, catalog, run=2)
     return staging.song_folder_report(warehouse, catalog)
 
 

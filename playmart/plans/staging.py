@@ -114,6 +114,7 @@ def load_song_folders(
     folder: str,
     *,
     stop_after: str = landing.ALL_PREFIXES[-1],
+    run: int | None = None,
     retry_failed: bool = False,
     files_per_commit: int = FILES_PER_COMMIT,
 ) -> None:
@@ -121,11 +122,12 @@ def load_song_folders(
 
     Prefixes are taken alphabetically, many to a Spark job. Their rows and the record of their
     outcome are one commit, so a run can stop anywhere and the next neither skips nor repeats one.
+    Outcomes are recorded under the number ``run``, by default the one after the last recorded.
     Once the bad files are mended, ``retry_failed`` gives their prefixes another go.
     """
     table = warehouse[STAGING_SONGS]
     decided = _decided_folders(table)
-    run = 1 + max((outcome.run for outcome in decided.values()), default=0)
+    run = run or 1 + max((outcome.run for outcome in decided.values()), default=0)
     done = {prefix for prefix, found in decided.items() if not (retry_failed and found.bad_files)}
     pending = [p for p in landing.ALL_PREFIXES if p <= stop_after and p not in done]
     files = landing.count_files(warehouse.spark, folder, pending)

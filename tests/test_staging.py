@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from playmart.plans import staging
+from playmart.plans.load_queries import load_song_folders_resume
 from playmart.quality.losses import quarantine_causes
 from playmart.schemas import EVENT_FIELDS, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import small_frame
@@ -17,7 +18,7 @@ from playmart.sources import archive, landing
 from playmart.sources.mapping import EVENT_KEYS, read_mapping
 from playmart.sources.records import with_fields
 from playmart.storage.table import Table
-from tests.support import rows_of, write_files
+from tests.support import rows_of, write_dataset, write_files
 
 LOG = "2025/03/2025-03-21-events.json"
 
@@ -149,6 +150,12 @@ def test_a_folder_load_resumes_after_a_crash_and_retries_on_request(
     assert song_ids(warehouse) == ["A/A/A", "A/A/B", "C/A/A", "mended"]
 
 
+def test_a_first_run_that_finds_no_files_still_counts_as_a_run(spark, tmp_path):
+    files = [{"file_path": "song_data/Z/A/A/x.json", "body": song_file("S")}]
+    report = load_song_folders_resume(spark, write_dataset(tmp_path, song_files=files))
+    assert rows_of(report) == [("Z/A/A", "loaded", 2, 1, 0, 1)]
+
+
 def test_a_long_archived_log_is_restored_in_pieces_that_map_back(spark):
     paths = ["logs/long.json", "../outside.json", "/rooted//.hidden/_a+b c*~1.json"]
     lines = [(path, number, f"line {number}") for path in paths for number in range(1, 6)]
