@@ -76,6 +76,7 @@ def near_spellings(
     if large.isEmpty():
         pairs = join_on(texts, entries, ["scope"])
     else:
+        texts = materialize(texts, "texts")
         pairs = join_on(texts, join_on(entries, large, ["scope"], "left_anti"), ["scope"])
         texts, entries = (join_on(side, large, ["scope"], "left_semi") for side in (texts, entries))
         pairs = pairs.unionByName(_meet_by_signature(texts, entries, max_edits))

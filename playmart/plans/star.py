@@ -111,7 +111,8 @@ def songplay_candidates(
 
 def events_of(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The events that match any of a few stored songs, picked out before anything is shuffled."""
-    return keyed_events(events).join(keyed_catalog(songs), list(MATCH_KEY), "left_semi")
+    tracks = having(keyed_events(events), *MATCH_KEY)
+    return join_on(tracks, keyed_catalog(songs), MATCH_KEY, "left_semi")
 
 
 def user_candidates(events: DataFrame) -> DataFrame:
