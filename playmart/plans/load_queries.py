@@ -1,7 +1,7 @@
 """Ready-made loads of a dataset's raw archives.
 
-Each restores the archived files to a landing folder, loads them into a new scratch warehouse and
-returns what is then stored.
+Those that fill tables restore the archived files to a landing folder, load them into a new scratch
+warehouse and return what is then stored.
 """
 
 from __future__ import annotations

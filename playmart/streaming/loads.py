@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.events import TRACK, plays
 from playmart.operators.rows import having
-from playmart.plans.incremental import add_facts, merge_users
+from playmart.plans.incremental import CURRENT_USERS, add_facts, merge_users
 from playmart.plans.star import FACT_SOURCES, USER_COLUMNS
 from playmart.schemas import STAGING_EVENTS
 from playmart.sources.records import parse_events
+from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import start
@@ -60,12 +61,16 @@ def follow_facts(
 
 
 def follow_users(
-    warehouse: Warehouse, events: DataFrame, *, every: str | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    *,
+    spec: TableSpec = CURRENT_USERS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep one current row per user from a stream of events; a late one overwrites nothing."""
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        merge_users(warehouse, rows, batch.number, batch=batch)
+        merge_users(warehouse, rows, batch.number, batch=batch, spec=spec)
 
     needed = plays(events, "ts", *USER_COLUMNS).select("page", "ts", *USER_COLUMNS)
     return start(warehouse, "users", needed, apply, every)
