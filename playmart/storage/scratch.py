@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,15 +14,15 @@ from playmart.storage.files import FreshFolder
 def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     """A new folder under the session's ``spark.checkpoint.dir``.
 
-    Where that is unset, a local session gets a temporary folder; on a cluster it is an error.
+    Where that is unset, a session without executors of its own gets a temporary folder. On a
+    cluster it is an error.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return FreshFolder(spark, posixpath.join(root, "playmart"), purpose)
 
 
@@ -30,6 +31,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
+    """``materialize`` in buckets, so that grouping or joining by the key needs no shuffle.
+
+    Writing does not shuffle either: it suits rows of which each task holds only a few keys.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(name)) for name in limits)
+    name = folder.name.replace("-", "_")
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder.uri)
+    stored = spark.table(name)
+    # The DataFrame keeps the layout, and the files of an external table outlive its entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def measure(rows: DataFrame, purpose: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, with the values of some aggregates of the rows, taken in the same pass."""
     return LoopState(purpose).save(rows, **aggregates)
@@ -54,6 +72,11 @@ class LoopState:
         return saved, observation.get
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="playmart-")
+
+
 def _write_and_read(rows: DataFrame, folder: FreshFolder) -> DataFrame:
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
