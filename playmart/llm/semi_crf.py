@@ -57,5 +57,6 @@ def expected_counts(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.nda
         through[last] += rest
         window = after[last : last + longest][::-1]
         np.logaddexp(window, scores[last] + rest, out=window)
-    moves = ending[:, :, None] + transitions + after[longest:, None, :]
-    return np.exp(through), np.exp(moves).sum(axis=0)
+    moves = np.exp(ending[:, :, None] + transitions + after[longest:, None, :]).sum(axis=0)
+    moves[OUTSIDE] += np.exp(before[longest - 1] + after[longest - 1])
+    return np.exp(through), moves
