@@ -110,8 +110,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return select_documents(docs, document_key("text"), groups.where("kept"))
+    kept = near_duplicate_groups(docs, shingle_words, max_distance).where("kept")
+    return select_documents(docs, document_key("text"), kept.select("document").distinct())
 
 
 def _fingerprint(text: bytes | None, width: int) -> int:
