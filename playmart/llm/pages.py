@@ -22,7 +22,8 @@ _UNSEEN = re.compile(
 )
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _LINK = re.compile(
-    r"""<a(?=\s)[^<>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s<>]+))""", re.IGNORECASE
+    r"""<a(?=\s)(?>"[^"<]*"|'[^'<]*'|[^<>])*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s<>]+))""",
+    re.IGNORECASE,
 )
 _REST_OF_TAG = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+>"""
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_REST_OF_TAG}")
