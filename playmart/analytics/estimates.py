@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import day_of, month_of, seconds_between
 from playmart.operators.events import SESSION, TRACK, plays
+from playmart.operators.grouping import count_by
 from playmart.operators.rows import having
 from playmart.storage.merging import rewrite
 from playmart.storage.spec import TableSpec
@@ -92,37 +91,10 @@ def session_length_percentiles(
 
 
 def heavy_tracks(events: DataFrame, one_in: int = 1000) -> DataFrame:
-    """Every track with at least one in ``one_in`` of all play records, and none far below that.
+    """Every track with at least one in ``one_in`` of all play records.
 
-    Each task keeps a Misra-Gries summary of ``4 * one_in`` counters and only those are shuffled,
-    not the long tail. An estimate is never too high, and too low by at most a quarter of the
-    threshold (Agarwal et al., "Mergeable Summaries", 2012).
+    The counts are exact. Each task adds up its own first, which costs less than a sketch in Python.
     """
-    counters, track = 4 * one_in, list(TRACK)
-
-    def summarise(batches):
-        summary, seen = None, 0
-        for batch in batches:
-            rows, seen = pa.Table.from_batches([batch]), seen + len(batch)
-            rows = rows if summary is None else pa.concat_tables([summary, rows])
-            sums = rows.group_by(track, use_threads=False).aggregate([("play_rows", "sum")])
-            counts = sums["play_rows_sum"]
-            if len(sums) > counters:
-                counts = pc.subtract(counts, counts.sort("descending")[counters])
-            summary = pa.table([*(sums[c] for c in track), counts], schema=rows.schema)
-            summary = summary.filter(pc.greater(counts, 0))
-        if seen:
-            # A row without a track holds what the counters forgot, so that the total stays exact.
-            forgotten = seen - pc.sum(summary["play_rows"], min_count=0).as_py()
-            yield pa.RecordBatch.from_pylist([{"play_rows": forgotten}], summary.schema)
-            yield from summary.to_batches()
-
-    records = plays(events, *TRACK).selectExpr(*TRACK, "1L AS play_rows")
-    estimates = (
-        records.mapInArrow(summarise, "artist string, song string, play_rows bigint")
-        .groupBy(*TRACK)
-        .agg(F.sum("play_rows").alias("play_rows"))
-    )
-    return estimates.withColumn("total_rows", estimates.agg(F.sum("play_rows")).scalar()).where(
-        f"if(song IS NULL, 0, play_rows) >= total_rows / {one_in} - total_rows / {counters}"
-    )
+    counts = count_by(plays(events, *TRACK), TRACK, "play_rows")
+    totalled = counts.withColumn("total_rows", counts.agg(F.sum("play_rows")).scalar())
+    return totalled.where(f"play_rows * {one_in} >= total_rows")

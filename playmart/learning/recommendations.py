@@ -1,7 +1,10 @@
 """Recommending artists that a listener has not heard yet.
 
-The model is each artist's nearest neighbours in the flow of sessions. Scoring therefore touches a
-fixed number of candidates per heard artist, never every listener against every artist.
+The model is where sessions go from each artist, fitted on all ties as a sparse part plus one
+factor. A *strong* tie, with at least a fixed share of its artist's moves, is kept as it is. The
+*weak* ones are pooled: each artist sends its weak share to the pool, which hands it out as the weak
+ties do together. So scoring touches a bounded number of candidates per heard artist, never every
+listener against every artist, and still finds the model's exact best.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.affinity import artist_ties
 from playmart.operators.events import plays
-from playmart.operators.grouping import count_by
+from playmart.operators.grouping import count_by, with_group_value
 from playmart.operators.joins import join_on
 from playmart.operators.ordering import top_per_group, with_row_index
 from playmart.session import in_parallel
@@ -25,37 +28,49 @@ _RANKS_PER_ROW = 4096
 class Recommender:
     """Learns from ``history``, a frame of staged events, and knows nothing else."""
 
-    def __init__(self, history: DataFrame, places: int = 10, neighbours: int = 20):
+    def __init__(self, history: DataFrame, places: int = 10, strong_share: float = 0.01):
         self._places = places
         heard = count_by(plays(history, "userid", "artist"), ["userid", "artist"], "plays")
-        self._heard, self._neighbours = in_parallel(
+        self._heard, self._ties = in_parallel(
             history.sparkSession,
             [
                 lambda: materialize(heard, "heard"),
-                lambda: materialize(_nearest_artists(history, neighbours), "neighbours"),
+                lambda: materialize(_shares(artist_ties(history), strong_share), "ties"),
             ],
         )
-        audiences = count_by(self._heard, ["artist"], "listeners")
-        self._popular = with_row_index(audiences, [F.desc("listeners"), "artist"], "rank")
+        self._artists = count_by(self._heard, ["artist"], "listeners")
 
     def recommendations(self) -> DataFrame:
-        """The best unheard artists of every listener. Popular ones fill up a short list."""
+        """The best unheard artists of every listener; of equal ones, those with more listeners."""
+        weak = self._ties.where("NOT strong")
+        sent = weak.groupBy("artist").agg(F.expr("sum(weight) / first(moves) AS closeness"))
+        received = weak.groupBy("neighbour").sum("weight").toDF("artist", "pull")
+        share = F.try_divide(F.col("pull"), received.agg(F.sum("pull")).scalar())
+        pool = self._artists.join(received.withColumn("pull", share), "artist", "left").fillna(0)
+        ranked = with_row_index(pool, [F.desc("pull"), F.desc("listeners"), "artist"], "rank")
+
         # Summed as integers, so that the order of addition cannot break a tie differently.
-        affinity = F.expr("bigint(1e6 * log1p(plays) * closeness) AS score")
-        suggested = join_on(self._heard, self._neighbours, ["artist"]).select(
-            "userid", F.col("neighbour").alias("artist"), affinity
+        affinity = F.expr("bigint(1e9 * log1p(plays) * coalesce(closeness, 0))")
+        direct = join_on(self._heard, self._ties.where("strong"), ["artist"]).select(
+            "userid", F.col("neighbour").alias("artist"), affinity.alias("direct")
         )
-        scored = (
-            suggested.unionByName(self._popular_candidates(), allowMissingColumns=True)
+        pooled = join_on(self._heard, sent, ["artist"], "left").groupBy("userid")
+        candidates = (
+            direct.unionByName(self._leading(ranked).drop("rank"), allowMissingColumns=True)
             .groupBy("userid", "artist")
-            .agg(F.expr("coalesce(sum(score), 0) / 1e6 AS score"), F.min("rank").alias("rank"))
+            .agg(F.expr("coalesce(sum(direct), 0) AS direct"))
+        )
+        scored = join_on(candidates, pooled.agg(F.sum(affinity).alias("pooled")), ["userid"])
+        scored = join_on(scored, ranked, ["artist"]).withColumn(
+            "score", F.expr("(direct + pooled * pull) / 1e9")
         )
-        best = self._best_unheard(scored, [F.desc("score"), F.asc_nulls_last("rank"), "artist"])
+        best = self._best_unheard(scored, [F.desc("score"), "rank"])
         return best.select("user_id", "position", "artist", "score")
 
     def popularity_baseline(self) -> DataFrame:
         """For every listener, the unheard artists with the most listeners."""
-        return self._best_unheard(self._popular_candidates(), ["rank"])
+        ranked = with_row_index(self._artists, [F.desc("listeners"), "artist"], "rank")
+        return self._best_unheard(self._leading(ranked), ["rank"])
 
     def hit_rates(self, recommended: DataFrame, later: DataFrame) -> DataFrame:
         """One row on how the recommendations and the baseline fare against later events.
@@ -65,7 +80,7 @@ class Recommender:
         """
         pair = ["userid", "artist"]
         known = plays(later, *pair).select(*pair).distinct()
-        for key, values in (("userid", self._heard), ("artist", self._popular)):
+        for key, values in (("userid", self._heard), ("artist", self._artists)):
             known = join_on(known, values.select(key).distinct(), [key])
         discoveries = known.join(self._heard, pair, "left_anti")
         for name, lists in (("hit", recommended), ("baseline_hit", self.popularity_baseline())):
@@ -81,7 +96,7 @@ class Recommender:
             )
         )
 
-    def _popular_candidates(self) -> DataFrame:
+    def _leading(self, ranked: DataFrame) -> DataFrame:
         """For each listener, so many of the top artists that enough of them must be unheard."""
         depth = self._heard.groupBy("userid").agg(F.expr(f"count(*) + {self._places - 1} AS last"))
         ranks = depth.selectExpr(
@@ -89,7 +104,7 @@ class Recommender:
         ).selectExpr(
             "userid", f"explode(sequence(first, least(last, first + {_RANKS_PER_ROW - 1}))) AS rank"
         )
-        return join_on(ranks, self._popular.select("rank", "artist"), ["rank"])
+        return join_on(ranks, ranked.select("rank", "artist"), ["rank"])
 
     def _best_unheard(self, candidates: DataFrame, order: list) -> DataFrame:
         unheard = candidates.join(self._heard, ["userid", "artist"], "left_anti")
@@ -97,10 +112,13 @@ class Recommender:
         return best.withColumnRenamed("userid", "user_id")
 
 
-def _nearest_artists(history: DataFrame, count: int) -> DataFrame:
-    ties = artist_ties(history)
-    totals = ties.groupBy("source").agg(F.sum("weight").alias("total"))
-    nearest = top_per_group(ties, ["source"], [F.desc("weight"), "target"], count)
-    return nearest.join(totals, "source").selectExpr(
-        "source AS artist", "target AS neighbour", f"weight / (total + {_SHRINKAGE}) AS closeness"
+def _shares(ties: DataFrame, strong_share: float) -> DataFrame:
+    totalled = with_group_value(ties, ["source"], F.expr(f"sum(weight) + {_SHRINKAGE} AS moves"))
+    return totalled.selectExpr(
+        "source AS artist",
+        "target AS neighbour",
+        "weight",
+        "moves",
+        "weight / moves AS closeness",
+        f"weight / moves >= {strong_share} AS strong",
     )

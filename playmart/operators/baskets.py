@@ -1,23 +1,28 @@
 """Exact counts of the items that occur together, for baskets of any size.
 
 Only *narrow* baskets, of a bounded number of items, have their combinations listed. A *wide* one,
-such as a session that played the whole catalog, is never expanded: it stays one row per item, and
-combinations that could matter are looked up in it.
+such as a session that played the whole catalog, stays one row per item. Its items are compared tile
+by tile on a 64-bit signature of their wide baskets, and only a pair that can still qualify becomes
+a row and is counted. Where many different wide baskets overlap, the comparisons are quadratic in
+their items, but the rows are not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.grouping import count_by, set_fingerprint
 from playmart.operators.joins import join_on, tiled_join
-from playmart.operators.ordering import top_per_group
+from playmart.operators.ordering import top_per_group, with_row_index
 from playmart.operators.rows import having
 from playmart.storage.scratch import materialize, measure
 
 NARROW_ITEMS = 128
 
+# Each mask picks the half of a signature's bits by which one order sorts first.
+_SIGNATURE_MASKS = (0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F)
+
 _PAIRS = ("posexplode(items) AS (i, a)", "posexplode(slice(items, i + 2, size(items))) AS (j, b)")
 
 
@@ -48,7 +53,7 @@ class Baskets:
         """
         counts = count_by(self._narrow_pairs(), ["a", "b"], "shared")
         if self._has_wide:
-            counts = self._add_wide(counts, self._wide_only_pairs(min_shared, best), min_shared)
+            counts = self._add_wide(counts, self.wide_candidates(min_shared, best), min_shared)
         return counts.where(f"shared >= {min_shared}")
 
     def triples(self, pairs: DataFrame, min_shared: int) -> DataFrame:
@@ -65,28 +70,74 @@ class Baskets:
             counts = self._add_wide(counts, triangles.select("a", "b", "c"), min_shared)
         return counts.where(f"shared >= {min_shared}")
 
+    def wide_candidates(self, min_shared: int, best: int | None = None) -> DataFrame:
+        """The pairs ``a < b`` that could qualify without sharing any narrow basket, with repeats.
+
+        Two signatures differ in no more bits than the items do in wide baskets, which bounds what
+        the items share (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+        """
+        items = self._wide_items(min_shared)
+        seekers, partners = items.withColumn("floor", F.lit(0.0)), items
+        if best is not None:
+            floors = self._similarity_floors(items, min_shared, best)
+            seekers = items.join(floors, "item", "left").fillna(0, "floor")
+            # Items in the same wide baskets share equally much with anyone, so the rarest of them
+            # are the most similar. One spare stands in for the item itself.
+            partners = top_per_group(items, ["profile"], ["support", "item"], best + 1)
+        own = join_on(self._wide, seekers, ["item"]).selectExpr(
+            "basket", "item AS x", "struct(baskets, support, signature, floor) AS one"
+        )
+        others = join_on(self._wide, partners, ["item"]).selectExpr(
+            "basket", "item AS y", "struct(baskets, support, signature) AS other"
+        )
+        met = tiled_join(*(materialize(side, "wide-baskets") for side in (own, others)), ["basket"])
+        shared = _most_shared("one", "other")
+        similarity = shared / (F.expr("one.support + other.support") - shared)
+        return (
+            met.where((shared >= min_shared) & (similarity >= F.col("one.floor")))
+            .where("x < y" if best is None else "x != y")
+            .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+        )
+
     def _narrow_pairs(self) -> DataFrame:
         return self._narrow.selectExpr("*", _PAIRS[0]).selectExpr("*", _PAIRS[1])
 
-    def _wide_only_pairs(self, min_shared: int, best: int | None) -> DataFrame:
-        """The pairs that could qualify without sharing any narrow basket."""
-        eligible = (
-            self._wide.groupBy("item")
-            .agg(F.count("*").alias("baskets"), set_fingerprint("basket").alias("profile"))
+    def _wide_items(self, min_shared: int) -> DataFrame:
+        """The items that are in enough wide ``baskets``, with the ``signature`` of those."""
+        numbered = with_row_index(self._wide.select("basket").distinct(), ["basket"], "number")
+        items = (
+            join_on(self._wide, numbered, ["basket"])
+            .groupBy("item")
+            .agg(
+                F.count("*").alias("baskets"),
+                F.expr("bit_xor(shiftleft(1L, int(number % 64))) AS signature"),
+                set_fingerprint("basket").alias("profile"),
+            )
             .where(f"baskets >= {min_shared}")
         )
-        partners = eligible
-        if best is not None:
-            # Items in the same wide baskets share equally much with anyone, so the rarest of them
-            # are the most similar. One spare stands in for the item itself.
-            ranked = eligible.join(self.supports(), "item")
-            partners = top_per_group(ranked, ["profile"], ["support", "item"], best + 1)
-        left, right = (
-            materialize(join_on(self._wide, items, ["item"], "left_semi"), "wide-baskets")
-            for items in (eligible, partners)
+        return materialize(items.join(self.supports(), "item"), "wide-items")
+
+    def _similarity_floors(self, items: DataFrame, min_shared: int, best: int) -> DataFrame:
+        """For each item, a ``floor`` that ``best`` partners are known to reach.
+
+        The partners tried are its neighbours in a few orders of the signatures.
+        """
+        masks = F.expr(f"explode(array({', '.join(f'{mask}L' for mask in _SIGNATURE_MASKS)}))")
+        order = ["mask", F.expr("signature & mask"), "signature", "support", "item"]
+        placed = with_row_index(items.withColumn("mask", masks), order, "place")
+        following = f"explode(sequence(place + 1, place + {best})) AS at"
+        ahead = placed.selectExpr("item AS x", following)
+        tried = ahead.join(placed.selectExpr("item AS y", "place AS at"), "at").where("x != y")
+        tried = tried.selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+        counts = self._add_wide(tried.limit(0).withColumn("shared", F.lit(0)), tried, min_shared)
+        for name in "ab":
+            supports = items.selectExpr(f"item AS {name}", f"support AS of_{name}")
+            counts = join_on(counts, supports, [name])
+        partners = counts.where(f"shared >= {min_shared}").selectExpr(
+            "explode(array(a, b)) AS item", "shared / (of_a + of_b - shared) AS floor"
         )
-        met = tiled_join(left.toDF("basket", "x"), right.toDF("basket", "y"), ["basket"])
-        return met.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+        ranked = top_per_group(partners, ["item"], [F.desc("floor")], best)
+        return ranked.where(f"position = {best}").select("item", "floor")
 
     def _add_wide(self, counts: DataFrame, more: DataFrame, min_shared: int) -> DataFrame:
         """Raise the counts, and those of ``more`` combinations, by their wide baskets."""
@@ -110,6 +161,12 @@ class Baskets:
         return _sum_shared(candidates, found.select(*names, F.lit(1).alias("shared")))
 
 
+def _most_shared(one: str, other: str) -> Column:
+    apart = f"bit_count({one}.signature ^ {other}.signature)"
+    by_signature = f"({one}.baskets + {other}.baskets - {apart}) DIV 2"
+    return F.expr(f"least({one}.baskets, {other}.baskets, {by_signature})")
+
+
 def _sum_shared(counts: DataFrame, more: DataFrame) -> DataFrame:
     names = counts.drop("shared").columns
     return counts.unionByName(more).groupBy(*names).agg(F.sum("shared").alias("shared"))

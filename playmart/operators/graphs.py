@@ -21,6 +21,14 @@ _STEPS_PER_JOB = 5
 # One node in this many sits out each pass, or two neighbours could swap labels forever.
 _RESTING_SHARE = 5
 
+# Nodes move at once, so modularity can dip. It has stopped rising after so many passes without
+# gain.
+_PATIENCE = 2
+
+
+class NotSettledError(RuntimeError):
+    """An iteration did not come to rest within the passes that it was allowed."""
+
 
 def links_by_tag(rows: DataFrame, node: str, tag: Sequence[str]) -> DataFrame:
     """Links ``a`` and ``b`` that connect all nodes with the same tag: each to the least of them."""
@@ -76,28 +84,33 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return visited.groupBy("node").agg(F.sum(F.col("mass") * mix[F.col("step")]).alias("score"))
 
 
-def communities(
-    nodes: DataFrame, edges: DataFrame, max_passes: int = 20, settled: float = 0.98
-) -> DataFrame:
+def communities(nodes: DataFrame, edges: DataFrame, max_passes: int = 500) -> DataFrame:
     """Each ``node`` with its ``degree`` and a ``community`` label; edges run in both directions.
 
-    Every node starts alone and keeps moving to the neighbouring community that it is linked to
-    most beyond chance, which raises modularity (Barber and Clark, 2009). It ends when the share
-    ``settled`` of the nodes would rather stay.
+    Every node starts alone and keeps moving to the neighbouring community that it is linked to most
+    beyond chance (Barber and Clark, 2009). It ends when no node wants to move or modularity has
+    stopped rising, and gives the labels with the highest modularity. It raises ``NotSettledError``
+    if that takes more than ``max_passes``.
     """
     weighted = with_group_value(edges, ["source"], F.sum("weight").alias("degree"))
     links = materialize(weighted.withColumnRenamed("source", "node"), "community-links")
-    labels = links.selectExpr("node", "degree", "node AS community").distinct()
+    labels = links.selectExpr("node", "degree", "node AS community", "node AS kept").distinct()
     state = LoopState("communities")
     labels, graph = state.save(labels, volume=F.expr("coalesce(sum(degree), 1)"))
+    highest, idle = float("-inf"), 0
     for number in range(max_passes):
         moved = _move_nodes(links, labels, graph["volume"], number)
-        labels, found = state.save(moved, content=F.count_if("content"), nodes=F.count("*"))
-        if found["content"] >= settled * found["nodes"]:
-            break
-    return nodes.join(labels, "node", "left").selectExpr(
-        "node", "coalesce(degree, 0) AS degree", "coalesce(community, node) AS community"
-    )
+        modularity = F.expr("double(coalesce(sum(modularity), 0))")
+        labels, found = state.save(moved, restless=F.count_if("restless"), modularity=modularity)
+        idle += 1
+        if found["modularity"] > highest:
+            labels = labels.withColumn("kept", F.col("current"))
+            highest, idle = found["modularity"], 0
+        if idle >= _PATIENCE or not found["restless"]:
+            return nodes.join(labels, "node", "left").selectExpr(
+                "node", "coalesce(degree, 0) AS degree", "coalesce(kept, node) AS community"
+            )
+    raise NotSettledError(f"modularity was still rising after {max_passes} passes")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -133,6 +146,10 @@ def _walk_mix(totals: Sequence[float]) -> list[float]:
 
 
 def _move_nodes(links: DataFrame, labels: DataFrame, volume: int, number: int) -> DataFrame:
+    """Each node's next ``community``, and its part in the ``modularity`` of the ``current`` ones.
+
+    That part is times the volume squared, so that it is a whole number and adds up exactly.
+    """
     votes = join_on(links, labels.selectExpr("node AS target", "community"), ["target"])
     options = (
         votes.selectExpr("node", "degree", "community", "weight", "false AS own")
@@ -142,18 +159,15 @@ def _move_nodes(links: DataFrame, labels: DataFrame, volume: int, number: int) -
     )
     sizes = labels.groupBy("community").agg(F.sum("degree").alias("size"))
     gain = f"weight - degree / {volume} * (size - if(own, degree, 0))"
+    part = f"weight::decimal(18) * {volume} - degree::decimal(18) * size::decimal(18)"
     rests = f"pmod(xxhash64(node, {number}), {_RESTING_SHARE}) = 0"
     return (
         join_on(options, sizes, ["community"])
-        .groupBy("node", "degree")
+        .groupBy("node")
         .agg(
             F.expr(f"max(struct({gain}, own, community)).community AS best"),
-            F.expr("max(if(own, community, NULL)) AS current"),
-        )
-        .selectExpr(
-            "node",
-            "degree",
-            f"if({rests}, current, best) AS community",
-            "best = current AS content",
+            F.expr(f"sum(if(own, {part}, 0)) AS modularity"),
         )
+        .join(labels.selectExpr("node", "degree", "community AS current", "kept"), "node")
+        .selectExpr("*", f"if({rests}, current, best) AS community", "best != current AS restless")
     )

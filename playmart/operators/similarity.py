@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.operators.grouping import count_by, set_fingerprint, with_group_value
 from playmart.operators.joins import join_on, never_broadcast, tiled_join
 from playmart.operators.rows import union_all
-from playmart.storage.scratch import materialize, measure
+from playmart.storage.scratch import materialize
 
 # Up to this many entries, comparing a text with each costs less than indexing its deletions.
 DIRECT_COMPARISONS = 256
@@ -18,12 +19,15 @@ DIRECT_COMPARISONS = 256
 # Entries up to this length are indexed by their deletions, longer ones by their segments.
 _SHORT_ENTRY = 32
 
+# A larger set is hashed by several tasks.
+_ITEMS_PER_TASK = 100_000
+
 
 def similar_sets(
     members: DataFrame,
     threshold: float,
     min_size: int = 1,
-    band_size: int | None = None,
+    band_size: int = 4,
     miss_rate: float = 0.01,
 ) -> DataFrame:
     """Owners ``a < b`` whose items reach a Jaccard ``similarity``, with the number ``shared``.
@@ -32,21 +36,24 @@ def similar_sets(
     are then measured exactly, so every row is right. A pair just at the threshold is missed with
     probability ``miss_rate``, and closer ones far less often. Equal sets are searched as one.
 
-    By default a band gets one more hash for every tenfold growth in owners. The unrelated sets
-    that a set meets in a band, at a similarity of a tenth, then stay constant in number.
+    Whether a pair is found depends on its two sets alone. More hashes to a band mean more bands and
+    fewer unrelated candidates, which pays with many millions of owners.
     """
     owners = members.groupBy("owner").agg(
         F.count("*").alias("size"), set_fingerprint("item").alias("set")
     )
-    owners, found = measure(owners.where(f"size >= {min_size}"), "set-owners", count=F.count("*"))
-    band_size = band_size or max(3, len(str(found["count"])))
+    owners = materialize(owners.where(f"size >= {min_size}"), "set-owners")
     sets = materialize(join_on(members, owners, ["owner"]).drop("owner").distinct(), "sets")
     bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold, 0.99) ** band_size))
 
     buckets = _shared_buckets(sets, bands, band_size)
     left, right = (buckets.toDF("bucket", f"set_{side}", f"size_{side}") for side in "ab")
+    # Sets that are alike enough lie in the same class of sizes or in neighbouring ones.
+    smaller, larger = (F.floor(F.log(1.001 / threshold, f"size_{side}")) for side in "ab")
+    left = left.withColumn("size_class", F.explode(F.array(smaller, smaller + 1)))
+    right = right.withColumn("size_class", larger)
     candidates = (
-        tiled_join(left, right, ["bucket"])
+        tiled_join(left, right, ["bucket", "size_class"])
         .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
         .where(f"size_a >= {threshold} * size_b")
         .select("set_a", "set_b", "size_a", "size_b")
@@ -85,14 +92,19 @@ def near_spellings(
 
 def _shared_buckets(sets: DataFrame, bands: int, band_size: int) -> DataFrame:
     """Each set's ``bucket`` in every band, where another set is in that bucket too."""
-    minima = ", ".join(f"min(xxhash64(hash, band, {row}))" for row in range(band_size))
+    hashed = sets.select("set", "size", F.xxhash64("item").alias("hash"))
+    share = F.expr(f"pmod(hash, size DIV {_ITEMS_PER_TASK} + 1)")
+    minima = (f"min(xxhash64(hash, {number}))" for number in range(bands * band_size))
+    signature = ", ".join(f"xxhash64({', '.join(band)})" for band in batched(minima, band_size))
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = (
-        sets.withColumn("hash", F.xxhash64("item"))
-        .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
-        .groupBy("set", "size", "band")
-        .agg(F.expr(f"xxhash64(band, {minima}) AS bucket"))
+        hashed.repartition(tasks, "set", share)
+        .groupBy("set", "size")
+        .agg(F.expr(f"array({signature}) AS signature"))
+        .select("set", "size", F.explode("signature").alias("bucket"))
     )
-    counted = with_group_value(never_broadcast(buckets), ["bucket"], F.count("*").alias("sets"))
+    buckets = materialize(buckets, "bands")
+    counted = with_group_value(buckets, ["bucket"], F.count("*").alias("sets"))
     return materialize(counted.where("sets > 1").select("bucket", "set", "size"), "buckets")
 
 

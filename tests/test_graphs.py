@@ -10,7 +10,7 @@ import pytest
 
 from playmart.analytics.affinity import scenes
 from playmart.analytics.queries import artist_communities, artist_influence_rank
-from playmart.operators.graphs import connected_components
+from playmart.operators.graphs import NotSettledError, communities, connected_components
 from playmart.session import small_frame
 from tests.support import at, event, events_frame, rows_of, run_sql, shared_data
 
@@ -78,3 +78,10 @@ def test_scenes_hold_far_more_ties_than_chance_would_give(spark):
     by_chance = sum((volume / total) ** 2 for volume in volumes.values())
     assert inside - by_chance > 0.2
     assert Counter(row.scene for row in found) == {row.scene: row.scene_size for row in found}
+
+
+def test_communities_that_have_not_settled_are_refused(spark):
+    ring = spark.range(30).selectExpr("id AS source", "explode(array(1, 29)) AS step")
+    edges = ring.selectExpr("source", "(source + step) % 30 AS target", "1 AS weight")
+    with pytest.raises(NotSettledError, match="2 passes"):
+        communities(spark.range(30).toDF("node"), edges, max_passes=2)

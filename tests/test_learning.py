@@ -16,7 +16,9 @@ from playmart.functions.times import moment
 from playmart.learning import propensity, queries
 from playmart.learning.embeddings import similar_tracks, track_vectors
 from playmart.learning.queries import CUTOFF
+from playmart.learning.recommendations import Recommender
 from playmart.learning.segments import DAY_PARTS, segment_listeners
+from playmart.operators.events import TRACK, plays
 from playmart.sources.dataset import Dataset
 from tests.support import at, event, events_frame, rows_of, run_sql, shared_data, stated_result
 
@@ -102,10 +104,33 @@ def test_predictions_rank_and_calibrate_on_the_next_four_weeks(
     assert reported_quality()["auc"] == pytest.approx(measured, abs=0.01)
 
 
-def test_events_from_the_cutoff_on_change_no_prediction(spark):
+def test_events_from_the_cutoff_on_change_no_recommendation(spark, tmp_path):
+    folder = shared_data("sf0.001")
+    history = Dataset(spark, folder).events.where(F.col("ts") < moment(CUTOFF))
+    history.write.parquet(str(tmp_path / "staging_events.parquet"))
+    lists = [rows_of(queries.recommend_artists(spark, data)) for data in (folder, tmp_path)]
+    assert lists[0] == lists[1] != []
+
+
+def test_even_the_weakest_ties_count(spark):
+    moves = [*range(300), *[299] * 9, 298]
+    rows = [
+        event(userid="all", sessionid=str(session), ts=at(step), artist=artist)
+        for session, target in enumerate(moves)
+        for step, artist in enumerate(("Hub", f"artist {target}"))
+    ]
+    model = Recommender(events_frame(spark, [*rows, event(userid="new", artist="Hub")]), places=300)
+    found = rows_of(model.recommendations(), "position", "artist", "score")
+    shares = {f"artist {n}": count / (len(moves) + 5) for n, count in Counter(moves).items()}
+    assert [artist for _, artist, _ in found[:2]] == ["artist 299", "artist 298"]
+    assert {artist: score / np.log(2) for _, artist, score in found} == pytest.approx(shares)
+
+
+@pytest.mark.parametrize("question", [propensity.CHURN, propensity.UPGRADE])
+def test_events_from_the_cutoff_on_change_no_prediction(spark, question):
     events = Dataset(spark, shared_data("sf0.01")).events
     everything, history = (
-        dict(rows_of(propensity.predict(rows, propensity.CHURN, CUTOFF), "user_id", "probability"))
+        dict(rows_of(propensity.predict(rows, question, CUTOFF), "user_id", "probability"))
         for rows in (events, events.where(F.col("ts") < moment(CUTOFF)))
     )
     assert everything == pytest.approx(history, abs=1e-7)
@@ -126,9 +151,11 @@ def test_listeners_who_are_all_alike_share_one_segment(spark):
     assert rows_of(segment_listeners(events), "afternoon", "segment") == [(1.0, 0)] * 3
 
 
-def test_vectors_tell_later_neighbours_from_tracks_paired_at_random(spark):
+@pytest.mark.parametrize("share", [100_000, 100], ids=["whole contexts", "split contexts"])
+def test_vectors_tell_later_neighbours_from_tracks_paired_at_random(spark, share):
     events, early = Dataset(spark, shared_data("sf0.01")).events, F.col("ts") < moment(CUTOFF)
-    learned = track_vectors(events.where(early)).where("vector IS NOT NULL").collect()
+    learned = track_vectors(events.where(early), tracks_per_context=share).collect()
+    assert len(learned) == plays(events.where(early), *TRACK).select(*TRACK).distinct().count()
     vectors = {(row.artist, row.song): np.array(row.vector) for row in learned}
     moves = [(row[:2], row[2:4]) for row in rows_of(track_transitions(events.where(~early)))]
     sources, targets = zip(*((a, b) for a, b in moves if a in vectors and b in vectors))
@@ -149,4 +176,4 @@ def test_a_radio_station_stays_within_its_genre(spark):
     vectors = track_vectors(events_frame(spark, rows), dimensions=4)
     station = similar_tracks(vectors, "a0", "a0", count=5)
     assert rows_of(station, "song") == [(f"a{n}",) for n in range(1, 6)]
-    assert rows_of(vectors.where("vector IS NULL"), "artist") == [("Hermit",)]
+    assert np.linalg.norm(vectors.where("artist = 'Hermit'").first().vector) == pytest.approx(1)
