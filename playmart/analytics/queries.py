@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import affinity, audience, charts, estimates, overview, sessions
+from playmart.analytics.subscriptions import movements
 from playmart.operators.grouping import percent_of_total
 from playmart.plans.star import Star
 from playmart.schemas import ARTISTS, TIME, USERS
@@ -117,6 +118,11 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.upgrade_steps(Dataset(spark, data_dir).events)
 
 
+def subscriber_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying subscribers day by day, through newcomers, upgrades, downgrades and closures."""
+    return movements(Dataset(spark, data_dir).events)
+
+
 def listener_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's volume, variety, favourite artist and longest run of listening days."""
     return audience.profiles(Dataset(spark, data_dir).events)

@@ -7,20 +7,25 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import overview
 from playmart.operators.grouping import percent_of_total
+from playmart.plans.colocation import artist_plays
 from playmart.plans.erasure import erase_closed
 from playmart.plans.incremental import update_star
-from playmart.plans.loading import load_star, staged_star
+from playmart.plans.loading import KeyLayout, load_star, staged_star
+from playmart.plans.mending import mend_facts
+from playmart.plans.sorted_layout import verify_sorted
 from playmart.plans.staging import stage
 from playmart.plans.star import StarRules
+from playmart.plans.withdrawal import withdraw_days
 from playmart.quality.losses import quarantine_causes
 from playmart.registry import all_queries
-from playmart.schemas import ARTISTS, EVENT_FIELDS, SONG_FIELDS, SONGPLAYS, TIME, USERS
+from playmart.schemas import EVENT_FIELDS, SONG_FIELDS, SONGPLAYS, STAR_TABLES, TIME, USERS
 from playmart.session import build_session
 from playmart.sources.mapping import EVENT_KEYS, SONG_KEYS, read_mapping
 from playmart.storage.merging import compact
@@ -82,7 +87,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fill the star from the staging tables."""
     warehouse = Warehouse(spark, options.warehouse)
     star = staged_star(warehouse, _rules(options))
-    load_star(warehouse, star, mode=options.mode, strict=options.strict, load_id=options.load_id)
+    load_star(
+        warehouse,
+        star,
+        mode=options.mode,
+        strict=options.strict,
+        load_id=options.load_id,
+        layout=KeyLayout(options.slices) if options.by_key or options.slices else None,
+    )
     return warehouse.row_counts()
 
 
@@ -111,8 +123,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.question == "artist":
         if options.name is None:
             raise SystemExit("the artist report needs --name")
-        artists = warehouse[ARTISTS].read()
-        return overview.artist_plays_by_user_level(facts, users, artists, options.name)
+        return artist_plays(warehouse, options.name)
     return percent_of_total(users, "level" if options.question == "levels" else "gender")
 
 
@@ -123,8 +134,31 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Delete the rows of closed accounts."""
-    return erase_closed(Warehouse(spark, options.warehouse))
+    """Delete the rows of closed accounts. Fails while unused folders still hold any."""
+    erasure = erase_closed(Warehouse(spark, options.warehouse))
+    if erasure.pending:
+        erasure.report.show(truncate=False)
+        raise SystemExit("\n".join(["remove these folders to finish:", *erasure.pending]))
+    return erasure.report
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take the logs of some days, both ends included, back out of staging and the star."""
+    first, last = date.fromisoformat(options.first), date.fromisoformat(options.last)
+    return withdraw_days(Warehouse(spark, options.warehouse), first, last, _rules(options))
+
+
+def _mend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the quarantined facts whose user and level other events can supply."""
+    return mend_facts(Warehouse(spark, options.warehouse))
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check the order and the slices of a star that is laid out by key."""
+    tables = [Warehouse(spark, options.warehouse)[spec] for spec in STAR_TABLES]
+    if not all(table.spec.ranged for table in tables):
+        raise SystemExit("this star is not laid out by key; load it with --by-key or --slices")
+    return verify_sorted(tables)
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -186,14 +220,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--song-mapping", help="a JSON path mapping file for the songs")
     for command in (loading, etl):
         command.add_argument("--mode", choices=("append", "overwrite"), default="append")
-    for command, rule in product((loading, etl, update), fields(StarRules)):
+        command.add_argument("--by-key", action="store_true", help="keep each table in key order")
+        command.add_argument("--slices", type=int, default=0, help="and facts and users by user")
+    withdraw = add(_withdraw, "warehouse", "first", "last")
+    for command, rule in product((loading, etl, update, withdraw), fields(StarRules)):
         command.add_argument(f"--{rule.name.replace('_', '-')}", action="store_true")
     report = add(_report, "warehouse")
     report.add_argument("question", choices=REPORTS)
     report.add_argument("--name", help="the artist's name")
     add(_sql, "warehouse", "statement")
     add(_compact, "warehouse", "table")
-    for action in (_quarantine, _erase, _unused):
+    for action in (_quarantine, _mend, _erase, _verify, _unused):
         add(action, "warehouse")
     add(_run, "query", "dataset")
     return parser

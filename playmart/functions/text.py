@@ -34,3 +34,8 @@ def truncate_bytes(text: Column, width: int = TEXT_WIDTH) -> Column:
 def normalise(text: Column) -> Column:
     """Lower case with single spaces between words and none at the ends; accents stay."""
     return F.trim(F.regexp_replace(F.lower(text), f"[{_ASCII_WHITE_SPACE}]+", " "))
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """The text without byte-order marks at its start, which are no part of a record."""
+    return F.ltrim(text, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))

@@ -32,9 +32,15 @@ def with_spell_number(spans: DataFrame, keys: Sequence[str], gap: timedelta) ->
 
 
 def join_during(
-    moments: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, start: str, end: str
+    moments: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    inclusive: bool = False,
 ) -> DataFrame:
-    """Pair each moment with every span of its key for which ``start <= at < end``.
+    """Pair each moment with every span of its key that holds it; the end counts if ``inclusive``.
 
     A span is entered in the finest time grid in which it touches at most two cells, and a moment
     looks into its one cell of each grid. So rows meet only their neighbours in time, however many
@@ -55,4 +61,5 @@ def join_during(
         .drop("_second")
     )
     pairs = join_on(entered, probes, [*keys, "_grid", "_cell"])
-    return pairs.where(f"{start} <= {at} AND {at} < {end}").drop("_grid", "_cell")
+    before = "<=" if inclusive else "<"
+    return pairs.where(f"{start} <= {at} AND {at} {before} {end}").drop("_grid", "_cell")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_COPIES_PER_LOT = 4096
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -19,6 +22,16 @@ def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"`{a}`" if a == b else f"`{a}` AS `{b}`" for a, b in names.items()))
 
 
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many times, at least once. Its copies are made in lots, which tasks share."""
+    lots = rows.withColumn("_times", times).withColumn(
+        "_made", F.expr(f"explode(sequence(0, _times - 1, {_COPIES_PER_LOT}))")
+    )
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.expr(f"explode(sequence(1, least(_times - _made, {_COPIES_PER_LOT})))")
+    return lots.repartition(tasks, *lots.columns).withColumn("_copy", copies).select(*rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

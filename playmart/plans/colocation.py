@@ -1,116 +1,89 @@
-"""Storing facts and users bucketed alike on the user, so that joining them needs no shuffle.
+"""Joining the stored facts and users where they lie, in slices by user.
 
-Spark reads a bucket in one task. An account that would swamp its bucket, such as a shared login,
-is therefore stored in a tier of its own, in files that any number of tasks can read.
+Spark reads a slice in one task. An account that would swamp its slice, such as a shared login, has
+files of its own there. Any number of tasks read those, and the account's few rows of ``users`` are
+sent to them.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.grouping import count_by
-from playmart.operators.rows import having, union_all
-from playmart.schemas import SONGPLAYS, USERS
-from playmart.session import in_parallel
-from playmart.storage.files import Folder
-from playmart.storage.spec import TableSpec, ddl
+from playmart.operators.joins import join_on
+from playmart.schemas import ARTISTS, SONGPLAYS, USERS
+from playmart.storage.warehouse import Warehouse
 
-_LAYOUT_FILE = "layout.json"
+_LEAST_SLICES = 32
+_EVENTS_PER_SLICE = 5_000_000
+_MOST_BROADCAST_ROWS = 100_000
 
+# Spark hands Parquet a list of values to skip only if it is this short.
+_VALUES_PER_FILTER = 10
 
-def heavy_users(rows: DataFrame, column: str, buckets: int, min_rows: int = 250_000) -> list[str]:
-    """The users with more rows than two average buckets: at most half as many as the buckets."""
-    total = rows.count()
-    if total <= min_rows:
-        return []
-    counts = count_by(having(rows, column), [column], "rows")
-    heavy = counts.where(F.col("rows") > max(min_rows, 2 * total / buckets))
-    return sorted(row[column] for row in heavy.collect())
 
+def slices_for(events: DataFrame) -> int:
+    """A number of slices at which the facts of so many events fill each with a task's work."""
+    return max(events.count() // _EVENTS_PER_SLICE, _LEAST_SLICES)
 
-class ColocatedPlays:
-    """Bucketed copies of ``songplays`` and ``users`` at a location.
 
-    The bucket count is stored beside the data, so a session whose catalog does not know the tables
-    can declare them again.
-    """
+def heavy_users(facts: DataFrame, slices: int) -> list[str]:
+    """The users with more facts than two average slices: at most half as many as the slices."""
+    counts = count_by(facts, ["user_id"], "facts")
+    heavy = counts.where(F.col("facts") > 2 * counts.agg(F.sum("facts")).scalar() / slices)
+    return sorted(row.user_id for row in heavy.collect())
+
+
+def per_user(warehouse: Warehouse, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarise`` to the facts joined to their users; to those of heavy users apart.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        self.database = f"playmart_{hashlib.sha256(self._folder.uri.encode()).hexdigest()[:16]}"
-
-    def store(
-        self, facts: DataFrame, users: DataFrame, buckets: int, heavy: Sequence[str] = ()
-    ) -> None:
-        """Write both tables to the location, which must not hold them yet."""
-        self._create_database()
-        tables = ((SONGPLAYS, facts), (USERS, users))
-        in_parallel(self._spark, [partial(self._write, *t, buckets, heavy) for t in tables])
-        self._folder.write_text(_LAYOUT_FILE, json.dumps({"buckets": buckets}))
-
-    def table(self, spec: TableSpec) -> DataFrame:
-        """One of the two tables, with its bucketing known to Spark and a ``tier`` column."""
-        name = f"{self.database}.{spec.name}"
-        if not self._spark.catalog.tableExists(name):
-            buckets = json.loads(self._folder.read_text(_LAYOUT_FILE))["buckets"]
-            self._create_database()
-            self._spark.sql(
-                f"CREATE TABLE {name} ({ddl(spec.columns)}, tier string) USING parquet "
-                f"PARTITIONED BY (tier) CLUSTERED BY (user_id) SORTED BY (user_id) "
-                f"INTO {buckets} BUCKETS LOCATION {self._folder / spec.name!r}"
-            )
-            self._spark.catalog.recoverPartitions(name)
-        return self._spark.table(name)
-
-    def per_user(self, report: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Run ``report(facts, users)``, which must not mix users, on each tier."""
-        specs = (SONGPLAYS, USERS)
-        tiers = [[self.table(spec).where("tier = 'regular'").drop("tier") for spec in specs]]
-        heavy = [self._folder.glob(f"{spec.name}/tier=heavy") for spec in specs]
-        if all(heavy):
-            tiers.append([self._spark.read.parquet(self._folder / found[0]) for found in heavy])
-        return union_all(report(*tier) for tier in tiers)
-
-    def _write(self, spec: TableSpec, rows: DataFrame, buckets: int, heavy: Sequence[str]) -> None:
-        user = F.col("user_id")
-        is_heavy = user.isin(*heavy)
-        # Hashing the user as the writer does gives each task one bucket, and so one file.
-        task_key = F.when(is_heavy, F.xxhash64(*rows.columns).cast("string")).otherwise(user)
-        rows = rows.repartition(buckets, task_key)
-        if spec.identity and spec.identity not in rows.columns:
-            rows = rows.withColumn(spec.identity, F.monotonically_increasing_id())
-        (
-            rows.select(*spec.columns, F.when(is_heavy, "heavy").otherwise("regular").alias("tier"))
-            .write.partitionBy("tier")
-            .bucketBy(buckets, "user_id")
-            .sortBy("user_id")
-            .saveAsTable(f"{self.database}.{spec.name}", "parquet", path=self._folder / spec.name)
-        )
-
-    def _create_database(self) -> None:
-        # Dropping a database removes its location, so the data must lie outside that.
-        location = self._folder / "_database"
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location!r}")
-
-
-def listening_by_user(facts: DataFrame, users: DataFrame) -> DataFrame:
-    """Per user and level, the pairs of a fact and a users row, their songs and the last play.
-
-    Both sides are counted within their buckets first, so many rows on both never multiply.
+    Each fact comes once for each ``user_level`` of its user, with the number of ``user_rows`` at
+    that level. If the star is in slices, neither table is shuffled before the join.
     """
-    listening = facts.groupBy("user_id").agg(
-        F.count("*").alias("facts"),
-        F.count_distinct("song_id").alias("songs"),
-        F.max("start_time").alias("last_play"),
+
+    def levels(users: DataFrame) -> DataFrame:
+        return count_by(users, ["user_id", F.col("level").alias("user_level")], "user_rows")
+
+    facts, users = warehouse[SONGPLAYS], warehouse[USERS]
+    if not facts.spec.slices:
+        return summarise(join_on(facts.read(), levels(users.read()), ["user_id"]))
+    heavy = heavy_users(facts.read(), facts.spec.slices)
+    ordinary, accounts = facts.read_in_slices(), users.read_in_slices()
+    for some in batched(heavy, _VALUES_PER_FILTER):
+        ordinary = ordinary.where(~F.col("user_id").isin(*some))
+    summary = summarise(ordinary.join(levels(accounts).hint("merge"), "user_id"))
+    if not heavy:
+        return summary
+    is_heavy = F.col("user_id").isin(heavy)
+    few = levels(accounts.where(is_heavy))
+    if few.count() <= _MOST_BROADCAST_ROWS:
+        few = F.broadcast(few)
+    return summary.unionByName(summarise(join_on(facts.read().where(is_heavy), few, ["user_id"])))
+
+
+def listening_by_user(warehouse: Warehouse) -> DataFrame:
+    """Per user and level, the pairs of a fact and a users row, their songs and the last play."""
+    return per_user(
+        warehouse,
+        lambda pairs: pairs.groupBy("user_id", F.col("user_level").alias("level")).agg(
+            F.sum("user_rows").alias("pairs"),
+            F.count_distinct("song_id").alias("songs"),
+            F.max("start_time").alias("last_play"),
+        ),
     )
-    levels = count_by(users, ["user_id", "level"], "user_rows")
-    return listening.join(levels.hint("merge"), "user_id").selectExpr(
-        "user_id", "level", "facts * user_rows AS pairs", "songs", "last_play"
+
+
+def artist_plays(warehouse: Warehouse, name: str) -> DataFrame:
+    """One artist's plays under every level that their listeners have in the stored users table."""
+    named = warehouse[ARTISTS].read().where(F.col("name") == name)
+    total = F.sum("user_rows").alias("pairs")
+    by_artist = per_user(warehouse, lambda rows: rows.groupBy("artist_id", "user_level").agg(total))
+    return (
+        join_on(by_artist, count_by(named, ["artist_id"], "artist_rows"), ["artist_id"])
+        .groupBy(F.col("user_level").alias("level"))
+        .agg(F.expr("sum(pairs * artist_rows) AS plays"))
     )

@@ -1,35 +1,48 @@
-"""Erasing closed accounts from the tables that hold personal data."""
+"""Erasing closed accounts from the tables and exports that hold personal data."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.operators.grouping import count_by
-from playmart.operators.rows import having, union_all
-from playmart.schemas import STAGING_EVENTS
+from playmart.operators.joins import join_on
+from playmart.operators.rows import having
+from playmart.plans.staging import record_loaded_files
+from playmart.schemas import ACCOUNT_COLUMNS, CLOSED_ACCOUNTS, EXPORTS, STAGING_EVENTS
 from playmart.session import in_parallel, small_frame
-from playmart.storage.spec import TableSpec
+from playmart.sources.landing import plain_path
+from playmart.storage.spec import ddl
 from playmart.storage.table import Table
 from playmart.storage.warehouse import Warehouse
 
-CLOSED_ACCOUNTS = TableSpec("closed_accounts", {"closed_id": "string"})
-
-# A table holds personal data if it has one of these columns.
-ACCOUNT_COLUMNS = ("userid", "user_id")
+_log = logging.getLogger(__name__)
 
 
 class ErasureIncompleteError(RuntimeError):
     """Rows of a closed account are still there after an erasure."""
 
 
+class Erasure(NamedTuple):
+    """What an erasure took from each table, and what it has to leave to a retention job.
+
+    ``pending`` lists the unused folders, written by earlier runs, that still hold closed accounts.
+    """
+
+    report: DataFrame
+    pending: list[str]
+
+
 def record_closed_accounts(warehouse: Warehouse) -> DataFrame:
     """Add the accounts closed in the staged events to the stored list, and return the list.
 
     The erasure deletes the very events that say who closed an account. Without the list, one that
-    stopped halfway could not be finished.
+    stopped halfway could not be finished, and a later load could bring the accounts back.
     """
     listed = warehouse[CLOSED_ACCOUNTS]
     closing = having(warehouse[STAGING_EVENTS].read().where("page = 'CloseAccount'"), "userid")
@@ -37,53 +50,70 @@ def record_closed_accounts(warehouse: Warehouse) -> DataFrame:
     return listed.read()
 
 
-def erase_closed(warehouse: Warehouse) -> DataFrame:
-    """Delete the rows of closed accounts from every table that names accounts; report per table.
+def erase_closed(warehouse: Warehouse) -> Erasure:
+    """Delete the rows of closed accounts from every table and export that names accounts.
 
-    Quarantined rows go too. Only folders that hold such a row are rewritten, and all other rows
-    keep their ids. The replaced files are then among the ``unused_folders``, which must be purged.
+    Quarantined and outdated rows go too. Only the parts that hold such a row are rewritten, and all
+    other rows keep their ids. Replaced files are removed if they were written through this
+    ``warehouse`` object. Older ones are logged and returned as pending until they are gone.
     """
     closed = record_closed_accounts(warehouse)
+    record_loaded_files(warehouse, STAGING_EVENTS)
     jobs = [
-        partial(_erase, table, column, closed)
+        partial(_erase, warehouse, table, column, closed)
         for table in warehouse.tables()
         for column in ACCOUNT_COLUMNS
         if column in table.spec.columns
     ]
-    return small_frame(
+    report = small_frame(
         warehouse.spark,
         in_parallel(warehouse.spark, jobs),
         "table_name string, rows_before bigint, rows_deleted bigint, accounts_deleted bigint, "
         "rows_after bigint",
     )
+    for export in map(warehouse.export, EXPORTS):
+        if export.exists() and _holding(closed, [export.uri]):
+            export.replace(warehouse.without_closed_accounts(export.read()))
+    if pending := _holding(closed, warehouse.unused_folders()):
+        _log.warning("closed accounts remain until these are removed: %s", " ".join(pending))
+    return Erasure(report, pending)
 
 
-def _erase(table: Table, column: str, closed: DataFrame) -> tuple:
+def _erase(warehouse: Warehouse, table: Table, column: str, closed: DataFrame) -> tuple:
     before = after = _tally(table, column, closed)
-    if before.folders:
-        rows = table.read_with_quarantine(before.folders)
-        kept = rows.join(closed, F.expr(f"{column} = closed_id"), "left_anti")
-        table.overwrite(kept, before.folders)
+    if before.parts:
+        table.revise(set(before.parts), warehouse.without_closed_accounts)
         after = _tally(table, column, closed)
-    if after.folders:
+    if after.parts:
         raise ErasureIncompleteError(f"{table.spec.name} still holds closed accounts")
+    table.purge()
     return table.spec.name, before.stored, before.closed, before.accounts, after.stored
 
 
 def _tally(table: Table, column: str, closed: DataFrame) -> Row:
-    """The table's rows, those of closed accounts, their accounts, and the folders to rewrite."""
-    rows = union_all(
-        part.select(column, table.spec.folder_name(), F.lit(accepted).alias("accepted"))
-        for part, accepted in ((table.read(), True), (table.quarantine(), False))
-    )
+    """The table's rows, those of closed accounts, their accounts, and the parts to rewrite."""
     return (
-        count_by(rows, rows.columns, "rows")
+        count_by(table.inventory(), [column, "_part", "_readable"], "rows")
         .join(closed, F.expr(f"{column} = closed_id"), "left")
         .selectExpr(
-            "coalesce(sum(rows) FILTER (WHERE accepted), 0) AS stored",
-            "coalesce(sum(rows) FILTER (WHERE accepted AND closed_id IS NOT NULL), 0) AS closed",
-            "count(DISTINCT if(accepted, closed_id, NULL)) AS accounts",
-            "collect_set(if(closed_id IS NULL, NULL, folder)) AS folders",
+            "coalesce(sum(rows) FILTER (WHERE _readable), 0) AS stored",
+            "coalesce(sum(rows) FILTER (WHERE _readable AND closed_id IS NOT NULL), 0) AS closed",
+            "count(DISTINCT if(_readable, closed_id, NULL)) AS accounts",
+            "collect_set(if(closed_id IS NULL, NULL, _part)) AS parts",
         )
         .first()
     )
+
+
+def _holding(closed: DataFrame, folders: Sequence[str]) -> list[str]:
+    """Those of the folders whose Parquet files name a closed account."""
+    if not folders:
+        return []
+    reader = closed.sparkSession.read.schema(ddl(dict.fromkeys(ACCOUNT_COLUMNS, "string")))
+    rows = reader.parquet(*folders, recursiveFileLookup=True).select(
+        F.coalesce(*ACCOUNT_COLUMNS).alias("closed_id"),
+        F.regexp_replace("_metadata.file_path", "[^/]*$", "").alias("place"),
+    )
+    places = join_on(rows, closed, ["closed_id"], "left_semi").select("place").distinct()
+    found = [plain_path(row.place, escaped=True) for row in places.collect()]
+    return [f for f in folders if any(place.startswith(f"{plain_path(f)}/") for place in found)]

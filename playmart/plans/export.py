@@ -6,30 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_on
-from playmart.session import in_parallel
-from playmart.storage.spec import TableSpec
+from playmart.schemas import WIDE_PLAYS
+from playmart.session import running
 from playmart.storage.warehouse import Warehouse
 
-WIDE_PLAYS = TableSpec(
-    "wide_plays",
-    {
-        "start_time": "timestamp_ntz",
-        "user_id": "string",
-        "level": "string",
-        "gender": "string",
-        "song_id": "string",
-        "title": "string",
-        "duration": "double",
-        "artist_id": "string",
-        "artist_name": "string",
-        "session_id": "string",
-        "year": "int",
-        "month": "int",
-    },
-    folders={"year": "year", "month": "month"},
-    order="start_time",
-)
-
 
 class ExportMismatchError(ValueError):
     """The export would not have exactly one row per fact."""
@@ -38,10 +18,11 @@ class ExportMismatchError(ValueError):
 def export_plays(
     warehouse: Warehouse, facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame
 ) -> None:
-    """Replace the export by the facts with their details, in folders by year and month.
+    """Replace ``exports/wide_plays`` by the facts with their details, by year and month.
 
     The dimensions must have one row per key. If they multiply a fact, the earlier export stays.
     """
+    facts = warehouse.without_closed_accounts(facts)
     wide = facts.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
     for details in (
         users.select("user_id", "gender"),
@@ -49,11 +30,12 @@ def export_plays(
         artists.selectExpr("artist_id", "name AS artist_name"),
     ):
         wide = join_on(wide, details, details.columns[:1], "left")
-    table = warehouse[WIDE_PLAYS]
     # Ranges of time give each task one or two folders to write, and a busy month many tasks.
     ranged = WIDE_PLAYS.conform(wide).repartitionByRange("start_time", "user_id")
-    draft, expected = in_parallel(warehouse.spark, [lambda: table.draft(ranged), facts.count])
-    if draft.rows != expected:
-        draft.folder.discard()
-        raise ExportMismatchError(f"{expected} facts gave {draft.rows} rows")
-    table.publish(draft, replacing=table.folders())
+    with running(warehouse.spark, [facts.count]) as (expected,):
+
+        def verify(written: int) -> None:
+            if written != expected.result():
+                raise ExportMismatchError(f"{expected.result()} facts gave {written} rows")
+
+        warehouse.export(WIDE_PLAYS).replace(ranged, verify)

@@ -1,7 +1,8 @@
 """A history dimension of subscription levels, repaired when late events arrive.
 
 A late event can split a period in two, and only the events around it tell when the old level came
-back. So each user's distinct moments and levels are stored too, as *sightings*.
+back. So each user's distinct moments and levels are stored too, as *sightings*, and apart from them
+the first of each month. The sighting that follows an event is in its month or is one of those.
 """
 
 from __future__ import annotations
@@ -11,14 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.times import day_of, moment
+from playmart.functions.times import day_of, moment, month_of
 from playmart.operators.events import once_each, plays
 from playmart.operators.intervals import join_during
 from playmart.operators.joins import join_on
 from playmart.operators.rows import having, project
-from playmart.plans.incremental import DIMENSION_BUCKETS
 from playmart.session import in_parallel
-from playmart.storage.merging import rewrite, stored_during
+from playmart.storage.merging import merge_recent_parts, upsert
+from playmart.storage.scratch import measure
 from playmart.storage.spec import TableSpec
 from playmart.storage.warehouse import Warehouse
 
@@ -26,6 +27,8 @@ LEVEL_SIGHTINGS = TableSpec(
     "level_sightings", {"user_id": "string", "ts": "timestamp_ntz", "level": "string"}
 ).by_month_of("ts")
 
+MONTH_OPENINGS = TableSpec("level_month_openings", LEVEL_SIGHTINGS.columns, order="user_id")
+
 LEVEL_HISTORY = TableSpec(
     "level_history",
     {
@@ -35,37 +38,54 @@ LEVEL_HISTORY = TableSpec(
         "valid_from": "timestamp_ntz",
         "valid_to": "timestamp_ntz",
     },
-).by_hash_of_key(DIMENSION_BUCKETS)
+).for_upserts()
+
+
+def level_sightings(events: DataFrame) -> DataFrame:
+    """The ``user_id``, ``ts`` and ``level`` of the events that have all three."""
+    names = {"userid": "user_id", "ts": "ts", "level": "level"}
+    return project(having(events, *names), names)
 
 
-def update_level_history(
-    warehouse: Warehouse, events: DataFrame, spec: TableSpec = LEVEL_HISTORY
-) -> None:
-    """Work a batch of events into the stored history.
+def update_level_history(warehouse: Warehouse, events: DataFrame) -> None:
+    """Work a batch of events into the stored history. After a stop, give the batch again.
 
-    Only the batch's users are redone, each from their earliest event in it: the stored periods
-    that began before then stand in for all older sightings. After a stop, give the batch again.
+    Only the batch's users are redone and written. Their sightings are read only for the months in
+    which the batch has them; stored periods and month openings stand in for all others.
     """
-    names = {"userid": "user_id", "ts": "ts", "level": "level"}
-    batch = project(having(events, *names), names)
-    earliest = batch.agg(F.min("ts")).first()[0]
-    if earliest is None:
+    folders = F.array_join(F.collect_set(LEVEL_SIGHTINGS.folder_name()), " ")
+    batch, found = measure(level_sightings(events).distinct(), "sightings", folders=folders)
+    if not found["folders"]:
         return
-    sightings = warehouse[LEVEL_SIGHTINGS]
-    recent = stored_during(sightings, [(earliest, datetime.max)])
-    unseen = join_on(batch.distinct(), recent, batch.columns, "left_anti")
-    since = batch.groupBy("user_id").agg(F.min("ts").alias("since"))
+    sightings, openings = warehouse[LEVEL_SIGHTINGS], warehouse[MONTH_OPENINGS]
+    month = {"month": month_of("ts")}
+    touched = batch.withColumns(month).select("user_id", "month").distinct()
+    stored = sightings.read(found["folders"].split()).withColumns(month)
+    nearby = join_on(stored, touched, touched.columns, "left_semi").drop("month")
+    opened = join_on(openings.read(), touched.select("user_id"), ["user_id"], "left_semi")
+    first_in_month = (
+        batch.union(opened)
+        .groupBy("user_id", "ts")
+        .agg(F.max("level").alias("level"))
+        .groupBy("user_id", month_of("ts"))
+        .agg(F.expr("min(struct(ts, level)) AS first"))
+        .select("user_id", "first.*")
+    )
 
-    def redo(stored: DataFrame) -> DataFrame:
-        settled = join_on(stored, since, ["user_id"]).where("valid_from < since")
-        unsettled = join_on(recent, since, ["user_id"]).where("ts >= since").drop("since")
-        known = batch.union(unsettled).union(settled.select("user_id", "valid_from", "level"))
-        return join_on(stored, since, ["user_id"], "left_anti").union(level_periods(known))
+    def redo(periods: DataFrame) -> DataFrame:
+        starts = periods.select("user_id", "valid_from", "level")
+        return level_periods(batch.union(nearby).union(opened).union(starts))
 
     in_parallel(
         warehouse.spark,
-        [lambda: sightings.append(unseen), lambda: rewrite(warehouse[spec], batch, redo)],
+        [
+            lambda: sightings.append(join_on(batch, nearby, batch.columns, "left_anti")),
+            lambda: openings.append(join_on(first_in_month, opened, batch.columns, "left_anti")),
+            lambda: upsert(warehouse[LEVEL_HISTORY], batch, redo),
+        ],
     )
+    for table in (sightings, openings):
+        merge_recent_parts(table)
 
 
 def level_periods(sightings: DataFrame) -> DataFrame:

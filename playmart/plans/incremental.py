@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import day_of, latest_first
 from playmart.operators.events import once_each, plays
 from playmart.operators.grouping import first_per_key
-from playmart.operators.joins import join_on
-from playmart.operators.rows import project, union_all
+from playmart.operators.rows import project
 from playmart.plans.star import (
     USER_COLUMNS,
     Staged,
@@ -30,14 +29,12 @@ from playmart.plans.star import (
 )
 from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, USERS
 from playmart.session import in_parallel, small_frame
-from playmart.storage.merging import append_new, overlaps, rewrite
+from playmart.storage.merging import append_new, overlaps, upsert
 from playmart.storage.scratch import materialize
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
 
-DIMENSION_BUCKETS = 8
-
 CURRENT_USERS = TableSpec(
     "current_users",
     {
@@ -48,9 +45,9 @@ CURRENT_USERS = TableSpec(
         "inserted_batch": "int",
         "updated_batch": "int",
     },
-).by_hash_of_key(DIMENSION_BUCKETS)
+).for_upserts()
 
-CURRENT_SONGS = replace(SONGS, name="current_songs").by_hash_of_key(DIMENSION_BUCKETS)
+CURRENT_SONGS = replace(SONGS, name="current_songs").for_upserts()
 
 DAILY_PLAYS = TableSpec(
     "daily_plays", {"day": "date", "plays": "bigint", "listeners": "bigint"}, folders={"day": "day"}
@@ -103,14 +100,12 @@ def backfill_facts(
 
 
 def merge_users(
-    warehouse: Warehouse,
-    events: DataFrame,
-    number: int,
-    *,
-    batch: Batch | None = None,
-    spec: TableSpec = CURRENT_USERS,
+    warehouse: Warehouse, events: DataFrame, number: int, *, batch: Batch | None = None
 ) -> None:
-    """Merge batch ``number`` of events into one row per user, in which the latest play wins."""
+    """Merge batch ``number`` of events into one row per user, in which the latest play wins.
+
+    Only the batch's users are written.
+    """
     sightings = project(plays(events, "ts", *USER_COLUMNS), {**USER_COLUMNS, "ts": "ts"})
     changes = sightings.groupBy(*USERS.columns).agg(
         F.min("ts").alias("first_ts"),
@@ -119,23 +114,21 @@ def merge_users(
         F.lit(number).alias("inserted_batch"),
         F.lit(number).alias("updated_batch"),
     )
-    rewrite(warehouse[spec], changes, lambda stored: _one_per_user(stored.union(changes)), batch)
+    users = warehouse[CURRENT_USERS]
+    upsert(users, sightings, lambda stored: _one_per_user(stored.union(changes)), batch)
 
 
-def merge_songs(warehouse: Warehouse, songs: DataFrame, spec: TableSpec = CURRENT_SONGS) -> None:
+def merge_songs(warehouse: Warehouse, songs: DataFrame) -> None:
     """Merge staged song rows into one row per song; a delivered song replaces the stored one.
 
-    Of several delivered rows for a song the least counts. Incomplete rows are quarantined.
+    Of several delivered rows for a song the least counts. Incomplete rows are quarantined. Only
+    what is new or changed is written.
     """
+    table, spec = warehouse[CURRENT_SONGS], CURRENT_SONGS
     rows = spec.conform(songs).distinct()
-    changes = first_per_key(spec.accepted(rows), spec.key).drop("variants")
-
-    def replace_delivered(stored: DataFrame) -> DataFrame:
-        kept = join_on(spec.accepted(stored), changes, [spec.key], "left_anti")
-        incomplete = stored.union(rows).where(spec.is_rejected()).distinct()
-        return union_all([kept, changes, incomplete])
-
-    rewrite(warehouse[spec], rows, replace_delivered)
+    chosen = first_per_key(spec.accepted(rows), spec.key).drop("variants")
+    offered = chosen.union(rows.where(spec.is_rejected()))
+    upsert(table, rows, lambda stored: offered.subtract(stored.union(table.quarantine())))
 
 
 def song_merge_actions(before: DataFrame, after: DataFrame, delivery: DataFrame) -> DataFrame:

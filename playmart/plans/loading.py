@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
+from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
@@ -18,6 +19,16 @@ from playmart.storage.warehouse import Warehouse
 Mode = Literal["append", "overwrite"]
 
 
+@dataclass(frozen=True)
+class KeyLayout:
+    """Every table in ranges of its key, and facts and users in ``slices`` by user unless that is 0.
+
+    A new star is laid out by month instead, which suits reads and loads of a stretch of time.
+    """
+
+    slices: int = 0
+
+
 class RequiredColumnError(ValueError):
     """A strict load stopped at a table with nulls in required columns.
 
@@ -46,6 +57,7 @@ def load_star(
     strict: bool = False,
     tables: Sequence[TableSpec] = STAR_TABLES,
     load_id: str | None = None,
+    layout: KeyLayout | None = None,
 ) -> dict[str, Draft]:
     """Write the star's tables and say, by name, what each was given.
 
@@ -61,10 +73,13 @@ def load_star(
         tables: The tables to load.
         load_id: A name that makes the load resumable. Under the same name, tables that are already
             committed are skipped, and each table records the run that committed it.
+        layout: How to lay the star out from now on. Without one, it stays as it is stored.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unknown mode: {mode}")
     star = star or staged_star(warehouse)
+    if layout:
+        warehouse.lay_out_star(layout.slices)
     warehouse.create_tables(STAR_TABLES)
     runs = committed_runs(warehouse, load_id) if load_id else {}
     batch = Batch(load_id, 1 + max(runs.values(), default=0)) if load_id else None
@@ -101,11 +116,13 @@ def run_etl(
     mode: Mode = "append",
     strict: bool = False,
     load_id: str | None = None,
+    layout: KeyLayout | None = None,
 ) -> None:
     """The whole job: create the tables, stage both sources and load the star from staging."""
     warehouse.create_tables()
     stage(warehouse, log_folder, song_folder, prefixes=prefixes, strict=strict, load_id=load_id)
-    load_star(warehouse, staged_star(warehouse, rules), mode=mode, strict=strict, load_id=load_id)
+    star = staged_star(warehouse, rules)
+    load_star(warehouse, star, mode=mode, strict=strict, load_id=load_id, layout=layout)
 
 
 def _draft(table: Table, star: Star) -> Draft:

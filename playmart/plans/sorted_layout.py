@@ -1,9 +1,8 @@
-"""Storing tables in key order, so that a read of a key range opens few files."""
+"""Checking from the stored files that tables are in key order and in the right slices."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,28 +13,11 @@ from playmart.session import small_frame
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Table
 
-
-def sorted_by_key(spec: TableSpec) -> TableSpec:
-    """The table without folders and with each file in key order."""
-    return replace(spec, folders={}, order=spec.key)
-
-
-def store_sorted(table: Table, rows: DataFrame, files: int | None = None) -> None:
-    """Replace a ``sorted_by_key`` table by the rows, in files of consecutive key ranges.
-
-    Ranges are cut over the whole row, so a frequent key spans several files. Rows that still lack
-    their ids need no ranges, because ids are handed out in rising order, task by task.
-    """
-    if table.spec.key in rows.columns:
-        order = list(table.spec.columns)
-        rows = rows.repartitionByRange(*([files] if files else []), *order)
-    elif files:
-        rows = rows.repartition(files, *rows.columns)
-    table.overwrite(rows)
+_COUNTS = ("order_breaks", "overlapping_pairs", "files", "misplaced_rows")
 
 
 def verify_sorted(tables: Sequence[Table]) -> DataFrame:
-    """Check the order in the stored files; a sound table has no breaks and no overlaps.
+    """Check the stored files; a sound table has no breaks, overlaps or misplaced rows.
 
     Generated ids say nothing about the data, so their ``first_key`` and ``last_key`` are null.
     """
@@ -50,24 +32,26 @@ def verify_sorted(tables: Sequence[Table]) -> DataFrame:
         "coalesce(row_count, 0) AS row_count",
         "if(shows_keys, first_key, NULL) AS first_key",
         "if(shows_keys, last_key, NULL) AS last_key",
-        *(f"coalesce({c}, 0) AS {c}" for c in ("order_breaks", "overlapping_pairs", "files")),
+        *(f"coalesce({column}, 0) AS {column}" for column in _COUNTS),
     )
 
 
 def file_order_report(keys: DataFrame) -> DataFrame:
-    """Per ``table_name``, the rows out of order in their file and the files that overlap.
+    """Per ``table_name``, the rows out of order or out of place, and the files that overlap.
 
-    Overlaps are counted in one sweep over the files' ends instead of by comparing all pairs.
+    Only files of one ``run``, such as a write's slice, can overlap. Overlaps are counted in one
+    sweep over the files' ends instead of by comparing all pairs.
     """
     in_file = Window.partitionBy("table_name", "file_path").orderBy("row_index")
     files = (
         keys.withColumn("breaks", F.col("key") < F.lag("key").over(in_file))
-        .groupBy("table_name", "file_path")
+        .groupBy("table_name", "file_path", "run")
         .agg(
             F.min("key").alias("low"),
             F.max("key").alias("high"),
             F.count("*").alias("row_count"),
             F.count_if("breaks").alias("breaks"),
+            F.count_if("misplaced").alias("misplaced"),
         )
     )
     # At one key, ranges end before single-key files come and before new ranges begin.
@@ -75,7 +59,7 @@ def file_order_report(keys: DataFrame) -> DataFrame:
         "*", "explode(if(low = high, array(0), array(1, -1))) AS step"
     ).withColumn("at", F.expr("if(step < 0, high, low)"))
     earlier = (
-        Window.partitionBy("table_name")
+        Window.partitionBy("table_name", "run")
         .orderBy("at", "step")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -90,6 +74,7 @@ def file_order_report(keys: DataFrame) -> DataFrame:
             F.sum("breaks").alias("order_breaks"),
             F.expr("coalesce(sum(open_files), 0) AS overlapping_pairs"),
             F.count("*").alias("files"),
+            F.sum("misplaced").alias("misplaced_rows"),
         )
     )
 
@@ -98,12 +83,18 @@ def _stored_keys(table: Table) -> DataFrame:
     rows = table.read()
     if not rows.inputFiles():
         columns = "table_name string, key string, file_path string, row_index bigint"
-        return small_frame(table.spark, [], columns)
+        return small_frame(table.spark, [], f"{columns}, run string, misplaced boolean")
+    # Spark puts a file's slice at the end of its name.
+    in_name = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1)
+    file_slice = F.coalesce(in_name.try_cast("int"), F.lit(0))
+    folder = F.regexp_replace("_metadata.file_path", "[^/]*$", "")
     return rows.select(
         F.lit(table.spec.name).alias("table_name"),
         _sortable_text(table.spec).alias("key"),
         "_metadata.file_path",
         "_metadata.row_index",
+        F.concat(folder, file_slice).alias("run"),
+        (file_slice != table.spec.slice_number()).alias("misplaced"),
     )
 
 

@@ -2,7 +2,8 @@
 
 Loads append and do not deduplicate. A bad record goes to the table's quarantine with its file,
 its text and the reason; under ``strict`` it fails the load instead. A load returns what it added,
-or nothing if a load of the same ``load_id`` has run before.
+or nothing if a load of the same ``load_id`` has run before. A load with an id takes only the files
+that no earlier load has taken, so the daily run can be given the same folders every day.
 """
 
 from __future__ import annotations
@@ -13,16 +14,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from playmart.operators.rows import having
+from playmart.schemas import LOADED_FILES, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import in_parallel, small_frame
 from playmart.sources import landing
 from playmart.sources.mapping import EVENT_KEYS, SONG_KEYS, KeyMapping
 from playmart.sources.records import parse_events, parse_songs
+from playmart.storage.merging import gather, merge_recent_parts
 from playmart.storage.scratch import materialize
+from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch, Draft, Table
 from playmart.storage.warehouse import Warehouse
 
-# Spark holds the listing of all files of one scan in memory.
+# A folder load that stops loses the work on at most about this many files.
 FILES_PER_COMMIT = 1_000_000
 
 _DECIDED_FOLDERS = "decided_song_folders"
@@ -47,7 +51,8 @@ def load_logs(
     load_id: str | None = None,
 ) -> Draft | None:
     """Append every log file below the folder to ``staging_events``."""
-    records = parse_events(landing.read_log_lines(warehouse.spark, folder), keys)
+    loaded = record_loaded_files(warehouse, STAGING_EVENTS) if load_id else None
+    records = parse_events(landing.read_log_lines(warehouse.spark, folder, loaded), keys)
     return _load(warehouse[STAGING_EVENTS], records, strict, load_id)
 
 
@@ -65,12 +70,24 @@ def load_songs(
     With ``prefixes``, only that many three-letter folders are read, from ``A/A/A`` on, and 0
     stands for all of them.
     """
-    spark = warehouse.spark
-    if prefixes is None:
-        files = landing.read_song_files(spark, folder)
-    else:
-        files = landing.read_song_prefixes(spark, folder, landing.first_prefixes(prefixes))
-    return _load(warehouse[STAGING_SONGS], _parse_small_files(files, keys), strict, load_id)
+    chosen = None if prefixes is None else landing.first_prefixes(prefixes)
+    loaded = record_loaded_files(warehouse, STAGING_SONGS) if load_id else None
+    files = landing.read_song_files(warehouse.spark, folder, chosen, loaded)
+    return _load(warehouse[STAGING_SONGS], parse_songs(files, keys), strict, load_id)
+
+
+def record_loaded_files(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """Bring the list of a staging table's files up to date from its new rows, and return it.
+
+    The list follows from committed rows alone, so no stop can leave a file listed but not loaded.
+    Call this before deleting staged rows, or a file that loses all of them would be loaded again.
+    """
+    table, listed = warehouse[spec], warehouse[LOADED_FILES[spec.name]]
+    if table.folders():
+        added = having(table.read_since(listed.last_batch(spec.name) or 0), "delivery")
+        listed.append(added.select("delivery").distinct(), Batch(spec.name, table.version()))
+        merge_recent_parts(listed)
+    return listed.read()
 
 
 def stage(
@@ -98,13 +115,16 @@ def stage(
     return {STAGING_EVENTS.name: logs, STAGING_SONGS.name: songs}
 
 
-def import_staged(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
+def import_staged(
+    warehouse: Warehouse, events: DataFrame, songs: DataFrame, load_id: str | None = None
+) -> None:
     """Append rows that are already typed and cleaned, such as another warehouse's staging."""
+    batch, staged_events = Batch(load_id, 1) if load_id else None, warehouse[STAGING_EVENTS]
     in_parallel(
         warehouse.spark,
         [
-            lambda: warehouse[STAGING_EVENTS].append(events),
-            lambda: warehouse[STAGING_SONGS].append(songs),
+            lambda: staged_events.append(gather(staged_events, events), batch),
+            lambda: warehouse[STAGING_SONGS].append(songs, batch),
         ],
     )
 
@@ -170,11 +190,6 @@ def _load(table: Table, records: DataFrame, strict: bool, load_id: str | None) -
     return draft
 
 
-def _parse_small_files(files: DataFrame, keys: KeyMapping) -> DataFrame:
-    """A scan task holds only a few dozen tiny files; regroup so that the table gets full ones."""
-    return parse_songs(files.hint("rebalance", "file_path"), keys)
-
-
 def _decided_folders(table: Table) -> dict[str, _FolderOutcome]:
     recorded = table.notes().get(_DECIDED_FOLDERS, {})
     return {prefix: _FolderOutcome(*outcome) for prefix, outcome in recorded.items()}
@@ -197,7 +212,7 @@ def _draft_clean_folders(
 ) -> tuple[Draft, dict[str, int]]:
     """Draft the prefixes without a bad file, and the bad files; count those per prefix."""
     spark = table.spark
-    parsed = _parse_small_files(landing.read_song_prefixes(spark, folder, prefixes), SONG_KEYS)
+    parsed = parse_songs(landing.read_song_files(spark, folder, prefixes))
     records = materialize(parsed.withColumn("prefix", landing.prefix_of(spark, folder)), "songs")
     is_bad = table.spec.is_rejected()
     bad_files = dict(records.where(is_bad).groupBy("prefix").count().collect())

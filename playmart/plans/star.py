@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from playmart.functions.conversion import whole_seconds
 from playmart.functions.times import date_parts, latest_first, weekday_of
 from playmart.operators.events import plays
-from playmart.operators.grouping import first_per_key
-from playmart.operators.joins import join_on
-from playmart.operators.rows import having, project
+from playmart.operators.grouping import count_by, first_per_key
+from playmart.operators.joins import join_on, tiled_join
+from playmart.operators.rows import having, project, repeated
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.dataset import Dataset
 from playmart.storage.scratch import materialize
@@ -27,6 +27,9 @@ from playmart.storage.spec import TableSpec
 # An event and a catalog row are the same song if they agree exactly in these.
 MATCH_KEY = ("artist", "song", "seconds")
 
+# What a fact takes from the catalog.
+MATCHED = ("song_id", "artist_id", "artist_location")
+
 # All that a fact needs of an event.
 FACT_SOURCES = ("artist", "song", "length", "ts", "userid", "level", "sessionid", "useragent")
 
@@ -69,21 +72,28 @@ def keyed_events(events: DataFrame) -> DataFrame:
     return events.withColumn("seconds", F.col("length").cast("bigint"))
 
 
-def keyed_catalog(songs: DataFrame, *columns: str) -> DataFrame:
-    """The distinct combinations of the match key and the given catalog columns."""
+def keyed_songs(songs: DataFrame, *columns: str) -> DataFrame:
+    """The match key and the given columns of each catalog row."""
     seconds = whole_seconds(F.col("duration")).alias("seconds")
     renamed = songs.withColumnsRenamed({"artist_name": "artist", "title": "song"})
-    return renamed.select("artist", "song", seconds, *columns).distinct()
+    return renamed.select("artist", "song", seconds, *columns)
+
+
+def keyed_catalog(songs: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of the match key and the given catalog columns."""
+    return keyed_songs(songs, *columns).distinct()
 
 
-def match_events(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each event with every song that has its artist name, title and whole-second length.
+def match_events(events: DataFrame, songs: DataFrame, *shown: str) -> DataFrame:
+    """Each event's ``shown`` columns with every catalog row of its match key, repeats and all.
 
-    This compares rounded values and is no tolerance: 99.4 seconds match 98.6 but not 99.6. Copies
-    in the catalog are removed first, so that they cannot multiply the plays of a hit.
+    This compares rounded values and is no tolerance: 99.4 seconds match 98.6 but not 99.6. Equal
+    rows are joined once, in tiles, and only then repeated, so a hit and its copies span many tasks.
     """
-    catalog = keyed_catalog(songs, "song_id", "artist_id", "artist_location")
-    return keyed_events(events).join(catalog, list(MATCH_KEY))
+    played = count_by(having(keyed_events(events), *MATCH_KEY), [*shown, *MATCH_KEY], "events")
+    listed = count_by(keyed_songs(songs, *MATCHED), [*MATCH_KEY, *MATCHED], "songs")
+    pairs = tiled_join(played, listed, MATCH_KEY)
+    return repeated(pairs, F.expr("events * songs")).select(*shown, *MATCH_KEY, *MATCHED)
 
 
 def songplay_candidates(
@@ -106,7 +116,8 @@ def songplay_candidates(
     }
     sources = [*FACT_SOURCES, "location"] if rules.listener_location else FACT_SOURCES
     different = (plays(events) if rules.plays_only else events).select(*sources).distinct()
-    return project(match_events(different, songs), columns).distinct()
+    matches = keyed_events(different).join(keyed_catalog(songs, *MATCHED), list(MATCH_KEY))
+    return project(matches, columns).distinct()
 
 
 def events_of(events: DataFrame, songs: DataFrame) -> DataFrame:

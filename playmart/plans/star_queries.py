@@ -6,7 +6,7 @@ Those that write do so in a new scratch warehouse and return what is then stored
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,12 @@ from playmart.operators.grouping import first_per_key
 from playmart.operators.ordering import with_row_index
 from playmart.operators.rows import having, union_all
 from playmart.plans import star as transforms
-from playmart.plans.colocation import ColocatedPlays, heavy_users, listening_by_user
-from playmart.plans.export import WIDE_PLAYS, export_plays
-from playmart.plans.loading import RequiredColumnError, committed_runs, load_star
-from playmart.plans.sorted_layout import sorted_by_key, store_sorted, verify_sorted
+from playmart.plans.colocation import listening_by_user, per_user, slices_for
+from playmart.plans.erasure import erase_closed
+from playmart.plans.export import export_plays
+from playmart.plans.incremental import update_star
+from playmart.plans.loading import KeyLayout, RequiredColumnError, committed_runs, load_star
+from playmart.plans.sorted_layout import verify_sorted
 from playmart.plans.staging import import_staged
 from playmart.plans.star import Staged, Star, StarRules
 from playmart.schemas import (
@@ -29,10 +31,12 @@ from playmart.schemas import (
     STAR_TABLES,
     TIME,
     USERS,
+    WIDE_PLAYS,
 )
 from playmart.session import in_parallel, small_frame
 from playmart.sources.dataset import Dataset
-from playmart.storage.scratch import scratch_folder
+from playmart.sources.deliveries import deliveries
+from playmart.storage.scratch import materialize
 from playmart.storage.spec import TableSpec
 from playmart.storage.warehouse import Warehouse
 
@@ -154,21 +158,42 @@ def etl_rerun_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(sizes)
 
 
-def write_colocated(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
-    """Each user's listening, joined without a shuffle from facts and users bucketed alike."""
-    star, buckets = Star.over(spark, data_dir), buckets or spark.sparkContext.defaultParallelism
-    stored = ColocatedPlays(spark, scratch_folder(spark, "colocated").uri)
-    heavy = heavy_users(star.staged.events, "userid", buckets)
-    stored.store(star.facts, star.rows(USERS), buckets, heavy)
-    return stored.per_user(listening_by_user)
+def etl_star_layout(
+    spark: SparkSession, data_dir: str, later_from: date = date(2025, 3, 1)
+) -> DataFrame:
+    """A check of the star's sorted and sliced files after a load, an update and an erasure."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    (_, earlier), (_, later) = deliveries(data.events, [later_from])
+    layout = KeyLayout(slices_for(data.events))
+    in_parallel(
+        spark,
+        [
+            lambda: import_staged(warehouse, earlier, data.songs),
+            lambda: load_star(warehouse, Star(Staged(earlier, data.songs)), layout=layout),
+        ],
+    )
+    loaded = _layout_report(warehouse, run=1)
+    import_staged(warehouse, later, data.songs.limit(0), load_id="later")
+    update_star(warehouse, "later")
+    # The erasure removes the files that it replaces, so these are checked before it.
+    checked = materialize(loaded.union(_layout_report(warehouse, run=2)), "layout")
+    erase_closed(warehouse)
+    return checked.union(_layout_report(warehouse, run=3))
 
 
-def write_sorted(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
-    """A check of the files' order after storing each star table sorted by its key."""
+def write_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's listening, joined without a shuffle from facts and users sliced alike."""
     star, warehouse = Star.over(spark, data_dir), Warehouse.in_scratch(spark)
-    tables = [warehouse[sorted_by_key(spec)] for spec in STAR_TABLES]
-    in_parallel(spark, [partial(store_sorted, t, star.rows(t.spec), files) for t in tables])
-    return verify_sorted(tables)
+    layout = KeyLayout(slices_for(star.staged.events))
+    load_star(warehouse, star, tables=(SONGPLAYS, USERS), layout=layout)
+    return listening_by_user(warehouse)
+
+
+def write_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A check of the files' order after storing each star table sorted by its key."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_star(warehouse, Star.over(spark, data_dir), layout=KeyLayout())
+    return verify_sorted([warehouse[spec] for spec in STAR_TABLES]).drop("misplaced_rows")
 
 
 def export_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +201,7 @@ def export_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.over(spark, data_dir, StarRules(one_per_key=True))
     warehouse = Warehouse.in_scratch(spark)
     export_plays(warehouse, star.facts, star.rows(USERS), star.rows(SONGS), star.rows(ARTISTS))
-    return warehouse[WIDE_PLAYS].read()
+    return warehouse.export(WIDE_PLAYS).read()
 
 
 def _stored(spec: TableSpec, candidates: DataFrame) -> DataFrame:
@@ -191,6 +216,18 @@ def _stored_per_key(spec: TableSpec, candidates: DataFrame) -> DataFrame:
     return _stored(counted, first_per_key(spec.accepted(candidates), spec.key))
 
 
+def _layout_report(warehouse: Warehouse, run: int) -> DataFrame:
+    pairs = per_user(warehouse, lambda joined: joined.select("user_rows"))
+    joined_rows = pairs.selectExpr("coalesce(sum(user_rows), 0)").scalar()
+    files = verify_sorted([warehouse[spec] for spec in STAR_TABLES]).drop("row_count")
+    return files.join(warehouse.key_counts(), "table_name").select(
+        F.lit(run).alias("run"),
+        *("table_name", "row_count", "distinct_keys"),
+        *("order_breaks", "overlapping_pairs", "misplaced_rows"),
+        F.when(F.col("table_name") == SONGPLAYS.name, joined_rows).alias("joined_rows"),
+    )
+
+
 def _strict_run(warehouse: Warehouse, star: Star, run: int) -> DataFrame:
     """Load strictly, and report per table how it fared and what it holds afterwards."""
     try:

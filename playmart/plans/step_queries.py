@@ -106,8 +106,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_events_to_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of a staged event to a song, before repeats and incomplete rows are removed."""
     data = Dataset(spark, data_dir)
-    shown = ("ts", "userid", "page", "artist", "song", "seconds", "song_id", "artist_id")
-    return match_events(data.events, data.songs).select(*shown, "artist_location")
+    return match_events(data.events, data.songs, "ts", "userid", "page")
 
 
 def join_fact_to_time(spark: SparkSession, data_dir: str) -> DataFrame:

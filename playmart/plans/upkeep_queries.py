@@ -12,9 +12,11 @@ from playmart.plans import history, incremental
 from playmart.plans.erasure import erase_closed
 from playmart.plans.incremental import CURRENT_SONGS, CURRENT_USERS, DAILY_PLAYS
 from playmart.plans.loading import load_star
-from playmart.plans.staging import load_songs
+from playmart.plans.mending import mend_facts
+from playmart.plans.staging import import_staged, load_songs
 from playmart.plans.star import Star
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.plans.withdrawal import withdraw_days
+from playmart.schemas import SONGPLAYS, STAGING_SONGS, USERS
 from playmart.session import in_parallel, small_frame
 from playmart.sources.archive import restore_songs
 from playmart.sources.dataset import Dataset
@@ -128,11 +130,36 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     in_parallel(
         spark,
         [
-            lambda: warehouse[STAGING_EVENTS].append(star.staged.events),
+            lambda: import_staged(warehouse, star.staged.events, star.staged.songs),
             lambda: load_star(warehouse, star, tables=[SONGPLAYS, USERS]),
         ],
     )
-    return erase_closed(warehouse)
+    return erase_closed(warehouse).report
+
+
+def withdraw_log_days(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 2, 10),
+    last: date = date(2025, 2, 16),
+) -> DataFrame:
+    """What taking a week of logs back removes from staging and the star, and what it spares."""
+    star, warehouse = Star.over(spark, data_dir), Warehouse.in_scratch(spark)
+    in_parallel(
+        spark,
+        [
+            lambda: import_staged(warehouse, star.staged.events, star.staged.songs),
+            lambda: load_star(warehouse, star),
+        ],
+    )
+    return withdraw_days(warehouse, first, last)
+
+
+def mend_quarantined_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined facts with users and levels filled in from other events, and their fate."""
+    star, warehouse = Star.over(spark, data_dir), Warehouse.in_scratch(spark)
+    load_star(warehouse, star, tables=[SONGPLAYS])
+    return mend_facts(warehouse, star.staged.events)
 
 
 def _load_new_songs(warehouse: Warehouse, data: Dataset) -> DataFrame:

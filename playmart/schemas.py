@@ -1,11 +1,14 @@
-"""Definitions of the two staging tables and the five tables of the star."""
+"""Definitions of the staging tables, the star, and what the warehouse keeps beside them."""
 
 from __future__ import annotations
 
 from playmart.storage.spec import TableSpec
 
 # Where a staged row came from and, for a quarantined record, why it was refused and its text.
-_SOURCE_LINEAGE = {"file_path": "string", "reason": "string", "bad_key": "string", "raw": "string"}
+_SOURCE_LINEAGE = dict.fromkeys(("file_path", "delivery", "reason", "bad_key", "raw"), "string")
+
+# A table holds personal data if it has one of these columns.
+ACCOUNT_COLUMNS = ("userid", "user_id")
 
 EVENT_FIELDS = {
     "artist": "string",
@@ -46,6 +49,7 @@ STAGING_EVENTS = TableSpec(
     {**EVENT_FIELDS, "log_date": "date"},
     lineage=_SOURCE_LINEAGE,
     reject_when="reason IS NOT NULL",
+    folders={"log_day": "coalesce(string(log_date), 'undated')"},
 )
 
 STAGING_SONGS = TableSpec(
@@ -68,6 +72,7 @@ SONGPLAYS = TableSpec(
     required=("start_time", "user_id", "level", "song_id", "artist_id", "session_id"),
     identity="songplay_id",
     lineage={"batch": "int"},
+    distribution="user_id",
 ).by_month_of("start_time")
 
 USERS = TableSpec(
@@ -81,6 +86,7 @@ USERS = TableSpec(
     },
     required=("user_id", "first_name", "last_name", "gender", "level"),
     order="user_id",
+    distribution="user_id",
 )
 
 SONGS = TableSpec(
@@ -127,3 +133,32 @@ STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 
 # In the order in which a load commits them.
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
+
+# For each staging table, the landed files that it has taken.
+LOADED_FILES = {
+    spec.name: TableSpec(f"{spec.name}_files", {"delivery": "string"}) for spec in STAGING_TABLES
+}
+
+CLOSED_ACCOUNTS = TableSpec("closed_accounts", {"closed_id": "string"})
+
+WIDE_PLAYS = TableSpec(
+    "wide_plays",
+    {
+        "start_time": "timestamp_ntz",
+        "user_id": "string",
+        "level": "string",
+        "gender": "string",
+        "song_id": "string",
+        "title": "string",
+        "duration": "double",
+        "artist_id": "string",
+        "artist_name": "string",
+        "session_id": "string",
+        "year": "int",
+        "month": "int",
+    },
+    folders={"year": "year", "month": "month"},
+    order="start_time",
+)
+
+EXPORTS = (WIDE_PLAYS,)

@@ -10,10 +10,11 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.landing import arrow_location, path_below
+from playmart.functions.text import without_byte_order_mark
+from playmart.sources.landing import RESTORED_MARK, arrow_location
 from playmart.storage.files import Folder
 from playmart.storage.scratch import scratch_folder
 
@@ -25,12 +26,13 @@ _UNSAFE = re.compile(r"[^A-Za-z0-9/._-]|(?<![^/])[/._]|(?<=\.)_|/\Z")
 
 def log_records(log_lines: DataFrame) -> DataFrame:
     """Archived log lines as raw records, with their line numbers."""
-    return _on_every_core(log_lines.selectExpr("file_path", "line_no", "line AS raw"))
+    raw = without_byte_order_mark(F.col("line")).alias("raw")
+    return _on_every_core(log_lines.select("file_path", "line_no", raw))
 
 
 def song_records(song_files: DataFrame) -> DataFrame:
     """Archived song files as raw records, each counting as line 1."""
-    return _on_every_core(song_files.selectExpr("file_path", "1L AS line_no", "body AS raw"))
+    return log_records(song_files.selectExpr("file_path", "1L AS line_no", "body AS line"))
 
 
 def restore_logs(
@@ -39,7 +41,7 @@ def restore_logs(
     """Write archived logs out under their paths, by default in a new scratch folder.
 
     A long file goes on in pieces named ``<file>~1``, ``<file>~2`` and so on, so that no task has
-    to write the whole of it.
+    to write the whole of it. The folder is marked, and loads from it record the archived paths.
     """
     piece = f"floor((line_no - 1) / {lines_per_piece}) AS piece"
     lines = log_lines.selectExpr("file_path", piece, "line_no", "line || '\\n' AS text")
@@ -55,11 +57,6 @@ def restore_songs(song_files: DataFrame) -> Folder:
     return _write_files(files.repartition(writers, "file_path"))
 
 
-def archived_path(spark: SparkSession, folder: str) -> Column:
-    """The path under which the ``file_path`` of a file restored to ``folder`` was archived."""
-    return F.url_decode(F.substring_index(path_below(spark, folder), "~", 1))
-
-
 def _on_every_core(records: DataFrame) -> DataFrame:
     """Spread an archive that is too small to be split: a few compressed megabytes are much JSON."""
     cores = records.sparkSession.sparkContext.defaultParallelism
@@ -71,7 +68,8 @@ def _on_every_core(records: DataFrame) -> DataFrame:
 def _write_files(texts: DataFrame, folder: Folder | None = None) -> Folder:
     """Write each run of one ``file_path`` and ``piece`` as a file. A task can safely run twice."""
     folder = folder or scratch_folder(texts.sparkSession, "landing")
-    folder.make_folder("")
+    if not folder.exists(RESTORED_MARK):
+        folder.write_text(RESTORED_MARK, "")
     file_system, root = arrow_location(folder)
 
     def joined_texts(batch):

@@ -8,29 +8,47 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Collection, Sequence
-from itertools import product
+from itertools import batched, product
 from string import ascii_uppercase
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.text import without_byte_order_mark
 from playmart.session import small_frame
 from playmart.storage.files import Folder
 
 ALL_PREFIXES = tuple("/".join(letters) for letters in product(ascii_uppercase, repeat=3))
 
+# A folder with a file of this name was restored from an archive.
+RESTORED_MARK = "_restored"
+
 _LINES = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_WHOLE_FILES = {"recursiveFileLookup": True, "wholetext": True}
 _SCHEME_AND_HOST = r"^[a-zA-Z][\w+.-]*:(//[^/]*)?"
 
+# One task walks the top of a tree until it has this many folders for each core to go on with.
+_FOLDERS_PER_CORE = 16
+_FILES_AT_ONCE = 2048
+_ENTRY = "file_path string, file_size bigint, place string"
+
 
-def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below the folder. Large files are read by several tasks."""
-    return _as_records(spark.read.options(**_LINES).text(str(folder)))
+def read_log_lines(spark: SparkSession, folder: str, loaded: DataFrame | None = None) -> DataFrame:
+    """Every line of every file below the folder. Large files are read by several tasks.
+
+    Files whose ``delivery`` is in ``loaded`` are not opened.
+    """
+    lines = spark.read.options(**_LINES).text(str(folder))
+    if loaded is not None:
+        listed = spark.read.format("binaryFile").options(**_LINES).load(str(folder))
+        files = listed.select("_metadata.file_path", _delivery("_metadata."))
+        new = [row.file_path for row in files.join(loaded, "delivery", "left_anti").collect()]
+        lines = lines.where(F.col("_metadata.file_path").isin(new))
+    return _as_records(lines, folder, "_metadata.")
 
 
 def stream_log_lines(
@@ -41,22 +59,91 @@ def stream_log_lines(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file whose modification time is a week behind the newest.
-    return _as_records(reader.option("maxFileAge", "36500d").text(str(folder)))
+    lines = reader.option("maxFileAge", "36500d").text(str(folder))
+    return _as_records(lines, folder, "_metadata.")
 
 
-def read_song_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below the folder, whole. Reading by prefixes lists a large catalog faster."""
-    return _as_records(spark.read.text(str(folder), **_WHOLE_FILES))
-
+def list_files(
+    spark: SparkSession, folder: str, prefixes: Collection[str] | None = None
+) -> DataFrame:
+    """The ``file_path`` and ``file_size`` of each file below the folder, or below its prefixes.
 
-def read_song_prefixes(spark: SparkSession, folder: str, prefixes: Collection[str]) -> DataFrame:
-    """The files under the given prefixes, in one scan. Absent prefixes are no error."""
+    The executors walk the tree, and no process holds more than the entries of one folder. Hidden
+    files are left out. An absent prefix is no error.
+    """
     catalog = Folder(spark, folder)
-    found = catalog.glob("{" + ",".join(_covering_folders(prefixes)) + "}") if prefixes else []
-    if not found:
-        return small_frame(spark, [], "file_path string, raw string")
-    files = _as_records(spark.read.text([catalog / name for name in found], **_WHOLE_FILES))
-    return files.where(prefix_of(spark, folder) != "")
+    if not catalog.exists(""):
+        if prefixes is None:
+            raise FileNotFoundError(catalog.uri)
+        return small_frame(spark, [], _ENTRY)
+    file_system, root = arrow_location(catalog)
+    uri, cores = catalog.uri, spark.sparkContext.defaultParallelism
+    columns = pa.schema({"file_path": pa.string(), "file_size": pa.int64(), "place": pa.string()})
+
+    def walk(entries: DataFrame, most_waiting: float) -> DataFrame:
+        """Replace folders, which have no size, by their entries, until so many are waiting."""
+
+        def rows(batches):
+            waiting = deque()
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                if row["file_size"] is None:
+                    waiting.append(row["place"])
+                else:
+                    yield row
+            while 0 < len(waiting) < most_waiting:
+                place = waiting.popleft()
+                if file_system.get_file_info(place).type != arrow_fs.FileType.Directory:
+                    continue
+                for entry in file_system.get_file_info(arrow_fs.FileSelector(place)):
+                    if entry.base_name[0] in "._":
+                        continue
+                    if entry.is_file:
+                        path = quote(uri + entry.path.removeprefix(root), safe="/:@=")
+                        yield {"file_path": path, "file_size": entry.size, "place": entry.path}
+                    else:
+                        waiting.append(entry.path)
+            yield from ({"place": place} for place in waiting)
+
+        def in_batches(batches):
+            for lot in batched(rows(batches), _FILES_AT_ONCE):
+                yield pa.RecordBatch.from_pylist(lot, columns)
+
+        return entries.mapInArrow(in_batches, entries.schema)
+
+    tops = [root] if prefixes is None else [f"{root}/{top}" for top in _covering_folders(prefixes)]
+    start = small_frame(spark, [(None, None, top) for top in tops], _ENTRY)
+    near_the_top = walk(start.coalesce(1), _FOLDERS_PER_CORE * cores)
+    files = walk(near_the_top.repartition(cores, "place"), float("inf"))
+    return files if prefixes is None else files.where(prefix_of(spark, folder) != "")
+
+
+def read_song_files(
+    spark: SparkSession,
+    folder: str,
+    prefixes: Collection[str] | None = None,
+    loaded: DataFrame | None = None,
+) -> DataFrame:
+    """Each file of ``list_files``, whole, but for those whose ``delivery`` is in ``loaded``."""
+    files, catalog = list_files(spark, folder, prefixes), Folder(spark, folder)
+    if not catalog.exists(""):
+        return _as_records(files.withColumn("value", F.lit("")), folder)
+    if loaded is not None:
+        files = files.select("*", _delivery()).join(loaded, "delivery", "left_anti")
+    file_system, _ = arrow_location(catalog)
+
+    def content(place: str) -> bytes:
+        with file_system.open_input_stream(place) as stream:
+            return stream.read()
+
+    def read(batches):
+        for batch in batches:
+            contents = pa.array(map(content, batch["place"].to_pylist()), pa.binary())
+            yield batch.select(["file_path", "file_size"]).append_column("value", contents)
+
+    # The cost is per file, not per byte, so even a small catalog is worth every core.
+    dealt = files.repartition(spark.sparkContext.defaultParallelism, "place")
+    whole = dealt.mapInArrow(read, "file_path string, file_size bigint, value binary")
+    return _as_records(whole, folder)
 
 
 def first_prefixes(count: int) -> Sequence[str]:
@@ -71,55 +158,50 @@ def prefix_of(spark: SparkSession, folder: str) -> Column:
     return F.regexp_extract(path_below(spark, folder), r"\A([A-Z]/[A-Z]/[A-Z])/", 1)
 
 
-def path_below(spark: SparkSession, folder: str) -> Column:
-    """A ``file_path``, which is a URI, as a plain path relative to the folder."""
-    depth = re.sub(_SCHEME_AND_HOST, "", Folder(spark, folder).uri).count("/")
-    below = F.regexp_replace("file_path", f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.regexp_replace(below, r"\+", "%2B"))
+def path_below(spark: SparkSession, folder: str, uri: str = "file_path") -> Column:
+    """A column of URIs as plain paths relative to the folder."""
+    depth = plain_path(Folder(spark, folder).uri).count("/")
+    below = F.regexp_replace(uri, f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
-def count_files(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> dict[str, int]:
-    """The number of files under each prefix that has any, listed by the executors.
+def plain_path(uri: str, escaped: bool = False) -> str:
+    """A URI without its scheme and host."""
+    path = re.sub(_SCHEME_AND_HOST, "", uri)
+    return unquote(path) if escaped else path
 
-    Unlike a Spark scan, this sees files of length 0. Like one, it ignores hidden files.
-    """
-    catalog = Folder(spark, folder)
-    if not catalog.exists(""):
-        return {}
-    file_system, root = arrow_location(catalog)
 
-    def list_folders(batches):
-        for batch in batches:
-            counts = []
-            for prefix in batch["prefix"].to_pylist():
-                below = arrow_fs.FileSelector(f"{root}/{prefix}", True, recursive=True)
-                is_folder = file_system.get_file_info(below.base_dir).type.name == "Directory"
-                entries = file_system.get_file_info(below) if is_folder else []
-                counts.append(sum(e.is_file and e.base_name[0] not in "._" for e in entries))
-            yield batch.append_column("files", pa.array(counts, pa.int64()))
-
-    folders = small_frame(spark, [(prefix,) for prefix in prefixes], "prefix string")
-    counted = folders.mapInArrow(list_folders, "prefix string, files bigint")
-    return dict(counted.where("files > 0").collect())
+def count_files(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> dict[str, int]:
+    """The number of files, empty ones included, under each of the prefixes that has any."""
+    files = list_files(spark, folder, prefixes)
+    return dict(files.groupBy(prefix_of(spark, folder)).count().collect())
 
 
 def arrow_location(folder: Folder) -> tuple[arrow_fs.FileSystem, str]:
     """The folder as a file system and path that Python tasks can use."""
     uri = folder.real_uri()
     if uri.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", uri)
+        return arrow_fs.LocalFileSystem(), plain_path(uri)
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def _covering_folders(prefixes: Collection[str]) -> list[str]:
-    """Folders that hold just these prefixes: a two-letter folder stands for all its children.
-
-    Going no higher leaves a large catalog enough folders for Spark to list them on the executors.
-    """
+    """Folders that hold just these prefixes: a two-letter folder stands for all its children."""
     children = Counter(map(posixpath.dirname, set(prefixes)))
     complete = {parent for parent, count in children.items() if count == len(ascii_uppercase)}
     return sorted(complete | {p for p in prefixes if posixpath.dirname(p) not in complete})
 
 
-def _as_records(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS file_path", "value AS raw")
+def _delivery(source: str = "") -> Column:
+    """What tells landed files apart. One that comes again with another size counts as new."""
+    return F.concat_ws(" ", f"{source}file_path", f"{source}file_size").alias("delivery")
+
+
+def _as_records(text: DataFrame, folder: str, source: str = "") -> DataFrame:
+    """Files restored from an archive go by their archived path, whatever pieces they lie in."""
+    path = F.col(f"{source}file_path")
+    if Folder(text.sparkSession, folder).exists(RESTORED_MARK):
+        below = path_below(text.sparkSession, folder, f"{source}file_path")
+        path = F.url_decode(F.substring_index(below, "~", 1))
+    raw = without_byte_order_mark(F.col("value").cast("string"))
+    return text.select(path.alias("file_path"), _delivery(source), raw.alias("raw"))

@@ -28,10 +28,12 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-# from_json respells a number that it reads as text (1540919166796.0 as 1.540919166796E12), so
-# numbers are put in quotes first. A quote ends a key, rather than starting a string or standing
-# inside one, if it follows neither punctuation of JSON, nor white space, nor a backslash.
-_KEY_END = r'"(?=[ \t\r\n]*+:[ \t\r\n]*+[-0-9])(?<![{\[,:\s\\]")\s*+:\s*+'
+# from_json respells -0 and any number with a fraction or an exponent that it reads as text
+# (1540919166796.0 as 1.540919166796E12), so those are put in quotes first. A quote ends a key,
+# rather than starting a string or standing inside one, if it follows neither punctuation of JSON,
+# nor white space, nor a backslash.
+_RESPELLED = r"(?:-?\d++[.eE]|-0)"
+_KEY_END = rf'"(?=[ \t\r\n]*+:[ \t\r\n]*+{_RESPELLED})(?<![{{\[,:\s\\]")\s*+:\s*+'
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 
 

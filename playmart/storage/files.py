@@ -39,6 +39,10 @@ class Folder:
         listing = getattr(self._java, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.removeprefix(self / "") for path in listing.split("\n"))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._file_system.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._path(name))
@@ -80,6 +84,6 @@ class FreshFolder(Folder):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(spark, posixpath.join(parent, self.name))
 
-    def discard(self) -> None:
-        """Remove the folder with whatever was written to it."""
-        self._file_system.delete(self._path_class(self.uri), True)
+    def discard(self, name: str = "") -> None:
+        """Remove the folder with whatever was written to it, or one folder inside it."""
+        self._file_system.delete(self._path(name), True)

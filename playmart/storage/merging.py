@@ -1,9 +1,10 @@
-"""Merging a batch into a stored table while reading and rewriting only the folders it touches."""
+"""Changing a stored table at a cost that follows the change, and keeping its files few."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from playmart.storage.table import Batch, Table
 # The first and the last moment of a stretch of time.
 Span = tuple[datetime, datetime]
 
+# The most parts that ``merge_recent_parts`` leaves in a folder.
+MOST_PARTS = 12
+
 
 def touched_folders(table: Table, rows: DataFrame) -> set[str]:
     """Those of the table's folders that the rows belong in."""
@@ -53,7 +57,10 @@ def stored_during(table: Table, spans: Sequence[Span], start: str | None = None)
     """What a table laid out by month holds in the spans, with its undated and quarantined rows.
 
     If ``start`` names a column, rows last from there until the time that they are laid out by.
+    A table in another layout is read whole.
     """
+    if "period" not in table.spec.folders:
+        return table.read_with_quarantine()
     time = table.spec.order
     periods = [(_period(first), _period(datetime.max if start else last)) for first, last in spans]
     folders = {
@@ -99,18 +106,53 @@ def rewrite(
     table.overwrite(gather(table, merge(table.read_with_quarantine(folders))), folders, batch)
 
 
+def upsert(
+    table: Table,
+    keys: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    batch: Batch | None = None,
+) -> None:
+    """In a table ``for_upserts``, append what ``merge`` makes of the stored rows of the keys."""
+    if not table.has_taken(batch):
+        key = table.spec.key
+        stored = join_on(table.read(), keys.select(key).distinct(), [key], "left_semi")
+        table.append(merge(stored), batch)
+        merge_recent_parts(table)
+
+
+def delete_matching(table: Table, doomed: DataFrame) -> None:
+    """Delete the stored and quarantined rows that equal one of the distinct ``doomed`` rows.
+
+    They are compared in its columns, nulls being equal. Only parts that hold one are rewritten.
+    """
+    found = join_on(table.inventory(), doomed, doomed.columns, "left_semi")
+    if parts := {row[0] for row in found.select("_part").distinct().collect()}:
+        table.revise(parts, lambda rows: join_on(rows, doomed, doomed.columns, "left_anti"))
+
+
 def compact(table: Table) -> None:
     """Rewrite the folders that several writes have added to, as few files in the table's order.
 
     Rows, ids and the quarantine stay as they are.
     """
-    folders = {folder for folder, writes in table.writes_per_folder().items() if writes > 1}
-    if not folders:
-        return
-    rows, spec = table.read_with_quarantine(folders), table.spec
-    # The hash of the whole row lets a frequent value of the order span several files.
-    order = [spec.folder_name(), *spec.order_columns, F.xxhash64(*spec.columns)]
-    table.overwrite(rows.repartitionByRange(*order), folders)
+    _merge(table, {folder for folder, writes in table.writes_per_folder().items() if writes > 1})
+
+
+def merge_recent_parts(table: Table) -> None:
+    """Where a folder has over ``MOST_PARTS`` parts, merge the latest of them.
+
+    An earlier part joins in only if it is not much larger than the later ones together, so a large
+    one is seldom rewritten. This bounds a table's files and commits under any number of batches.
+    """
+    chosen = set()
+    for folder, rejected in product(table.folders(), (False, True)):
+        parts = table.parts(folder, rejected=rejected)
+        if len(parts) > MOST_PARTS:
+            size = 0
+            while parts and (len(parts) > MOST_PARTS // 2 or table.size_of(parts[-1]) <= 2 * size):
+                size += table.size_of(parts[-1])
+                chosen.add(parts.pop())
+    _merge(table, chosen)
 
 
 def gather(table: Table, rows: DataFrame) -> DataFrame:
@@ -118,5 +160,13 @@ def gather(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("_folder", table.spec.folder_name()).hint("rebalance", "_folder")
 
 
+def _merge(table: Table, places: set[str]) -> None:
+    if places:
+        spec = table.spec
+        # The hash of the whole row lets a frequent value of the order span several files.
+        order = [spec.folder_name(), *spec.order_columns, F.xxhash64(*spec.columns)]
+        table.revise(places, lambda rows: rows if spec.ranged else rows.repartitionByRange(*order))
+
+
 def _period(time: datetime) -> int:
     return time.year * 100 + time.month

@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playmart.storage.buckets import read_bucketed, write_bucketed
 from playmart.storage.files import FreshFolder
 
 
@@ -40,12 +41,8 @@ def materialize_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     buckets = min(int(spark.conf.get(name)) for name in limits)
-    name = folder.name.replace("-", "_")
-    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder.uri)
-    stored = spark.table(name)
-    # The DataFrame keeps the layout, and the files of an external table outlive its entry.
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+    write_bucketed(spark, rows.write.option("compression", "zstd"), folder.uri, key, buckets)
+    return read_bucketed(spark, folder.uri, rows.schema.toNullable().toDDL(), key, buckets)
 
 
 def measure(rows: DataFrame, purpose: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:

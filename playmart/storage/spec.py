@@ -26,6 +26,10 @@ class TableSpec:
         lineage: Optional columns that are stored with each row but only read on request.
         folders: SQL expressions, by name, whose values split the files into folders.
         order: The column by which each file is sorted, so that filters on it skip data.
+        ranged: Whether the files of a write, within each slice, hold consecutive ranges of the key.
+        distribution: The column by whose hash a ranged table can be cut into slices.
+        slices: The number of those slices, or 0.
+        latest_wins: Whether the rows that a write gives for a key replace the earlier ones.
     """
 
     name: str
@@ -36,11 +40,15 @@ class TableSpec:
     lineage: Mapping[str, str] = field(default_factory=dict)
     folders: Mapping[str, str] = field(default_factory=dict)
     order: str | None = None
+    ranged: bool = False
+    distribution: str | None = None
+    slices: int = 0
+    latest_wins: bool = False
 
     @property
     def key(self) -> str:
         """The declared key column."""
-        return next(iter(self.columns))
+        return next(iter(self.columns), "")
 
     @property
     def order_columns(self) -> list[str]:
@@ -52,22 +60,35 @@ class TableSpec:
         period = f"coalesce(year({time}) * 100 + month({time}), 0)"
         return replace(self, folders={"period": period}, order=time)
 
-    def by_hash_of_key(self, buckets: int) -> TableSpec:
-        """This table in a fixed number of folders, each holding all rows of its keys."""
-        bucket = f"pmod(xxhash64({self.key}), {buckets})"
-        return replace(self, folders={"bucket": bucket}, order=self.key)
+    def by_key(self, slices: int = 0) -> TableSpec:
+        """This table in ranges of its key, and in slices if it has a distribution column."""
+        slices = slices if self.distribution else 0
+        return replace(self, folders={}, order=self.key, ranged=True, slices=slices)
+
+    def for_upserts(self) -> TableSpec:
+        """This table such that a key is updated by appending its new rows."""
+        return replace(self, order=self.key, latest_wins=True)
+
+    def stands_for(self, other: TableSpec) -> bool:
+        """Whether this is the other table, as it is or laid out ``by_key``."""
+        return self == other or (not other.ranged and self == other.by_key(self.slices))
+
+    def slice_number(self) -> Column:
+        """The slice that a row belongs in, which is its bucket to Spark; 0 without slices."""
+        return F.pmod(F.hash(self.distribution), F.lit(self.slices)) if self.slices else F.lit(0)
 
     def folder_name(self) -> Column:
         """The ``folder`` that a row belongs in; the empty string if the table is not split."""
         levels = [f"concat('{name}=', {value})" for name, value in self.folders.items()]
         return F.concat_ws("/", *map(F.expr, levels)).alias("folder")
 
-    def conform(self, rows: DataFrame, *, lineage: bool = False) -> DataFrame:
-        """The rows in this table's column order and types. Lineage that they lack is null."""
+    def conform(self, rows: DataFrame, *more: str, lineage: bool = False) -> DataFrame:
+        """The rows in this table's columns and types, then ``more``. Absent lineage is null."""
         wanted = {**self.columns, **self.lineage} if lineage else self.columns
         absent = set(self.lineage) - set(rows.columns) if lineage else set()
         values = {column: "NULL" if column in absent else f"`{column}`" for column in wanted}
-        return rows.selectExpr(*(f"CAST({values[c]} AS {wanted[c]}) AS `{c}`" for c in wanted))
+        casts = (f"CAST({values[c]} AS {wanted[c]}) AS `{c}`" for c in wanted)
+        return rows.selectExpr(*casts, *more)
 
     def is_rejected(self) -> Column:
         """Whether a row breaks one of the table's constraints."""

@@ -9,7 +9,8 @@ table's quarantine in the same pass and the same commit, so the two cannot drift
     songplays/write=v2-5f0c.../verdict=accepted/period=202503/part-00000.parquet
     songplays/write=v2-5f0c.../verdict=rejected/period=202503/part-00000.parquet
 
-Published files are never changed or removed; ``unused_folders`` names those that can go.
+Published files are never changed. ``unused_folders`` names those that can go, and ``purge`` removes
+the ones among them that the same run wrote.
 """
 
 from __future__ import annotations
@@ -18,19 +19,28 @@ import json
 import logging
 import posixpath
 from collections import Counter
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import join_on
 from playmart.session import small_frame
+from playmart.storage.buckets import read_bucketed, write_bucketed
 from playmart.storage.files import Folder, FreshFolder
 from playmart.storage.spec import TableSpec, ddl
 
 COMMITS = "_commits"
 
+# Each row is stored with the version of the table that added it.
+ADDED_IN = "_added_in"
+
+# Each task number owns a lane of ids. A write goes on in every lane where the longest one ended.
+_LANE_BITS = 40
+_TASK_ROW_BITS = 33
+
 _ACCEPTED = "verdict=accepted"
 _REJECTED = "verdict=rejected"
 
@@ -49,6 +59,7 @@ class Draft:
     """Rows that are written but not yet part of their table, and what was found in them."""
 
     folder: FreshFolder
+    spec: TableSpec
     version: int
     rows: int
     rejected: int
@@ -67,10 +78,20 @@ class _Part(NamedTuple):
     def path(self) -> str:
         return "/".join(filter(None, self))
 
+    @property
+    def version(self) -> int:
+        return int(self.write.removeprefix("write=v").partition("-")[0])
+
+    def is_in(self, places: Collection[str] | None) -> bool:
+        return places is None or self.folder in places or self.path in places
+
 
 @dataclass(frozen=True)
 class _Commit:
-    """A table's state. It has no spec before it is created and after it is dropped."""
+    """A table's state. It has no spec before it is created and after it is dropped.
+
+    No row that was added up to the version ``settled`` replaces another.
+    """
 
     version: int = 0
     spec: TableSpec | None = None
@@ -78,6 +99,7 @@ class _Commit:
     next_id: int = 0
     batches: dict = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    settled: int = 0
 
     @classmethod
     def from_json(cls, text: str) -> _Commit:
@@ -88,13 +110,31 @@ class _Commit:
 
 
 class Table:
-    """A table in its own folder under ``root``. It has one writer at a time."""
+    """A table in its own folder under ``root``. It has one writer at a time.
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    Where a method takes ``places``, each is a folder such as ``period=202503`` or one of ``parts``.
+    All new rows pass through ``screen``, if there is one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        screen: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
-        self.spec = spec
+        self._given = spec
+        self._screen = screen
         self._folder = Folder(spark, posixpath.join(root, spec.name))
         self._seen = _Commit()
+        self._published: list[FreshFolder] = []
+
+    @property
+    def spec(self) -> TableSpec:
+        """The table's definition, in the layout in which it is stored."""
+        stored = self.stored_spec()
+        return stored if stored and stored.stands_for(self._given) else self._given
 
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
@@ -116,23 +156,58 @@ class Table:
         if head.spec is not None:
             self._commit(_Commit(head.version + 1))
 
-    def read(self, folders: Collection[str] | None = None, *, lineage: bool = False) -> DataFrame:
-        """The rows as of now, or those in ``folders``. Later commits do not change the result."""
-        return self._scan(self._head(), {_ACCEPTED}, folders, lineage)
+    def version(self) -> int:
+        """The number of the latest commit."""
+        return self._head().version
+
+    def read(self, places: Collection[str] | None = None, *, lineage: bool = False) -> DataFrame:
+        """The rows as of now, or those in ``places``. Later commits do not change the result."""
+        return self._read({_ACCEPTED}, places, lineage)
 
     def quarantine(self) -> DataFrame:
         """The rejected rows, with their lineage."""
-        return self._scan(self._head(), {_REJECTED}, None, True)
+        return self._read({_REJECTED}, None, True)
 
-    def read_with_quarantine(self, folders: Collection[str] | None = None) -> DataFrame:
+    def read_with_quarantine(self, places: Collection[str] | None = None) -> DataFrame:
         """Accepted and rejected rows alike, with their lineage."""
-        return self._scan(self._head(), {_ACCEPTED, _REJECTED}, folders, True)
+        return self._read({_ACCEPTED, _REJECTED}, places, True)
 
     def read_last_batch(self, source: str) -> DataFrame:
-        """The rows that the last batch from ``source`` added."""
+        """The rows that the last batch from ``source`` added, if the table still has them."""
+        version = self._head().batches[source]["version"]
+        return self._read({_ACCEPTED}, None, False, range(version, version + 1))
+
+    def read_since(self, version: int) -> DataFrame:
+        """The accepted and rejected rows that were added after a version, with their lineage."""
+        later = range(version + 1, self.version() + 1)
+        return self._read({_ACCEPTED, _REJECTED}, None, True, later)
+
+    def read_in_slices(self) -> DataFrame:
+        """The rows, with their slices known to Spark: a join by them moves nothing."""
+        spec, parts = self.spec, self.parts()
+        if not (spec.slices and parts):
+            return self.read()
+        pattern = self._folder / f"{{{','.join(parts)}}}"
+        return read_bucketed(self.spark, pattern, ddl(spec.columns), spec.distribution, spec.slices)
+
+    def inventory(self) -> DataFrame:
+        """Every row in the table's files, with its ``_part`` and whether it is ``_readable``."""
         head = self._head()
-        parts = [_Part(*part) for part in head.batches[source]["parts"]]
-        return self._scan(replace(head, parts=parts), {_ACCEPTED}, None, False)
+        folder = F.nullif((head.spec or self._given).folder_name(), F.lit(""))
+        part = F.concat_ws("/", F.expr("'write=' || write || '/verdict=' || verdict"), folder)
+        return self._scan(head, head.parts).withColumns(
+            {"_part": part, "_readable": F.expr("_current AND verdict = 'accepted'")}
+        )
+
+    def parts(self, folder: str | None = None, *, rejected: bool = False) -> list[str]:
+        """The parts that writes have left in the table or in one of its folders, oldest first."""
+        verdict = _REJECTED if rejected else _ACCEPTED
+        found = self._head().parts
+        return [p.path for p in found if p.verdict == verdict and folder in (None, p.folder)]
+
+    def size_of(self, part: str) -> int:
+        """A part's bytes."""
+        return self._folder.size(part)
 
     def folders(self) -> set[str]:
         """The folders that hold rows, such as ``period=202503``."""
@@ -161,50 +236,33 @@ class Table:
             self.publish(self.draft(rows), batch=batch)
 
     def overwrite(
-        self, rows: DataFrame, folders: Collection[str] | None = None, batch: Batch | None = None
+        self, rows: DataFrame, places: Collection[str] | None = None, batch: Batch | None = None
     ) -> None:
-        """Put rows in place of the whole table, or of the content of ``folders``."""
+        """Put rows in place of the whole table, or of the content of ``places``."""
         if not self.has_taken(batch):
-            replacing = self.folders() if folders is None else folders
+            replacing = self.folders() if places is None else places
             self.publish(self.draft(rows), replacing=replacing, batch=batch)
 
+    def revise(
+        self,
+        places: Collection[str],
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        layout: TableSpec | None = None,
+    ) -> None:
+        """Write the rows of ``places`` anew, as ``change`` filters or arranges them.
+
+        They keep their ids and their batches. A new ``layout`` takes all of the table's folders.
+        """
+        head = self._head()
+        rows = self._scan(head, [part for part in head.parts if part.is_in(places)])
+        draft = self._draft(change(rows.where("_current")), layout or self.spec)
+        self.publish(draft, replacing=places)
+
     def draft(self, rows: DataFrame) -> Draft:
         """Check each row against the constraints and write it aside, without changing the table."""
-        spec, head = self.spec, self._head()
-        if head.spec not in (None, spec):
-            raise ValueError(f"{self._folder.uri} holds another table: {head.spec}")
-        if spec.identity and spec.identity not in rows.columns:
-            # No shuffle follows, so a task that runs again hands out the same range of ids.
-            rows = rows.withColumn(spec.identity, F.monotonically_increasing_id() + head.next_id)
-        is_rejected = spec.is_rejected()
-        layout = {
-            "verdict": F.when(is_rejected, "rejected").otherwise("accepted"),
-            **{name: F.expr(value) for name, value in spec.folders.items()},
-        }
-        observation = Observation()
-        checked = spec.conform(rows, lineage=True).observe(
-            observation,
-            F.count("*").alias("_rows"),
-            F.count_if(is_rejected).alias("_rejected"),
-            F.expr(f"greatest(max({spec.identity or -1}) + 1, {head.next_id}) AS _next_id"),
-            *spec.null_counts(),
-        )
-        folder = FreshFolder(self.spark, self._folder.uri, f"write=v{head.version + 1}")
-        ordered = checked.withColumns(layout).sortWithinPartitions(*layout, *spec.order_columns)
-        try:
-            ordered.write.partitionBy(*layout).parquet(folder.uri)
-        except Exception as error:
-            error.add_note(f"while loading {spec.name}")
-            raise
-        found = observation.get
-        return Draft(
-            folder,
-            version=head.version + 1,
-            rows=found["_rows"] - found["_rejected"],
-            rejected=found["_rejected"],
-            nulls={column: found[column] for column in spec.required if found[column]},
-            next_id=found["_next_id"],
-        )
+        if self.stored_spec() not in (None, self.spec):
+            raise ValueError(f"{self._folder.uri} holds another table: {self.stored_spec()}")
+        return self._draft((self._screen(rows) if self._screen else rows).drop(ADDED_IN), self.spec)
 
     def publish(
         self,
@@ -215,18 +273,28 @@ class Table:
         notes: Mapping | None = None,
     ) -> None:
         """Make a draft part of the table, creating the table if need be."""
-        head = self._head()
+        head, spec = self._head(), draft.spec
         if draft.version != head.version + 1:
-            raise RuntimeError(f"{self.spec.name} changed while the draft was being written")
-        names = draft.folder.glob("/".join(f"{c}=*" for c in ("verdict", *self.spec.folders)))
-        added = [_Part(draft.folder.name, *name.split("/", 1)) for name in names]
-        parts = [part for part in head.parts if part.folder not in replacing] + added
+            raise RuntimeError(f"{spec.name} changed while the draft was being written")
+        names = draft.folder.glob("/".join(f"{c}=*" for c in ("verdict", *spec.folders)))
+        kept = [part for part in head.parts if not part.is_in(replacing)]
+        parts = kept + [_Part(draft.folder.name, *name.split("/", 1)) for name in names]
         batches = dict(head.batches)
         if batch:
-            batches[batch.source] = {"number": batch.number, "parts": added}
+            batches[batch.source] = {"number": batch.number, "version": draft.version}
         notes = {**head.notes, **(notes or {})}
-        self._commit(_Commit(draft.version, self.spec, parts, draft.next_id, batches, notes))
-        _log.info("%s: wrote %d rows, quarantined %d", self.spec.name, draft.rows, draft.rejected)
+        settled = head.settled if any(part.verdict == _ACCEPTED for part in kept) else draft.version
+        self._commit(_Commit(draft.version, spec, parts, draft.next_id, batches, notes, settled))
+        self._published.append(draft.folder)
+        _log.info("%s: wrote %d rows, quarantined %d", spec.name, draft.rows, draft.rejected)
+
+    def purge(self) -> None:
+        """Remove the unused folders that were published through this object; leave all others."""
+        unused = self.unused_folders()
+        for folder in self._published:
+            for uri in unused:
+                if f"{uri}/".startswith(folder / ""):
+                    folder.discard(uri.removeprefix(folder.uri))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and abandoned drafts, for a retention job to remove.
@@ -242,28 +310,99 @@ class Table:
             unused += [part.path for part in found - set(head.parts) if part.write in writes]
         return [self._folder / name for name in sorted(unused)]
 
-    def _scan(
-        self, head: _Commit, verdicts: set[str], folders: Collection[str] | None, lineage: bool
+    def _draft(self, rows: DataFrame, spec: TableSpec) -> Draft:
+        head = self._head()
+        for column, value in ((spec.identity, "bigint(NULL)"), (ADDED_IN, f"{head.version + 1}L")):
+            if column and column not in rows.columns:
+                rows = rows.withColumn(column, F.expr(value))
+        rows = _arranged(spec.conform(rows, ADDED_IN, lineage=True), spec)
+        if spec.identity:
+            # No shuffle follows, so a task that runs again hands out the same range of ids.
+            rows = rows.withColumn(spec.identity, F.coalesce(spec.identity, _new_id(head.next_id)))
+        is_rejected = spec.is_rejected()
+        layout = {
+            "verdict": F.when(is_rejected, "rejected").otherwise("accepted"),
+            **{name: F.expr(value) for name, value in spec.folders.items()},
+        }
+        in_lane = f"{spec.identity} & {2**_LANE_BITS - 1}" if spec.identity else "-1"
+        observation = Observation()
+        checked = rows.observe(
+            observation,
+            F.count("*").alias("_rows"),
+            F.count_if(is_rejected).alias("_rejected"),
+            F.expr(f"greatest(max({in_lane}) + 1, {head.next_id}) AS _next_id"),
+            *spec.null_counts(),
+        )
+        folder = FreshFolder(self.spark, self._folder.uri, f"write=v{head.version + 1}")
+        placed = checked.withColumns(layout)
+        try:
+            if spec.slices:
+                writer = placed.write.partitionBy(*layout).sortBy(spec.order)
+                write_bucketed(self.spark, writer, folder.uri, spec.distribution, spec.slices)
+            else:
+                ordered = placed.sortWithinPartitions(*layout, *spec.order_columns)
+                ordered.write.partitionBy(*layout).parquet(folder.uri)
+        except Exception as error:
+            error.add_note(f"while loading {spec.name}")
+            raise
+        found = observation.get
+        return Draft(
+            folder,
+            spec,
+            version=head.version + 1,
+            rows=found["_rows"] - found["_rejected"],
+            rejected=found["_rejected"],
+            nulls={column: found[column] for column in spec.required if found[column]},
+            next_id=found["_next_id"],
+        )
+
+    def _read(
+        self,
+        verdicts: set[str],
+        places: Collection[str] | None,
+        lineage: bool,
+        versions: range | None = None,
     ) -> DataFrame:
-        spec = head.spec or self.spec
-        columns = {**spec.columns, **spec.lineage} if lineage else spec.columns
-        paths = [
-            self._folder / part.path
-            for part in head.parts
-            if part.verdict in verdicts and (folders is None or part.folder in folders)
-        ]
-        if not paths:
-            return small_frame(self.spark, [], ddl(columns))
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.uri)
-        layout_only = {"write", "verdict", *spec.folders} - set(columns)
-        rows = reader.parquet(*paths).drop(*layout_only)
-        return rows if rows.columns == list(columns) else rows.select(*columns)
+        head = self._head()
+        spec = head.spec or self._given
+        parts = [part for part in head.parts if part.verdict in verdicts and part.is_in(places)]
+        wanted = "_current"
+        if versions is not None:
+            parts = [part for part in parts if part.version >= versions.start]
+            wanted += f" AND {ADDED_IN} >= {versions.start} AND {ADDED_IN} < {versions.stop}"
+        columns = [*spec.columns, *spec.lineage] if lineage else spec.columns
+        return self._scan(head, parts).where(wanted).selectExpr(*(f"`{c}`" for c in columns))
+
+    def _scan(self, head: _Commit, parts: list[_Part]) -> DataFrame:
+        """The rows of the parts. One that a later write has replaced is not ``_current``."""
+        spec = head.spec or self._given
+        place = {"write": "string", "verdict": "string"}
+        schema = ddl({**spec.columns, **spec.lineage, ADDED_IN: "bigint", **place})
+
+        def rows_in(chosen: list[_Part]) -> DataFrame:
+            if not chosen:
+                return small_frame(self.spark, [], schema)
+            reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
+            return reader.parquet(*(self._folder / part.path for part in chosen))
+
+        recent = [p for p in head.parts if p.verdict == _ACCEPTED and p.version > head.settled]
+        if not (spec.latest_wins and recent):
+            return rows_in(parts).withColumn("_current", F.lit(True))
+        changes = rows_in(recent).where(f"{ADDED_IN} > {head.settled}")
+        latest = changes.groupBy(spec.key).agg(F.max(ADDED_IN).alias("_latest"))
+        current = F.expr(f"verdict = 'rejected' OR _latest IS NULL OR {ADDED_IN} = _latest")
+        return join_on(rows_in(parts), latest, [spec.key], "left").withColumn("_current", current)
 
     def _head(self) -> _Commit:
-        """The latest commit. Commits are only listed if there is one that is new to this object."""
-        if self._folder.exists(_commit_file(self._seen.version + 1)):
-            latest = self._folder.glob(f"{COMMITS}/*.json")[-1]
-            self._seen = _Commit.from_json(self._folder.read_text(latest))
+        """The latest commit, found by doubling and halving the step instead of by a listing."""
+        version, step = self._seen.version, 1
+        while self._folder.exists(_commit_file(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            if self._folder.exists(_commit_file(version + step)):
+                version += step
+        if version > self._seen.version:
+            self._seen = _Commit.from_json(self._folder.read_text(_commit_file(version)))
         return self._seen
 
     def _commit(self, commit: _Commit) -> None:
@@ -273,3 +412,19 @@ class Table:
 
 def _commit_file(version: int) -> str:
     return f"{COMMITS}/{version:010}.json"
+
+
+def _new_id(first: int) -> Column:
+    row = f"monotonically_increasing_id() & {2**_TASK_ROW_BITS - 1}"
+    return F.expr(f"shiftleft(bigint(spark_partition_id()), {_LANE_BITS}) + {first} + ({row})")
+
+
+def _arranged(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Deal a ranged table's rows to tasks. Ranges are cut over whole rows, so a key can span many.
+
+    Rows that still lack their ids are in the order of the distribution column, and get rising ids.
+    """
+    if not spec.ranged:
+        return rows
+    leading = [spec.slice_number(), spec.key, spec.distribution] if spec.slices else []
+    return rows.repartitionByRange(*leading, *spec.columns)

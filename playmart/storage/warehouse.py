@@ -7,9 +7,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import join_on
 from playmart.operators.rows import union_all
-from playmart.schemas import STAGING_TABLES, STAR_TABLES
+from playmart.schemas import (
+    ACCOUNT_COLUMNS,
+    CLOSED_ACCOUNTS,
+    EXPORTS,
+    LOADED_FILES,
+    STAGING_TABLES,
+    STAR_TABLES,
+)
 from playmart.session import small_frame
+from playmart.storage.exports import Export
 from playmart.storage.files import Folder
 from playmart.storage.scratch import scratch_folder
 from playmart.storage.spec import TableSpec
@@ -19,12 +28,16 @@ ALL_TABLES = (*STAGING_TABLES, *STAR_TABLES)
 
 
 class Warehouse:
-    """Tables under one location. All state is in its files, so any session can open it."""
+    """Tables under one location. All state is in its files, so any session can open it.
+
+    Once an account is on the list of closed ones, no table takes a row of it any more.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
         self._open: dict[str, Table] = {}
+        self._exports: dict[str, Export] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -33,20 +46,48 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         table = self._open.get(spec.name)
-        if table is None or table.spec != spec:
-            table = self._open[spec.name] = Table(self.spark, self.location, spec)
+        if table is None or not table.spec.stands_for(spec):
+            table = Table(self.spark, self.location, spec, self.without_closed_accounts)
+            self._open[spec.name] = table
         return table
 
+    def export(self, spec: TableSpec) -> Export:
+        """One of the plain Parquet folders under ``exports``."""
+        if spec.name not in self._exports:
+            self._exports[spec.name] = Export(self.spark, f"{self.location}/exports", spec)
+        return self._exports[spec.name]
+
+    def without_closed_accounts(self, rows: DataFrame) -> DataFrame:
+        """The rows that name no account from the list of closed ones."""
+        for column in set(ACCOUNT_COLUMNS).intersection(rows.columns):
+            if self[CLOSED_ACCOUNTS].folders():
+                closed = self[CLOSED_ACCOUNTS].read().toDF(column)
+                rows = join_on(rows, closed, [column], "left_anti")
+        return rows
+
     def create_tables(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
         """Create the tables that are missing, empty; those that exist keep their rows."""
         for spec in specs:
             self[spec].create()
 
     def reset(self, *, keep_staging: bool = True) -> None:
-        """Drop the star and create it empty, so that a load can start afresh."""
-        for spec in STAR_TABLES if keep_staging else ALL_TABLES:
+        """Drop the star and create it empty in the same layout, so that a load can start afresh."""
+        layouts = [self[spec].spec for spec in ALL_TABLES]
+        for spec in STAR_TABLES if keep_staging else (*LOADED_FILES.values(), *ALL_TABLES):
             self[spec].drop()
-        self.create_tables()
+        self.create_tables(layouts)
+
+    def lay_out_star(self, slices: int = 0) -> None:
+        """Keep the star sorted by its keys from now on, with facts and users in slices by user.
+
+        Stored rows are rewritten, ids unchanged, unless their table is laid out like this already.
+        """
+        for spec in STAR_TABLES:
+            table, layout = self[spec], spec.by_key(slices)
+            if not table.exists():
+                self[layout].create()
+            elif table.spec != layout:
+                table.revise(table.folders(), layout=layout)
 
     def tables(self) -> list[Table]:
         """Every table that exists at this location, the derived ones included."""
@@ -59,7 +100,8 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders that none of the tables at this location uses any more."""
-        return [folder for table in self._found() for folder in table.unused_folders()]
+        stores = [*self._found(), *map(self.export, EXPORTS)]
+        return [folder for store in stores for folder in store.unused_folders()]
 
     def describe(self) -> DataFrame:
         """One row per column of each existing table: its position and type, and the row count."""

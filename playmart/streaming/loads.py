@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.events import TRACK, plays
 from playmart.operators.rows import having
-from playmart.plans.incremental import CURRENT_USERS, add_facts, merge_users
+from playmart.plans.incremental import add_facts, merge_users
 from playmart.plans.star import FACT_SOURCES, USER_COLUMNS
 from playmart.schemas import STAGING_EVENTS
 from playmart.sources.records import parse_events
-from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import start
@@ -26,10 +25,10 @@ def follow_log_files(
     return start(warehouse, "log-files", parse_events(lines), staged.append, every)
 
 
-def staged_file_counts(warehouse: Warehouse, file_name: Column) -> DataFrame:
-    """Per ``file_name`` of a path, the staged rows, their span of time and the bad lines."""
+def staged_file_counts(warehouse: Warehouse) -> DataFrame:
+    """Per ``file_path``, the staged rows, their span of time and the bad lines."""
     loaded_at = F.expr("if(reason IS NULL, ts, NULL)")
-    pieces = (
+    return (
         warehouse[STAGING_EVENTS]
         .read_with_quarantine()
         .groupBy("file_path")
@@ -40,12 +39,6 @@ def staged_file_counts(warehouse: Warehouse, file_name: Column) -> DataFrame:
             F.max(loaded_at).alias("last_ts"),
         )
     )
-    return pieces.groupBy(file_name.alias("file_path")).agg(
-        F.sum("loaded_rows").alias("loaded_rows"),
-        F.sum("bad_lines").alias("bad_lines"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-    )
 
 
 def follow_facts(
@@ -61,16 +54,12 @@ def follow_facts(
 
 
 def follow_users(
-    warehouse: Warehouse,
-    events: DataFrame,
-    *,
-    spec: TableSpec = CURRENT_USERS,
-    every: str | None = None,
+    warehouse: Warehouse, events: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep one current row per user from a stream of events; a late one overwrites nothing."""
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        merge_users(warehouse, rows, batch.number, batch=batch, spec=spec)
+        merge_users(warehouse, rows, batch.number, batch=batch)
 
     needed = plays(events, "ts", *USER_COLUMNS).select("page", "ts", *USER_COLUMNS)
     return start(warehouse, "users", needed, apply, every)

@@ -29,8 +29,8 @@ def stream_load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file, what a stream staged and quarantined as the files landed."""
     warehouse = Warehouse.in_scratch(spark)
     log_lines = Dataset(spark, data_dir).log_lines
-    archived_path = replay_log_files(log_lines, partial(loads.follow_log_files, warehouse))
-    return loads.staged_file_counts(warehouse, archived_path)
+    replay_log_files(log_lines, partial(loads.follow_log_files, warehouse))
+    return loads.staged_file_counts(warehouse)
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.sources.archive import archived_path, restore_logs
+from playmart.sources.archive import restore_logs
 from playmart.sources.deliveries import DELIVERY_STARTS, delivery_number
 from playmart.sources.landing import stream_log_lines
 from playmart.storage.scratch import scratch_folder
@@ -35,11 +35,8 @@ def replay_events(events: DataFrame, job: Job, starts: Sequence[date] = DELIVERY
             job(stream).awaitTermination()
 
 
-def replay_log_files(log_lines: DataFrame, job: Job) -> Column:
-    """Stream all archived log files to the job: the backlog first, then the newest file.
-
-    Returns the expression that turns a streamed line's ``file_path`` into its archived path.
-    """
+def replay_log_files(log_lines: DataFrame, job: Job) -> None:
+    """Stream all archived log files to the job: the backlog first, then the newest file."""
     spark = log_lines.sparkSession
     newest = F.col("file_path") == log_lines.agg(F.max("file_path")).scalar()
     inbox = restore_logs(log_lines.where(~newest))
@@ -47,4 +44,3 @@ def replay_log_files(log_lines: DataFrame, job: Job) -> Column:
     job(stream).awaitTermination()
     restore_logs(log_lines.where(newest), inbox)
     job(stream).awaitTermination()
-    return archived_path(spark, inbox.uri)

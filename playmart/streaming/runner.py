@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.storage.merging import merge_recent_parts
 from playmart.storage.table import Batch
 from playmart.storage.warehouse import Warehouse
 
@@ -23,13 +24,21 @@ def start(
 
     It runs at the interval ``every``, such as ``"10 minutes"``; without one it takes what has
     arrived and stops. After a failure Spark repeats the last micro-batch under the same ``Batch``,
-    which the tables that already took it ignore.
+    which the tables that already took it ignore. A micro-batch is read from its source once, and
+    the small parts that the stream leaves in its tables are merged as it goes.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
         # The id outlives restarts but not the saved progress, as do the batch numbers.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, Batch(f"{name}/{query_id}", number))
+        batch = Batch(f"{name}/{query_id}", number)
+        try:
+            apply(rows.persist(), batch)
+        finally:
+            rows.unpersist()
+        for table in warehouse.tables():
+            if table.has_taken(batch):
+                merge_recent_parts(table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ui.explainMode": "simple",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*, 2]", settings)

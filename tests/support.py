@@ -41,6 +41,8 @@ _ARROW_TYPES = {
 
 def shared_data(name: str) -> str:
     """The folder of one of the shared datasets, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

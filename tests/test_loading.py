@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 from itertools import combinations, pairwise
 from pathlib import Path
@@ -10,19 +11,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.plans.colocation import ColocatedPlays, heavy_users, listening_by_user
-from playmart.plans.export import WIDE_PLAYS, ExportMismatchError, export_plays
-from playmart.plans.loading import RequiredColumnError, committed_runs, load_star
-from playmart.plans.sorted_layout import (
-    file_order_report,
-    sorted_by_key,
-    store_sorted,
-    verify_sorted,
-)
+from playmart.analytics.overview import artist_plays_by_user_level
+from playmart.cli import main
+from playmart.plans.colocation import artist_plays, heavy_users, listening_by_user, per_user
+from playmart.plans.erasure import erase_closed
+from playmart.plans.export import ExportMismatchError, export_plays
+from playmart.plans.incremental import update_star
+from playmart.plans.loading import KeyLayout, RequiredColumnError, committed_runs, load_star
+from playmart.plans.sorted_layout import file_order_report, verify_sorted
+from playmart.plans.staging import import_staged
 from playmart.plans.star import Staged, Star, latest_users
 from playmart.plans.star_queries import build_songplays, songplays_dense_ids
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, USERS
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, USERS, WIDE_PLAYS
 from playmart.session import in_parallel, small_frame
+from playmart.storage.warehouse import Warehouse
 from tests.support import (
     assert_same_rows,
     at,
@@ -36,6 +38,11 @@ from tests.support import (
     stated_result,
 )
 
+MANY_FILES = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 @pytest.fixture
 def star(spark):
@@ -98,30 +105,67 @@ def test_resetting_an_absent_star_twice_gives_seven_empty_tables(warehouse):
     assert len(described) == 7 and {count for _, count in described} == {0}
 
 
-def test_colocated_tables_join_without_a_shuffle_even_for_a_new_catalog(spark, awkward, tmp_path):
-    star, stored = Star.over(spark, awkward), ColocatedPlays(spark, tmp_path)
-    stored.store(star.facts, star.rows(USERS), buckets=3)
-    spark.sql(f"DROP DATABASE {stored.database} CASCADE")
-
-    report = ColocatedPlays(spark, tmp_path).per_user(listening_by_user)
+def test_sliced_tables_join_without_a_shuffle_even_in_a_new_session(spark, awkward, warehouse):
+    load_star(warehouse, Star.over(spark, awkward), layout=KeyLayout(slices=2))
+    report = listening_by_user(Warehouse(spark.newSession(), warehouse.location))
     assert_same_rows(report, stated_result(awkward, "write_colocated"))
     assert "Exchange" not in final_plan(report)
-
-
-def test_a_heavy_user_is_stored_apart_and_still_reported(spark, awkward, tmp_path):
-    star, stored = Star.over(spark, awkward), ColocatedPlays(spark, tmp_path)
-    heavy = heavy_users(star.staged.events, "userid", buckets=12, min_rows=10)
-    assert heavy == ["1"]
-    stored.store(star.facts, star.rows(USERS), 12, heavy)
-    assert len(list((tmp_path / "songplays" / "tier=heavy").glob("*.parquet"))) > 4
-    assert_same_rows(stored.per_user(listening_by_user), stated_result(awkward, "write_colocated"))
-
-
-def test_a_hot_key_spans_several_sorted_files_without_overlap(spark, warehouse):
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_heavy_user_spans_files_and_is_joined_in_place(spark, awkward, warehouse, settings):
+    settings({**MANY_FILES, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    star = Star.over(spark, awkward)
+    load_star(warehouse, star, layout=KeyLayout(slices=12))
+    facts = warehouse[SONGPLAYS].read()
+    assert heavy_users(facts, 12) == ["1"]
+    assert facts.where("user_id = '1'").select(F.input_file_name()).distinct().count() > 4
+    joined = final_plan(per_user(warehouse, lambda rows: rows))
+    assert "BroadcastHashJoin" in joined and not re.search(r"\bExchange", joined)
+    assert_same_rows(listening_by_user(warehouse), stated_result(awkward, "write_colocated"))
+    expected = artist_plays_by_user_level(facts, star.rows(USERS), star.rows(ARTISTS), "Ann")
+    assert rows_of(artist_plays(warehouse, "Ann")) == rows_of(expected) != []
+
+
+def test_a_loaded_star_takes_a_layout_and_keeps_it_and_its_ids(spark, warehouse, settings):
+    settings(MANY_FILES)
+    plays = [event(userid=str(n % 40), ts=at(n)) for n in range(400)]
+    songs, closing = songs_frame(spark, [song()]), event(userid="7", page="CloseAccount", song=None)
+    import_staged(warehouse, events_frame(spark, plays[:300]), songs)
+    load_star(warehouse)
+    before = rows_of(warehouse[SONGPLAYS].read().where("user_id != '7'"))
+    main(["load", warehouse.location, "--slices", "4"], spark)
+
+    later = Warehouse(spark, warehouse.location)
+    import_staged(later, events_frame(spark, [*plays[300:], closing]), songs, "more")
+    update_star(later, "more")
+    erase_closed(later)
+    facts = rows_of(later[SONGPLAYS].read())
+    assert set(before) < set(facts) and len({fact[0] for fact in facts}) == len(before) + 390
+    report = verify_sorted([later[spec] for spec in STAR_TABLES])
+    assert rows_of(report, "order_breaks", "overlapping_pairs", "misplaced_rows") == [(0, 0, 0)] * 5
+    later.reset()
+    assert [later[spec].spec.slices for spec in STAR_TABLES] == [4, 4, 0, 0, 0]
+
+
+def test_a_read_of_a_key_range_skips_the_other_files(spark, warehouse, settings):
+    settings(MANY_FILES)
+    star = Star.over(spark, shared_data("sf0.01"))
+    load_star(warehouse, star, tables=[SONGS], layout=KeyLayout())
+    songs = warehouse[SONGS].read()
+    ids = [song_id for (song_id,) in rows_of(songs, "song_id")]
+    some = songs.where(F.col("song_id").between(ids[100], ids[109]))
+    assert len(some.collect()) >= 10
+    scan = some._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < len(ids) / 8
+
+
+def test_a_hot_key_spans_several_sorted_files_without_overlap(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [("5" if n % 2 else str(n), f"name {n}", "x", "F", "free") for n in range(400)]
-    table = warehouse[sorted_by_key(USERS)]
-    store_sorted(table, small_frame(spark, rows, " string, ".join(USERS.columns) + " string"), 8)
-    assert rows_of(verify_sorted([table])) == [("users", 400, "0", "98", 0, 0, 8)]
+    table = warehouse[USERS.by_key()]
+    table.append(small_frame(spark, rows, " string, ".join(USERS.columns) + " string"))
+    assert rows_of(verify_sorted([table])) == [("users", 400, "0", "98", 0, 0, 8, 0)]
     hot_files = table.read().where("user_id = '5'").select(F.input_file_name()).distinct()
     assert hot_files.count() >= 4
 
@@ -131,7 +175,8 @@ def test_the_order_check_counts_breaks_and_overlaps_like_brute_force(spark):
     files = [rng.choices("abcdefg", k=rng.randint(1, 3)) for _ in range(40)]
     rows = [("t", key, str(n), row) for n, keys in enumerate(files) for row, key in enumerate(keys)]
     columns = "table_name string, key string, file_path string, row_index bigint"
-    report = file_order_report(small_frame(spark, rows, columns)).first()
+    keys = small_frame(spark, rows, columns).selectExpr("*", "'' AS run", "false AS misplaced")
+    report = file_order_report(keys).first()
     assert report.order_breaks == sum(b < a for keys in files for a, b in pairwise(keys))
     overlaps = sum(min(a) < max(b) and min(b) < max(a) for a, b in combinations(files, 2))
     assert report.overlapping_pairs == overlaps
@@ -143,7 +188,11 @@ def test_an_export_replaces_the_last_one_unless_it_would_multiply_facts(warehous
         export_plays(warehouse, star.facts, latest_users(star.staged.events), *details)
     with pytest.raises(ExportMismatchError, match="2 facts gave 4 rows"):
         export_plays(warehouse, star.facts, star.rows(USERS), *details)
-    exported = warehouse[WIDE_PLAYS].read()
+    assert warehouse.unused_folders() == []
+    next_run = Warehouse(warehouse.spark, warehouse.location)
+    export_plays(next_run, star.facts, latest_users(star.staged.events), *details)
+    assert len(next_run.unused_folders()) == 1
+    exported = warehouse.spark.read.parquet(warehouse.export(WIDE_PLAYS).uri)
     assert rows_of(exported, "year", "month", "title") == [(2025, 1, "Alpha"), (2025, 2, "Alpha")]
     folders = sorted(Path(file).parts[-3:-1] for file in exported.inputFiles())
     assert folders == [("year=2025", "month=1"), ("year=2025", "month=2")]

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import affinity
 from playmart.catalog.matching import title_suggestions
-from playmart.operators.events import once_each
+from playmart.operators.baskets import Baskets
+from playmart.operators.events import once_each, session_artists
 from playmart.operators.grouping import with_group_value
+from playmart.operators.similarity import similar_sets
 from playmart.plans.star import songplay_candidates
 from playmart.registry import all_queries
 from playmart.sources.dataset import Dataset
@@ -20,6 +22,7 @@ from tests.support import (
     event,
     events_frame,
     final_plan,
+    rows_of,
     shared_data,
     song,
     songs_frame,
@@ -48,6 +51,9 @@ LAZY_REPORTS = [
     "sessionize_by_inactivity",
     "active_users_rolling",
     "load_error_report",
+    "approx_heavy_songs",
+    "subscriber_movements",
+    "join_events_to_songs",
 ]
 
 
@@ -126,6 +132,29 @@ def test_sessions_that_play_everything_change_no_count(spark, tmp_path):
     assert_same_rows(sets, stated_result(folder, "frequent_artist_sets"))
 
 
+def test_many_different_wide_sessions_give_exact_partners_from_few_candidates(spark, tmp_path):
+    rng, names = random.Random(0), [f"artist {n}" for n in range(1000)]
+    sessions = [rng.sample(names, size) for size in [500] * 16 + [3] * 200]
+    rows = [event(sessionid=str(n), artist=a) for n, heard in enumerate(sessions) for a in heard]
+    folder = write_dataset(tmp_path, staging_events=rows)
+    events = Dataset(spark, folder).events
+    partners = affinity.co_listened_artists(events)
+    assert_same_rows(partners, stated_result(folder, "artist_co_listening"))
+    assert Baskets(session_artists(events)).wide_candidates(2, best=10).count() < 40 * len(rows)
+
+
+def test_unrelated_owners_change_no_similar_pair(spark):
+    def pairs_among(strangers):
+        alike = spark.range(90).selectExpr(
+            "id AS owner", "explode(sequence(id DIV 2 * 100 + id % 2 * 4, id DIV 2 * 100 + 7)) item"
+        )
+        others = spark.range(100, 100 + strangers).selectExpr("id", "explode(array(-id, -9 * id))")
+        return rows_of(similar_sets(alike.union(others), 0.5, miss_rate=0.5))
+
+    few = pairs_among(0)
+    assert 0 < len(few) < 45 and pairs_among(12_000) == few
+
+
 def test_prolific_artists_get_the_same_title_suggestions(spark, awkward):
     data = Dataset(spark, awkward)
     found = title_suggestions(data.events, data.songs, direct=2)

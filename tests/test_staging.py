@@ -9,12 +9,15 @@ from pathlib import Path
 
 import pytest
 
+from playmart.operators.rows import union_all
 from playmart.plans import staging
 from playmart.plans.load_queries import load_song_folders_resume
 from playmart.quality.losses import quarantine_causes
-from playmart.schemas import EVENT_FIELDS, STAGING_EVENTS, STAGING_SONGS
+from playmart.quality.queries import load_error_report
+from playmart.schemas import EVENT_FIELDS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
 from playmart.session import small_frame
 from playmart.sources import archive, landing
+from playmart.sources.dataset import Dataset
 from playmart.sources.mapping import EVENT_KEYS, read_mapping
 from playmart.sources.records import with_fields
 from playmart.storage.table import Table
@@ -67,11 +70,57 @@ def test_a_strict_load_fails_on_one_bad_record_and_leaves_nothing(warehouse, tmp
     assert not list(Path(warehouse.location).rglob("*.parquet"))
 
 
-def test_loads_append_unless_their_id_was_seen(warehouse, tmp_path):
-    songs = write_files(tmp_path / "songs", {"A/A/A/1.json": song_file("S")})
-    for load_id in (None, "monday", "monday", "tuesday"):
-        staging.load_songs(warehouse, songs, load_id=load_id)
-    assert song_ids(warehouse) == ["S"] * 3
+def test_a_load_with_an_id_runs_once_and_takes_only_new_files(warehouse, tmp_path):
+    def load(load_id, **files):
+        texts = {f"A/A/A/a {name}+.json": song_file(song_id) for name, song_id in files.items()}
+        staging.load_songs(warehouse, write_files(tmp_path / "songs", texts), load_id=load_id)
+        return "".join(song_ids(warehouse))
+
+    assert [load(None, one="a"), load(None), load("monday")] == ["a", "aa", "aa"]
+    assert [load("monday", two="b"), load("tuesday")] == ["aa", "aab"]
+    assert load("wednesday", one="changed") == "aabchanged"
+
+
+def test_the_next_days_load_of_the_same_folder_opens_only_the_new_logs(warehouse, tmp_path):
+    logs = write_files(tmp_path / "my logs", {LOG: '{"page": "a"}\n{"pa'})
+    staging.load_logs(warehouse, logs, load_id="monday")
+    assert staging.load_logs(warehouse, logs, load_id="tuesday").rows == 0
+    write_files(tmp_path / "my logs", {"2025/03/recovered events.json": '{"page": "b"}'})
+    added = staging.load_logs(warehouse, logs, load_id="wednesday")
+    assert (added.rows, added.rejected) == (1, 0)
+    assert warehouse[STAGING_EVENTS].folders() == {"log_day=2025-03-21", "log_day=undated"}
+    warehouse.reset(keep_staging=False)
+    assert staging.load_logs(warehouse, logs, load_id="thursday").rows == 2
+
+
+def test_the_executors_list_every_folder_of_a_catalog(spark, warehouse, tmp_path):
+    places = ["top", "odd/place", "A/A/A/deep/er/x", *(f"A/{n}/B/x" for n in range(300))]
+    files = {f"{place}.json": song_file(place) for place in [*places, "_hidden/x", "A/.x"]}
+    catalog = write_files(tmp_path / "songs", files)
+    assert landing.read_song_files(spark, catalog).inputFiles() == []
+    staging.load_songs(warehouse, catalog)
+    assert song_ids(warehouse) == sorted(places)
+    with pytest.raises(FileNotFoundError):
+        staging.load_songs(warehouse, tmp_path / "absent")
+
+
+def test_the_error_report_equals_the_quarantine_past_a_piece_and_with_byte_order_marks(
+    spark, warehouse, tmp_path
+):
+    mark, beyond = "\N{ZERO WIDTH NO-BREAK SPACE}", archive.LINES_PER_PIECE + 1
+    lines = [(LOG, 1, mark + "{}"), (LOG, 2, mark + "{}"), (LOG, beyond, "{"), ("b", 1, mark + "[")]
+    folder = write_dataset(
+        tmp_path,
+        log_lines=[dict(zip(("file_path", "line_no", "line"), line)) for line in lines],
+        song_files=[{"file_path": body, "body": mark + body} for body in ("{}", "{")],
+    )
+    data = Dataset(spark, folder)
+    landed = archive.restore_logs(data.log_lines), archive.restore_songs(data.song_files)
+    staging.stage(warehouse, *(place.uri for place in landed))
+    quarantined = union_all(warehouse[spec].quarantine() for spec in STAGING_TABLES)
+    reported = rows_of(load_error_report(spark, folder), "file_path", "raw")
+    assert rows_of(quarantined, "file_path", "raw") == reported
+    assert reported == [(LOG, "{"), ("b", "["), ("{", "{")]
 
 
 def test_a_mapping_file_fills_columns_by_position(spark, warehouse, tmp_path):
@@ -117,8 +166,9 @@ def test_only_the_chosen_prefixes_are_loaded(warehouse, tmp_path, prefixes, load
 
 def test_other_prefixes_are_not_even_listed(spark, tmp_path):
     catalog = write_files(tmp_path, {"A/D/V/in.json": "{}", "A/D/W/out.json": "{}"})
-    files = landing.read_song_prefixes(spark, catalog, landing.first_prefixes(100)).inputFiles()
-    assert [Path(file).name for file in files] == ["in.json"]
+    (tmp_path / "A/D/W/unlistable").symlink_to("unlistable")
+    files = landing.list_files(spark, catalog, landing.first_prefixes(100)).collect()
+    assert [Path(file.file_path).name for file in files] == ["in.json"]
 
 
 def test_a_folder_load_resumes_after_a_crash_and_retries_on_request(
@@ -164,8 +214,7 @@ def test_a_long_archived_log_is_restored_in_pieces_that_map_back(spark):
 
     assert folder.glob("logs/*") == ["logs/long.json", "logs/long.json~1", "logs/long.json~2"]
     assert folder.read_text("logs/long.json~1") == "line 3\nline 4\n"
-    read = landing.read_log_lines(spark, folder.uri)
-    round_trip = read.select(archive.archived_path(spark, folder.uri), "raw")
+    round_trip = landing.read_log_lines(spark, folder.uri).select("file_path", "raw")
     assert rows_of(round_trip) == sorted((path, line) for path, _, line in lines)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -12,7 +13,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playmart.session import small_frame
-from playmart.storage.merging import append_new, compact, stored_during, time_spans
+from playmart.storage.merging import (
+    MOST_PARTS,
+    append_new,
+    compact,
+    delete_matching,
+    stored_during,
+    time_spans,
+    upsert,
+)
 from playmart.storage.scratch import LoopState, scratch_folder
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch
@@ -159,6 +168,49 @@ def test_a_table_sees_what_another_session_commits(warehouse, table, notes):
     assert (texts(table.read()), texts(table.read_last_batch("stream"))) == (["a", "b"], ["b"])
 
 
+def test_deleted_rows_leave_their_batch_and_other_parts_stay(table, notes):
+    table.append(notes((JANUARY, "a")), Batch("first", 1))
+    untouched = table.read().inputFiles()
+    table.append(notes((JANUARY, "b"), (JANUARY, None)), Batch("second", 1))
+    delete_matching(table, notes((JANUARY, None)))
+    table.purge()
+    assert [texts(table.read_last_batch(name)) for name in ("first", "second")] == [["a"], ["b"]]
+    assert set(untouched) < set(table.read().inputFiles()) and table.unused_folders() == []
+
+
+def test_a_purge_leaves_what_another_run_wrote(warehouse, table, notes):
+    table.append(notes((JANUARY, "a")))
+    later = Warehouse(warehouse.spark, warehouse.location)[NOTES]
+    later.overwrite(notes((JANUARY, "b")))
+    later.purge()
+    assert len(later.unused_folders()) == 1
+
+
+def test_an_append_uses_up_only_as_many_ids_as_its_largest_task_has_rows(spark, table):
+    rows = spark.range(0, 400, 1, 40).selectExpr("localtimestamp() AS ts", "'x' AS text")
+    for used in (10, 20):
+        table.publish(draft := table.draft(rows))
+        assert draft.next_id == used
+    assert table.read().select("id").distinct().count() == 800
+
+
+def test_many_upserts_keep_the_latest_rows_in_few_parts_and_spare_the_large_one(spark, warehouse):
+    spec = TableSpec("values", {"key": "bigint", "value": "string"}).for_upserts()
+    table, expected = warehouse[spec], {key: f"{key}" for key in range(50_000)}
+    table.append(spark.range(50_000).selectExpr("id AS key", "id AS value"))
+    (large,) = table.parts()
+    for number in range(MOST_PARTS + 3):
+        changes = small_frame(spark, [(number % 5, f"v{number}")], "key bigint, value string")
+        upsert(table, changes, lambda stored: changes)
+        expected[number % 5] = f"v{number}"
+        assert len(table.parts()) <= MOST_PARTS and large in table.parts()
+    reopened = Warehouse(spark, warehouse.location)[spec]
+    assert reopened.version() == table.version()
+    assert rows_of(reopened.read()) == sorted(expected.items())
+    compact(table)
+    assert table.inventory().count() == len(expected)
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     state = LoopState("test")
     first, _ = state.save(spark.range(3), rows=F.count("*"))
@@ -170,9 +222,14 @@ def test_a_loop_keeps_only_its_latest_state(spark):
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
-    folder = scratch_folder(spark, "test")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert root in folder.uri
+    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test").uri
+
+
+def test_a_local_session_without_a_checkpoint_folder_is_left_as_it_is(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", None)
+    session = SimpleNamespace(sparkContext=spark.sparkContext, conf={})
+    assert tempfile.gettempdir() in scratch_folder(session, "test").uri
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -13,9 +13,12 @@ from playmart.plans.incremental import CURRENT_USERS
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS
 from playmart.sources.dataset import Dataset
 from playmart.sources.landing import stream_log_lines
+from playmart.storage.merging import MOST_PARTS
+from playmart.storage.spec import TableSpec
 from playmart.streaming.feedback import PLAY_FEEDBACK, follow_feedback
 from playmart.streaming.hourly import HOURLY_PLAYS, follow_hourly_plays
 from playmart.streaming.loads import follow_facts, follow_log_files, follow_users
+from playmart.streaming.runner import start
 from playmart.streaming.spells import LISTENING_SPELLS, follow_spells
 from playmart.streaming.trending import TRENDING_ARTISTS, follow_trending_artists
 from tests.support import assert_same_rows, failing_commit, rows_of, stated_result, write_files
@@ -80,3 +83,18 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path
     finally:
         query.stop()
     assert rows_of(warehouse[STAGING_EVENTS].read(), "page") == [("a",), ("b",)]
+
+
+def test_a_long_stream_reads_each_batch_once_and_keeps_its_table_in_few_parts(
+    spark, warehouse, tmp_path
+):
+    table, count = warehouse[TableSpec("lines", {"raw": "string"})], MOST_PARTS + 2
+    folder = write_files(tmp_path / "logs", {f"{n}.json": str(n) for n in range(count)})
+
+    def keep(rows, batch):
+        assert rows.is_cached
+        table.append(rows, batch)
+
+    start(warehouse, "lines", stream_log_lines(spark, folder, 1), keep).awaitTermination()
+    assert table.read().distinct().count() == table.read().count() == count
+    assert len(table.parts()) <= MOST_PARTS

@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import json
+import shutil
 from datetime import date
+from pathlib import Path
+
+import pytest
 
 from playmart.analytics.estimates import DAILY_LISTENERS, merge_daily_listeners, period_audiences
+from playmart.cli import main
 from playmart.plans import incremental
 from playmart.plans.erasure import erase_closed
+from playmart.plans.export import export_plays
 from playmart.plans.history import LEVEL_HISTORY, LEVEL_SIGHTINGS, update_level_history
 from playmart.plans.incremental import CURRENT_SONGS, CURRENT_USERS, DAILY_PLAYS
 from playmart.plans.loading import load_star
-from playmart.plans.staging import import_staged
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, USERS
+from playmart.plans.mending import mend_facts
+from playmart.plans.staging import import_staged, stage
+from playmart.plans.withdrawal import withdraw_days
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS
+from playmart.sources.landing import plain_path
 from playmart.storage.warehouse import Warehouse
-from tests.support import at, event, events_frame, failing_commit, rows_of, song, songs_frame
+from tests.support import (
+    at,
+    event,
+    events_frame,
+    failing_commit,
+    rows_of,
+    song,
+    songs_frame,
+    write_files,
+)
 
 DAY = 86_400
 
@@ -45,7 +64,33 @@ def test_a_late_play_overwrites_nothing_and_a_stopped_merge_changes_nothing(spar
     incremental.merge_users(warehouse, late, 2)
     changed = set(rows_of(users.read())) - set(before)
     assert changed == {("1", "Una", "One", "F", "free", at(5), at(10), True, 1, 1)}
-    assert len(files - set(users.read().inputFiles())) == 1
+    assert files < set(users.read().inputFiles())
+
+
+def test_a_batch_with_a_hundredth_of_the_keys_writes_a_hundredth_of_the_rows(spark, warehouse):
+    for number, keys in enumerate((range(1000), range(0, 1000, 100))):
+        events = events_frame(spark, [event(userid=str(n), ts=at(number)) for n in keys])
+        songs = songs_frame(spark, [song(song_id=str(n), year=number) for n in keys])
+        incremental.merge_users(warehouse, events, number)
+        incremental.merge_songs(warehouse, songs)
+        update_level_history(warehouse, events)
+    for spec in (CURRENT_USERS, CURRENT_SONGS, LEVEL_HISTORY):
+        assert (warehouse[spec].read().count(), warehouse[spec].inventory().count()) == (1000, 1010)
+        assert warehouse[spec].unused_folders() == []
+
+
+def test_a_stray_old_event_reads_the_sightings_of_its_month_alone(spark, warehouse):
+    rows = [event(ts=at(day * DAY)) for day in (0, 30, 31, 60)]
+    update_level_history(warehouse, events_frame(spark, rows))
+    # The files of the later months are damaged on purpose, so that reading one would fail.
+    for file in warehouse[LEVEL_SIGHTINGS].read({"period=202502", "period=202503"}).inputFiles():
+        Path(plain_path(file)).write_text("damaged")
+    update_level_history(warehouse, events_frame(spark, [event(ts=at(DAY), level="paid")]))
+    assert rows_of(warehouse[LEVEL_HISTORY].read(), "valid_from", "level") == [
+        (at(0), "free"),
+        (at(DAY), "paid"),
+        (at(30 * DAY), "free"),
+    ]
 
 
 def test_merging_songs_again_changes_neither_songs_nor_quarantine(spark, warehouse):
@@ -110,7 +155,7 @@ def test_an_erasure_finishes_after_a_stop_although_the_closing_event_is_gone(spa
     with failing_commit(SONGPLAYS):
         erase_closed(warehouse)
     assert rows_of(warehouse[STAGING_EVENTS].read(), "userid") == [(None,), ("2",), ("2",)]
-    assert rows_of(erase_closed(warehouse)) == [
+    assert rows_of(erase_closed(warehouse).report) == [
         ("songplays", 2, 1, 1, 1),
         ("staging_events", 3, 0, 0, 3),
         ("users", 1, 0, 0, 1),
@@ -124,6 +169,108 @@ def test_an_erasure_finds_derived_tables_that_it_was_not_told_of(spark, warehous
     events = events_frame(spark, [event(), event(page="CloseAccount"), event(userid="2")])
     warehouse[STAGING_EVENTS].append(events)
     incremental.merge_users(warehouse, events, 1)
-    report = erase_closed(Warehouse(spark, warehouse.location))
+    report = erase_closed(Warehouse(spark, warehouse.location)).report
     assert rows_of(report) == [("current_users", 2, 1, 1, 1), ("staging_events", 3, 2, 1, 1)]
     assert rows_of(warehouse[CURRENT_USERS].read(), "user_id") == [("2",)]
+
+
+def accounts_on_disk(warehouse):
+    reader = warehouse.spark.read.schema("userid string, user_id string")
+    rows = reader.parquet(*map(str, Path(warehouse.location).rglob("*.parquet"))).collect()
+    return {account for row in rows for account in row} - {None}
+
+
+def test_an_erased_account_is_off_the_disk_and_no_replay_brings_it_back(spark, warehouse):
+    other_day = event(userid="2", ts=at(1), log_date=date(2025, 1, 7))
+    rows = [event(), event(page="CloseAccount"), event(userid="3"), other_day]
+    events, songs = events_frame(spark, rows), songs_frame(spark, [song()])
+    import_staged(warehouse, events, songs, "monday")
+    incremental.update_star(warehouse, "monday")
+    for number in range(2):
+        incremental.merge_users(warehouse, events, number)
+    export_plays(warehouse, *(warehouse[t].read() for t in (SONGPLAYS, USERS, SONGS, ARTISTS)))
+    untouched = warehouse[STAGING_EVENTS].read({"log_day=2025-01-07"}).inputFiles()
+
+    assert erase_closed(warehouse).pending == []
+    assert warehouse[STAGING_EVENTS].read({"log_day=2025-01-07"}).inputFiles() == untouched
+    incremental.update_star(warehouse, "monday")
+    import_staged(warehouse, events, songs)
+    incremental.add_facts(warehouse, events, songs)
+    incremental.merge_users(warehouse, events, 3)
+    assert accounts_on_disk(warehouse) == {"2", "3"}
+
+
+def test_an_erasure_fails_until_the_files_of_earlier_runs_are_gone(spark, warehouse):
+    events = events_frame(spark, [event(), event(page="CloseAccount"), event(userid="2")])
+    import_staged(warehouse, events, songs_frame(spark, [song()]), "monday")
+    incremental.update_star(warehouse, "monday")
+    for _ in range(2):
+        with pytest.raises(SystemExit) as stop:
+            main(["erase", warehouse.location], spark)
+        pending = stop.value.code.splitlines()[1:]
+        assert len(pending) == 3 and set(pending) <= set(warehouse.unused_folders())
+    for folder in warehouse.unused_folders():
+        shutil.rmtree(plain_path(folder))
+    main(["erase", warehouse.location], spark)
+    incremental.update_star(warehouse, "monday")
+    assert accounts_on_disk(warehouse) == {"2"}
+
+
+def test_a_withdrawal_spares_what_other_days_give_and_finishes_after_a_stop(spark, warehouse):
+    faulty = date(2025, 1, 9)
+    only_then = [event(ts=at(5), level="paid"), event(ts=at(6), level=None)]
+    rows = [event(), event(level=None)]
+    rows += [row | {"log_date": faulty} for row in rows + only_then]
+    import_staged(warehouse, events_frame(spark, rows), songs_frame(spark, [song()]))
+    load_star(warehouse)
+    survivor = rows_of(warehouse[SONGPLAYS].read().where("level = 'free'"))
+    with failing_commit(USERS):
+        withdraw_days(warehouse, faulty, faulty)
+    assert rows_of(withdraw_days(warehouse, faulty, faulty)) == [
+        ("songplays", 1, 0, 1, 1, 1),
+        ("staging_events", 6, 4, 2, None, None),
+        ("time", 1, 0, 1, 1, 0),
+        ("users", 2, 1, 1, 1, 1),
+    ]
+    assert rows_of(withdraw_days(warehouse, faulty, faulty), "rows_removed") == [(0,)] * 4
+    assert rows_of(warehouse[SONGPLAYS].read()) == survivor
+    assert rows_of(warehouse[TIME].read(), "start_time") == [(at(0),)]
+
+
+def test_a_withdrawn_file_comes_back_only_once_it_is_changed(spark, warehouse, tmp_path):
+    def staged_after(load_id, page):
+        logs = write_files(tmp_path / "logs", {"2025-01-09.json": json.dumps({"page": page})})
+        stage(warehouse, logs, write_files(tmp_path / "songs", {"a.json": ""}), load_id=load_id)
+        return rows_of(warehouse[STAGING_EVENTS].read(), "page")
+
+    assert staged_after("first", "faulty") == [("faulty",)]
+    main(["withdraw", warehouse.location, "2025-01-09", "2025-01-09"], spark)
+    assert staged_after("second", "faulty") == []
+    assert staged_after("third", "corrected") == [("corrected",)]
+
+
+def test_mending_loads_each_fact_once_and_leaves_the_rest_unchanged(spark, warehouse):
+    rows = [
+        *(event(), event(ts=at(60), level="paid"), event(level=None)),
+        *(event(userid=None, level=level, ts=at(30)) for level in (None, "free")),
+        event(userid=None, level=None, ts=at(60), useragent="other"),
+        event(userid=None, ts=at(61)),
+        *(event(userid=user, sessionid="shared", ts=at(99)) for user in ("2", "3", None)),
+    ]
+    import_staged(warehouse, events_frame(spark, rows), songs_frame(spark, [song()]))
+    load_star(warehouse, tables=[SONGPLAYS])
+    facts = warehouse[SONGPLAYS]
+    stored, quarantined = rows_of(facts.read()), rows_of(facts.quarantine())
+    with failing_commit(SONGPLAYS):
+        mend_facts(warehouse)
+    assert rows_of(mend_facts(warehouse), "start_time", "level", "outcome", "entries") == [
+        (at(0), "free", "already_stored", 1),
+        (at(30), "free", "added", 2),
+        (at(60), "paid", "added", 1),
+        (at(61), "free", "still_rejected", 1),
+        (at(99), "free", "still_rejected", 1),
+    ]
+    main(["mend", warehouse.location], spark)
+    assert set(stored) < set(rows_of(facts.read()))
+    assert len(set(rows_of(facts.read(), "songplay_id"))) == facts.read().count() == len(stored) + 2
+    assert rows_of(facts.quarantine()) == [row for row in quarantined if row[1] > at(60)]
