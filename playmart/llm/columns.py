@@ -1,8 +1,9 @@
-"""Column helpers that the corpus operators share."""
+"""Helpers for columns and batches that the corpus operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+T = TypeVar("T")
+
 # The characters that separate words, as the inside of a character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
@@ -46,3 +49,16 @@ def per_row(function: Callable, returns: str, *columns: Column | str) -> Column:
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(over_batch, result_type)(*columns)
+
+
+def in_lots(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """The items in lists, each of which ends as soon as its sizes add up to the limit."""
+    lot, size = [], 0
+    for item in items:
+        lot.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as schema
 
 # SentencePiece's stand-in for a space.
 SPACE_MARK = "▁"
 
+# The families of characters that are in no piece, and that share no piece with another.
+_UNKNOWN, _ALONE = 0, 1
+
 EDGE_COLUMNS = "piece string, id int, score float, back int, state int, low int, high int"
 
 
@@ -44,19 +50,33 @@ class PieceModel:
             raise ValueError("only unigram and BPE models have a lattice")
         if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces):
             raise ValueError("models with user-defined or unused pieces are not supported")
+        if trainer.treat_whitespace_as_suffix:
+            raise ValueError("models that put the space mark after a word are not supported")
         self.merges = trainer.model_type == trainer.BPE
         normal = [(n, piece) for n, piece in enumerate(proto.pieces) if piece.type == kinds.NORMAL]
         self._ids = {piece.piece: number for number, piece in normal}
         self._scores = {piece.piece: piece.score for _, piece in normal}
-        self.word_pattern = _word_pattern(list(self._ids))
-        proto.normalizer_spec.add_dummy_prefix = False
-        proto.normalizer_spec.remove_extra_whitespaces = False
-        proto.normalizer_spec.precompiled_charsmap = b""
+        self._families = _families(list(self._ids))
+
+        def surface(piece) -> bytes:
+            if piece.type == kinds.BYTE:
+                return bytes.fromhex(piece.piece[3:5])
+            special = {kinds.CONTROL: "", kinds.UNKNOWN: trainer.unk_surface}
+            return special.get(piece.type, piece.piece).encode()
+
+        self._surfaces = pa.array(map(surface, proto.pieces), pa.large_binary())
+        rules = proto.normalizer_spec
+        self._prefix = SPACE_MARK if rules.add_dummy_prefix else ""
+        self._only_marks_spaces = rules.escape_whitespaces and not (
+            rules.precompiled_charsmap or rules.remove_extra_whitespaces
+        )
+        rules.add_dummy_prefix = rules.remove_extra_whitespaces = False
+        rules.precompiled_charsmap = b""
         self._stored_without_normalizer = proto.SerializeToString()
 
     @cached_property
     def processor(self) -> SentencePieceProcessor:
-        """The model's own normaliser and table of piece surfaces."""
+        """The SentencePiece library's view of the model."""
         return SentencePieceProcessor(model_proto=self._stored)
 
     @cached_property
@@ -64,9 +84,39 @@ class PieceModel:
         """An encoder of single words that are normalised already."""
         return SentencePieceProcessor(model_proto=self._stored_without_normalizer)
 
-    def words(self, text: str) -> list[str]:
-        """The normalised text, cut at places that no piece can span."""
-        return self.word_pattern.findall(self.processor.normalize(text))
+    def words(self, texts: Sequence[str]) -> pa.LargeListArray:
+        """Each text, normalised and cut at places that no piece can span.
+
+        A word is any space marks and then a run of characters of one family.
+        """
+        normal = list(map(self._normalized, texts))
+        joined = "".join(normal)
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        family = self._families.take(points, mode="clip")
+        starts = np.ones(len(points) + 1, bool)
+        starts[1:-1] = (family[1:] != family[:-1]) | (family[1:] == _ALONE)
+        starts[1:-1] &= (points[:-1] != ord(SPACE_MARK)) | (family[1:] == _UNKNOWN)
+        text_starts = np.cumsum([0, *map(len, normal)])
+        starts[text_starts] = True
+        starts = np.flatnonzero(starts)
+
+        data = joined.encode() + b"."
+        offsets = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80).take(starts)
+        buffers = map(pa.py_buffer, (offsets, data))
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers)
+        return pa.LargeListArray.from_arrays(np.searchsorted(starts, text_starts), words)
+
+    def spell(self, ids: pa.ListArray) -> pa.LargeBinaryArray:
+        """The bytes that each list of ids stands for; null for null, or with an id of no piece."""
+        size, flat = len(self._surfaces), ids.flatten().fill_null(-1).to_numpy()
+        places = np.where((0 <= flat) & (flat < size), flat, size)
+        ends = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+        spoken = np.append(np.flatnonzero(self._has_surface.take(places)), len(places))
+        firsts = spoken[np.searchsorted(spoken, ends[:-1])]
+        places[firsts[firsts < ends[1:]]] += size + 1
+        spellings = self._spellings.take(places)
+        parts = pa.LargeListArray.from_arrays(ends, spellings, mask=ids.is_null())
+        return pc.binary_join(parts, pa.scalar(b"", pa.large_binary()))
 
     def edges(self) -> list[Edge]:
         """The piece table, scored so that the best path gives the model's own encoding.
@@ -103,6 +153,22 @@ class PieceModel:
             )
         return edges
 
+    @cached_property
+    def _has_surface(self) -> np.ndarray:
+        return np.append(pc.binary_length(self._surfaces).to_numpy() > 0, True)
+
+    @cached_property
+    def _spellings(self) -> pa.LargeBinaryArray:
+        """Each piece's bytes and a null; then the same as they are at the start of a text."""
+        inner = [*self._surfaces.to_pylist(), None]
+        opening = [surface and surface.removeprefix(self._prefix.encode()) for surface in inner]
+        return pc.replace_substring(pa.array(inner + opening, pa.large_binary()), SPACE_MARK, " ")
+
+    def _normalized(self, text: str) -> str:
+        if self._only_marks_spaces:
+            return text and self._prefix + text.replace(" ", SPACE_MARK)
+        return self.processor.normalize(text)
+
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two halves from which merging makes a piece, or None if it never does."""
         parts, latest = list(piece), float("inf")
@@ -120,17 +186,18 @@ class PieceModel:
         return None
 
 
-def _word_pattern(pieces: list[str]) -> re.Pattern:
-    """Space marks, then a run of characters from one family: those that pieces bring together."""
+def _families(pieces: list[str]) -> np.ndarray:
+    """Each code point's family: characters that pieces bring together have the same."""
     bodies = [piece.lstrip(SPACE_MARK) for piece in pieces]
     if any(SPACE_MARK in body for body in bodies):
         bodies = pieces
-    families: list[set[str]] = []
+    groups: list[set[str]] = []
     for body in map(set, (body for body in bodies if len(body) > 1)):
-        if not any(body <= family for family in families):
-            joined = body.union(*(family for family in families if family & body))
-            families = [family for family in families if not family & body] + [joined]
-    families.sort(key=len, reverse=True)
-    runs = [f"[{re.escape(''.join(sorted(family)))}]+" for family in families]
-    known = re.escape("".join(sorted({*"".join(pieces), SPACE_MARK})))
-    return re.compile(f"{SPACE_MARK}*(?:{'|'.join([*runs, f'[{known}]'])})|[^{known}]+")
+        if not any(body <= group for group in groups):
+            joined = body.union(*(group for group in groups if group & body))
+            groups = [group for group in groups if not group & body] + [joined]
+    known = set("".join(pieces))
+    families = np.full(ord(max(known)) + 2, _UNKNOWN, np.uint16)
+    for family, group in enumerate([known, *groups], start=_ALONE):
+        families[list(map(ord, group))] = family
+    return families

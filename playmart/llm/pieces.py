@@ -10,29 +10,32 @@ own word list. Only those lists go to the lattice, and their ids come back to wh
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from playmart.llm.columns import per_row, unpacked
+from playmart.llm.columns import in_lots, unpacked
 from playmart.llm.piece_model import EDGE_COLUMNS, PieceModel
+from playmart.operators.ordering import top_per_group
 from playmart.session import small_frame
 from playmart.storage.scratch import materialize_bucketed
 
 # The fold takes time quadratic in a word's length. Longer words are encoded on their own.
 LONGEST_WORD = 128
 
-_WORDS_PER_TASK = 100_000
-_DOCUMENTS_AT_ONCE = 512
-_BLOCK_COLUMNS = "block bigint, numbers binary, first_new int, new_words array<string>"
+_WORDS_PER_TASK = 50_000
+
+# A stored row holds a run of a block's documents, and a share of the block's word list.
+_RUN_BYTES = 1 << 19
+_RUN_COLUMNS = "block bigint, sizes array<int>, numbers binary, first int, words array<string>"
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -45,15 +48,17 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     table = model.edges()
     longest = max(len(edge.piece) for edge in table)
     substrings = (
-        words.selectExpr("word", "explode(sequence(1, length(word))) AS stop")
+        words.select("word", F.monotonically_increasing_id().alias("serial"))
+        .selectExpr("*", "explode(sequence(1, length(word))) AS stop")
         .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
         .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
     )
     piece_table = small_frame(words.sparkSession, table, EDGE_COLUMNS)
     edges = substrings.join(F.broadcast(piece_table), "piece")
     edge = F.struct("stop", "start", "id", "score", "back", "state", "low", "high")
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    ids = _viterbi(F.col("edges"), F.length("word"), additive=not model.merges)
+    # Spark sorts the edges to group them. By the serial number they are in order already.
+    lattices = edges.groupBy("serial", "word").agg(F.collect_list(edge).alias("edges"))
+    ids = _viterbi(F.sort_array("edges"), F.length("word"), additive=not model.merges)
     return lattices.select("word", ids.alias("ids"))
 
 
@@ -61,56 +66,58 @@ def encode(
     docs: DataFrame,
     model: PieceModel,
     keep: Sequence[Column | str] = ("doc_id",),
-    block_words: int = 8_000_000,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """One row for each row of ``docs``: the ``keep`` columns and the ``ids`` of its whole ``text``.
 
-    A null text has null ids and an empty one has none. Ids of documents play no part, so they may
-    be null or repeat. A kept column named ``ids`` is replaced. Words without a path, which fall
-    back to bytes or to the unknown piece, and words above ``LONGEST_WORD`` get their ids from the
-    SentencePiece library. ``block_words`` bounds a task's memory and does not change the result.
+    ``round_trip`` says whether the ids decode to the text again. A null text has null ids and an
+    empty one has none. Ids of documents play no part, so they may be null or repeat. Kept columns
+    named like the new ones are replaced.
+
+    Words without a path, which fall back to bytes or to the unknown piece, and words above
+    ``LONGEST_WORD`` get their ids from the SentencePiece library. ``block_bytes`` bounds a task's
+    memory and does not change the result.
     """
-    rows = docs.select(F.struct(*keep).alias("row"), "text")
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(_BLOCK_COLUMNS)])
-    numbered = rows.mapInArrow(partial(_number_words, model, block_words), schema)
+    carried = F.struct(F.struct(*keep).alias("row"), F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(carried.alias("carried"), "text")
+    in_runs = StructField("carried", ArrayType(rows.schema["carried"].dataType))
+    schema = StructType([in_runs, *StructType.fromDDL(_RUN_COLUMNS)])
+    numbered = rows.mapInArrow(partial(_number_words, model, block_bytes), schema)
     blocks = materialize_bucketed(numbered, "block", "word-blocks")
 
-    listed = blocks.groupBy("block").agg(F.max("first_new").alias("words")).agg(F.sum("words"))
+    listed = blocks.groupBy("block").agg(F.max("first").alias("words")).agg(F.sum("words"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max((listed.first()[0] or 0) // _WORDS_PER_TASK, cores)
     uses = (
-        blocks.select("block", "first_new", F.posexplode("new_words").alias("place", "word"))
+        blocks.select("block", "first", F.posexplode("words").alias("place", "word"))
         .where(F.length("word") <= LONGEST_WORD)
-        .selectExpr("word", "block", "first_new + place AS number")
+        .selectExpr("word", "block", "first + place AS number")
         .repartition(tasks, "word")
     )
-    segmented = segment_words(uses.select("word").distinct(), model)
+    # Taking each word's first use needs the same columns as the join, so both share one shuffle.
+    segmented = segment_words(top_per_group(uses, ["word"], ["block", "number"], 1), model)
     answers = uses.join(segmented.hint("shuffle_hash"), "word").selectExpr(
         "block AS asked_by", "number", "ids"
     )
-    result = StructType([blocks.schema["row"], *StructType.fromDDL("ids array<int>")])
+    singly = StructField("carried", blocks.schema["carried"].dataType.elementType)
+    result = StructType([singly, *StructType.fromDDL("ids array<int>, decoded_hash bigint")])
     encoded = (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("asked_by"))
         .applyInArrow(lambda block, words: _spell_out(model, block, words), result)
     )
-    return unpacked(encoded, "ids")
+    round_trip = "ids IS NULL OR decoded_hash = carried.text_hash AS round_trip"
+    return unpacked(encoded.selectExpr("carried.row", "ids", round_trip), "ids", "round_trip")
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
     """The text of an array of ids; null if the array is null or holds what is no id of the model.
 
     This undoes ``encode`` up to the model's normalisation. A space mark (U+2581) in the original
-    text comes back as a space.
+    text comes back as a space, and bytes that are no UTF-8 as U+FFFD.
     """
-    known = frozenset(range(model.processor.get_piece_size()))
-
-    def text_of(values: list[int | None] | None) -> str | None:
-        if values is None or not known.issuperset(values):
-            return None
-        return model.processor.decode(values)
-
-    return per_row(text_of, "string", ids)
+    spelled = F.arrow_udf(lambda lists: model.spell(lists).cast(pa.binary()), "binary")
+    return F.make_valid_utf8(spelled(ids).cast("string"))
 
 
 def _viterbi(edges: Column, length: Column, additive: bool) -> Column:
@@ -146,44 +153,75 @@ def _viterbi(edges: Column, length: Column, additive: bool) -> Column:
 
 
 def _number_words(
-    model: PieceModel, block_words: int, batches: Iterable[pa.RecordBatch]
+    model: PieceModel, block_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut a task's documents into runs and blocks, and turn their texts into word numbers."""
+    run_bytes = min(_RUN_BYTES, block_bytes)
+    runs = (run for batch in batches for run in _runs(model, batch, run_bytes))
+    blocks = in_lots(runs, lambda run: run_bytes, block_bytes)
+    for block, lot in zip(count(TaskContext.get().partitionId() << 32), blocks):
+        yield from _block_rows(block, *zip(*lot))
+        lot.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _runs(model: PieceModel, batch: pa.RecordBatch, run_bytes: int) -> Iterator[tuple]:
+    """For each run, its documents' carried columns, their numbers of words, and all the words."""
+    done = 0
+    for texts in in_lots(batch["text"], lambda text: len(text.as_buffer() or b"") + 1, run_bytes):
+        part, done = batch.slice(done, len(texts)), done + len(texts)
+        words = model.words([text.as_py() or "" for text in texts])
+        is_null = part["text"].is_null().to_numpy(zero_copy_only=False)
+        sizes = pa.array(words.value_lengths().to_numpy(), pa.int32(), mask=is_null)
+        # The copy lets go of the batch, whose buffer also holds the texts.
+        yield pa.concat_arrays([part["carried"]]), sizes, words.values.cast(pa.string())
+
+
+def _block_rows(
+    block: int, carried: Sequence[pa.Array], sizes: Sequence[pa.Array], words: Sequence[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn each text into word numbers, and list with it the words that are new to its block."""
-    block, size = TaskContext.get().partitionId() << 32, 0
-    known = defaultdict(count().__next__)
-    types = [pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.string())]
-    for batch in batches:
-        for first in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
-            part, coded = batch.slice(first, _DOCUMENTS_AT_ONCE), []
-            for text in part["text"].to_pylist():
-                if size >= block_words:
-                    block, size, known = block + 1, 0, defaultdict(count().__next__)
-                words, first_new = model.words(text or ""), len(known)
-                numbers = np.fromiter(map(known.__getitem__, words), "<i4", len(words)).tobytes()
-                new_words = list(islice(reversed(known), len(known) - first_new))[::-1]
-                coded.append((block, None if text is None else numbers, first_new, new_words))
-                size += len(words) + 1
-            columns = [part["row"], *map(pa.array, zip(*coded), types)]
-            yield pa.record_batch(columns, ["row", "block", "numbers", "first_new", "new_words"])
+    """Frequent words get the small numbers, so that the numbers' upper bytes compress away."""
+    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    indices = coded.indices.to_numpy()
+    by_frequency = np.argsort(-np.bincount(indices), kind="stable")
+    listed, number_of = coded.dictionary.take(by_frequency), np.argsort(by_frequency).astype("<u4")
+    share = -(-len(listed) // len(words))
+    for run, own in enumerate(np.split(indices, np.cumsum(list(map(len, words)))[:-1])):
+        planes = number_of.take(own).view(np.uint8).reshape(-1, 4).T
+        yield pa.record_batch(
+            {
+                "carried": _one_list(carried[run]),
+                "block": [block],
+                "sizes": _one_list(sizes[run]),
+                "numbers": [b"".join(pa.compress(plane.tobytes(), "zstd") for plane in planes)],
+                "first": pa.array([run * share], pa.int32()),
+                "words": _one_list(listed[run * share : (run + 1) * share]),
+            }
+        )
 
 
-def _spell_out(model: PieceModel, block: pa.Table, answers: pa.Table) -> pa.Table:
-    """Replace the word numbers of a block's documents by the words' ids."""
-    ids_of = _ids_by_number(model, block, answers)
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
-    def spelled(numbers: bytes) -> np.ndarray:
-        return ids_of.take(np.frombuffer(numbers, "<i4")).values.to_numpy()
 
-    parts = []
-    for part in block.to_batches(_DOCUMENTS_AT_ONCE):
-        ids = [None if text is None else spelled(text) for text in part["numbers"].to_pylist()]
-        parts.append(pa.record_batch({"row": part["row"], "ids": pa.array(ids, ids_of.type)}))
-    return pa.Table.from_batches(parts)
+def _spell_out(model: PieceModel, block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Replace the word numbers of a block's documents by the words' ids, and decode those."""
+    ids_of, parts = _ids_by_number(model, block, answers), []
+    for carried, sizes, packed in zip(block["carried"], block["sizes"], block["numbers"]):
+        ends = np.append(0, np.cumsum(sizes.values.fill_null(0).to_numpy()))
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * ends[-1], "zstd"), np.uint8)
+        words = ids_of.take(planes.reshape(4, -1).T.ravel().view("<u4"))
+        ids = pa.ListArray.from_arrays(
+            words.offsets.take(ends), words.values, mask=sizes.values.is_null()
+        )
+        hashes = [xxhash.xxh64_intdigest(text or b"", 42) for text in model.spell(ids).to_pylist()]
+        decoded = np.array(hashes, np.uint64).view(np.int64)
+        parts.append(pa.table({"carried": carried.values, "ids": ids, "decoded_hash": decoded}))
+    return pa.concat_tables(parts)
 
 
 def _ids_by_number(model: PieceModel, block: pa.Table, answers: pa.Table) -> pa.ListArray:
-    words = block.select(["first_new", "new_words"]).sort_by("first_new")["new_words"]
-    words = words.combine_chunks().flatten()
+    words = block.select(["first", "words"]).sort_by("first")["words"].combine_chunks().flatten()
     answers = answers.drop_null()
     answered = answers["number"].to_numpy()
     others = np.setdiff1d(np.arange(len(words)), answered, assume_unique=True)

@@ -137,8 +137,6 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``n_pieces``, ``ids`` and ``round_trip``; a null text has none."""
-    model = PieceModel(tokenizer_file(PIECE_MODEL))
-    encoded = pieces.encode(docs, model, keep=["doc_id", F.xxhash64("text").alias("text_hash")])
-    restored = F.xxhash64(pieces.decode(F.col("ids"), model)) == F.col("text_hash")
+    encoded = pieces.encode(docs, PieceModel(tokenizer_file(PIECE_MODEL)))
     count = F.coalesce(F.array_size("ids"), F.lit(0))
-    return encoded.select("doc_id", count.alias("n_pieces"), "ids", restored.alias("round_trip"))
+    return encoded.select("doc_id", count.alias("n_pieces"), "ids", "round_trip")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.columns import let
+from playmart.llm.columns import in_lots, let
 
 _CRLF = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
@@ -119,22 +119,10 @@ def write_records(records: DataFrame, path: str, compression: str = "gzip") -> N
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            for records in _in_lots(_records(content.as_py())):
+            for records in in_lots(_records(content.as_py()), len, _BYTES_AT_ONCE):
                 yield pa.record_batch({"file": pa.repeat(path, len(records)), "record": records})
 
 
-def _in_lots(records: Iterable[bytes]) -> Iterator[list[bytes]]:
-    lot, size = [], 0
-    for record in records:
-        lot.append(record)
-        size += len(record)
-        if size >= _BYTES_AT_ONCE:
-            yield lot
-            lot, size = [], 0
-    if lot:
-        yield lot
-
-
 def _records(content: bytes) -> Iterator[bytes]:
     stream = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
