@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 
 from playmart.llm.columns import per_row
 
-# How byte-level BPE vocabularies of the GPT-2 family split text into pre-tokens.
-PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of the GPT-2 family split text into pre-tokens. Taking white
+# space 64 at a time changes no match, and keeps a million spaces from overflowing the matcher.
+PRE_TOKENS = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+    r"|(?:\s{64}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 # Places that are pre-token boundaries whatever lies beyond the two characters around them.
 _SURE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\n\r])|(?<=[^\W_])(?=[!-/:-@。、，])")
