@@ -22,9 +22,9 @@ ODD_TEXTS = [
     "one",
     "One  two",
     "ÉCOLE école İstanbul ß",
-    "no break em\x1cseparator\x85next",
+    "no\u00a0break\u2003em\x1cseparator\x85next",
     "日本語のテキストです。区切りはありません、たぶん",
-    "🙂🙂 á \x00 \U0010ffff",
+    "🙂🙂 a\u0301 \x00 \U0010ffff",
     "1234 5678 !!! ...",
 ]
 

@@ -88,7 +88,7 @@ def test_codings_character_sets_and_odd_payloads(spark):
         (response(chunked, "Transfer-Encoding: chunked\r\ncontent-encoding: GZIP"), TEXT),
         (response(PAGE.encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1"), TEXT),
         (response(b"<meta charset='cp1252'>\x80"), "€"),
-        (response(b"a\xffb", "Content-Type: text/html; charset=nonsense"), "a�b"),
+        (response(b"a\xffb", "Content-Type: text/html; charset=nonsense"), "a\ufffdb"),
         (b"HTTP/1.0 200 OK\nContent-Type: text/plain\n\n<b>\r\n\r\nkept", "<b>\r\n\r\nkept"),
         (response(b"<p>word " * 200_000), "\n".join(["word"] * 200_000)),
         (response(b"<a " * 50_000 + b"<!--" * 50_000), " ".join(["<a"] * 50_000)),

@@ -16,7 +16,7 @@ from tests.llm.corpus import DATA, ODD_TEXTS, corpus, prose, shared_texts
 from tests.support import final_plan, rows_of, shared_data
 
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SCRAPS = [*"  \n\t\r'.,!sdt1é語。 \x1c_", "'ll", " the", "ing", "🙂", "   ", "42"]
+SCRAPS = [*"  \n\t\r'.,!sdt1é語。\u00a0\x1c_", "'ll", " the", "ing", "🙂", "   ", "42"]
 
 
 @pytest.fixture(scope="module")
