@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,28 +20,14 @@ SPACE_MARK = "▁"
 # The families of characters that are in no piece, and that share no piece with another.
 _UNKNOWN, _ALONE = 0, 1
 
-EDGE_COLUMNS = "piece string, id int, score float, back int, state int, low int, high int"
 
+class PieceModel:
+    """A unigram or BPE model. It is read once, where the job starts, and travels with the tasks.
 
-class Edge(NamedTuple):
-    """A piece as an edge of the lattice.
-
-    An edge looks ``back`` so many characters from its end. It is open if the best edge that ends
-    there has a ``state`` from ``low`` to ``high``. The start of a word has state 0.
+    Attributes:     merges: Whether it is a BPE model.     edges: The piece table: each ``piece``
+    and ``id`` with its ``score`` or its merge conditions.
     """
 
-    piece: str
-    id: int
-    score: float
-    back: int
-    state: int = 0
-    low: int = 0
-    high: int = 2**31 - 1
-
-
-class PieceModel:
-    """A unigram or BPE model. It is read once, where the job starts, and travels with the tasks."""
-
     def __init__(self, path: str | Path):
         self._stored = Path(path).read_bytes()
         proto = schema.ModelProto.FromString(self._stored)
@@ -53,10 +39,17 @@ class PieceModel:
         if trainer.treat_whitespace_as_suffix:
             raise ValueError("models that put the space mark after a word are not supported")
         self.merges = trainer.model_type == trainer.BPE
-        normal = [(n, piece) for n, piece in enumerate(proto.pieces) if piece.type == kinds.NORMAL]
-        self._ids = {piece.piece: number for number, piece in normal}
-        self._scores = {piece.piece: piece.score for _, piece in normal}
-        self._families = _families(list(self._ids))
+        ids = {p.piece: number for number, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
+        scores = {piece: proto.pieces[number].score for piece, number in ids.items()}
+        if self.merges:
+            values = _merge_conditions(scores)
+            columns = dict.fromkeys(("back", "state", "low", "high"), pa.int32())
+        else:
+            values, columns = {piece: (scores[piece],) for piece in ids}, {"score": pa.float32()}
+        rows = [(piece, ids[piece], *own) for piece, own in values.items()]
+        columns = {"piece": pa.string(), "id": pa.int32(), **columns}
+        self.edges = pa.table(list(map(list, zip(*rows))), schema=pa.schema(columns))
+        self._families = _families(list(ids))
 
         def surface(piece) -> bytes:
             if piece.type == kinds.BYTE:
@@ -118,41 +111,6 @@ class PieceModel:
         parts = pa.LargeListArray.from_arrays(ends, spellings, mask=ids.is_null())
         return pc.binary_join(parts, pa.scalar(b"", pa.large_binary()))
 
-    def edges(self) -> list[Edge]:
-        """The piece table, scored so that the best path gives the model's own encoding.
-
-        A unigram piece is always open and adds its log probability. The scores of a BPE model are
-        merge ranks, whose sum means nothing. There, a text ends in the longest piece whose left
-        half ends the text before its right half, and has not been merged away when the piece's turn
-        comes. Each piece is the child of its right half in a forest, with later merges first; in
-        that forest's preorder, the pieces that allow this are one range of states.
-        """
-        if not self.merges:
-            return [Edge(p, self._ids[p], score, len(p)) for p, score in self._scores.items()]
-        halves = {piece: pair for piece in self._ids if (pair := self._last_merge(piece))}
-        children = defaultdict(list)
-        for piece in sorted(halves, key=self._scores.get):
-            children[halves[piece][1]].append(piece)
-        state, last_below = {}, {}
-
-        def number(piece: str) -> None:
-            state[piece] = len(state) + 1
-            for child in children[piece]:
-                number(child)
-            last_below[piece] = len(state)
-
-        letters = [piece for piece in self._ids if len(piece) == 1]
-        for letter in letters:
-            number(letter)
-        edges = [Edge(letter, self._ids[letter], 1.0, 1, state[letter]) for letter in letters]
-        for piece, (left, right) in halves.items():
-            later = [c for c in children[left] if self._scores[c] < self._scores[piece]]
-            allowed = state[left], last_below[later[-1]] if later else state[left]
-            edges.append(
-                Edge(piece, self._ids[piece], len(piece), len(right), state[piece], *allowed)
-            )
-        return edges
-
     @cached_property
     def _has_surface(self) -> np.ndarray:
         return np.append(pc.binary_length(self._surfaces).to_numpy() > 0, True)
@@ -169,21 +127,54 @@ class PieceModel:
             return text and self._prefix + text.replace(" ", SPACE_MARK)
         return self.processor.normalize(text)
 
-    def _last_merge(self, piece: str) -> tuple[str, str] | None:
-        """The two halves from which merging makes a piece, or None if it never does."""
-        parts, latest = list(piece), float("inf")
-        while len(parts) > 1:
-            scores = [self._scores.get(a + b, float("-inf")) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == float("-inf"):
-                break
-            if best > latest:
-                raise ValueError(f"a merge towards {piece!r} ranks before one that it builds on")
-            if len(parts) == 2:
-                return parts[0], parts[1]
-            at, latest = scores.index(best), best
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return None
+
+def _merge_conditions(scores: dict[str, float]) -> dict[str, tuple[int, int, int, int]]:
+    """For each piece of a BPE model: ``back``, ``state``, ``low`` and ``high``.
+
+    Its scores are merge ranks, whose sum means nothing. Instead, a text ends in the longest piece
+    that is *open*: its left half ends the text before its right half, and has not been merged away
+    when the piece's turn comes. Make each piece the child of its right half, later merges first.
+    In that forest's preorder the pieces that allow this form one range. So an edge is open if the
+    best edge that ends ``back`` characters before it has a ``state`` from ``low`` to ``high``.
+    """
+    halves = {piece: pair for piece in scores if (pair := _last_merge(piece, scores))}
+    children = defaultdict(list)
+    for piece in sorted(halves, key=scores.get):
+        children[halves[piece][1]].append(piece)
+    state, last_below = {}, {}
+
+    def number(piece: str) -> None:
+        state[piece] = len(state) + 1
+        for child in children[piece]:
+            number(child)
+        last_below[piece] = len(state)
+
+    letters = [piece for piece in scores if len(piece) == 1]
+    for letter in letters:
+        number(letter)
+    conditions = {letter: (1, state[letter], 0, len(state)) for letter in letters}
+    for piece, (left, right) in halves.items():
+        later = [child for child in children[left] if scores[child] < scores[piece]]
+        high = last_below[later[-1]] if later else state[left]
+        conditions[piece] = len(right), state[piece], state[left], high
+    return conditions
+
+
+def _last_merge(piece: str, scores: dict[str, float]) -> tuple[str, str] | None:
+    """The two halves from which merging makes a piece, or None if it never does."""
+    parts, latest = list(piece), float("inf")
+    while len(parts) > 1:
+        options = [scores.get(left + right, float("-inf")) for left, right in pairwise(parts)]
+        best = max(options)
+        if best == float("-inf"):
+            break
+        if best > latest:
+            raise ValueError(f"a merge towards {piece!r} ranks before one that it builds on")
+        if len(parts) == 2:
+            return parts[0], parts[1]
+        at, latest = options.index(best), best
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return None
 
 
 def _families(pieces: list[str]) -> np.ndarray:

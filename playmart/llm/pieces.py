@@ -6,16 +6,19 @@ recurrence over them. The ids are those of the SentencePiece library.
 
 The running text is never shuffled. It is stored in blocks, each word as its number in the block's
 own word list. Only those lists go to the lattice, and their ids come back to where the block lies.
+The most frequent words of one block, which the others largely share, are segmented first and sent
+to all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -23,16 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from playmart.llm.columns import in_lots, unpacked
-from playmart.llm.piece_model import EDGE_COLUMNS, PieceModel
+from playmart.llm.piece_model import PieceModel
 from playmart.operators.ordering import top_per_group
-from playmart.session import small_frame
-from playmart.storage.scratch import materialize_bucketed
+from playmart.storage.scratch import materialize, materialize_bucketed
 
 # The fold takes time quadratic in a word's length. Longer words are encoded on their own.
 LONGEST_WORD = 128
 
 _WORDS_PER_TASK = 50_000
 
+# At most so many words, of at most so many characters, are collected and broadcast.
+_COMMON_WORDS = 500_000
+_COMMON_LENGTH = 24
+
 # A stored row holds a run of a block's documents, and a share of the block's word list.
 _RUN_BYTES = 1 << 19
 _RUN_COLUMNS = "block bigint, sizes array<int>, numbers binary, first int, words array<string>"
@@ -45,20 +51,22 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     If they are partitioned by ``word``, no edge is shuffled. The piece table is broadcast; the
     model's vocabulary bounds it.
     """
-    table = model.edges()
-    longest = max(len(edge.piece) for edge in table)
+    longest = pc.max(pc.utf8_length(model.edges["piece"])).as_py()
     substrings = (
         words.select("word", F.monotonically_increasing_id().alias("serial"))
         .selectExpr("*", "explode(sequence(1, length(word))) AS stop")
         .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
         .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
     )
-    piece_table = small_frame(words.sparkSession, table, EDGE_COLUMNS)
+    piece_table = words.sparkSession.createDataFrame(model.edges)
     edges = substrings.join(F.broadcast(piece_table), "piece")
-    edge = F.struct("stop", "start", "id", "score", "back", "state", "low", "high")
+    edge = F.struct("stop", "start", *piece_table.columns[1:])
     # Spark sorts the edges to group them. By the serial number they are in order already.
     lattices = edges.groupBy("serial", "word").agg(F.collect_list(edge).alias("edges"))
-    ids = _viterbi(F.sort_array("edges"), F.length("word"), additive=not model.merges)
+    fields = edges.select(edge.alias("edge")).schema["edge"].dataType
+    origin = F.struct(*(F.lit(0).cast(field.dataType).alias(field.name) for field in fields))
+    relax = _relax_merged if model.merges else _relax_scored
+    ids = _viterbi(F.sort_array("edges"), F.length("word"), origin, relax)
     return lattices.select("word", ids.alias("ids"))
 
 
@@ -85,26 +93,13 @@ def encode(
     numbered = rows.mapInArrow(partial(_number_words, model, block_bytes), schema)
     blocks = materialize_bucketed(numbered, "block", "word-blocks")
 
-    listed = blocks.groupBy("block").agg(F.max("first").alias("words")).agg(F.sum("words"))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max((listed.first()[0] or 0) // _WORDS_PER_TASK, cores)
-    uses = (
-        blocks.select("block", "first", F.posexplode("words").alias("place", "word"))
-        .where(F.length("word") <= LONGEST_WORD)
-        .selectExpr("word", "block", "first + place AS number")
-        .repartition(tasks, "word")
-    )
-    # Taking each word's first use needs the same columns as the join, so both share one shuffle.
-    segmented = segment_words(top_per_group(uses, ["word"], ["block", "number"], 1), model)
-    answers = uses.join(segmented.hint("shuffle_hash"), "word").selectExpr(
-        "block AS asked_by", "number", "ids"
-    )
+    common, answers = _segment_lists(blocks, model)
     singly = StructField("carried", blocks.schema["carried"].dataType.elementType)
     result = StructType([singly, *StructType.fromDDL("ids array<int>, decoded_hash bigint")])
     encoded = (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("asked_by"))
-        .applyInArrow(lambda block, words: _spell_out(model, block, words), result)
+        .applyInArrow(lambda block, words: _spell_out(model, common, block, words), result)
     )
     round_trip = "ids IS NULL OR decoded_hash = carried.text_hash AS round_trip"
     return unpacked(encoded.selectExpr("carried.row", "ids", round_trip), "ids", "round_trip")
@@ -120,25 +115,47 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return F.make_valid_utf8(spelled(ids).cast("string"))
 
 
-def _viterbi(edges: Column, length: Column, additive: bool) -> Column:
-    """Fold edges, sorted by their end, into the best edge at each position, and trace back."""
+def _segment_lists(blocks: DataFrame, model: PieceModel) -> tuple[pa.Table, DataFrame]:
+    """The ids of the common words, and those of the others by block and number."""
+    sizes = blocks.groupBy("block").agg(F.max("first").alias("words"))
+    largest, total = sizes.agg(F.max_by("block", "words"), F.sum("words")).first()
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    listed = (
+        blocks.select("block", "first", F.posexplode("words").alias("place", "word"))
+        .where(F.length("word") <= LONGEST_WORD)
+        .selectExpr("word", "block", "first + place AS number")
+    )
+    is_common = f"number < {_COMMON_WORDS} AND length(word) <= {_COMMON_LENGTH}"
+    frequent = listed.where(F.col("block") == largest).where(is_common).repartition(cores, "word")
+    common = materialize(segment_words(frequent, model), "common-words")
 
-    def node(start: Column, piece_id: Column, state: Column, score: Column) -> Column:
-        fields = {"start": start, "id": piece_id, "state": state, "score": score.cast("float")}
-        return F.array(F.struct(*(value.alias(name) for name, value in fields.items())))
-
-    def relax(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["stop"] - edge["back"])
-        score = before["score"] + edge["score"] if additive else edge["score"]
-        is_open = (before["state"] >= edge["low"]) & (before["state"] <= edge["high"])
-        reached = node(edge["start"], edge["id"], edge["state"], score)
-        is_first = F.size(best) == edge["stop"]
-        is_better = score > F.get(best, edge["stop"])["score"]
-        return (
-            F.when(is_first & is_open, F.concat(best, reached))
-            .when(is_open & is_better, F.concat(F.slice(best, 1, edge["stop"]), reached))
-            .otherwise(best)
-        )
+    rare = listed.join(F.broadcast(common.select("word")), "word", "left_anti")
+    uses = rare.repartition(max((total or 0) // _WORDS_PER_TASK, cores), "word")
+    # Taking each word's first use needs the same columns as the join, so both share one shuffle.
+    segmented = segment_words(top_per_group(uses, ["word"], ["block", "number"], 1), model)
+    answers = uses.join(segmented.hint("shuffle_hash"), "word")
+    return common.toArrow(), answers.selectExpr("block AS asked_by", "number", "ids")
+
+
+def _relax_scored(best: Column, edge: Column) -> Column:
+    """An edge takes its end position if the path through it has the highest sum so far."""
+    total = F.get(best, edge["start"])["score"] + edge["score"]
+    is_better = F.coalesce(total > F.get(best, edge["stop"])["score"], F.size(best) == edge["stop"])
+    taken = F.concat(F.slice(best, 1, edge["stop"]), F.array(edge.withField("score", total)))
+    return F.when(is_better, taken).otherwise(best)
+
+
+def _relax_merged(best: Column, edge: Column) -> Column:
+    """The longest open edge, which comes first, takes its end position."""
+    state = F.get(best, edge["stop"] - edge["back"])["state"]
+    is_better = (F.size(best) == edge["stop"]) & (state <= edge["high"]) & (state >= edge["low"])
+    return F.when(is_better, F.concat(best, F.array(edge))).otherwise(best)
+
+
+def _viterbi(
+    edges: Column, length: Column, origin: Column, relax: Callable[[Column, Column], Column]
+) -> Column:
+    """Fold edges, sorted by their end, into the best edge at each position, and trace back."""
 
     def trace(best: Column) -> Column:
         def step(stops: Column, _: Column) -> Column:
@@ -148,8 +165,7 @@ def _viterbi(edges: Column, length: Column, additive: bool) -> Column:
         stops = F.aggregate(best, F.array(length), step)
         return F.when(F.size(best) > length, F.transform(stops, lambda stop: best[stop]["id"]))
 
-    zero = F.lit(0)
-    return F.aggregate(edges, node(zero, zero, zero, zero), relax, trace)
+    return F.aggregate(edges, F.array(origin), relax, trace)
 
 
 def _number_words(
@@ -180,37 +196,49 @@ def _runs(model: PieceModel, batch: pa.RecordBatch, run_bytes: int) -> Iterator[
 def _block_rows(
     block: int, carried: Sequence[pa.Array], sizes: Sequence[pa.Array], words: Sequence[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
-    """Frequent words get the small numbers, so that the numbers' upper bytes compress away."""
+    """The rows of a block, in which frequent words get the small numbers."""
     coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
     indices = coded.indices.to_numpy()
     by_frequency = np.argsort(-np.bincount(indices), kind="stable")
     listed, number_of = coded.dictionary.take(by_frequency), np.argsort(by_frequency).astype("<u4")
     share = -(-len(listed) // len(words))
     for run, own in enumerate(np.split(indices, np.cumsum(list(map(len, words)))[:-1])):
-        planes = number_of.take(own).view(np.uint8).reshape(-1, 4).T
         yield pa.record_batch(
             {
                 "carried": _one_list(carried[run]),
                 "block": [block],
                 "sizes": _one_list(sizes[run]),
-                "numbers": [b"".join(pa.compress(plane.tobytes(), "zstd") for plane in planes)],
+                "numbers": [_compressed(number_of.take(own))],
                 "first": pa.array([run * share], pa.int32()),
                 "words": _one_list(listed[run * share : (run + 1) * share]),
             }
         )
 
 
+def _compressed(numbers: np.ndarray) -> bytes:
+    """A byte for each number; those that need more follow, byte by byte, each series compressed."""
+    large = numbers[numbers >= 255].view(np.uint8).reshape(-1, 4).T
+    series = [np.minimum(numbers, 255).astype(np.uint8), *large]
+    return b"".join(pa.compress(values.tobytes(), "zstd") for values in series)
+
+
+def _decompressed(packed: pa.Buffer, size: int) -> np.ndarray:
+    values = np.frombuffer(pa.input_stream(packed, "zstd").read(), np.uint8)
+    numbers = values[:size].astype("<u4")
+    numbers[numbers == 255] = values[size:].reshape(4, -1).T.ravel().view("<u4")
+    return numbers
+
+
 def _one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _spell_out(model: PieceModel, block: pa.Table, answers: pa.Table) -> pa.Table:
+def _spell_out(model: PieceModel, common: pa.Table, block: pa.Table, answers: pa.Table) -> pa.Table:
     """Replace the word numbers of a block's documents by the words' ids, and decode those."""
-    ids_of, parts = _ids_by_number(model, block, answers), []
+    ids_of, parts = _ids_by_number(model, common, block, answers), []
     for carried, sizes, packed in zip(block["carried"], block["sizes"], block["numbers"]):
         ends = np.append(0, np.cumsum(sizes.values.fill_null(0).to_numpy()))
-        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * ends[-1], "zstd"), np.uint8)
-        words = ids_of.take(planes.reshape(4, -1).T.ravel().view("<u4"))
+        words = ids_of.take(_decompressed(packed.as_buffer(), ends[-1]))
         ids = pa.ListArray.from_arrays(
             words.offsets.take(ends), words.values, mask=sizes.values.is_null()
         )
@@ -220,12 +248,17 @@ def _spell_out(model: PieceModel, block: pa.Table, answers: pa.Table) -> pa.Tabl
     return pa.concat_tables(parts)
 
 
-def _ids_by_number(model: PieceModel, block: pa.Table, answers: pa.Table) -> pa.ListArray:
+def _ids_by_number(
+    model: PieceModel, common: pa.Table, block: pa.Table, answers: pa.Table
+) -> pa.ListArray:
     words = block.select(["first", "words"]).sort_by("first")["words"].combine_chunks().flatten()
-    answers = answers.drop_null()
-    answered = answers["number"].to_numpy()
-    others = np.setdiff1d(np.arange(len(words)), answered, assume_unique=True)
-    spelled = [model.word_processor.encode(word) for word in words.take(others).to_pylist()]
     ids_type = pa.list_(pa.int32())
-    ids = pa.concat_arrays([*answers["ids"].cast(ids_type).chunks, pa.array(spelled, ids_type)])
-    return ids.take(np.argsort(np.concatenate([answered, others])))
+    found = [table["ids"].cast(ids_type).combine_chunks() for table in (common, answers)]
+    ids = pa.concat_arrays([*found, pa.nulls(1, ids_type)])
+    places = np.array(pc.index_in(words, common["word"]).fill_null(len(ids) - 1))
+    places[answers["number"].to_numpy()] = len(common) + np.arange(len(answers))
+
+    others = np.flatnonzero(ids.is_null().take(places))
+    spelled = [model.word_processor.encode(word) for word in words.take(others).to_pylist()]
+    places[others] = len(ids) + np.arange(len(others))
+    return pa.concat_arrays([ids, pa.array(spelled, ids_type)]).take(places)
