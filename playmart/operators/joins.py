@@ -27,6 +27,13 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be small enough to broadcast. Nothing is computed."""
+    query = rows._jdf.queryExecution()
+    limit = query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return query.optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark exploded rows for a shuffled join: Spark's size estimate does not see them multiply."""
     return rows.hint("merge")

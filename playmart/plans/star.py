@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from playmart.functions.conversion import whole_seconds
 from playmart.functions.times import date_parts, latest_first, weekday_of
 from playmart.operators.events import plays
-from playmart.operators.grouping import count_by, first_per_key
-from playmart.operators.joins import join_on, tiled_join
+from playmart.operators.grouping import count_by, first_per_key, with_group_value
+from playmart.operators.joins import join_on, tiled_join, will_be_broadcast
 from playmart.operators.rows import having, project, repeated
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.dataset import Dataset
@@ -101,8 +101,11 @@ def songplay_candidates(
 ) -> DataFrame:
     """The facts, which get their ids when they are stored.
 
-    Copies of an event are removed before the join as well as after it. They compress so well that
-    Spark would not see their partition as skewed, and every matching song would multiply them.
+    Copies of an event are removed before the join. They compress so well that Spark would not see
+    their partition as skewed, and every matching song would multiply them.
+
+    Events are shuffled twice at most. Only a song that is listed under several match keys can still
+    give a fact twice, so where the join takes a shuffle, only such songs' facts take another.
     """
     columns = {
         "ts": "start_time",
@@ -116,8 +119,14 @@ def songplay_candidates(
     }
     sources = [*FACT_SOURCES, "location"] if rules.listener_location else FACT_SOURCES
     different = (plays(events) if rules.plays_only else events).select(*sources).distinct()
-    matches = keyed_events(different).join(keyed_catalog(songs, *MATCHED), list(MATCH_KEY))
-    return project(matches, columns).distinct()
+    taken = [column for column in MATCHED if column in columns]
+    played, catalog = keyed_events(different), keyed_catalog(songs, *taken)
+    if will_be_broadcast(songs):
+        return project(played.join(catalog, list(MATCH_KEY)), columns).distinct()
+    marked = with_group_value(catalog, taken, F.expr("count(*) > 1 AS twice"))
+    matches = played.join(marked, list(MATCH_KEY))
+    once, twice = (project(matches.where(test), columns) for test in ("NOT twice", "twice"))
+    return once.union(twice.distinct())
 
 
 def events_of(events: DataFrame, songs: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ def withdraw_days(
     A row that a remaining event gives too is spared, and facts keep their ids. ``rules`` must be
     those that the star was loaded with. Staging changes last, so a run that stopped is finished by
     running it again. The days' files stay on record, and are loaded again only if they change.
+    Facts that were mended from the days' quarantined rows are not traced back, and stay.
 
     Returns, per table, the stored rows before, removed, after and spared, and those in quarantine.
     """

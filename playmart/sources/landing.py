@@ -155,14 +155,8 @@ def first_prefixes(count: int) -> Sequence[str]:
 
 def prefix_of(spark: SparkSession, folder: str) -> Column:
     """The prefix of a ``file_path`` in the song catalog, or the empty string if it has none."""
-    return F.regexp_extract(path_below(spark, folder), r"\A([A-Z]/[A-Z]/[A-Z])/", 1)
-
-
-def path_below(spark: SparkSession, folder: str, uri: str = "file_path") -> Column:
-    """A column of URIs as plain paths relative to the folder."""
-    depth = plain_path(Folder(spark, folder).uri).count("/")
-    below = F.regexp_replace(uri, f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    below = _below(Folder(spark, folder), "file_path")
+    return F.regexp_extract(below, r"\A([A-Z]/[A-Z]/[A-Z])/", 1)
 
 
 def plain_path(uri: str, escaped: bool = False) -> str:
@@ -192,6 +186,13 @@ def _covering_folders(prefixes: Collection[str]) -> list[str]:
     return sorted(complete | {p for p in prefixes if posixpath.dirname(p) not in complete})
 
 
+def _below(folder: Folder, uri: str) -> Column:
+    """A column of URIs relative to the folder, still escaped."""
+    depth = plain_path(folder.uri).count("/")
+    above = f"substring_index({uri}, '/', {depth} + if(contains({uri}, '://'), 3, 1))"
+    return F.expr(f"substring({uri}, length({above}) + 2)")
+
+
 def _delivery(source: str = "") -> Column:
     """What tells landed files apart. One that comes again with another size counts as new."""
     return F.concat_ws(" ", f"{source}file_path", f"{source}file_size").alias("delivery")
@@ -199,9 +200,10 @@ def _delivery(source: str = "") -> Column:
 
 def _as_records(text: DataFrame, folder: str, source: str = "") -> DataFrame:
     """Files restored from an archive go by their archived path, whatever pieces they lie in."""
-    path = F.col(f"{source}file_path")
-    if Folder(text.sparkSession, folder).exists(RESTORED_MARK):
-        below = path_below(text.sparkSession, folder, f"{source}file_path")
-        path = F.url_decode(F.substring_index(below, "~", 1))
+    path, root = F.col(f"{source}file_path"), Folder(text.sparkSession, folder)
+    if root.exists(RESTORED_MARK):
+        # The path was escaped once for the restored file's name and once more for its URI.
+        path = F.substring_index(_below(root, f"{source}file_path"), "~", 1)
+        path = F.when(path.contains("%"), F.url_decode(F.url_decode(path))).otherwise(path)
     raw = without_byte_order_mark(F.col("value").cast("string"))
     return text.select(path.alias("file_path"), _delivery(source), raw.alias("raw"))

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playmart.storage.buckets import read_bucketed, write_bucketed
-from playmart.storage.files import FreshFolder
+from playmart.storage.files import NO_SUCCESS_FILE, FreshFolder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
@@ -75,5 +75,5 @@ def _local_root() -> str:
 
 
 def _write_and_read(rows: DataFrame, folder: FreshFolder) -> DataFrame:
-    rows.write.parquet(folder.uri)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

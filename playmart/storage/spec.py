@@ -83,9 +83,12 @@ class TableSpec:
         return F.concat_ws("/", *map(F.expr, levels)).alias("folder")
 
     def conform(self, rows: DataFrame, *more: str, lineage: bool = False) -> DataFrame:
-        """The rows in this table's columns and types, then ``more``. Absent lineage is null."""
+        """The rows in this table's columns and types, then ``more``.
+
+        With ``lineage``, lineage columns and ids that the rows lack are null.
+        """
         wanted = {**self.columns, **self.lineage} if lineage else self.columns
-        absent = set(self.lineage) - set(rows.columns) if lineage else set()
+        absent = {*self.lineage, self.identity} - set(rows.columns) if lineage else set()
         values = {column: "NULL" if column in absent else f"`{column}`" for column in wanted}
         casts = (f"CAST({values[c]} AS {wanted[c]}) AS `{c}`" for c in wanted)
         return rows.selectExpr(*casts, *more)

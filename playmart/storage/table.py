@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import join_on
 from playmart.session import small_frame
 from playmart.storage.buckets import read_bucketed, write_bucketed
-from playmart.storage.files import Folder, FreshFolder
+from playmart.storage.files import NO_SUCCESS_FILE, Folder, FreshFolder
 from playmart.storage.spec import TableSpec, ddl
 
 COMMITS = "_commits"
@@ -262,7 +262,7 @@ class Table:
         """Check each row against the constraints and write it aside, without changing the table."""
         if self.stored_spec() not in (None, self.spec):
             raise ValueError(f"{self._folder.uri} holds another table: {self.stored_spec()}")
-        return self._draft((self._screen(rows) if self._screen else rows).drop(ADDED_IN), self.spec)
+        return self._draft(self._screen(rows) if self._screen else rows, self.spec)
 
     def publish(
         self,
@@ -312,10 +312,8 @@ class Table:
 
     def _draft(self, rows: DataFrame, spec: TableSpec) -> Draft:
         head = self._head()
-        for column, value in ((spec.identity, "bigint(NULL)"), (ADDED_IN, f"{head.version + 1}L")):
-            if column and column not in rows.columns:
-                rows = rows.withColumn(column, F.expr(value))
-        rows = _arranged(spec.conform(rows, ADDED_IN, lineage=True), spec)
+        added_in = ADDED_IN if ADDED_IN in rows.columns else f"{head.version + 1}L AS {ADDED_IN}"
+        rows = _arranged(spec.conform(rows, added_in, lineage=True), spec)
         if spec.identity:
             # No shuffle follows, so a task that runs again hands out the same range of ids.
             rows = rows.withColumn(spec.identity, F.coalesce(spec.identity, _new_id(head.next_id)))
@@ -341,7 +339,7 @@ class Table:
                 write_bucketed(self.spark, writer, folder.uri, spec.distribution, spec.slices)
             else:
                 ordered = placed.sortWithinPartitions(*layout, *spec.order_columns)
-                ordered.write.partitionBy(*layout).parquet(folder.uri)
+                ordered.write.options(**NO_SUCCESS_FILE).partitionBy(*layout).parquet(folder.uri)
         except Exception as error:
             error.add_note(f"while loading {spec.name}")
             raise

@@ -14,7 +14,7 @@ from playmart.operators.baskets import Baskets
 from playmart.operators.events import once_each, session_artists
 from playmart.operators.grouping import with_group_value
 from playmart.operators.similarity import similar_sets
-from playmart.plans.star import songplay_candidates
+from playmart.plans.star import Star, StarRules, songplay_candidates
 from playmart.registry import all_queries
 from playmart.sources.dataset import Dataset
 from tests.support import (
@@ -95,6 +95,25 @@ def test_the_plays_of_a_hit_are_matched_by_several_tasks(spark, settings):
     assert "skew=true" in final_plan(facts)
 
 
+@pytest.mark.parametrize(
+    ("rules", "statement"),
+    [(StarRules(), "facts"), (StarRules(plays_only=True, listener_location=True), "play_facts")],
+)
+def test_without_a_broadcast_only_the_facts_of_relisted_songs_take_a_third_shuffle(
+    spark, settings, awkward, rules, statement
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for folder in (awkward, shared_data("sf0.01")):
+        facts = Star.over(spark, folder, rules).facts
+        assert_same_rows(facts, stated_result(folder, statement))
+    plan = final_plan(facts)
+    assert plan.index("Union") < plan.index("SortMergeJoin") < plan.index("Exchange")
+    assert len(re.findall(r"FileScan parquet \[artist#", plan)) == 1
+    events = events_frame(spark, [event(), event(song="Beta")])
+    songs = songs_frame(spark, [song(), song(title="Beta")])
+    assert songplay_candidates(events, songs, rules).count() == 1
+
+
 def test_copies_of_a_play_are_not_multiplied_by_the_songs_that_they_match(spark):
     copies = events_frame(spark, [event()]).withColumn("n", F.expr("explode(sequence(1, 500000))"))
     songs = songs_frame(spark, [song(song_id=str(number)) for number in range(20_000)])
