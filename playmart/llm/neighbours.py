@@ -20,14 +20,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playmart.operators.ordering import top_per_group
 from playmart.storage.scratch import measure
 
 _SUBSTRING_BITS = 16
-_KEYS = np.arange(1 << _SUBSTRING_BITS, dtype=np.int32)
+_KEYS = np.arange(1 << _SUBSTRING_BITS, dtype=np.intp)
+_SLOTS = 2
 _ROTATION_STEPS = 20
 
 
@@ -67,10 +68,11 @@ def nearest_neighbours(
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(asking["rows"] / rules.block_queries), math.ceil(cores / shards))
 
-    def tiled(rows: DataFrame, own: str, owned: int, other: str, others: int) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, owned: int, other: str, others: int) -> GroupedData:
         home = F.pmod(F.xxhash64("vec_id"), F.lit(owned)).cast("int").alias(own)
         spread = rows.select("*", home, F.expr(f"explode(sequence(0, {others - 1})) AS {other}"))
-        return spread.repartition(4 * shards * blocks, "shard", "block").groupBy("shard", "block")
+        tiles = spread.select(*rows.columns, F.expr(f"shard * {blocks} + block AS {own}_tile"))
+        return tiles.repartitionById(shards * blocks, f"{own}_tile").groupBy(f"{own}_tile")
 
     found = (
         tiled(vectors, "shard", shards, "block", blocks)
@@ -107,31 +109,43 @@ def binary_codes(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
 
 
 class MultiIndex:
-    """One shard's tables: for each substring of the codes, the rows by its value."""
+    """One shard's tables: for each substring of the codes, the rows by its value.
+
+    A bucket holds its first two rows itself, which for most buckets is all. The others continue in
+    a shared list.
+    """
 
     def __init__(self, codes: np.ndarray):
         substrings = codes.view(np.uint16)
-        self.tables = substrings.shape[1]
+        self.size, self.tables = substrings.shape
         self._words = np.ascontiguousarray(codes.T)
-        self._bases = np.arange(self.tables, dtype=np.int32) << _SUBSTRING_BITS
+        self._bases = np.arange(self.tables) << _SUBSTRING_BITS
+        self._shells = [_KEYS[np.bitwise_count(_KEYS) == n] for n in range(_SUBSTRING_BITS + 1)]
         buckets = (substrings + self._bases).ravel()
         self._rows = (np.argsort(buckets, kind="stable") // self.tables).astype(np.int32)
-        self._sizes = np.bincount(buckets, minlength=self.tables * len(_KEYS)).astype(np.int32)
-        self._ends = np.cumsum(self._sizes, dtype=np.int32)
-        self._shells = [_KEYS[np.bitwise_count(_KEYS) == n] for n in range(_SUBSTRING_BITS + 1)]
+        sizes = np.bincount(buckets, minlength=self.tables * len(_KEYS))
+        self._ends = np.cumsum(sizes, dtype=np.int32)
+        self._overflow = (sizes - _SLOTS).astype(np.int32)
+        self._overflows = sizes > _SLOTS
+        self._slots = np.full((len(sizes), _SLOTS), self.size, np.min_scalar_type(self.size))
+        for slot in range(_SLOTS):
+            self._slots[sizes > slot, slot] = self._rows[(self._ends - sizes + slot)[sizes > slot]]
 
     def probe(self, code: np.ndarray, flips: int, radius: int) -> np.ndarray:
-        """The rows, with repeats, that have a substring exactly ``flips`` bits from the code's.
+        """For each row, whether it has a substring exactly ``flips`` bits from the code's.
 
         Only the tables that ``radius`` calls for are asked. The probes with up to
         ``radius // tables`` flips find every code within the radius.
         """
         own = (code.view(np.uint16) + self._bases)[: max(radius - flips * self.tables + 1, 0)]
         buckets = (own[:, None] ^ self._shells[flips]).ravel()
-        buckets = buckets.compress(self._sizes.take(buckets))
-        sizes = self._sizes.take(buckets)
+        found = np.zeros(self.size + 1, bool)
+        found[self._slots.take(buckets, axis=0).ravel().astype(np.intp)] = True
+        buckets = buckets.compress(self._overflows.take(buckets))
+        sizes = self._overflow.take(buckets)
         shifts = np.repeat(self._ends.take(buckets) - np.cumsum(sizes), sizes)
-        return self._rows.take(shifts + np.arange(len(shifts)))
+        found[self._rows.take(shifts + np.arange(len(shifts)))] = True
+        return found[:-1]
 
     def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The whole Hamming distance from the code to each of the rows."""
@@ -156,15 +170,16 @@ class _Shard:
         self, own_id: int, query: np.ndarray, code: np.ndarray, k: int, margin: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k``. The radius shrinks while the probes widen."""
-        seen = self._ids == own_id
+        unseen = self._ids != own_id
         ids, scores = self._ids[:0], np.empty(0)
         flips, radius = 0, self._bits
         while flips * self._index.tables <= radius:
-            earlier = seen.copy()
-            seen[self._index.probe(code, flips, radius)] = True
-            rows = np.flatnonzero(seen ^ earlier)
+            found = self._index.probe(code, flips, radius) & unseen
+            rows, unseen = np.flatnonzero(found), unseen ^ found
             rows = rows[self._index.distances(code, rows) <= radius]
-            products = (self._vectors.take(rows, axis=0) * query).sum(axis=1)
+            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+            if len(ids) == k:
+                rows, products = rows[products >= scores[-1]], products[products >= scores[-1]]
             ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, products), k)
             if len(ids) == k:
                 radius = self._radius(scores[-1] / np.linalg.norm(query), margin)

@@ -69,7 +69,7 @@ def test_probes_retrieve_every_code_within_the_radius(radius):
     for code in codes[:20]:
         probes = [index.probe(code, flips, radius) for flips in range(radius // index.tables + 1)]
         distances = np.bitwise_count(codes ^ code).sum(axis=1)
-        rows = np.unique(np.concatenate(probes))
+        rows = np.flatnonzero(np.any(probes, axis=0))
         assert set(np.flatnonzero(distances <= radius)) <= set(rows)
         assert (index.distances(code, rows) == distances[rows]).all()
         assert radius > 8 or len(rows) < 0.7 * len(codes)
