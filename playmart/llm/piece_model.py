@@ -17,15 +17,16 @@ from sentencepiece import sentencepiece_model_pb2 as schema
 # SentencePiece's stand-in for a space.
 SPACE_MARK = "▁"
 
-# The families of characters that are in no piece, and that share no piece with another.
-_UNKNOWN, _ALONE = 0, 1
+# Pairs of characters are looked up by a hash of so many bits. A collision only saves a cut.
+_PAIR_BITS = 20
 
 
 class PieceModel:
     """A unigram or BPE model. It is read once, where the job starts, and travels with the tasks.
 
-    Attributes:     merges: Whether it is a BPE model.     edges: The piece table: each ``piece``
-    and ``id`` with its ``score`` or its merge conditions.
+    Attributes:
+        merges: Whether it is a BPE model.
+        edges: The piece table: each ``piece`` and ``id``, with its ``score`` or merge conditions.
     """
 
     def __init__(self, path: str | Path):
@@ -49,7 +50,11 @@ class PieceModel:
         rows = [(piece, ids[piece], *own) for piece, own in values.items()]
         columns = {"piece": pa.string(), "id": pa.int32(), **columns}
         self.edges = pa.table(list(map(list, zip(*rows))), schema=pa.schema(columns))
-        self._families = _families(list(ids))
+        self._is_spanned = np.zeros(1 << _PAIR_BITS, bool)
+        for pair in {pair for piece in ids for pair in pairwise(piece)}:
+            self._is_spanned[_pair_hashes(_code_points("".join(pair)))] = True
+        # Without bytes to fall back on, a whole run of unknown characters is one unknown piece.
+        self._alphabet = None if trainer.byte_fallback else np.unique(_code_points("".join(ids)))
 
         def surface(piece) -> bytes:
             if piece.type == kinds.BYTE:
@@ -78,17 +83,18 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=self._stored_without_normalizer)
 
     def words(self, texts: Sequence[str]) -> pa.LargeListArray:
-        """Each text, normalised and cut at places that no piece can span.
+        """Each text, normalised and cut between any two characters that no piece has side by side.
 
-        A word is any space marks and then a run of characters of one family.
+        In usual models that is before each space, and around digits and punctuation.
         """
         normal = list(map(self._normalized, texts))
         joined = "".join(normal)
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        family = self._families.take(points, mode="clip")
+        points = _code_points(joined)
         starts = np.ones(len(points) + 1, bool)
-        starts[1:-1] = (family[1:] != family[:-1]) | (family[1:] == _ALONE)
-        starts[1:-1] &= (points[:-1] != ord(SPACE_MARK)) | (family[1:] == _UNKNOWN)
+        starts[1:-1] = ~self._is_spanned.take(_pair_hashes(points))
+        if self._alphabet is not None:
+            known = np.isin(points, self._alphabet)
+            starts[1:-1] &= known[1:] | known[:-1]
         text_starts = np.cumsum([0, *map(len, normal)])
         starts[text_starts] = True
         starts = np.flatnonzero(starts)
@@ -177,18 +183,10 @@ def _last_merge(piece: str, scores: dict[str, float]) -> tuple[str, str] | None:
     return None
 
 
-def _families(pieces: list[str]) -> np.ndarray:
-    """Each code point's family: characters that pieces bring together have the same."""
-    bodies = [piece.lstrip(SPACE_MARK) for piece in pieces]
-    if any(SPACE_MARK in body for body in bodies):
-        bodies = pieces
-    groups: list[set[str]] = []
-    for body in map(set, (body for body in bodies if len(body) > 1)):
-        if not any(body <= group for group in groups):
-            joined = body.union(*(group for group in groups if group & body))
-            groups = [group for group in groups if not group & body] + [joined]
-    known = set("".join(pieces))
-    families = np.full(ord(max(known)) + 2, _UNKNOWN, np.uint16)
-    for family, group in enumerate([known, *groups], start=_ALONE):
-        families[list(map(ord, group))] = family
-    return families
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _pair_hashes(points: np.ndarray) -> np.ndarray:
+    mixer = np.uint32(2654435761)
+    return ((points[:-1] * mixer + points[1:]) * mixer) >> (32 - _PAIR_BITS)

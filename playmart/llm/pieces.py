@@ -126,7 +126,8 @@ def _segment_lists(blocks: DataFrame, model: PieceModel) -> tuple[pa.Table, Data
         .selectExpr("word", "block", "first + place AS number")
     )
     is_common = f"number < {_COMMON_WORDS} AND length(word) <= {_COMMON_LENGTH}"
-    frequent = listed.where(F.col("block") == largest).where(is_common).repartition(cores, "word")
+    frequent = listed.where(F.col("block") == largest).where(is_common)
+    frequent = frequent.repartition(max(_COMMON_WORDS // _WORDS_PER_TASK, cores), "word")
     common = materialize(segment_words(frequent, model), "common-words")
 
     rare = listed.join(F.broadcast(common.select("word")), "word", "left_anti")
@@ -182,7 +183,7 @@ def _number_words(
 
 
 def _runs(model: PieceModel, batch: pa.RecordBatch, run_bytes: int) -> Iterator[tuple]:
-    """For each run, its documents' carried columns, their numbers of words, and all the words."""
+    """For each run, its documents' carried columns, their numbers of words, and the coded words."""
     done = 0
     for texts in in_lots(batch["text"], lambda text: len(text.as_buffer() or b"") + 1, run_bytes):
         part, done = batch.slice(done, len(texts)), done + len(texts)
@@ -190,19 +191,24 @@ def _runs(model: PieceModel, batch: pa.RecordBatch, run_bytes: int) -> Iterator[
         is_null = part["text"].is_null().to_numpy(zero_copy_only=False)
         sizes = pa.array(words.value_lengths().to_numpy(), pa.int32(), mask=is_null)
         # The copy lets go of the batch, whose buffer also holds the texts.
-        yield pa.concat_arrays([part["carried"]]), sizes, words.values.cast(pa.string())
+        yield pa.concat_arrays([part["carried"]]), sizes, words.values.dictionary_encode()
 
 
 def _block_rows(
     block: int, carried: Sequence[pa.Array], sizes: Sequence[pa.Array], words: Sequence[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
     """The rows of a block, in which frequent words get the small numbers."""
-    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    indices = coded.indices.to_numpy()
-    by_frequency = np.argsort(-np.bincount(indices), kind="stable")
-    listed, number_of = coded.dictionary.take(by_frequency), np.argsort(by_frequency).astype("<u4")
-    share = -(-len(listed) // len(words))
-    for run, own in enumerate(np.split(indices, np.cumsum(list(map(len, words)))[:-1])):
+    distinct = pa.concat_arrays([run.dictionary for run in words]).dictionary_encode()
+    ends = np.cumsum([len(run.dictionary) for run in words])
+    places = np.split(distinct.indices.to_numpy(), ends)
+    uses = np.zeros(len(distinct.dictionary), np.int64)
+    for own, run in zip(places, words):
+        uses[own] += np.bincount(run.indices.to_numpy())
+    by_frequency = np.argsort(-uses, kind="stable")
+    listed = distinct.dictionary.take(by_frequency).cast(pa.string())
+    number_of, share = np.argsort(by_frequency).astype("<u4"), -(-len(listed) // len(words))
+    for run in range(len(words)):
+        own = places[run].take(words[run].indices.to_numpy())
         yield pa.record_batch(
             {
                 "carried": _one_list(carried[run]),
@@ -236,6 +242,7 @@ def _one_list(values: pa.Array) -> pa.ListArray:
 def _spell_out(model: PieceModel, common: pa.Table, block: pa.Table, answers: pa.Table) -> pa.Table:
     """Replace the word numbers of a block's documents by the words' ids, and decode those."""
     ids_of, parts = _ids_by_number(model, common, block, answers), []
+    pa.default_memory_pool().release_unused()
     for carried, sizes, packed in zip(block["carried"], block["sizes"], block["numbers"]):
         ends = np.append(0, np.cumsum(sizes.values.fill_null(0).to_numpy()))
         words = ids_of.take(_decompressed(packed.as_buffer(), ends[-1]))

@@ -69,6 +69,16 @@ def test_odd_texts_encode_like_the_library_and_decode_again(spark, model_file):
         assert row.round_trip and row.decoded == row.text and row.block == row.row == "theirs"
 
 
+def test_a_model_without_bytes_gives_one_unknown_piece_for_a_run(spark, model_file, tmp_path):
+    proto = ModelProto.FromString(model_file.read_bytes())
+    proto.trainer_spec.byte_fallback, proto.normalizer_spec.remove_extra_whitespaces = False, True
+    del proto.pieces[3:259]
+    (tmp_path / "plain.model").write_bytes(proto.SerializeToString())
+    model, texts = PieceModel(tmp_path / "plain.model"), [" one  \n\n\t two\n", "plain words"]
+    encoded = rows_of(encode(corpus(spark, enumerate(texts)), model))
+    assert encoded == [(n, model.processor.encode(text), n == 1) for n, text in enumerate(texts)]
+
+
 def test_foreign_ids_decode_to_null_and_no_documents_give_no_rows(spark):
     model = PieceModel(queries.tokenizer_file(queries.PIECE_MODEL))
     lists = [None, [None], [-1], [32_000], [], [1, 272, 2], [0, 272], [3 + 0xE2, 272], [28705, 272]]
