@@ -21,7 +21,7 @@ from playmart.sources.dataset import Dataset
 from playmart.sources.mapping import EVENT_KEYS, read_mapping
 from playmart.sources.records import with_fields
 from playmart.storage.table import Table
-from tests.support import rows_of, write_dataset, write_files
+from tests.support import rows_of, shared_data, write_dataset, write_files
 
 LOG = "2025/03/2025-03-21-events.json"
 
@@ -93,6 +93,20 @@ def test_the_next_days_load_of_the_same_folder_opens_only_the_new_logs(warehouse
     assert staging.load_logs(warehouse, logs, load_id="thursday").rows == 2
 
 
+def test_a_second_delivery_adds_its_new_files_but_not_the_one_that_comes_again(spark, warehouse):
+    first, late = (
+        spark.read.parquet(f"{shared_data('sf0.001')}/{name}.parquet")
+        for name in ("log_lines", "late_log_lines")
+    )
+    folder = archive.restore_logs(first)
+    staging.load_logs(warehouse, folder.uri, load_id="first")
+    staging.load_logs(warehouse, archive.restore_logs(late, folder).uri, load_id="late")
+    once_each = first.union(late).distinct().where(r"line RLIKE '\\S'")
+    assert once_each.count() < first.union(late).where(r"line RLIKE '\\S'").count()
+    staged = warehouse[STAGING_EVENTS].read_with_quarantine()
+    assert rows_of(staged, "file_path") == rows_of(once_each, "file_path")
+
+
 def test_the_executors_list_every_folder_of_a_catalog(spark, warehouse, tmp_path):
     places = ["top", "odd/place", "A/A/A/deep/er/x", *(f"A/{n}/B/x" for n in range(300))]
     files = {f"{place}.json": song_file(place) for place in [*places, "_hidden/x", "A/.x"]}

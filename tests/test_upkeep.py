@@ -204,11 +204,12 @@ def test_an_erasure_fails_until_the_files_of_earlier_runs_are_gone(spark, wareho
     events = events_frame(spark, [event(), event(page="CloseAccount"), event(userid="2")])
     import_staged(warehouse, events, songs_frame(spark, [song()]), "monday")
     incremental.update_star(warehouse, "monday")
+    export_plays(warehouse, *(warehouse[t].read() for t in (SONGPLAYS, USERS, SONGS, ARTISTS)))
     for _ in range(2):
         with pytest.raises(SystemExit) as stop:
             main(["erase", warehouse.location], spark)
         pending = stop.value.code.splitlines()[1:]
-        assert len(pending) == 3 and set(pending) <= set(warehouse.unused_folders())
+        assert len(pending) == 4 and set(pending) <= set(warehouse.unused_folders())
     for folder in warehouse.unused_folders():
         shutil.rmtree(plain_path(folder))
     main(["erase", warehouse.location], spark)
