@@ -257,6 +257,7 @@ class Table:
         rows = self._scan(head, [part for part in head.parts if part.is_in(places)])
         draft = self._draft(change(rows.where("_current")), layout or self.spec)
         self.publish(draft, replacing=places)
+        self._given = layout or self._given
 
     def draft(self, rows: DataFrame) -> Draft:
         """Check each row against the constraints and write it aside, without changing the table."""

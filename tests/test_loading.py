@@ -148,6 +148,13 @@ def test_a_loaded_star_takes_a_layout_and_keeps_it_and_its_ids(spark, warehouse,
     assert [later[spec].spec.slices for spec in STAR_TABLES] == [4, 4, 0, 0, 0]
 
 
+def test_a_star_can_be_sliced_anew(warehouse, star):
+    for slices in (2, 3):
+        load_star(warehouse, star, tables=[SONGPLAYS, USERS], layout=KeyLayout(slices))
+    assert warehouse[SONGPLAYS].spec.slices == 3
+    assert rows_of(listening_by_user(warehouse), "level", "pairs") == [("free", 8), ("paid", 8)]
+
+
 def test_a_read_of_a_key_range_skips_the_other_files(spark, warehouse, settings):
     settings(MANY_FILES)
     star = Star.over(spark, shared_data("sf0.01"))
