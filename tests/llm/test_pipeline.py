@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import wait
 
 import pytest
 
 import corpus_pipeline
 from playmart.llm.queries import read_table
+from playmart.session import running
 from playmart.storage.scratch import materialize
 from tests.llm import test_exact_dedup, test_simhash
 from tests.llm.corpus import corpus, with_clashes
@@ -45,6 +47,16 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark):
     assert all(row.round_trip and row.n_pieces for row in kept[4])
 
 
+def test_the_result_survives_the_loss_of_shuffle_output(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder, environment = shared_data("sf0.001"), spark._jvm.org.apache.spark.SparkEnv.get()
+    with running(spark, [lambda: corpus_pipeline.run(spark, folder)]) as (disturbed,):
+        for _ in range(3):
+            wait([disturbed], timeout=2.5)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(disturbed.result()) == rows_of(corpus_pipeline.run(spark, folder))
+
+
 @pytest.mark.parametrize(
     "rows, expected",
     [([], []), ([(None, "a text", None, None, None)] * 2, [(None, 2, True)])],
