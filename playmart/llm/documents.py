@@ -23,6 +23,8 @@ def select_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFra
     Rows with the same key are one document. They merge before the shuffle, which is the only one
     that the texts go through.
     """
+    # Left to the join, this cast would shuffle the texts a second time.
+    key = key.cast(chosen.schema["document"].dataType)
     rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
     distinct = rows.groupBy("document").agg(F.first("row").alias("row"))
     return distinct.join(chosen.select("document"), "document").select("row.*")

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import queries
+from playmart.llm.documents import document_key, select_documents
 from playmart.llm.exact_dedup import content_chunks, drop_duplicates, duplicate_groups
+from playmart.storage.scratch import materialize
 from tests.llm.corpus import DATA, ODD_TEXTS, corpus, prose, shared_texts
 from tests.support import final_plan, rows_of, shared_data
 
@@ -66,5 +68,12 @@ def test_one_row_stays_of_repeated_rows_and_of_rows_with_null_or_shared_ids(spar
     assert rows_of(kept, "doc_id", "text") == [(None, "b"), (None, "c"), (1, "a"), *rows[-2:]]
 
 
+def test_dropping_rows_shuffles_their_texts_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, key = materialize(corpus(spark, [(1, "a")]), "docs"), document_key("text")
+    chosen = materialize(docs.select(key.alias("document")), "keys")
+    assert final_plan(select_documents(docs, key, chosen)).count("Exchange") == 2
+
+
 def test_no_documents_give_no_groups(spark):
     assert drop_duplicates(corpus(spark, [])).count() == 0
