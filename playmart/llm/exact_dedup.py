@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playmart.llm.columns import WHITE_SPACE, let
 from playmart.llm.documents import document_key, select_documents
 from playmart.operators.joins import join_on
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import LoopState, materialize
 
 # A stretch is 25 to 256 bytes that end at an anchor: one byte value in sixteen, in any script.
 _ANCHORS = "".join(f"\\x{high:x}4" for high in range(16))
@@ -68,7 +68,10 @@ def duplicate_groups(docs: DataFrame, stretches: int = 32, hash_bits: int = 64)
     Columns: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` of the text without
     white space, the number of its ``chunks``, and the ``document`` key.
     """
-    recipes = _recipes(_chunked(docs, stretches, hash_bits), hash_bits)
+    # Saving the recipes removes the chunks, which are nearly as large as the corpus.
+    state, rows = LoopState("recipes"), F.count("*")
+    chunked, _ = state.save(_chunked(docs, stretches, hash_bits), rows=rows)
+    recipes, _ = state.save(_recipes(chunked, hash_bits), rows=rows)
     precedence = F.struct((-F.col("length")).alias("shortness"), "document", "row")
     groups = recipes.groupBy("recipe").agg(
         F.min(precedence).alias("keeper"), F.count("*").alias("group_size")
@@ -94,7 +97,7 @@ def _chunk_hash(chunk: Column, bits: int) -> Column:
 
 
 def _chunked(docs: DataFrame, stretches: int, hash_bits: int) -> DataFrame:
-    """The chunks of each row, written down so that their hashes can be read without them."""
+    """The chunks of each ``row`` and their hashes, which once stored can be read without them."""
     text = F.coalesce("text", F.lit(""))
     squeezed = docs.select(
         document_key("text").alias("document"),
@@ -108,8 +111,7 @@ def _chunked(docs: DataFrame, stretches: int, hash_bits: int) -> DataFrame:
         content_chunks(F.col("squeezed"), stretches).alias("chunks"),
     )
     hashes = F.transform("chunks", lambda chunk: _chunk_hash(chunk, hash_bits))
-    numbered = chunked.withColumns({"hashes": hashes, "row": F.monotonically_increasing_id()})
-    return materialize(numbered, "chunks")
+    return chunked.withColumns({"hashes": hashes, "row": F.monotonically_increasing_id()})
 
 
 def _recipes(chunked: DataFrame, hash_bits: int) -> DataFrame:
