@@ -148,9 +148,13 @@ def test_a_loaded_star_takes_a_layout_and_keeps_it_and_its_ids(spark, warehouse,
     assert [later[spec].spec.slices for spec in STAR_TABLES] == [4, 4, 0, 0, 0]
 
 
-def test_a_star_can_be_sliced_anew(warehouse, star):
+def test_a_star_can_be_sliced_anew_and_verified(spark, warehouse, star, capsys):
+    with pytest.raises(SystemExit, match="not laid out by key"):
+        main(["verify", warehouse.location], spark)
     for slices in (2, 3):
         load_star(warehouse, star, tables=[SONGPLAYS, USERS], layout=KeyLayout(slices))
+    main(["verify", warehouse.location], spark)
+    assert "|users|4|1|1|0|0|2|0|" in capsys.readouterr().out.replace(" ", "")
     assert warehouse[SONGPLAYS].spec.slices == 3
     assert rows_of(listening_by_user(warehouse), "level", "pairs") == [("free", 8), ("paid", 8)]
 

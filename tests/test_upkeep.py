@@ -16,7 +16,7 @@ from playmart.plans.erasure import erase_closed
 from playmart.plans.export import export_plays
 from playmart.plans.history import LEVEL_HISTORY, LEVEL_SIGHTINGS, update_level_history
 from playmart.plans.incremental import CURRENT_SONGS, CURRENT_USERS, DAILY_PLAYS
-from playmart.plans.loading import load_star
+from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.mending import mend_facts
 from playmart.plans.staging import import_staged, stage
 from playmart.plans.withdrawal import withdraw_days
@@ -36,6 +36,8 @@ from tests.support import (
 
 DAY = 86_400
 
+in_both_layouts = pytest.mark.parametrize("layout", [None, KeyLayout(3)], ids=["months", "slices"])
+
 
 def test_replayed_and_backfilled_facts_leave_stored_ones_alone(spark, warehouse):
     events = events_frame(spark, [event(), event(userid=None), event(song="Beta")])
@@ -217,13 +219,14 @@ def test_an_erasure_fails_until_the_files_of_earlier_runs_are_gone(spark, wareho
     assert accounts_on_disk(warehouse) == {"2"}
 
 
-def test_a_withdrawal_spares_what_other_days_give_and_finishes_after_a_stop(spark, warehouse):
+@in_both_layouts
+def test_a_withdrawal_spares_what_other_days_give_and_survives_a_stop(spark, warehouse, layout):
     faulty = date(2025, 1, 9)
     only_then = [event(ts=at(5), level="paid"), event(ts=at(6), level=None)]
     rows = [event(), event(level=None)]
     rows += [row | {"log_date": faulty} for row in rows + only_then]
     import_staged(warehouse, events_frame(spark, rows), songs_frame(spark, [song()]))
-    load_star(warehouse)
+    load_star(warehouse, layout=layout)
     survivor = rows_of(warehouse[SONGPLAYS].read().where("level = 'free'"))
     with failing_commit(USERS):
         withdraw_days(warehouse, faulty, faulty)
@@ -250,7 +253,8 @@ def test_a_withdrawn_file_comes_back_only_once_it_is_changed(spark, warehouse, t
     assert staged_after("third", "corrected") == [("corrected",)]
 
 
-def test_mending_loads_each_fact_once_and_leaves_the_rest_unchanged(spark, warehouse):
+@in_both_layouts
+def test_mending_loads_each_fact_once_and_leaves_the_rest_unchanged(spark, warehouse, layout):
     rows = [
         *(event(), event(ts=at(60), level="paid"), event(level=None)),
         *(event(userid=None, level=level, ts=at(30)) for level in (None, "free")),
@@ -259,7 +263,7 @@ def test_mending_loads_each_fact_once_and_leaves_the_rest_unchanged(spark, wareh
         *(event(userid=user, sessionid="shared", ts=at(99)) for user in ("2", "3", None)),
     ]
     import_staged(warehouse, events_frame(spark, rows), songs_frame(spark, [song()]))
-    load_star(warehouse, tables=[SONGPLAYS])
+    load_star(warehouse, tables=[SONGPLAYS], layout=layout)
     facts = warehouse[SONGPLAYS]
     stored, quarantined = rows_of(facts.read()), rows_of(facts.quarantine())
     with failing_commit(SONGPLAYS):
