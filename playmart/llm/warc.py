@@ -6,16 +6,24 @@ import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.columns import in_lots, let
+from playmart.sources.landing import arrow_location
+from playmart.storage.files import Folder
 
 _CRLF = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _BYTES_AT_ONCE = 1 << 24
+_SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
 
 # The digits that `conv` uses in base 32, and those of RFC 4648.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -100,32 +108,85 @@ def header(headers: Column, name: str) -> Column:
     return F.get(named, 0)["value"]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, skip_damage: bool = False) -> DataFrame:
     """Each ``record`` of the plain or gzipped WARC files under a path, with its ``file``.
 
-    A task holds one file at a time, as stored. Bytes between records are skipped.
+    Files named ``*.gz`` are streamed and may have any size. Of the others a task holds one at a
+    time, because a split could fall inside a record. Bytes between records are skipped. A ``*.gz``
+    file that breaks off fails the job, or under ``skip_damage`` gives what precedes the break.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(_split_files, "file string, record binary")
+
+    def files(kind: str, **options) -> DataFrame:
+        return spark.read.load(path, kind, recursiveFileLookup=True, **options)
+
+    is_packed = F.col("_metadata.file_name").endswith(".gz")
+    streamed = files("text", lineSep=_BLANK_LINE.decode(), ignoreCorruptFiles=skip_damage)
+    ended = F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE))
+    stretches = streamed.where(is_packed).select("_metadata.file_path", ended.alias("content"))
+    whole = files("binaryFile").where(~is_packed).select("_metadata.file_path", "content")
+    return stretches.union(whole).mapInArrow(_split_files, "file string, record binary")
 
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the ``record`` column to a new folder, as one WARC file for each partition."""
-    unended = F.expr(f"substring(record, 1, length(record) - {len(_BLANK_LINE)})")
-    lines = records.select(unended.cast("string"))
-    lines.write.text(path, compression=compression, lineSep=_BLANK_LINE.decode())
+    """Write the ``record`` values that are not null to a new folder, a file for each partition.
+
+    Under ``gzip`` each record is a member of its own, as the standard recommends, so that an index
+    can point at it; ``none`` writes plain files. A file appears whole, so a task can safely run
+    twice, and ``_SUCCESS`` appears after the last one.
+    """
+    if compression not in _SUFFIXES:
+        raise ValueError(f"the compression must be one of {sorted(_SUFFIXES)}, not {compression}")
+    folder = Folder(records.sparkSession, path)
+    if folder.exists(""):
+        raise FileExistsError(folder.uri)
+    folder.make_folder("")
+    write = partial(_write_file, *arrow_location(folder), compression)
+    present = records.select("record").where("record IS NOT NULL")
+    present.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+    folder.write_text("_SUCCESS", "")
+
+
+def _write_file(
+    file_system: FileSystem, root: str, compression: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    records = (record.as_py() for batch in batches for record in batch["record"])
+    if (first := next(records, None)) is not None:
+        task = TaskContext.get()
+        pending = f"{root}/_pending-{task.taskAttemptId()}"
+        pack = partial(gzip.compress, compresslevel=6, mtime=0) if compression == "gzip" else bytes
+        with file_system.open_output_stream(pending, buffer_size=1 << 20) as stream:
+            stream.writelines(map(pack, chain([first], records)))
+        file_system.move(pending, f"{root}/part-{task.partitionId():05}{_SUFFIXES[compression]}")
+    yield from ()
+
+
+class _Joined(io.RawIOBase):
+    """Stretches of bytes, read as one stream."""
+
+    def __init__(self, stretches: Iterable[bytes]):
+        self._stretches = filter(None, stretches)
+        self._rest = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._stretches, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
 
 
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for records in in_lots(_records(content.as_py()), len, _BYTES_AT_ONCE):
-                yield pa.record_batch({"file": pa.repeat(path, len(records)), "record": records})
+    rows = (row for batch in batches for row in zip(batch["file_path"], batch["content"]))
+    for path, stretches in groupby(rows, itemgetter(0)):
+        stream = io.BufferedReader(_Joined(content.as_py() for _, content in stretches))
+        for records in in_lots(_records(stream), len, _BYTES_AT_ONCE):
+            yield pa.record_batch({"file": pa.repeat(path, len(records)), "record": records})
 
 
-def _records(content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+def _records(stream: io.BufferedReader) -> Iterator[bytes]:
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.open(stream)
     while line := stream.readline():
         if line.startswith(b"WARC/"):

@@ -6,7 +6,9 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import uuid
+import zlib
 
 import pytest
 
@@ -128,3 +130,41 @@ def test_archives_are_read_and_written_byte_for_byte(spark, tmp_path, compressio
     both = read.select("record").union(derive_records(read).select("record"))
     write_records(both, str(tmp_path / "out"), compression)
     assert rows_of(read_records(spark, str(tmp_path / "out")), "record") == rows_of(both)
+
+
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records, folder = [record(b"%d" % n) for n in range(3)], tmp_path / "out"
+    rows = small_frame(spark, zip([*records, None]), "record binary").coalesce(1)
+    write_records(rows, str(folder))
+    packed, members = (folder / "part-00000.warc.gz").read_bytes(), []
+    while packed:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(unpacker.decompress(packed))
+        packed = unpacker.unused_data
+    assert members == records and (folder / "_SUCCESS").exists()
+    with pytest.raises(FileExistsError):
+        write_records(rows, str(folder))
+    write_records(rows.limit(0), str(tmp_path / "none"))
+    assert read_records(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_packed_archives_are_streamed_whatever_their_blocks_hold(spark, settings, tmp_path):
+    settings(
+        {
+            "spark.sql.sources.binaryFile.maxLength": "1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+        }
+    )
+    chance, parts = random.Random(0), [b"\r", b"\n", b"\r\n", b"\xff", b"WARC/1.0"]
+    records = [record(b"".join(chance.choices(parts, k=n**4)), str(n)) for n in range(20)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    assert rows_of(read_records(spark, str(tmp_path)), "record") == sorted(zip(records))
+
+
+def test_an_archive_that_breaks_off_fails_unless_damage_is_skipped(spark, tmp_path):
+    records = [record(random.Random(n).randbytes(200_000), str(n)) for n in range(4)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records))[:-1000])
+    with pytest.raises(Exception, match="a.warc.gz"):
+        read_records(spark, str(tmp_path)).collect()
+    saved = rows_of(read_records(spark, str(tmp_path), skip_damage=True), "record")
+    assert saved[:3] == list(zip(records[:3]))
