@@ -18,7 +18,12 @@ def document_key(*content: str) -> Column:
 
 
 def select_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``document`` key that ``chosen`` lists.
+    """One row of ``docs``, with all its columns, for each ``document`` key in ``chosen``."""
+    return with_rows(docs, key, chosen.select("document")).select("row.*")
+
+
+def with_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """Add to each ``document`` key in ``chosen`` its ``row`` of ``docs``, as a struct.
 
     Rows with the same key are one document. They merge before the shuffle, which is the only one
     that the texts go through.
@@ -27,4 +32,4 @@ def select_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFra
     key = key.cast(chosen.schema["document"].dataType)
     rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
     distinct = rows.groupBy("document").agg(F.first("row").alias("row"))
-    return distinct.join(chosen.select("document"), "document").select("row.*")
+    return distinct.join(chosen, "document")

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.columns import WHITE_SPACE
-from playmart.llm.documents import document_key, select_documents
+from playmart.llm.columns import WHITE_SPACE, let
+from playmart.llm.documents import document_key, select_documents, with_rows
 from playmart.operators.joins import join_on, never_broadcast
 from playmart.operators.ordering import with_row_index, with_running_total
 from playmart.storage.scratch import materialize, measure
@@ -118,6 +118,36 @@ def mix_documents(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRule
     return select_documents(docs, document_key("text", "source"), chosen)
 
 
+def mix_blocks(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
+    """The mix as text, a row for each block of ``plan_mix``. Train in the order of ``slot``.
+
+    A block has a ``source``, its number of ``words``, and in ``parts`` the ``doc_id`` and ``text``
+    of each piece of a document in it. White space within a piece stays as it was. A document is
+    cut where it lies, so a long one moves once and not once for each of its blocks.
+    """
+    cut = F.struct("slot", "offset", "first_word", "words")
+    pieces = plan_mix(docs, weights, rules).pieces
+    cuts = never_broadcast(pieces.groupBy("document").agg(F.collect_list(cut).alias("cuts")))
+    rows = with_rows(docs.select("doc_id", "text", "source"), document_key("text", "source"), cuts)
+
+    def with_texts(words: Column) -> Column:
+        def with_text(piece: Column) -> Column:
+            text = F.array_join(F.slice(words, piece["first_word"] + 1, piece["words"]), "")
+            return piece.withField("text", F.regexp_replace(text, f"^[{WHITE_SPACE}]+", ""))
+
+        return F.transform("cuts", with_text)
+
+    spaced_word = F.lit(rf"\G[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+")
+    spelled = let(F.regexp_extract_all("row.text", spaced_word, 0), with_texts)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+    return (
+        rows.select("row.doc_id", "row.source", F.inline_outer(spelled))
+        .groupBy("slot", "source")
+        .agg(F.sum("words").alias("words"), parts.alias("parts"))
+        .withColumn("parts", F.transform("parts", lambda part: part.dropFields("offset")))
+    )
+
+
 def van_der_corput(index: Column, bits: int) -> Column:
     """The point of an index below ``2 ** bits``, in units of ``2 ** -bits``: its bits reversed."""
     digits = (F.getbit(index, F.lit(bit)).cast("bigint") for bit in range(bits))

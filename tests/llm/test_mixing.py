@@ -9,7 +9,7 @@ from itertools import accumulate, cycle
 import pytest
 
 from playmart.llm import queries
-from playmart.llm.mixing import MixRules, cycled_weights, mix_documents, plan_mix
+from playmart.llm.mixing import MixRules, cycled_weights, mix_blocks, mix_documents, plan_mix
 from playmart.session import small_frame
 from tests.llm.corpus import DATA, ODD_TEXTS, corpus, prose, shared_rows
 from tests.support import final_plan, rows_of, shared_data
@@ -86,6 +86,23 @@ def test_blocks_are_equal_every_prefix_follows_the_weights_and_reruns_agree(spar
     assert sorted(mixed(spark, ROWS[::-1]).pieces.collect(), key=lambda piece: piece[:2]) == pieces
 
 
+@pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
+def test_each_block_holds_the_words_that_the_plan_gives_it(spark, rows):
+    rows = rows and [*rows, (402, "\n two\n\nlines" + " " * 200_000, "A")]
+    docs, rules = corpus(spark, rows + rows[:50], ", source string"), MixRules(block_words=16)
+    texts, planned = {doc_id: text for doc_id, text, _ in rows}, defaultdict(list)
+    for piece in sorted(mixed(spark, rows, rules).pieces.collect(), key=lambda piece: piece[:2]):
+        words = texts[piece.document.doc_id].encode().split()[piece.first_word :][: piece.words]
+        planned[piece.slot, piece.origin.source].append((piece.document.doc_id, words))
+    result = mix_blocks(docs, cycled_weights(docs, (5, 2, 1)), rules)
+    for block in result.collect():
+        found = [(part.doc_id, part.text.encode().split()) for part in block.parts]
+        assert found == planned.pop((block.slot, block.source))
+        assert block.words == sum(len(words) for _, words in found)
+        assert all(part.text in texts[part.doc_id] for part in block.parts)
+    assert not planned and "Python" not in final_plan(result)
+
+
 def test_whole_documents_are_repeated_or_dropped(spark):
     rows = [(n, prose(n, 10), source) for n, source in enumerate("a" * 10 + "b" * 40 + "c" * 10)]
     docs = corpus(spark, rows, ", source string")
