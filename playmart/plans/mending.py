@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import moment
@@ -15,8 +15,9 @@ from playmart.operators.joins import join_on
 from playmart.operators.rows import having, project, union_all
 from playmart.plans.history import level_periods, level_sightings
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS
-from playmart.storage.merging import stored_during, time_spans
+from playmart.storage.merging import append_new, stored_during, time_spans
 from playmart.storage.scratch import materialize
+from playmart.storage.table import Table
 from playmart.storage.warehouse import Warehouse
 
 _FACT = [column for column in SONGPLAYS.columns if column != SONGPLAYS.identity]
@@ -58,6 +59,37 @@ def mend_facts(warehouse: Warehouse, events: DataFrame | None = None) -> DataFra
     return count_by(judged, [*_FACT, "outcome"], "entries")
 
 
+def undo_mending(facts: Table, lost: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The ``lost`` candidates, with the stored facts that were mended from those in quarantine.
+
+    A fact among the ``remaining`` candidates does not count as mended. Where a fact that is to go
+    stood for a remaining entry too, that entry is put back in quarantine for the next mending.
+    """
+    entries = _entries(lost)
+    stored = SONGPLAYS.accepted(stored_during(facts, time_spans(entries, "start_time")))
+    near = join_on(stored, entries.select("start_time").distinct(), ["start_time"], "left_semi")
+    completed = join_on(_with_possible_entries(near), entries, ["entry"], "left_semi")
+    mended = join_on(completed.select(*_FACT), remaining, _FACT, "left_anti")
+    doomed = materialize(lost.unionByName(mended).distinct(), "withdrawn-facts")
+    stood_for = _with_possible_entries(SONGPLAYS.accepted(doomed))
+    append_new(facts, join_on(_entries(remaining), stood_for, ["entry"], "left_semi"))
+    return doomed
+
+
+def _entries(candidates: DataFrame) -> DataFrame:
+    return candidates.where(SONGPLAYS.is_rejected()).withColumn("entry", F.struct(*_FACT))
+
+
+def _with_possible_entries(facts: DataFrame) -> DataFrame:
+    """Each fact with every ``entry`` that it can have been mended from."""
+
+    def without(*unknown: str) -> Column:
+        return F.struct(*(F.expr(f"string(NULL) AS {c}") if c in unknown else c for c in _FACT))
+
+    entries = F.array(without("user_id"), without("level"), without("user_id", "level"))
+    return facts.select(*_FACT, F.explode(entries).alias("entry"))
+
+
 def _with_session_users(entries: DataFrame, events: DataFrame) -> DataFrame:
     key = ["session_id", "start_time"]
     asked = having(entries.where("user_id IS NULL"), *key).select(*key).distinct()

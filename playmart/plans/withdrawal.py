@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_on
+from playmart.plans.mending import undo_mending
 from playmart.plans.staging import record_loaded_files
 from playmart.plans.star import Staged, Star, StarRules
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
@@ -32,7 +33,7 @@ def withdraw_days(
     A row that a remaining event gives too is spared, and facts keep their ids. ``rules`` must be
     those that the star was loaded with. Staging changes last, so a run that stopped is finished by
     running it again. The days' files stay on record, and are loaded again only if they change.
-    Facts that were mended from the days' quarantined rows are not traced back, and stay.
+    Facts that were mended from the days' quarantined rows go too.
 
     Returns, per table, the stored rows before, removed, after and spared, and those in quarantine.
     """
@@ -48,10 +49,11 @@ def withdraw_days(
         table = warehouse[spec]
         related = join_on(others, withdrawn.select(shared).distinct(), [shared], "left_semi")
         given = Star(Staged(withdrawn, songs), rules).candidates(spec)
-        still = Star(Staged(related, songs), rules).candidates(spec)
+        still = materialize(Star(Staged(related, songs), rules).candidates(spec), "remaining")
         judged = join_on(given, still.withColumn("spared", F.lit(True)), given.columns, "left")
         judged, before = materialize(judged, "withdrawn"), table.read().count()
-        delete_matching(table, judged.where("spared IS NULL").drop("spared"))
+        lost = judged.where("spared IS NULL").drop("spared")
+        delete_matching(table, undo_mending(table, lost, still) if spec is SONGPLAYS else lost)
         after = table.read().count()
         spared = join_on(table.read(), judged.where("spared"), given.columns, "left_semi").count()
         quarantined = table.quarantine().select(*given.columns).distinct().count()

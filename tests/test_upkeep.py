@@ -279,3 +279,22 @@ def test_mending_loads_each_fact_once_and_leaves_the_rest_unchanged(spark, wareh
     assert set(stored) < set(rows_of(facts.read()))
     assert len(set(rows_of(facts.read(), "songplay_id"))) == facts.read().count() == len(stored) + 2
     assert rows_of(facts.quarantine()) == [row for row in quarantined if row[1] > at(60)]
+
+
+@in_both_layouts
+def test_a_withdrawal_takes_back_what_was_mended_from_its_days(spark, warehouse, layout):
+    faulty = date(2025, 1, 9)
+    rows = [event(), event(ts=at(2), level=None), event(ts=at(3), level=None), event(ts=at(9))]
+    then = [event(level=None), event(ts=at(1), userid=None), rows[1], event(ts=at(3))]
+    rows += [row | {"log_date": faulty} for row in then]
+    import_staged(warehouse, events_frame(spark, rows), songs_frame(spark, [song()]))
+    load_star(warehouse, layout=layout)
+    mend_facts(warehouse)
+    facts = warehouse[SONGPLAYS]
+    mended = rows_of(facts.read())
+    assert len(mended) == 5 and facts.quarantine().isEmpty()
+    with failing_commit(SONGPLAYS, after=True):
+        withdraw_days(warehouse, faulty, faulty)
+    withdraw_days(warehouse, faulty, faulty)
+    assert rows_of(facts.read()) == [row for row in mended if row[1] not in (at(1), at(3))]
+    assert rows_of(facts.quarantine(), "start_time", "level") == [(at(3), None)]
