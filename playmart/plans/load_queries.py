@@ -9,6 +9,7 @@ from __future__ import annotations
 from importlib.resources import as_file, files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.plans import staging
 from playmart.plans.incremental import update_star
@@ -88,6 +89,23 @@ def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(added, "table_name").join(stored_rows("rows_after"), "table_name")
 
 
+def stage_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file, what a second delivery into the same folders adds to the staged events."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    table, logs = warehouse[STAGING_EVENTS], restore_logs(data.log_lines)
+    staging.load_logs(warehouse, logs.uri, load_id="first")
+    before, version = table.read_with_quarantine(), table.version()
+    staging.load_logs(warehouse, restore_logs(data.late_log_lines, logs).uri, load_id="late")
+    added = table.read_since(version)
+    rows = before.withColumn("late", F.lit(False)).union(added.withColumn("late", F.lit(True)))
+    return rows.groupBy("file_path").agg(
+        F.expr("count_if(NOT late AND reason IS NULL) AS rows_before"),
+        F.expr("count_if(late AND reason IS NULL) AS rows_added"),
+        F.expr("count_if(late AND reason IS NOT NULL) AS bad_records"),
+        F.expr("count_if(reason IS NULL) AS rows_after"),
+    )
+
+
 def map_jsonpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records as page views, through a mapping file whose paths fill columns by position."""
     with as_file(files("playmart.sources") / "mappings" / "page_views.json") as path:

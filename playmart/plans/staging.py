@@ -14,13 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import join_on
 from playmart.operators.rows import having
 from playmart.schemas import LOADED_FILES, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import in_parallel, small_frame
 from playmart.sources import landing
 from playmart.sources.mapping import EVENT_KEYS, SONG_KEYS, KeyMapping
 from playmart.sources.records import parse_events, parse_songs
-from playmart.storage.merging import gather, merge_recent_parts
+from playmart.storage.merging import gather, merge_recent_parts, touched_folders
 from playmart.storage.scratch import materialize
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch, Draft, Table
@@ -50,10 +51,17 @@ def load_logs(
     strict: bool = False,
     load_id: str | None = None,
 ) -> Draft | None:
-    """Append every log file below the folder to ``staging_events``."""
+    """Append every log file below the folder to ``staging_events``.
+
+    Under a ``load_id``, a file that comes again with another size, as one still being written
+    does, adds only the records that are not staged from it already.
+    """
+    spark, table = warehouse.spark, warehouse[STAGING_EVENTS]
     loaded = record_loaded_files(warehouse, STAGING_EVENTS) if load_id else None
-    records = parse_events(landing.read_log_lines(warehouse.spark, folder, loaded), keys)
-    return _load(warehouse[STAGING_EVENTS], records, strict, load_id)
+    records = parse_events(landing.read_log_lines(spark, folder, loaded), keys)
+    if load_id and table.folders():
+        records = _not_yet_staged(table, records, landing.changed_log_files(spark, folder, loaded))
+    return _load(table, records, strict, load_id)
 
 
 def load_songs(
@@ -190,6 +198,15 @@ def _load(table: Table, records: DataFrame, strict: bool, load_id: str | None) -
     return draft
 
 
+def _not_yet_staged(table: Table, records: DataFrame, changed: DataFrame) -> DataFrame:
+    """The records, less one for each row that an earlier delivery of their file has left."""
+    if changed.isEmpty():
+        return records
+    stored = table.read_with_quarantine(touched_folders(table, records))
+    again = join_on(stored.withColumnRenamed("delivery", "earlier"), changed, ["earlier"])
+    return gather(table, records.exceptAll(again.select(*records.columns)))
+
+
 def _decided_folders(table: Table) -> dict[str, _FolderOutcome]:
     recorded = table.notes().get(_DECIDED_FOLDERS, {})
     return {prefix: _FolderOutcome(*outcome) for prefix, outcome in recorded.items()}

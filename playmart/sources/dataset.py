@@ -15,12 +15,13 @@ TABLE_COLUMNS: Mapping[str, Mapping[str, str]] = {
     "staging_events": STAGING_EVENTS.columns,
     "staging_songs": STAGING_SONGS.columns,
     "log_lines": {"file_path": "string", "line_no": "bigint", "line": "string"},
+    "late_log_lines": {"file_path": "string", "line_no": "bigint", "line": "string"},
     "song_files": {"file_path": "string", "body": "string"},
 }
 
 
 class Dataset:
-    """Up to four tables, each a file or folder named ``<table>.parquet``, opened on first use."""
+    """Up to five tables, each a file or folder named ``<table>.parquet``, opened on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -41,6 +42,11 @@ class Dataset:
         """An archive of log files that are not loaded yet, one row per line."""
         return self._read("log_lines")
 
+    @cached_property
+    def late_log_lines(self) -> DataFrame:
+        """An archive of log files that land in the same folders after those of ``log_lines``."""
+        return self._read("late_log_lines")
+
     @cached_property
     def song_files(self) -> DataFrame:
         """An archive of song files that are not loaded yet, one row per file."""

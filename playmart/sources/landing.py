@@ -44,13 +44,18 @@ def read_log_lines(spark: SparkSession, folder: str, loaded: DataFrame | None =
     """
     lines = spark.read.options(**_LINES).text(str(folder))
     if loaded is not None:
-        listed = spark.read.format("binaryFile").options(**_LINES).load(str(folder))
-        files = listed.select("_metadata.file_path", _delivery("_metadata."))
-        new = [row.file_path for row in files.join(loaded, "delivery", "left_anti").collect()]
+        new = [row.file_path for row in _new_log_files(spark, folder, loaded).collect()]
         lines = lines.where(F.col("_metadata.file_path").isin(new))
     return _as_records(lines, folder, "_metadata.")
 
 
+def changed_log_files(spark: SparkSession, folder: str, loaded: DataFrame) -> DataFrame:
+    """Each new ``delivery`` below the folder with every ``earlier`` one under the same path."""
+    path = F.regexp_replace("delivery", r" \d+$", "").alias("file_path")
+    earlier = loaded.select(path, F.col("delivery").alias("earlier")).distinct()
+    return _new_log_files(spark, folder, loaded).join(earlier, "file_path").drop("file_path")
+
+
 def stream_log_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -179,6 +184,12 @@ def arrow_location(folder: Folder) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def _new_log_files(spark: SparkSession, folder: str, loaded: DataFrame) -> DataFrame:
+    listed = spark.read.format("binaryFile").options(**_LINES).load(str(folder))
+    files = listed.select("_metadata.file_path", _delivery("_metadata."))
+    return files.join(loaded, "delivery", "left_anti")
+
+
 def _covering_folders(prefixes: Collection[str]) -> list[str]:
     """Folders that hold just these prefixes: a two-letter folder stands for all its children."""
     children = Counter(map(posixpath.dirname, set(prefixes)))

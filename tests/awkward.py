@@ -101,14 +101,21 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         f"song_data/A/{rng.choice('AE')}/{rng.choice('ABZ')}/{number}.json": _song_file(row)
         for number, row in enumerate(new_songs)
     }
+    logs = [
+        {"file_path": rng.choice(LOG_FILES), "line_no": 3 * number, "line": line}
+        for number, line in enumerate(lines + lines[-5:])
+    ]
+    late_logs = [row for row in logs if row["file_path"] in LOG_FILES[:2]] + [
+        {"file_path": path, "line_no": 3 * len(logs) + number, "line": line}
+        for path in (LOG_FILES[0], "log_data/2025/04/recovered-events.json")
+        for number, line in enumerate(lines[::2])
+    ]
     return write_dataset(
         folder,
         staging_events=events,
         staging_songs=songs + songs[:20],
-        log_lines=[
-            {"file_path": rng.choice(LOG_FILES), "line_no": 3 * number, "line": line}
-            for number, line in enumerate(lines + lines[-5:])
-        ],
+        log_lines=logs,
+        late_log_lines=late_logs,
         song_files=[{"file_path": path, "body": body} for path, body in song_files.items()],
     )
 

@@ -93,6 +93,18 @@ def test_the_next_days_load_of_the_same_folder_opens_only_the_new_logs(warehouse
     assert staging.load_logs(warehouse, logs, load_id="thursday").rows == 2
 
 
+def test_a_log_that_has_grown_adds_only_its_new_lines(warehouse, tmp_path):
+    growth = [['{"page": "a"}', "{"], ['{"page": "a"}'], ['{"page": "b"}'], []]
+    lines, added = [], []
+    for number, more in enumerate(growth):
+        lines += more
+        logs = write_files(tmp_path / "my logs", {LOG: "\n".join(lines)})
+        load = staging.load_logs(warehouse, logs, load_id=f"run {number}")
+        added.append((load.rows, load.rejected))
+    assert added == [(1, 1), (1, 0), (1, 0), (0, 0)]
+    assert rows_of(warehouse[STAGING_EVENTS].read(), "page") == [("a",), ("a",), ("b",)]
+
+
 def test_a_second_delivery_adds_its_new_files_but_not_the_one_that_comes_again(spark, warehouse):
     first, late = (
         spark.read.parquet(f"{shared_data('sf0.001')}/{name}.parquet")
