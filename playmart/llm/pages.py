@@ -16,10 +16,11 @@ PAGE = "text string, title string, links array<string>, problem string"
 LARGEST_PAGE = 1 << 28
 
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+_CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]++)[^\n]*+\n")
 _UNSEEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.IGNORECASE | re.DOTALL
 )
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _LINK = re.compile(
     r"""<a(?=\s)(?>"[^"<]*"|'[^'<]*'|[^<>])*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s<>]+))""",
@@ -59,10 +60,15 @@ def _read_page(payload: bytes | None, content_type: str | None, codings: str | N
         return source, None, [], None
     source = " ".join(_UNSEEN.sub("", source).split())
     title = _TITLE.search(source)
-    links = [html.unescape("".join(spellings)) for spellings in _LINK.findall(source)]
-    lines = html.unescape(_TAG.sub("", _LINE_TAG.sub("\n", source))).split("\n")
+    links = [_unescaped("".join(spellings)) for spellings in _LINK.findall(source)]
+    lines = _unescaped(_TAG.sub("", _LINE_TAG.sub("\n", source))).split("\n")
     text = "\n".join(filter(None, map(str.strip, lines)))
-    return text, title and html.unescape(title[1]).strip(), links, None
+    return text, title and _unescaped(title[1]).strip(), links, None
+
+
+def _unescaped(text: str) -> str:
+    # Python refuses a number of thousands of digits. Eight are beyond the last code point already.
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _unpacked(payload: bytes, codings: set[str]) -> bytes:

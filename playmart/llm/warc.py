@@ -194,4 +194,11 @@ def _records(stream: io.BufferedReader) -> Iterator[bytes]:
             while head[-1].strip(b"\r\n"):
                 head.append(stream.readline())
             length = re.search(rb"(?im)^content-length:[ \t]*([0-9]{1,10})", b"".join(head))
-            yield b"".join([*head, stream.read(int(length[1]) if length else 0), _BLANK_LINE])
+            yield b"".join([*head, *_up_to(stream, int(length[1]) if length else 0), _BLANK_LINE])
+
+
+def _up_to(stream: io.BufferedIOBase, size: int) -> Iterator[bytes]:
+    """Read in steps, so that a damaged length reserves no more memory than the file can fill."""
+    while part := stream.read(min(size, _BYTES_AT_ONCE)):
+        size -= len(part)
+        yield part

@@ -94,6 +94,7 @@ def test_codings_character_sets_and_odd_payloads(spark):
         (b"HTTP/1.0 200 OK\nContent-Type: text/plain\n\n<b>\r\n\r\nkept", "<b>\r\n\r\nkept"),
         (response(b"<p>word " * 200_000), "\n".join(["word"] * 200_000)),
         (response(b"<a " * 50_000 + b"<!--" * 50_000), " ".join(["<a"] * 50_000)),
+        (response(b"&#%s;&#%s65;&#%s;" % (b"9" * 5000, b"0" * 5000, b"0" * 9)), "\ufffdA\ufffd"),
         (response(b""), ""),
         (b"", ""),
         (response(b"\x89PNG", "Content-Type: image/png"), None),
