@@ -12,36 +12,23 @@ the only segmentation is the one without entities, so those stretches need no wo
 from __future__ import annotations
 
 import random
-import re
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, count, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.columns import per_row
-from playmart.llm.pii_patterns import (
-    PATTERN_KINDS,
-    Span,
-    digits_of,
-    is_ip_address,
-    passes_luhn,
-    pattern_spans,
-)
+from playmart.llm.pii_features import ANCHOR, LONGEST_ENTITY, Candidates, Numbering, Tokens
+from playmart.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from playmart.llm.semi_crf import OUTSIDE, Segment, best_segments, expected_counts
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-LONGEST_ENTITY = 16
 
-# A digit, an at sign or dot however it is spelled, or a title.
-ANCHOR = re.compile(r"[0-9]+|@|[\[(]at[\])]|\b(?:dot|Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\b")
-
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_WITHOUT_WORDS = str.maketrans("", "", "aAUx9")
 _TOKENS_AT_ONCE = 512
 _STEP = 0.5
 
@@ -51,16 +38,17 @@ class SpanModel:
     """Weights of each feature for each label. Label *n* from 1 on is ``kinds[n - 1]``."""
 
     kinds: tuple[str, ...]
-    features: dict[tuple, int]
+    features: np.ndarray
+    """The sorted keys, one for each row of weights. The first is 0 and stands for all others."""
     weights: np.ndarray
     transitions: np.ndarray
 
     def spans(self, text: str) -> Iterator[Span]:
         """The entities of the best segmentation."""
-        tokens = _Tokens(text)
+        tokens = Tokens(text)
         for region in tokens.regions():
             blocks = (
-                _Candidates(tokens, region.start, ends, self._feature_id).scores(self.weights)
+                Candidates(tokens, region.start, ends, self._feature_ids).scores(self.weights)
                 for first in range(0, len(region), _TOKENS_AT_ONCE)
                 for ends in [region[first : first + _TOKENS_AT_ONCE]]
             )
@@ -69,8 +57,9 @@ class SpanModel:
                     place = tokens.starts[region[start]], tokens.ends[region[end - 1]]
                     yield self.kinds[label - 1], *place
 
-    def _feature_id(self, feature: tuple) -> int:
-        return self.features.get(feature, 0)
+    def _feature_ids(self, keys: np.ndarray) -> np.ndarray:
+        nearest = self.features.searchsorted(keys, "right") - 1
+        return np.where(self.features[nearest] == keys, nearest, 0)
 
 
 def train_span_model(examples: DataFrame, max_rows: int = 5000, passes: int = 3) -> SpanModel:
@@ -83,8 +72,12 @@ def train_span_model(examples: DataFrame, max_rows: int = 5000, passes: int = 3)
     rows = usable.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
     kinds = tuple(sorted({span.kind for row in rows for span in row.spans or []} - {None}))
     features = defaultdict(count(1).__next__)
-    cases = [case for row in rows for case in _cases(row.text, row.spans or [], kinds, features)]
 
+    def ids_of(keys: np.ndarray) -> np.ndarray:
+        ids = map(features.__getitem__, keys.ravel().tolist())
+        return np.fromiter(ids, np.int32).reshape(keys.shape)
+
+    cases = [case for row in rows for case in _cases(row.text, row.spans or [], kinds, ids_of)]
     labels = len(kinds) + 1
     weights, transitions = np.zeros((len(features) + 1, labels)), np.zeros((labels, labels))
     weights_moved, transitions_moved = np.ones_like(weights), np.ones_like(transitions)
@@ -101,7 +94,10 @@ def train_span_model(examples: DataFrame, max_rows: int = 5000, passes: int = 3)
             weights[used] -= _STEP * by_feature / np.sqrt(weights_moved[used])
             transitions_moved += by_transition**2
             transitions -= _STEP * by_transition / np.sqrt(transitions_moved)
-    return SpanModel(kinds, dict(features), weights, transitions)
+    keys = np.array([0, *features], np.uint64)
+    kept = np.flatnonzero(weights.any(axis=1) | (keys == 0))
+    kept = kept[keys[kept].argsort()]
+    return SpanModel(kinds, keys[kept], weights[kept], transitions)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -153,118 +149,11 @@ def _beyond(spans: Iterator[Span], base: Sequence[Span]) -> list[Span]:
     return [span for span in spans if not any(is_known(*span, others) for others in by_kind)]
 
 
-class _Tokens:
-    """A text as runs of letters and digits and single other characters."""
-
-    def __init__(self, text: str):
-        self.text = text
-        places = [match.span() for match in _TOKEN.finditer(text)]
-        self.starts, self.ends = [start for start, _ in places], [end for _, end in places]
-        self.anchors = {bisect_right(self.starts, m.start()) - 1 for m in ANCHOR.finditer(text)}
-
-    def regions(self) -> list[range]:
-        """The runs of tokens that an entity could reach."""
-        regions = []
-        for anchor in sorted(self.anchors):
-            start = max(anchor - LONGEST_ENTITY + 1, 0)
-            if regions and start <= regions[-1].stop:
-                start = regions.pop().start
-            regions.append(range(start, min(anchor + LONGEST_ENTITY, len(self.starts))))
-        return regions
-
-    def describe(self, index: int) -> tuple[str, str, str]:
-        """The gap before a token, its shape, and the token itself unless it has digits."""
-        if not 0 <= index < len(self.starts):
-            return "\n", "", ""
-        token = self.text[self.starts[index] : self.ends[index]]
-        gap = self.text[self.ends[index - 1] : self.starts[index]] if index else "\n"
-        gap = "\n" if "\n" in gap else gap and " "
-        if token.isalpha():
-            return gap, "a" if token.islower() else "A" if token.istitle() else "U", token.lower()
-        if token.isdigit():
-            token = "9" * min(len(token), 20)
-        elif token.isalnum():
-            token = "x" if len(token) <= 8 else "xx"
-        return gap, token, token
-
-
-class _Candidates:
-    """The candidate entities that end with the tokens ``lasts``, and the ids of their features."""
-
-    def __init__(self, tokens: _Tokens, earliest: int, lasts: range, id_of: Callable[[tuple], int]):
-        base = max(earliest, lasts.start - LONGEST_ENTITY + 1) - 2
-        around = range(base, lasts.stop + 2)
-        gaps, shapes, words = zip(*map(tokens.describe, around))
-        fine = [gap + shape for gap, shape in zip(gaps, shapes)]
-        coarse = [g + (w if w in ("at", "dot") else s[:1]) for g, s, w in zip(gaps, shapes, words)]
-        anchors = [0, *accumulate(index in tokens.anchors for index in around)]
-        digits = [0, *accumulate(shape.count("9") for shape in shapes)]
-        spaces = [0, *accumulate(map(len, gaps))]
-
-        def border(side: str, inner: int, outer: int, gap: str) -> list[int]:
-            further = 2 * outer - inner
-            return [
-                id_of((side, "word", words[inner])),
-                id_of((side, "shape", shapes[inner], gap)),
-                id_of((side, "next word", words[outer], gap)),
-                id_of((side, "next shapes", gap, coarse[outer], coarse[further])),
-            ]
-
-        inside = range(2, len(around) - 2)
-        openings = {n: border("start", n, n - 1, gaps[n]) for n in inside}
-        closings = {n: border("end", n, n + 1, gaps[n + 1]) for n in inside}
-
-        def whole(first: int, stop: int) -> list[int]:
-            length, size = stop - first, digits[stop] - digits[first]
-            gapped = spaces[stop] - spaces[first + 1]
-            outline = "".join(coarse[first:stop]).lstrip()
-            text = tokens.text[tokens.starts[base + first] : tokens.ends[base + stop - 1]]
-            if outline == "9.9.9.9":
-                check = "address", is_ip_address(text)
-            else:
-                check = "checksum", 13 <= size <= 19 and passes_luhn(digits_of(text))
-            return [
-                id_of(("outline", outline)),
-                id_of(("shape", "".join(fine[first:stop]).lstrip())),
-                id_of(("marks", outline.translate(_WITHOUT_WORDS))),
-                id_of(("tokens", length, gapped)),
-                id_of(("digits", size, gapped)),
-                id_of(check),
-            ]
-
-        places, features = [], []
-        for last in range(lasts.start - base, lasts.stop - base):
-            for first in range(max(last - LONGEST_ENTITY + 1, 2), last + 1):
-                if anchors[last + 1] > anchors[first]:
-                    places.append((last + base - lasts.start, last - first))
-                    features.append(openings[first] + closings[last] + whole(first, last + 1))
-        self._tokens = len(lasts)
-        self._places = tuple(np.array(places, np.int32).T)
-        self._features = np.array(features, np.int32)
-
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        """The segment scores. A token outside all entities scores zero."""
-        scores = np.full((self._tokens, LONGEST_ENTITY, weights.shape[1]), -np.inf)
-        scores[self._places] = weights.take(self._features.T, axis=0).sum(axis=0)
-        scores[:, :, OUTSIDE] = -np.inf
-        scores[:, 0, OUTSIDE] = 0
-        return scores
-
-    def by_feature(self, by_segment: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features in use, and for each the sum of the values of the segments that have it."""
-        values = by_segment[self._places]
-        matter = np.abs(values[:, OUTSIDE + 1 :]).sum(axis=1) > 1e-6
-        used, rows = np.unique(self._features[matter], return_inverse=True)
-        sums = np.zeros((len(used), values.shape[1]))
-        np.add.at(sums, rows, values[matter][:, None, :])
-        return used, sums
-
-
 def _cases(
-    text: str, spans: Sequence[Span], kinds: Sequence[str], features: dict[tuple, int]
-) -> Iterator[tuple[_Candidates, list[Segment]]]:
+    text: str, spans: Sequence[Span], kinds: Sequence[str], ids_of: Numbering
+) -> Iterator[tuple[Candidates, list[Segment]]]:
     """Each region of a labelled text, as its candidates and its true segmentation."""
-    tokens = _Tokens(text)
+    tokens = Tokens(text)
     stops = {end: index + 1 for index, end in enumerate(tokens.ends)}
     entities = {
         start: (stops.get(end, 0), kinds.index(kind) + 1) for kind, start, end in spans if kind
@@ -277,4 +166,4 @@ def _cases(
                 stop, label = first + 1, OUTSIDE
             truth.append((first - region.start, stop - region.start, label))
             first = stop
-        yield _Candidates(tokens, region.start, region, features.__getitem__), truth
+        yield Candidates(tokens, region.start, region, ids_of), truth

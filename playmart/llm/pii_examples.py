@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.columns import per_row
-from playmart.llm.pii import ANCHOR, SPANS
+from playmart.llm.pii import SPANS
+from playmart.llm.pii_features import ANCHOR
 from playmart.llm.pii_patterns import Span
 
 # In a form, # is a digit, and {name} one of the fields of `_field`.
