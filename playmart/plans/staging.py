@@ -59,9 +59,12 @@ def load_logs(
     spark, table = warehouse.spark, warehouse[STAGING_EVENTS]
     loaded = record_loaded_files(warehouse, STAGING_EVENTS) if load_id else None
     records = parse_events(landing.read_log_lines(spark, folder, loaded), keys)
-    if load_id and table.folders():
-        records = _not_yet_staged(table, records, landing.changed_log_files(spark, folder, loaded))
-    return _load(table, records, strict, load_id)
+    if not load_id or (changed := landing.changed_log_files(spark, folder, loaded)).isEmpty():
+        return _load(table, records, strict, load_id)
+    if draft := _load(table, _not_yet_staged(table, records, changed), strict, load_id):
+        # A file that brought nothing new has left no row from which it would be listed.
+        warehouse[LOADED_FILES[table.spec.name]].append(records.select("delivery").distinct())
+    return draft
 
 
 def load_songs(
@@ -200,8 +203,6 @@ def _load(table: Table, records: DataFrame, strict: bool, load_id: str | None) -
 
 def _not_yet_staged(table: Table, records: DataFrame, changed: DataFrame) -> DataFrame:
     """The records, less one for each row that an earlier delivery of their file has left."""
-    if changed.isEmpty():
-        return records
     stored = table.read_with_quarantine(touched_folders(table, records))
     again = join_on(stored.withColumnRenamed("delivery", "earlier"), changed, ["earlier"])
     return gather(table, records.exceptAll(again.select(*records.columns)))

@@ -104,6 +104,11 @@ def test_a_log_that_has_grown_adds_only_its_new_lines(warehouse, tmp_path):
     assert added == [(1, 1), (1, 0), (1, 0), (0, 0)]
     assert rows_of(warehouse[STAGING_EVENTS].read(), "page") == [("a",), ("a",), ("b",)]
 
+    write_files(tmp_path / "my logs", {LOG: lines[0]})
+    assert staging.load_logs(warehouse, logs, load_id="shortened").rows == 0
+    loaded = staging.record_loaded_files(warehouse, STAGING_EVENTS)
+    assert landing.read_log_lines(warehouse.spark, logs, loaded).isEmpty()
+
 
 def test_a_second_delivery_adds_its_new_files_but_not_the_one_that_comes_again(spark, warehouse):
     first, late = (
