@@ -13,7 +13,9 @@ from tests.test_scaling import AS_IF_LARGE
 ROWS = 20_000
 
 # Spark splits a partition by its writers, so small intermediate files must not share a task.
-MANY_WRITERS = {
+# Equal rows compress well, so their partition stands out only among many.
+MANY_TASKS = {
+    "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.files.maxPartitionBytes": "1m",
 }
@@ -21,11 +23,11 @@ MANY_WRITERS = {
 
 @pytest.fixture
 def docs(spark, settings):
-    settings(AS_IF_LARGE | MANY_WRITERS)
+    settings(AS_IF_LARGE | MANY_TASKS)
     return spark.range(0, ROWS, 1, 8).selectExpr(
         "id AS doc_id",
         "if(id % 2 = 0, 'copied', sha1(string(id))) AS text",
-        "if(id % 2 = 0, 'hot', string(id % 64)) AS source",
+        "if(id % 2 = 0, 'hot', string(id % 1024)) AS source",
     )
 
 
