@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playmart.operators.baskets import NARROW_ITEMS, Baskets
 from playmart.operators.events import SESSION, plays, plays_in_order, session_artists
 from playmart.operators.graphs import communities, page_rank
-from playmart.operators.grouping import count_by, with_group_value
-from playmart.operators.joins import join_on
+from playmart.operators.grouping import count_by
+from playmart.operators.joins import join_on, never_broadcast
 from playmart.operators.ordering import top_per_group
 from playmart.operators.rows import union_all
 from playmart.operators.similarity import similar_sets
@@ -85,28 +85,16 @@ def scenes(events: DataFrame) -> DataFrame:
     """
     ties = materialize(artist_ties(events), "artist-ties")
     artists = plays(events, "artist").selectExpr("artist AS node").distinct()
-    labels = communities(artists, ties)
-    inside = ties
-    for end in ("source", "target"):
-        end_labels = labels.selectExpr(f"node AS {end}", f"community AS {end}_in")
-        inside = join_on(inside, end_labels, [end])
-    loyal = (
-        inside.where("source_in = target_in")
-        .groupBy(F.col("source").alias("node"))
-        .agg(F.sum("weight").alias("inside"))
+    labels = materialize(communities(artists, ties), "scenes")
+    names = labels.groupBy("community").agg(
+        F.expr("min(struct(-degree, node)).node AS scene"), F.count("*").alias("scene_size")
     )
-    named = with_group_value(
-        labels,
-        ["community"],
-        F.expr("min(struct(-degree, node)).node AS scene"),
-        F.count("*").alias("scene_size"),
-    )
-    return named.join(loyal, "node", "left").selectExpr(
+    return join_on(labels, never_broadcast(names), ["community"]).selectExpr(
         "node AS artist",
         "scene",
         "scene_size",
         "degree AS ties",
-        "try_divide(coalesce(inside, 0), degree) AS loyalty",
+        "try_divide(inside, degree) AS loyalty",
     )
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.grouping import with_group_value
-from playmart.operators.joins import join_on
+from playmart.operators.joins import join_on, never_broadcast
+from playmart.operators.ordering import with_row_index
 from playmart.operators.rows import union_all
-from playmart.storage.scratch import LoopState, materialize
+from playmart.storage.scratch import LoopState, materialize, measure
 
 # Steps of a walk that are planned as one job, within which the edges are shuffled only once.
 _STEPS_PER_JOB = 5
@@ -25,6 +26,9 @@ _RESTING_SHARE = 5
 # gain.
 _PATIENCE = 2
 
+# A node's links travel in rows of about this many.
+_LINKS_PER_ROW = 1024
+
 
 class NotSettledError(RuntimeError):
     """An iteration did not come to rest within the passes that it was allowed."""
@@ -90,25 +94,36 @@ def communities(nodes: DataFrame, edges: DataFrame, max_passes: int = 500) -> Da
     Every node starts alone and keeps moving to the neighbouring community that it is linked to most
     beyond chance (Barber and Clark, 2009). It ends when no node wants to move or modularity has
     stopped rising, and gives the labels with the highest modularity. It raises ``NotSettledError``
-    if that takes more than ``max_passes``.
+    if that takes more than ``max_passes``. ``inside`` is the weight of a node's edges within its
+    community.
+
+    The passes work on numbers in the order of the nodes, which are cheap to shuffle. They broadcast
+    nothing, as that would take every label through one process again and again.
     """
-    weighted = with_group_value(edges, ["source"], F.sum("weight").alias("degree"))
-    links = materialize(weighted.withColumnRenamed("source", "node"), "community-links")
-    labels = links.selectExpr("node", "degree", "node AS community", "node AS kept").distinct()
-    state = LoopState("communities")
-    labels, graph = state.save(labels, volume=F.expr("coalesce(sum(degree), 1)"))
-    highest, idle = float("-inf"), 0
+    degrees = edges.groupBy(F.col("source").alias("name")).agg(F.sum("weight").alias("degree"))
+    numbered = with_row_index(degrees, ["name"], "node")
+    numbered, graph = measure(numbered, "nodes", volume=F.expr("coalesce(sum(degree), 1)"))
+    links = materialize(_packed_links(edges, numbered), "community-links")
+    labels = numbered.selectExpr("*", "node AS community", "node AS kept", "0 AS kept_inside")
+    state, highest, idle = LoopState("communities"), float("-inf"), 0
     for number in range(max_passes):
         moved = _move_nodes(links, labels, graph["volume"], number)
         modularity = F.expr("double(coalesce(sum(modularity), 0))")
         labels, found = state.save(moved, restless=F.count_if("restless"), modularity=modularity)
         idle += 1
         if found["modularity"] > highest:
-            labels = labels.withColumn("kept", F.col("current"))
+            labels = labels.withColumns({"kept": F.col("current"), "kept_inside": F.col("inside")})
             highest, idle = found["modularity"], 0
         if idle >= _PATIENCE or not found["restless"]:
-            return nodes.join(labels, "node", "left").selectExpr(
-                "node", "coalesce(degree, 0) AS degree", "coalesce(kept, node) AS community"
+            names = never_broadcast(numbered.selectExpr("node AS kept", "name AS label"))
+            named = join_on(labels, names, ["kept"]).selectExpr(
+                "name AS node", "degree", "label", "kept_inside"
+            )
+            return nodes.join(never_broadcast(named), "node", "left").selectExpr(
+                "node",
+                "coalesce(degree, 0) AS degree",
+                "coalesce(label, node) AS community",
+                "coalesce(kept_inside, 0) AS inside",
             )
     raise NotSettledError(f"modularity was still rising after {max_passes} passes")
 
@@ -145,29 +160,47 @@ def _walk_mix(totals: Sequence[float]) -> list[float]:
     return mix
 
 
+def _packed_links(edges: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The edges into each numbered ``target``, as lists of ``node``, ``degree`` and ``weight``."""
+    targets = numbered.selectExpr("name AS target", "node AS number")
+    sources = numbered.selectExpr("name AS source", "node", "degree")
+    counts = edges.groupBy("target").agg(F.ceil(F.count("*") / _LINKS_PER_ROW).alias("rows"))
+    targets = join_on(targets, never_broadcast(counts), ["target"])
+    links = join_on(edges, never_broadcast(targets), ["target"])
+    return (
+        join_on(links, never_broadcast(sources), ["source"])
+        .groupBy("number", F.expr("pmod(xxhash64(node), rows)"))
+        .agg(F.expr("collect_list(struct(node, degree, weight)) AS links"))
+        .selectExpr("number AS target", "links.node", "links.degree", "links.weight")
+    )
+
+
 def _move_nodes(links: DataFrame, labels: DataFrame, volume: int, number: int) -> DataFrame:
     """Each node's next ``community``, and its part in the ``modularity`` of the ``current`` ones.
 
     That part is times the volume squared, so that it is a whole number and adds up exactly.
     """
-    votes = join_on(links, labels.selectExpr("node AS target", "community"), ["target"])
+    sizes = labels.groupBy("community").agg(F.sum("degree").alias("size"))
+    sized = join_on(labels, never_broadcast(sizes), ["community"])
+    targets = never_broadcast(sized.selectExpr("node AS target", "community", "size"))
     options = (
-        votes.selectExpr("node", "degree", "community", "weight", "false AS own")
-        .union(labels.selectExpr("node", "degree", "community", "0", "true"))
-        .groupBy("node", "degree", "community")
+        join_on(links, targets, ["target"])
+        .selectExpr("inline(arrays_zip(node, degree, weight))", "community", "size", "false AS own")
+        .union(sized.selectExpr("node", "degree", "0", "community", "size", "true"))
+        .groupBy("node", "degree", "community", "size")
         .agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("own"))
     )
-    sizes = labels.groupBy("community").agg(F.sum("degree").alias("size"))
     gain = f"weight - degree / {volume} * (size - if(own, degree, 0))"
     part = f"weight::decimal(18) * {volume} - degree::decimal(18) * size::decimal(18)"
-    rests = f"pmod(xxhash64(node, {number}), {_RESTING_SHARE}) = 0"
+    rests = f"pmod(xxhash64(name, {number}), {_RESTING_SHARE}) = 0"
+    known = ("node", "name", "degree", "community AS current", "kept", "kept_inside")
     return (
-        join_on(options, sizes, ["community"])
-        .groupBy("node")
+        options.groupBy("node")
         .agg(
             F.expr(f"max(struct({gain}, own, community)).community AS best"),
             F.expr(f"sum(if(own, {part}, 0)) AS modularity"),
+            F.expr("sum(if(own, weight, 0)) AS inside"),
         )
-        .join(labels.selectExpr("node", "degree", "community AS current", "kept"), "node")
+        .join(never_broadcast(labels.selectExpr(*known)), "node")
         .selectExpr("*", f"if({rests}, current, best) AS community", "best != current AS restless")
     )

@@ -35,7 +35,7 @@ def will_be_broadcast(rows: DataFrame) -> bool:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark exploded rows for a shuffled join: Spark's size estimate does not see them multiply."""
+    """Mark rows for a shuffled join: Spark's size estimate sees no explosions and no loops."""
     return rows.hint("merge")
 
 
