@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playmart.functions.times import as_text
 from playmart.operators.rows import union_all
@@ -15,6 +21,12 @@ from playmart.storage.table import Table
 
 _COUNTS = ("order_breaks", "overlapping_pairs", "files", "misplaced_rows")
 
+_FILE = ("table_name", "file_path", "run")
+_STRETCH = (
+    "table_name string, file_path string, run string, row_index bigint, opening string, "
+    "closing string, low string, high string, row_count bigint, breaks bigint, misplaced bigint"
+)
+
 
 def verify_sorted(tables: Sequence[Table]) -> DataFrame:
     """Check the stored files; a sound table has no breaks, overlaps or misplaced rows.
@@ -40,18 +52,20 @@ def file_order_report(keys: DataFrame) -> DataFrame:
     """Per ``table_name``, the rows out of order or out of place, and the files that overlap.
 
     Only files of one ``run``, such as a write's slice, can overlap. Overlaps are counted in one
-    sweep over the files' ends instead of by comparing all pairs.
+    sweep over the files' ends instead of by comparing all pairs. Rows are compared where they are
+    read, and only a summary of each stretch of a file is shuffled.
     """
-    in_file = Window.partitionBy("table_name", "file_path").orderBy("row_index")
+    in_file = Window.partitionBy(*_FILE).orderBy("row_index")
     files = (
-        keys.withColumn("breaks", F.col("key") < F.lag("key").over(in_file))
-        .groupBy("table_name", "file_path", "run")
+        _stretches(keys)
+        .withColumn("falls", F.col("opening") < F.lag("closing").over(in_file))
+        .groupBy(*_FILE)
         .agg(
-            F.min("key").alias("low"),
-            F.max("key").alias("high"),
-            F.count("*").alias("row_count"),
-            F.count_if("breaks").alias("breaks"),
-            F.count_if("misplaced").alias("misplaced"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.sum("row_count").alias("row_count"),
+            F.expr("sum(breaks) + count_if(falls) AS breaks"),
+            F.sum("misplaced").alias("misplaced"),
         )
     )
     # At one key, ranges end before single-key files come and before new ranges begin.
@@ -79,6 +93,36 @@ def file_order_report(keys: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(keys: DataFrame) -> DataFrame:
+    """One row for each stretch of rows that follow each other both in a file and in a batch."""
+    schema = to_arrow_schema(StructType.fromDDL(_STRETCH))
+
+    def summary(rows: pa.RecordBatch) -> dict:
+        key, bounds = rows["key"], pc.min_max(rows["key"])
+        return {
+            **{name: rows[name][0].as_py() for name in (*_FILE, "row_index")},
+            "opening": key[0].as_py(),
+            "closing": key[-1].as_py(),
+            "low": bounds["min"].as_py(),
+            "high": bounds["max"].as_py(),
+            "row_count": len(rows),
+            "breaks": pc.less(key[1:], key[:-1]).true_count,
+            "misplaced": rows["misplaced"].true_count,
+        }
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in filter(len, batches):
+            follows = np.diff(rows["row_index"].to_numpy()) == 1
+            for column in rows.select(_FILE).columns:
+                same = pc.equal(column[1:], column[:-1]).fill_null(False)
+                follows &= same.to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(~follows) + 1), len(rows)]
+            found = [summary(rows[start:end]) for start, end in pairwise(cuts)]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    return keys.select(*_FILE, "row_index", "key", "misplaced").mapInArrow(summarise, _STRETCH)
+
+
 def _stored_keys(table: Table) -> DataFrame:
     rows = table.read()
     if not rows.inputFiles():
@@ -87,7 +131,8 @@ def _stored_keys(table: Table) -> DataFrame:
     # Spark puts a file's slice at the end of its name.
     in_name = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1)
     file_slice = F.coalesce(in_name.try_cast("int"), F.lit(0))
-    folder = F.regexp_replace("_metadata.file_path", "[^/]*$", "")
+    path = F.col("_metadata.file_path")
+    folder = F.replace(path, F.substring_index(path, "/", -1))
     return rows.select(
         F.lit(table.spec.name).alias("table_name"),
         _sortable_text(table.spec).alias("key"),

@@ -5,11 +5,17 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 
 from playmart.analytics.affinity import artist_ties, scenes
+from playmart.plans.loading import KeyLayout, load_star
+from playmart.plans.sorted_layout import file_order_report, verify_sorted
+from playmart.plans.star import Star
+from playmart.schemas import TIME
+from playmart.session import small_frame
 from playmart.sources.dataset import Dataset
 from tests.support import at, event, song, write_dataset
 
@@ -81,3 +87,24 @@ def test_no_pass_of_the_scenes_broadcasts_their_labels(spark, folder, work):
         inside[source] += weight * (scene[source] == scene[target])
     assert all(row.loyalty == inside[row.artist] / row.ties for row in done.result)
     assert len(scene) == TRACKS and done.broadcasts == 1
+
+
+def test_the_order_check_shuffles_no_stored_rows(spark, folder, warehouse, work):
+    load_star(warehouse, Star.over(spark, folder), tables=[TIME], layout=KeyLayout())
+    done = work(verify_sorted([warehouse[TIME]]).first)
+    assert (done.result.row_count, done.result.order_breaks) == (PLAYS, 0)
+    assert done.shuffled_rows < 100
+
+
+@pytest.mark.parametrize("mixed", [False, True])
+def test_breaks_between_batches_count_however_the_rows_arrive(spark, settings, mixed):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rng = random.Random(0)
+    files = [rng.choices("aZ\u00e9\uff5e\U0001f3b5", k=25) for _ in range(4)]
+    rows = [("t", key, str(n), row) for n, keys in enumerate(files) for row, key in enumerate(keys)]
+    columns = "table_name string, key string, file_path string, row_index bigint"
+    stored = small_frame(spark, rng.sample(rows, len(rows)) if mixed else rows, columns)
+    report = file_order_report(stored.selectExpr("*", "'' run", "row_index < 2 misplaced")).first()
+    assert report.order_breaks == sum(b < a for keys in files for a, b in pairwise(keys))
+    assert (report.first_key, report.last_key) == ("Z", "\U0001f3b5")
+    assert (report.row_count, report.files, report.misplaced_rows) == (100, 4, 8)
