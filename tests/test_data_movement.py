@@ -14,7 +14,7 @@ from playmart.analytics.affinity import artist_ties, scenes
 from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
 from playmart.plans.star import Star
-from playmart.schemas import TIME
+from playmart.schemas import SONGPLAYS, TIME
 from playmart.session import small_frame
 from playmart.sources.dataset import Dataset
 from tests.support import at, event, song, write_dataset
@@ -108,3 +108,10 @@ def test_breaks_between_batches_count_however_the_rows_arrive(spark, settings, m
     assert report.order_breaks == sum(b < a for keys in files for a, b in pairwise(keys))
     assert (report.first_key, report.last_key) == ("Z", "\U0001f3b5")
     assert (report.row_count, report.files, report.misplaced_rows) == (100, 4, 8)
+
+
+def test_slices_are_checked_without_shuffling_their_rows(spark, folder, warehouse, work):
+    load_star(warehouse, Star.over(spark, folder), tables=[SONGPLAYS], layout=KeyLayout(4))
+    done = work(verify_sorted([warehouse[SONGPLAYS]]).first)
+    assert (done.result.row_count, done.result.misplaced_rows) == (PLAYS, 0)
+    assert done.shuffled_rows < 100
