@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 
 from playmart.analytics.affinity import artist_ties, scenes
+from playmart.learning.embeddings import track_vectors
 from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
 from playmart.plans.star import Star
@@ -22,6 +23,8 @@ from tests.support import at, event, song, write_dataset
 PLAYS = 12_000
 TRACKS = 150
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
@@ -115,3 +118,10 @@ def test_slices_are_checked_without_shuffling_their_rows(spark, folder, warehous
     done = work(verify_sorted([warehouse[SONGPLAYS]]).first)
     assert (done.result.row_count, done.result.misplaced_rows) == (PLAYS, 0)
     assert done.shuffled_rows < 100
+
+
+def test_track_vectors_shuffle_the_names_of_plays_once(spark, settings, folder, work):
+    settings(NO_BROADCAST)
+    events = Dataset(spark, folder).events
+    done = work(lambda: track_vectors(events, dimensions=2, iterations=1).count())
+    assert done.result == TRACKS and done.shuffled_bytes < 600 * PLAYS
