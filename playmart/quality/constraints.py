@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.rows import union_all
-from playmart.session import small_frame
+from playmart.storage.scratch import materialize
 from playmart.storage.spec import TableSpec
 
 
@@ -52,25 +52,26 @@ def repeated_keys(spec: TableSpec, rows: DataFrame) -> DataFrame:
 def join_losses(facts: DataFrame, dimensions: Sequence[tuple[TableSpec, DataFrame]]) -> DataFrame:
     """Per dimension, how many facts a join on its key would lose or multiply.
 
-    No join is run: both sides are counted per key, the facts in one pass for all dimensions.
+    No join is run: both sides are counted per key. The facts' keys are written down once, and each
+    dimension is counted apart and in its key's own type, so that a large one gets all the tasks.
     """
-    keys = ", ".join(f"'{spec.name}', string({spec.key})" for spec, _ in dimensions)
-    uses = facts.selectExpr(f"stack({len(dimensions)}, {keys}) AS (dimension, key)", "1 AS uses")
-    holdings = [
-        rows.selectExpr(f"'{spec.name}' AS dimension", f"string({spec.key}) AS key", "1 AS held")
-        for spec, rows in dimensions
-    ]
-    names = [(spec.name,) for spec, _ in dimensions]
+    keys = dict.fromkeys(spec.key for spec, _ in dimensions)
+    used = materialize(facts.select(*keys), "fact-keys")
+    return union_all(_losses(spec, used, rows) for spec, rows in dimensions)
+
+
+def _losses(spec: TableSpec, facts: DataFrame, rows: DataFrame) -> DataFrame:
+    sides = facts.selectExpr(spec.key, "1 AS uses"), rows.selectExpr(spec.key, "1 AS held")
     return (
-        union_all([uses, *holdings, small_frame(facts.sparkSession, names, "dimension string")])
-        .groupBy("dimension", "key")
+        union_all(sides)
+        .groupBy(spec.key)
         .agg(F.count("uses").alias("uses"), F.count("held").alias("held"))
-        .groupBy("dimension")
-        .agg(
-            F.sum("uses").alias("facts"),
-            F.expr("sum(if(held = 0, uses, 0)) AS orphan_facts"),
-            F.expr("count_if(held = 0 AND uses > 0) AS orphan_keys"),
-            F.expr("sum(if(held > 1, uses, 0)) AS multiplied_facts"),
-            F.expr("sum(uses * held) AS joined_rows"),
+        .selectExpr(
+            f"'{spec.name}' AS dimension",
+            "coalesce(sum(uses), 0) AS facts",
+            "coalesce(sum(if(held = 0, uses, 0)), 0) AS orphan_facts",
+            "count_if(held = 0 AND uses > 0) AS orphan_keys",
+            "coalesce(sum(if(held > 1, uses, 0)), 0) AS multiplied_facts",
+            "coalesce(sum(uses * held), 0) AS joined_rows",
         )
     )

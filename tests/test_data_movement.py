@@ -15,10 +15,11 @@ from playmart.learning.embeddings import track_vectors
 from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
 from playmart.plans.star import Star
-from playmart.schemas import SONGPLAYS, TIME
+from playmart.quality.constraints import join_losses
+from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS
 from playmart.session import small_frame
 from playmart.sources.dataset import Dataset
-from tests.support import at, event, song, write_dataset
+from tests.support import at, event, rows_of, song, write_dataset
 
 PLAYS = 12_000
 TRACKS = 150
@@ -125,3 +126,11 @@ def test_track_vectors_shuffle_the_names_of_plays_once(spark, settings, folder,
     events = Dataset(spark, folder).events
     done = work(lambda: track_vectors(events, dimensions=2, iterations=1).count())
     assert done.result == TRACKS and done.shuffled_bytes < 600 * PLAYS
+
+
+def test_an_audit_task_holds_the_keys_of_one_dimension_only(spark, work):
+    facts = spark.range(0, 5000, 1, 1).selectExpr("string(id) AS user_id", "string(id) AS song_id")
+    dimensions = [(USERS, facts.where("user_id < 10")), (SONGS, facts.limit(0))]
+    done = work(lambda: rows_of(join_losses(facts, dimensions)))
+    assert done.result == [("songs", 5000, 5000, 5000, 0, 0), ("users", 5000, 4990, 4990, 0, 10)]
+    assert done.most_shuffled <= 5010
