@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import setting_in_bytes
+
+# Keys are counted in so many groups per shuffle partition, to find the hot ones.
+_GROUPS_PER_PARTITION = 16
+
+# About what a row of a few short texts takes in a shuffle.
+_ROW_BYTES = 100
+
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,6 +35,26 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+def join_distinct(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of the distinct rows, in which most of them are shuffled only once.
+
+    Copies share their keys, so the join's own shuffle and sort bring them together. Spark cannot
+    split such a join. Rows of hot keys, which a count finds at once, therefore lose their copies in
+    a shuffle of their own and take a join that it can split.
+    """
+    same = Window.partitionBy(*dict.fromkeys([*keys, *rows.columns])).orderBy(F.lit(0))
+
+    def in_one_shuffle(some: DataFrame) -> DataFrame:
+        copies = some.repartition(*keys).withColumn("_copy", F.row_number().over(same))
+        return copies.where("_copy = 1").drop("_copy").join(other, list(keys))
+
+    is_hot = _hot_key_test(rows, keys)
+    if is_hot is None:
+        return in_one_shuffle(rows)
+    hot = rows.where(is_hot).distinct().join(other, list(keys))
+    return in_one_shuffle(rows.where(~is_hot)).union(hot)
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows to be small enough to broadcast. Nothing is computed."""
     query = rows._jdf.queryExecution()
@@ -67,3 +95,18 @@ def tiled_join(
     left_tiles = spread(left, "_left", "_right").repartition(tasks, *tile_key)
     right_tiles = spread(right, "_right", "_left").repartition(tasks, *tile_key)
     return left_tiles.join(never_broadcast(right_tiles), tile_key).drop("_left", "_right")
+
+
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Whether a row's group of keys overfills both a task and an average partition, if any does.
+
+    There are fewer such groups than shuffle partitions, and only their numbers are collected.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_task = setting_in_bytes(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    group = F.pmod(F.xxhash64(*keys), F.lit(partitions * _GROUPS_PER_PARTITION))
+    sizes = rows.groupBy(group.alias("group")).count()
+    average = sizes.agg(F.sum("count") / partitions).scalar()
+    hot = sizes.where(F.col("count") > F.greatest(average, F.lit(per_task / _ROW_BYTES))).collect()
+    return group.isin([row.group for row in hot]) if hot else None

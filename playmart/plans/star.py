@@ -17,7 +17,7 @@ from playmart.functions.conversion import whole_seconds
 from playmart.functions.times import date_parts, latest_first, weekday_of
 from playmart.operators.events import plays
 from playmart.operators.grouping import count_by, first_per_key, with_group_value
-from playmart.operators.joins import join_on, tiled_join, will_be_broadcast
+from playmart.operators.joins import join_distinct, join_on, tiled_join, will_be_broadcast
 from playmart.operators.rows import having, project, repeated
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.dataset import Dataset
@@ -104,8 +104,8 @@ def songplay_candidates(
     Copies of an event are removed before the join. They compress so well that Spark would not see
     their partition as skewed, and every matching song would multiply them.
 
-    Events are shuffled twice at most. Only a song that is listed under several match keys can still
-    give a fact twice, so where the join takes a shuffle, only such songs' facts take another.
+    Where the join takes a shuffle, the same one brings the copies together. Only a song that is
+    listed under several match keys can still give a fact twice, so only its facts take another.
     """
     columns = {
         "ts": "start_time",
@@ -117,14 +117,20 @@ def songplay_candidates(
         "location" if rules.listener_location else "artist_location": "location",
         "useragent": "user_agent",
     }
-    sources = [*FACT_SOURCES, "location"] if rules.listener_location else FACT_SOURCES
-    different = (plays(events) if rules.plays_only else events).select(*sources).distinct()
+    chosen = plays(events) if rules.plays_only else events
     taken = [column for column in MATCHED if column in columns]
-    played, catalog = keyed_events(different), keyed_catalog(songs, *taken)
+    catalog = keyed_catalog(songs, *taken)
     if will_be_broadcast(songs):
+        sources = [*FACT_SOURCES, "location"] if rules.listener_location else FACT_SOURCES
+        played = keyed_events(chosen.select(*sources).distinct())
         return project(played.join(catalog, list(MATCH_KEY)), columns).distinct()
-    marked = with_group_value(catalog, taken, F.expr("count(*) > 1 AS twice"))
-    matches = played.join(marked, list(MATCH_KEY))
+    # Texts of steady length come first, which makes the shuffled rows more alike and so smaller.
+    listener = [column for column in columns if column not in (*taken, "ts")]
+    played = having(keyed_events(chosen), *MATCH_KEY).select(*listener, *MATCH_KEY, "ts")
+    # Songs that merely share a hash count as listed twice, which changes none of their facts.
+    hashed = having(catalog, *MATCH_KEY).withColumn("_song", F.xxhash64(*taken))
+    marked = with_group_value(hashed, ["_song"], F.expr("count(*) > 1 AS twice"))
+    matches = join_distinct(played, marked, MATCH_KEY)
     once, twice = (project(matches.where(test), columns) for test in ("NOT twice", "twice"))
     return once.union(twice.distinct())
 

@@ -37,6 +37,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    """The value of a size setting, such as ``64MB``."""
+    sizes = getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils")
+    return sizes.byteStringAsBytes(spark.conf.get(name))
+
+
 @contextmanager
 def running(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
     """Run independent Spark actions side by side, so that one's last tasks leave no core idle.

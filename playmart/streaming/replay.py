@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.sources.archive import restore_logs
-from playmart.sources.deliveries import DELIVERY_STARTS, delivery_number
+from playmart.sources.deliveries import DELIVERY_STARTS, deliveries
 from playmart.sources.landing import stream_log_lines
 from playmart.storage.scratch import scratch_folder
 
@@ -24,14 +24,14 @@ def replay_events(events: DataFrame, job: Job, starts: Sequence[date] = DELIVERY
     """Stream all staged events to the job, cut by log date before each of ``starts``."""
     spark = events.sparkSession
     folder = scratch_folder(spark, "replay")
-    waiting = events.withColumn("delivery", delivery_number(starts))
-    waiting.write.partitionBy("delivery").parquet(folder / "waiting")
     folder.make_folder("inbox")
     reader = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true")
     stream = reader.parquet(folder / "inbox")
-    for number in range(1, len(starts) + 2):
-        for name in folder.glob(f"waiting/delivery={number}"):
-            folder.rename(name, f"inbox/{number}")
+    # One write per delivery: splitting a single write into folders would sort every event.
+    for number, delivery in deliveries(events, sorted(starts)):
+        if not delivery.isEmpty():
+            delivery.write.parquet(folder / f"waiting/{number}")
+            folder.rename(f"waiting/{number}", f"inbox/{number}")
             job(stream).awaitTermination()
 
 

@@ -12,13 +12,15 @@ import pytest
 
 from playmart.analytics.affinity import artist_ties, scenes
 from playmart.learning.embeddings import track_vectors
+from playmart.operators.joins import join_distinct
 from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
-from playmart.plans.star import Star
+from playmart.plans.star import Star, songplay_candidates
 from playmart.quality.constraints import join_losses
 from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS
 from playmart.session import small_frame
 from playmart.sources.dataset import Dataset
+from playmart.streaming.replay import replay_events
 from tests.support import at, event, rows_of, song, write_dataset
 
 PLAYS = 12_000
@@ -134,3 +136,29 @@ def test_an_audit_task_holds_the_keys_of_one_dimension_only(spark, work):
     done = work(lambda: rows_of(join_losses(facts, dimensions)))
     assert done.result == [("songs", 5000, 5000, 5000, 0, 0), ("users", 5000, 4990, 4990, 0, 10)]
     assert done.most_shuffled <= 5010
+
+
+def test_matching_a_large_catalog_shuffles_the_events_once(spark, settings, folder, work):
+    settings(NO_BROADCAST)
+    data = Dataset(spark, folder)
+    done = work(lambda: songplay_candidates(data.events, data.songs).collect())
+    assert len(done.result) == PLAYS and done.shuffled_rows < 1.2 * PLAYS
+
+
+def test_copies_are_joined_once_under_hot_and_ordinary_keys_alike(spark, settings):
+    settings({**NO_BROADCAST, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, 0, id % 90) key", "nullif(id % 7, 0) n")
+    other = spark.range(160).selectExpr("id % 80 AS key", "id")
+    expected = rows_of(rows.distinct().join(other, "key"))
+    assert rows_of(join_distinct(rows, other, ["key"])) == expected
+
+
+def test_a_replay_lands_its_deliveries_without_sorting_them(spark, folder, work):
+    streams = []
+
+    def job(stream):
+        streams.append(stream)
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    done = work(lambda: replay_events(Dataset(spark, folder).events, job))
+    assert len(streams) == 3 and done.most_memory == 0
