@@ -21,7 +21,12 @@ from playmart.session import in_parallel, small_frame
 from playmart.sources import landing
 from playmart.sources.mapping import EVENT_KEYS, SONG_KEYS, KeyMapping
 from playmart.sources.records import parse_events, parse_songs
-from playmart.storage.merging import gather, merge_recent_parts, touched_folders
+from playmart.storage.merging import (
+    gather,
+    gather_if_scattered,
+    merge_recent_parts,
+    touched_folders,
+)
 from playmart.storage.scratch import materialize
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch, Draft, Table
@@ -134,7 +139,7 @@ def import_staged(
     in_parallel(
         warehouse.spark,
         [
-            lambda: staged_events.append(gather(staged_events, events), batch),
+            lambda: staged_events.append(gather_if_scattered(staged_events, events), batch),
             lambda: warehouse[STAGING_SONGS].append(songs, batch),
         ],
     )

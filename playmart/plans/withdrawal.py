@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.events import plays
 from playmart.operators.joins import join_on
 from playmart.plans.mending import undo_mending
 from playmart.plans.staging import record_loaded_files
-from playmart.plans.star import Staged, Star, StarRules
+from playmart.plans.star import FACT_SOURCES, USER_COLUMNS, Staged, Star, StarRules
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from playmart.session import in_parallel, small_frame
 from playmart.storage.merging import delete_matching, overlaps, time_spans
@@ -43,11 +44,13 @@ def withdraw_days(
     folders = {f for f in staged.folders() if str(first) <= f.partition("=")[2] <= str(last)}
     withdrawn, remaining = staged.read(folders), staged.read(staged.folders() - folders)
     # Only an event of the same moment can give the same fact or the same row of time.
-    meanwhile = remaining.where(F.isnull("ts") | overlaps(time_spans(withdrawn, "ts"), "ts", "ts"))
+    spans = time_spans(withdrawn, "ts")
+    meanwhile = remaining.where(F.isnull("ts") | overlaps(spans, "ts", "ts"))
 
     def withdraw_from(spec: TableSpec, others: DataFrame, shared: str) -> tuple:
         table = warehouse[spec]
         related = join_on(others, withdrawn.select(shared).distinct(), [shared], "left_semi")
+        related = materialize(related, "related")
         given = Star(Staged(withdrawn, songs), rules).candidates(spec)
         still = materialize(Star(Staged(related, songs), rules).candidates(spec), "remaining")
         judged = join_on(given, still.withColumn("spared", F.lit(True)), given.columns, "left")
@@ -55,11 +58,19 @@ def withdraw_days(
         lost = judged.where("spared IS NULL").drop("spared")
         delete_matching(table, undo_mending(table, lost, still) if spec is SONGPLAYS else lost)
         after = table.read().count()
-        spared = join_on(table.read(), judged.where("spared"), given.columns, "left_semi").count()
+        nearby = table.read()
+        if shared == "ts":
+            nearby = nearby.where(overlaps(spans, "start_time", "start_time"))
+        spared = join_on(nearby, judged.where("spared"), given.columns, "left_semi").count()
         quarantined = table.quarantine().select(*given.columns).distinct().count()
         return spec.name, before, before - after, after, spared, quarantined
 
-    jobs = (SONGPLAYS, meanwhile, "ts"), (USERS, remaining, "userid"), (TIME, meanwhile, "ts")
+    location = ["location"] if rules.listener_location else []
+    jobs = (
+        (SONGPLAYS, meanwhile.select("page", *FACT_SOURCES, *location), "ts"),
+        (USERS, plays(remaining).select("page", *USER_COLUMNS).distinct(), "userid"),
+        (TIME, plays(meanwhile).select("page", "ts"), "ts"),
+    )
     report = in_parallel(warehouse.spark, [partial(withdraw_from, *job) for job in jobs])
     before = staged.read().count()
     if folders:

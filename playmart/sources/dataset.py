@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.storage.spec import ddl
+from playmart.storage.splits import in_small_splits
 
 TABLE_COLUMNS: Mapping[str, Mapping[str, str]] = {
     "staging_events": STAGING_EVENTS.columns,
@@ -30,7 +31,7 @@ class Dataset:
     @cached_property
     def events(self) -> DataFrame:
         """Log records that are already staged."""
-        return self._read("staging_events")
+        return in_small_splits(self._spark, partial(self._read, "staging_events"))
 
     @cached_property
     def songs(self) -> DataFrame:
@@ -52,6 +53,6 @@ class Dataset:
         """An archive of song files that are not loaded yet, one row per file."""
         return self._read("song_files")
 
-    def _read(self, table: str) -> DataFrame:
+    def _read(self, table: str, spark: SparkSession | None = None) -> DataFrame:
         path = posixpath.join(self._folder, f"{table}.parquet")
-        return self._spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(path)
+        return (spark or self._spark).read.schema(ddl(TABLE_COLUMNS[table])).parquet(path)

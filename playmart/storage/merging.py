@@ -20,6 +20,10 @@ Span = tuple[datetime, datetime]
 # The most parts that ``merge_recent_parts`` leaves in a folder.
 MOST_PARTS = 12
 
+# Rows are written where they are if no task has to sort more, and files get no fewer, than these.
+_MOST_ROWS_PER_TASK = 1_250_000
+_LEAST_ROWS_PER_FILE = 10_000
+
 
 def touched_folders(table: Table, rows: DataFrame) -> set[str]:
     """Those of the table's folders that the rows belong in."""
@@ -123,9 +127,13 @@ def upsert(
 def delete_matching(table: Table, doomed: DataFrame) -> None:
     """Delete the stored and quarantined rows that equal one of the distinct ``doomed`` rows.
 
-    They are compared in its columns, nulls being equal. Only parts that hold one are rewritten.
+    They are compared in its columns, nulls being equal. Only parts that hold one are rewritten;
+    those are found by hashes, so that the other parts' rows are not shuffled.
     """
-    found = join_on(table.inventory(), doomed, doomed.columns, "left_semi")
+    stored = table.inventory()
+    typed = (F.col(column).try_cast(stored.schema[column].dataType) for column in doomed.columns)
+    hashed = F.xxhash64(*typed).alias("_hash")
+    found = join_on(stored.select("_part", hashed), doomed.select(hashed), ["_hash"], "left_semi")
     if parts := {row[0] for row in found.select("_part").distinct().collect()}:
         table.revise(parts, lambda rows: join_on(rows, doomed, doomed.columns, "left_anti"))
 
@@ -160,6 +168,23 @@ def gather(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("_folder", table.spec.folder_name()).hint("rebalance", "_folder")
 
 
+def gather_if_scattered(table: Table, rows: DataFrame) -> DataFrame:
+    """``gather``, unless each task has a modest number of rows and they make few files already.
+
+    A count tells, so this suits rows that are cheap to read twice, such as stored ones.
+    """
+    placed = rows.select(F.spark_partition_id().alias("task"), table.spec.folder_name())
+    files = placed.groupBy("task", "folder").count()
+    folders = files.agg(F.count_distinct("folder")).scalar()
+    tasks = files.groupBy("task").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+    found = tasks.selectExpr(
+        f"max(rows) > {_MOST_ROWS_PER_TASK} AS crowded",
+        f"sum(files - 1 - rows / {_LEAST_ROWS_PER_FILE}) AS small_files",
+    )
+    scattered = found.select(F.col("crowded") | (F.col("small_files") > folders)).first()[0]
+    return gather(table, rows) if scattered else rows
+
+
 def _merge(table: Table, places: set[str]) -> None:
     if places:
         spec = table.spec

@@ -9,17 +9,20 @@ from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.analytics.affinity import artist_ties, scenes
 from playmart.learning.embeddings import track_vectors
 from playmart.operators.joins import join_distinct
 from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
+from playmart.plans.staging import import_staged
 from playmart.plans.star import Star, songplay_candidates
 from playmart.quality.constraints import join_losses
-from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS
+from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS
 from playmart.session import small_frame
 from playmart.sources.dataset import Dataset
+from playmart.storage.merging import delete_matching
 from playmart.streaming.replay import replay_events
 from tests.support import at, event, rows_of, song, write_dataset
 
@@ -162,3 +165,30 @@ def test_a_replay_lands_its_deliveries_without_sorting_them(spark, folder, work)
 
     done = work(lambda: replay_events(Dataset(spark, folder).events, job))
     assert len(streams) == 3 and done.most_memory == 0
+
+
+def test_an_import_shuffles_only_events_whose_days_are_scattered(spark, folder, warehouse, work):
+    data, staged = Dataset(spark, folder), warehouse[STAGING_EVENTS]
+    assert work(lambda: import_staged(warehouse, data.events, data.songs)).shuffled_rows < 500
+    import_staged(warehouse, data.events.repartition(8), data.songs)
+    assert staged.read().count() == 2 * PLAYS
+    assert len(staged.read().inputFiles()) == 2 * len(staged.folders())
+
+
+def test_large_event_files_are_read_in_small_splits(spark, settings, folder, tmp_path, monkeypatch):
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    events = Dataset(spark, folder).events
+    events.repartition(8).write.parquet(str(tmp_path / "staging_events.parquet"))
+    monkeypatch.setattr("playmart.storage.splits.SPLIT_BYTES", 20_000)
+    before, found = spark.conf.getAll, Dataset(spark, tmp_path).events
+    assert found.select(F.spark_partition_id()).distinct().count() == 8
+    assert rows_of(found) == rows_of(events)
+    assert found.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_a_deletion_shuffles_only_hashes_of_other_parts(spark, settings, folder, warehouse, work):
+    settings(NO_BROADCAST)
+    events, staged = Dataset(spark, folder).events, warehouse[STAGING_EVENTS]
+    staged.append(events)
+    done = work(lambda: delete_matching(staged, events.where("userid = '0'")))
+    assert staged.read().count() == PLAYS - 20 and done.shuffled_bytes < 50 * PLAYS
