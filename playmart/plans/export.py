@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_on
 from playmart.schemas import WIDE_PLAYS
-from playmart.session import running
+from playmart.storage.scratch import measure
 from playmart.storage.warehouse import Warehouse
 
 
@@ -22,7 +22,8 @@ def export_plays(
 
     The dimensions must have one row per key. If they multiply a fact, the earlier export stays.
     """
-    facts = warehouse.without_closed_accounts(facts)
+    shown = facts.select(*(column for column in facts.columns if column in WIDE_PLAYS.columns))
+    facts, found = measure(warehouse.without_closed_accounts(shown), "plays", facts=F.count("*"))
     wide = facts.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
     for details in (
         users.select("user_id", "gender"),
@@ -32,10 +33,9 @@ def export_plays(
         wide = join_on(wide, details, details.columns[:1], "left")
     # Ranges of time give each task one or two folders to write, and a busy month many tasks.
     ranged = WIDE_PLAYS.conform(wide).repartitionByRange("start_time", "user_id")
-    with running(warehouse.spark, [facts.count]) as (expected,):
 
-        def verify(written: int) -> None:
-            if written != expected.result():
-                raise ExportMismatchError(f"{expected.result()} facts gave {written} rows")
+    def verify(written: int) -> None:
+        if written != found["facts"]:
+            raise ExportMismatchError(f"{found['facts']} facts gave {written} rows")
 
-        warehouse.export(WIDE_PLAYS).replace(ranged, verify)
+    warehouse.export(WIDE_PLAYS).replace(ranged, verify)

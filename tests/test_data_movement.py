@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from playmart.analytics.affinity import artist_ties, scenes
 from playmart.learning.embeddings import track_vectors
 from playmart.operators.joins import join_distinct
+from playmart.plans.export import export_plays
 from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
 from playmart.plans.staging import import_staged
-from playmart.plans.star import Star, songplay_candidates
+from playmart.plans.star import Star, StarRules, songplay_candidates
 from playmart.quality.constraints import join_losses
-from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS, WIDE_PLAYS
 from playmart.session import small_frame
 from playmart.sources.dataset import Dataset
 from playmart.storage.merging import delete_matching
@@ -192,3 +193,17 @@ def test_a_deletion_shuffles_only_hashes_of_other_parts(spark, settings, folder,
     staged.append(events)
     done = work(lambda: delete_matching(staged, events.where("userid = '0'")))
     assert staged.read().count() == PLAYS - 20 and done.shuffled_bytes < 50 * PLAYS
+
+
+def test_an_export_computes_its_facts_once(spark, folder, warehouse):
+    star = Star.over(spark, folder, StarRules(one_per_key=True))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    facts = star.facts.mapInArrow(counted, star.facts.schema)
+    export_plays(warehouse, facts, *map(star.rows, (USERS, SONGS, ARTISTS)))
+    assert warehouse.export(WIDE_PLAYS).read().count() == computed.value == PLAYS
