@@ -89,7 +89,8 @@ def add_facts(
     ``number`` is kept with each added fact, as the lineage column ``batch``.
     """
     facts = songplay_candidates(events, songs).withColumn("batch", F.lit(number).cast("int"))
-    append_new(warehouse[SONGPLAYS], facts, batch, times=project(events, {"ts": "start_time"}))
+    times = project(events, {"ts": "start_time"})
+    append_new(warehouse[SONGPLAYS], facts, batch, times, are_distinct=True)
 
 
 def backfill_facts(

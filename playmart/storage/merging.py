@@ -77,16 +77,22 @@ def stored_during(table: Table, spans: Sequence[Span], start: str | None = None)
 
 
 def append_new(
-    table: Table, rows: DataFrame, batch: Batch | None = None, times: DataFrame | None = None
+    table: Table,
+    rows: DataFrame,
+    batch: Batch | None = None,
+    times: DataFrame | None = None,
+    *,
+    are_distinct: bool = False,
 ) -> None:
     """Append those of the distinct rows that the table does not hold yet.
 
     Rows are compared on all columns but the identity, nulls being equal. A table laid out by month
     is only read at the rows' times, for which ``times`` may give a superset that is cheaper to get.
+    Rows that ``are_distinct`` already are spared a shuffle.
     """
     if table.has_taken(batch):
         return
-    spec, new = table.spec, rows.distinct()
+    spec, new = table.spec, rows if are_distinct else rows.distinct()
     if table.folders():
         if "period" in spec.folders:
             stored = stored_during(table, time_spans(rows if times is None else times, spec.order))

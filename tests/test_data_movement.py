@@ -15,6 +15,7 @@ from playmart.analytics.affinity import artist_ties, scenes
 from playmart.learning.embeddings import track_vectors
 from playmart.operators.joins import join_distinct
 from playmart.plans.export import export_plays
+from playmart.plans.incremental import add_facts
 from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
 from playmart.plans.staging import import_staged
@@ -207,3 +208,11 @@ def test_an_export_computes_its_facts_once(spark, folder, warehouse):
     facts = star.facts.mapInArrow(counted, star.facts.schema)
     export_plays(warehouse, facts, *map(star.rows, (USERS, SONGS, ARTISTS)))
     assert warehouse.export(WIDE_PLAYS).read().count() == computed.value == PLAYS
+
+
+def test_added_facts_are_not_made_distinct_again(spark, settings, folder, warehouse, work):
+    settings(NO_BROADCAST)
+    data = Dataset(spark, folder)
+    assert work(lambda: add_facts(warehouse, data.events, data.songs)).shuffled_rows < 1.2 * PLAYS
+    add_facts(warehouse, data.events.union(data.events), data.songs)
+    assert warehouse[SONGPLAYS].read().count() == PLAYS
