@@ -136,9 +136,19 @@ def songplay_candidates(
 
 
 def events_of(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The events that match any of a few stored songs, picked out before anything is shuffled."""
+    """The events that can match some stored songs, picked out before anything is shuffled.
+
+    Songs too many to broadcast are known by a hash of their keys, which lets a few other events
+    through. If even the hashes are too many, picking would cost as much as matching, so all stay.
+    """
     tracks = having(keyed_events(events), *MATCH_KEY)
-    return join_on(tracks, keyed_catalog(songs), MATCH_KEY, "left_semi")
+    if will_be_broadcast(songs):
+        return join_on(tracks, keyed_catalog(songs), MATCH_KEY, "left_semi")
+    key = F.hash(*MATCH_KEY)
+    hashes = materialize(keyed_songs(songs).select(key.alias("_key")).distinct(), "song-keys")
+    if not will_be_broadcast(hashes):
+        return tracks
+    return tracks.join(hashes, key == F.col("_key"), "left_semi")
 
 
 def user_candidates(events: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from playmart.plans.incremental import add_facts
 from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
 from playmart.plans.staging import import_staged
-from playmart.plans.star import Star, StarRules, songplay_candidates
+from playmart.plans.star import Star, StarRules, events_of, songplay_candidates
 from playmart.quality.constraints import join_losses
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS, WIDE_PLAYS
 from playmart.session import small_frame
@@ -216,3 +216,13 @@ def test_added_facts_are_not_made_distinct_again(spark, settings, folder, wareho
     assert work(lambda: add_facts(warehouse, data.events, data.songs)).shuffled_rows < 1.2 * PLAYS
     add_facts(warehouse, data.events.union(data.events), data.songs)
     assert warehouse[SONGPLAYS].read().count() == PLAYS
+
+
+@pytest.mark.parametrize("limit", ["8k", "-1"])
+def test_the_events_of_many_songs_are_picked_unshuffled(spark, settings, folder, work, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    data = Dataset(spark, folder)
+    songs = data.songs.where("artist_id < '5'")
+    assert work(lambda: events_of(data.events, songs).count()).shuffled_rows < 2 * TRACKS
+    found = songplay_candidates(events_of(data.events, songs), songs)
+    assert rows_of(found) == rows_of(songplay_candidates(data.events, songs)) != []
