@@ -226,3 +226,14 @@ def test_the_events_of_many_songs_are_picked_unshuffled(spark, settings, folder,
     assert work(lambda: events_of(data.events, songs).count()).shuffled_rows < 2 * TRACKS
     found = songplay_candidates(events_of(data.events, songs), songs)
     assert rows_of(found) == rows_of(songplay_candidates(data.events, songs)) != []
+
+
+def test_each_rerun_of_a_load_shuffles_the_events_once(spark, settings, folder, warehouse, work):
+    settings(NO_BROADCAST)
+
+    def reruns():
+        for mode in ("append", "append", "overwrite"):
+            load_star(warehouse, Star.over(spark, folder), mode=mode, tables=[SONGPLAYS])
+
+    assert work(reruns).shuffled_rows < 3 * 1.2 * PLAYS
+    assert warehouse[SONGPLAYS].read().count() == PLAYS
