@@ -17,6 +17,7 @@ from playmart.operators.events import plays
 from playmart.operators.grouping import count_by, with_group_value
 from playmart.operators.joins import join_on
 from playmart.operators.ordering import top_per_group, with_row_index
+from playmart.operators.rows import union_all
 from playmart.session import in_parallel
 from playmart.storage.scratch import materialize
 
@@ -24,6 +25,9 @@ from playmart.storage.scratch import materialize
 _SHRINKAGE = 5
 _RANKS_PER_ROW = 4096
 
+# A listener's candidates are scored in one more lane, and task, for every so many heard artists.
+_ARTISTS_PER_LANE = 256
+
 
 class Recommender:
     """Learns from ``history``, a frame of staged events, and knows nothing else."""
@@ -51,26 +55,43 @@ class Recommender:
 
         # Summed as integers, so that the order of addition cannot break a tie differently.
         affinity = F.expr("bigint(1e9 * log1p(plays) * coalesce(closeness, 0))")
-        direct = join_on(self._heard, self._ties.where("strong"), ["artist"]).select(
-            "userid", F.col("neighbour").alias("artist"), affinity.alias("direct")
-        )
         pooled = join_on(self._heard, sent, ["artist"], "left").groupBy("userid")
-        candidates = (
-            direct.unionByName(self._leading(ranked).drop("rank"), allowMissingColumns=True)
-            .groupBy("userid", "artist")
-            .agg(F.expr("coalesce(sum(direct), 0) AS direct"))
+        listeners = materialize(
+            pooled.agg(F.sum(affinity).alias("pooled"), F.count("*").alias("artists")), "listeners"
         )
-        scored = join_on(candidates, pooled.agg(F.sum(affinity).alias("pooled")), ["userid"])
-        scored = join_on(scored, ranked, ["artist"]).withColumn(
-            "score", F.expr("(direct + pooled * pull) / 1e9")
+        neighbours = ranked.selectExpr("artist AS neighbour", "rank", "pull")
+        strong = join_on(self._ties.where("strong"), neighbours, ["neighbour"])
+
+        # Candidates far outnumber all else. They get what their score needs before they multiply,
+        # and a rank in place of a name, so that one narrow shuffle is enough for them. They are
+        # added up only after it: the tasks that make them would have to hold too many.
+        lane = F.expr(f"rank % (artists DIV {_ARTISTS_PER_LANE} + 1) AS lane")
+        candidate = "userid", lane, "rank", F.expr("pooled * pull AS indirect")
+        heard = join_on(self._heard, listeners, ["userid"])
+        sources = [
+            join_on(heard, strong, ["artist"]).select(*candidate, affinity.alias("direct")),
+            self._leading(listeners, ranked).select(*candidate),
+            join_on(heard, ranked, ["artist"]).select(*candidate, F.lit(True).alias("heard")),
+        ]
+        scored = (
+            union_all(sources)
+            .repartition("userid", "lane")
+            .groupBy("userid", "lane", "rank")
+            .agg(
+                F.expr("(coalesce(sum(direct), 0) + max(indirect)) / 1e9 AS score"),
+                F.max("heard").alias("heard"),
+            )
         )
-        best = self._best_unheard(scored, [F.desc("score"), "rank"])
+        order = [F.desc("score"), "rank"]
+        best = top_per_group(scored.where("heard IS NULL"), ["userid"], order, self._places)
+        best = join_on(best, ranked, ["rank"]).withColumnRenamed("userid", "user_id")
         return best.select("user_id", "position", "artist", "score")
 
     def popularity_baseline(self) -> DataFrame:
         """For every listener, the unheard artists with the most listeners."""
         ranked = with_row_index(self._artists, [F.desc("listeners"), "artist"], "rank")
-        return self._best_unheard(self._leading(ranked), ["rank"])
+        leading = self._leading(count_by(self._heard, ["userid"], "artists"), ranked)
+        return self._best_unheard(leading.select("userid", "rank", "artist"), ["rank"])
 
     def hit_rates(self, recommended: DataFrame, later: DataFrame) -> DataFrame:
         """One row on how the recommendations and the baseline fare against later events.
@@ -96,15 +117,15 @@ class Recommender:
             )
         )
 
-    def _leading(self, ranked: DataFrame) -> DataFrame:
-        """For each listener, so many of the top artists that enough of them must be unheard."""
-        depth = self._heard.groupBy("userid").agg(F.expr(f"count(*) + {self._places - 1} AS last"))
+    def _leading(self, listeners: DataFrame, ranked: DataFrame) -> DataFrame:
+        """For each listener of so many ``artists``, enough top ones to fill a list with unheard."""
+        depth = listeners.withColumn("last", F.col("artists") + (self._places - 1))
         ranks = depth.selectExpr(
             "*", f"explode(sequence(0, last, {_RANKS_PER_ROW})) AS first"
         ).selectExpr(
-            "userid", f"explode(sequence(first, least(last, first + {_RANKS_PER_ROW - 1}))) AS rank"
+            "*", f"explode(sequence(first, least(last, first + {_RANKS_PER_ROW - 1}))) AS rank"
         )
-        return join_on(ranks, ranked.select("rank", "artist"), ["rank"])
+        return join_on(ranks, ranked, ["rank"])
 
     def _best_unheard(self, candidates: DataFrame, order: list) -> DataFrame:
         unheard = candidates.join(self._heard, ["userid", "artist"], "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.affinity import artist_ties, scenes
 from playmart.learning.embeddings import track_vectors
+from playmart.learning.recommendations import Recommender
 from playmart.operators.joins import join_distinct
 from playmart.plans.export import export_plays
 from playmart.plans.incremental import add_facts
@@ -77,8 +78,12 @@ def work(spark, tmp_path_factory):
         tasks = [entry["Task Metrics"] for entry in entries if "Task Metrics" in entry]
         stages = [e["Stage Info"] for e in entries if e["Event"] == "SparkListenerStageCompleted"]
         shuffles = [task["Shuffle Write Metrics"] for task in tasks]
+        by_stage = Counter()
+        for entry, shuffle in zip((e for e in entries if "Task Metrics" in e), shuffles):
+            by_stage[entry["Stage ID"]] += shuffle["Shuffle Records Written"]
         return SimpleNamespace(
             result=result,
+            shuffled_by_stage=by_stage,
             broadcasts=sum("BroadcastExchange" in str(stage["RDD Info"]) for stage in stages),
             shuffled_rows=sum(shuffle["Shuffle Records Written"] for shuffle in shuffles),
             shuffled_bytes=sum(shuffle["Shuffle Bytes Written"] for shuffle in shuffles),
@@ -237,3 +242,11 @@ def test_each_rerun_of_a_load_shuffles_the_events_once(spark, settings, folder,
 
     assert work(reruns).shuffled_rows < 3 * 1.2 * PLAYS
     assert warehouse[SONGPLAYS].read().count() == PLAYS
+
+
+def test_recommendation_candidates_are_shuffled_once(spark, settings, folder, work):
+    settings(NO_BROADCAST)
+    model, listeners = Recommender(Dataset(spark, folder).events), PLAYS // 20
+    done = work(lambda: model.recommendations().collect())
+    assert len(done.result) == 10 * listeners
+    assert sum(rows > 50 * listeners for rows in done.shuffled_by_stage.values()) == 1
