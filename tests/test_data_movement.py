@@ -21,6 +21,7 @@ from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
 from playmart.plans.staging import import_staged
 from playmart.plans.star import Star, StarRules, events_of, songplay_candidates
+from playmart.plans.upkeep_queries import compact_songplays
 from playmart.quality.constraints import join_losses
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS, WIDE_PLAYS
 from playmart.session import small_frame
@@ -250,3 +251,9 @@ def test_recommendation_candidates_are_shuffled_once(spark, settings, folder, wo
     done = work(lambda: model.recommendations().collect())
     assert len(done.result) == 10 * listeners
     assert sum(rows > 50 * listeners for rows in done.shuffled_by_stage.values()) == 1
+
+
+def test_adding_and_compacting_facts_takes_two_shuffles_at_most(spark, settings, folder, work):
+    settings(NO_BROADCAST)
+    done = work(lambda: compact_songplays(spark, folder).collect())
+    assert sum(row.row_count for row in done.result) == PLAYS and done.shuffled_rows < 2.4 * PLAYS
