@@ -36,6 +36,7 @@ from playmart.schemas import (
 from playmart.session import in_parallel, small_frame
 from playmart.sources.dataset import Dataset
 from playmart.sources.deliveries import deliveries
+from playmart.storage.merging import gather
 from playmart.storage.scratch import materialize
 from playmart.storage.spec import TableSpec
 from playmart.storage.warehouse import Warehouse
@@ -97,7 +98,8 @@ def artists_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's columns and sizes once the tables missing beside staged events are made."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse[STAGING_EVENTS].append(Dataset(spark, data_dir).events)
+    staged = warehouse[STAGING_EVENTS]
+    staged.append(gather(staged, Dataset(spark, data_dir).events))
     warehouse.create_tables()
     return warehouse.describe()
 

@@ -21,6 +21,7 @@ from playmart.plans.loading import KeyLayout, load_star
 from playmart.plans.sorted_layout import file_order_report, verify_sorted
 from playmart.plans.staging import import_staged
 from playmart.plans.star import Star, StarRules, events_of, songplay_candidates
+from playmart.plans.star_queries import create_tables
 from playmart.plans.upkeep_queries import compact_songplays
 from playmart.quality.constraints import join_losses
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS, WIDE_PLAYS
@@ -257,3 +258,9 @@ def test_adding_and_compacting_facts_takes_two_shuffles_at_most(spark, settings,
     settings(NO_BROADCAST)
     done = work(lambda: compact_songplays(spark, folder).collect())
     assert sum(row.row_count for row in done.result) == PLAYS and done.shuffled_rows < 2.4 * PLAYS
+
+
+def test_no_task_sorts_a_whole_file_of_events_into_days(spark, settings, folder, work):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
+    done = work(lambda: create_tables(spark, folder).where("row_count > 0").collect())
+    assert {row.row_count for row in done.result} == {PLAYS} and done.most_written < 0.7 * PLAYS
