@@ -31,6 +31,7 @@ from playmart.session import small_frame
 from playmart.storage.buckets import read_bucketed, write_bucketed
 from playmart.storage.files import NO_SUCCESS_FILE, Folder, FreshFolder
 from playmart.storage.spec import TableSpec, ddl
+from playmart.storage.splits import in_small_splits
 
 COMMITS = "_commits"
 
@@ -254,7 +255,9 @@ class Table:
         They keep their ids and their batches. A new ``layout`` takes all of the table's folders.
         """
         head = self._head()
-        rows = self._scan(head, [part for part in head.parts if part.is_in(places)])
+        parts = [part for part in head.parts if part.is_in(places)]
+        # Each task sorts all that it reads before it writes.
+        rows = in_small_splits(self.spark, lambda spark: self._scan(head, parts, spark))
         draft = self._draft(change(rows.where("_current")), layout or self.spec)
         self.publish(draft, replacing=places)
         self._given = layout or self._given
@@ -372,16 +375,18 @@ class Table:
         columns = [*spec.columns, *spec.lineage] if lineage else spec.columns
         return self._scan(head, parts).where(wanted).selectExpr(*(f"`{c}`" for c in columns))
 
-    def _scan(self, head: _Commit, parts: list[_Part]) -> DataFrame:
+    def _scan(
+        self, head: _Commit, parts: list[_Part], spark: SparkSession | None = None
+    ) -> DataFrame:
         """The rows of the parts. One that a later write has replaced is not ``_current``."""
-        spec = head.spec or self._given
+        spark, spec = spark or self.spark, head.spec or self._given
         place = {"write": "string", "verdict": "string"}
         schema = ddl({**spec.columns, **spec.lineage, ADDED_IN: "bigint", **place})
 
         def rows_in(chosen: list[_Part]) -> DataFrame:
             if not chosen:
-                return small_frame(self.spark, [], schema)
-            reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
+                return small_frame(spark, [], schema)
+            reader = spark.read.schema(schema).option("basePath", self._folder.uri)
             return reader.parquet(*(self._folder / part.path for part in chosen))
 
         recent = [p for p in head.parts if p.verdict == _ACCEPTED and p.version > head.settled]

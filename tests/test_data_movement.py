@@ -264,3 +264,12 @@ def test_no_task_sorts_a_whole_file_of_events_into_days(spark, settings, folder,
     settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
     done = work(lambda: create_tables(spark, folder).where("row_count > 0").collect())
     assert {row.row_count for row in done.result} == {PLAYS} and done.most_written < 0.7 * PLAYS
+
+
+def test_a_rewrite_sorts_small_splits(spark, settings, folder, warehouse, work, monkeypatch):
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    staged = warehouse[STAGING_EVENTS]
+    staged.append(Dataset(spark, folder).events)
+    monkeypatch.setattr("playmart.storage.splits.SPLIT_BYTES", 200_000)
+    done = work(lambda: staged.revise(staged.folders(), lambda rows: rows.where("userid != '0'")))
+    assert staged.read().count() == PLAYS - 20 and done.most_written < PLAYS / 5
