@@ -10,9 +10,10 @@ from typing import Literal
 
 from playmart.plans.staging import stage
 from playmart.plans.star import Staged, Star, StarRules
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIME
 from playmart.session import running
 from playmart.storage.spec import TableSpec
+from playmart.storage.splits import tasks_for
 from playmart.storage.table import Batch, Draft, Table
 from playmart.storage.warehouse import Warehouse
 
@@ -126,7 +127,10 @@ def run_etl(
 
 
 def _draft(table: Table, star: Star) -> Draft:
-    return table.draft(star.candidates(table.spec))
+    spec = table.spec
+    # There are at most as many moments as events.
+    ranges = tasks_for(star.staged.events) if spec.ranged and spec.name == TIME.name else None
+    return table.draft(star.candidates(spec), ranges)
 
 
 def _finished(drafts: Mapping[str, Future[Draft]]) -> dict[str, Draft]:

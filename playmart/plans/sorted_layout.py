@@ -128,9 +128,9 @@ def _stored_keys(table: Table) -> DataFrame:
     if not rows.inputFiles():
         columns = "table_name string, key string, file_path string, row_index bigint"
         return small_frame(table.spark, [], f"{columns}, run string, misplaced boolean")
-    # Spark puts a file's slice at the end of its name.
+    # Spark puts a file's slice at the end of its name. A cast that fails is slow, so none does.
     in_name = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1)
-    file_slice = F.coalesce(in_name.try_cast("int"), F.lit(0))
+    file_slice = F.coalesce(F.nullif(in_name, F.lit("")).try_cast("int"), F.lit(0))
     path = F.col("_metadata.file_path")
     folder = F.replace(path, F.substring_index(path, "/", -1))
     return rows.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import month_of
 from playmart.operators.joins import join_on
 from playmart.operators.rows import having
+from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch, Table
 
 # The first and the last moment of a stretch of time.
@@ -86,16 +87,17 @@ def append_new(
 ) -> None:
     """Append those of the distinct rows that the table does not hold yet.
 
-    Rows are compared on all columns but the identity, nulls being equal. A table laid out by month
-    is only read at the rows' times, for which ``times`` may give a superset that is cheaper to get.
-    Rows that ``are_distinct`` already are spared a shuffle.
+    Rows are compared on all columns but the identity, nulls being equal. In a table laid out by
+    month or by key, they only meet the rows around their times, for which ``times`` may give a
+    superset that is cheaper to get. Rows that ``are_distinct`` already are spared a shuffle.
     """
     if table.has_taken(batch):
         return
     spec, new = table.spec, rows if are_distinct else rows.distinct()
     if table.folders():
-        if "period" in spec.folders:
-            stored = stored_during(table, time_spans(rows if times is None else times, spec.order))
+        if time := _time_column(spec):
+            spans = time_spans(rows if times is None else times, time)
+            stored = stored_during(table, spans).where(F.isnull(time) | overlaps(spans, time, time))
         else:
             stored = table.read_with_quarantine()
         compared = [column for column in spec.columns if column != spec.identity]
@@ -199,5 +201,12 @@ def _merge(table: Table, places: set[str]) -> None:
         table.revise(places, lambda rows: rows if spec.ranged else rows.repartitionByRange(*order))
 
 
+def _time_column(spec: TableSpec) -> str | None:
+    """The column that dates the rows of a table laid out by month or by key, if there is one."""
+    if spec.ranged:
+        return next((name for name, kind in spec.columns.items() if kind == "timestamp_ntz"), None)
+    return spec.order if "period" in spec.folders else None
+
+
 def _period(time: datetime) -> int:
     return time.year * 100 + time.month

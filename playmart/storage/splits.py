@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -12,9 +13,22 @@ from playmart.session import setting_in_bytes
 # Log records take some twenty times their stored size in a sort.
 SPLIT_BYTES = 16 * 2**20
 
+# What a task gets of rows so narrow that their shuffled size says little about their memory.
+ROWS_PER_TASK = 400_000
+
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks take the rows at ``ROWS_PER_TASK`` each, unless one is enough.
+
+    Left to itself, Spark fills a task by compressed bytes, which can be many millions of moments.
+    A count tells, so this suits rows that are cheap to read twice, such as stored ones.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    return tasks if tasks > 1 else None
+
+
 def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """The rows of the files that ``read`` opens, at about ``SPLIT_BYTES`` per task at most.
 

@@ -262,11 +262,14 @@ class Table:
         self.publish(draft, replacing=places)
         self._given = layout or self._given
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Check each row against the constraints and write it aside, without changing the table."""
+    def draft(self, rows: DataFrame, ranges: int | None = None) -> Draft:
+        """Check each row against the constraints and write it aside, without changing the table.
+
+        A ranged table's rows are cut into so many ``ranges``; by default Spark goes by their size.
+        """
         if self.stored_spec() not in (None, self.spec):
             raise ValueError(f"{self._folder.uri} holds another table: {self.stored_spec()}")
-        return self._draft(self._screen(rows) if self._screen else rows, self.spec)
+        return self._draft(self._screen(rows) if self._screen else rows, self.spec, ranges)
 
     def publish(
         self,
@@ -314,10 +317,10 @@ class Table:
             unused += [part.path for part in found - set(head.parts) if part.write in writes]
         return [self._folder / name for name in sorted(unused)]
 
-    def _draft(self, rows: DataFrame, spec: TableSpec) -> Draft:
+    def _draft(self, rows: DataFrame, spec: TableSpec, ranges: int | None = None) -> Draft:
         head = self._head()
         added_in = ADDED_IN if ADDED_IN in rows.columns else f"{head.version + 1}L AS {ADDED_IN}"
-        rows = _arranged(spec.conform(rows, added_in, lineage=True), spec)
+        rows = _arranged(spec.conform(rows, added_in, lineage=True), spec, ranges)
         if spec.identity:
             # No shuffle follows, so a task that runs again hands out the same range of ids.
             rows = rows.withColumn(spec.identity, F.coalesce(spec.identity, _new_id(head.next_id)))
@@ -423,7 +426,7 @@ def _new_id(first: int) -> Column:
     return F.expr(f"shiftleft(bigint(spark_partition_id()), {_LANE_BITS}) + {first} + ({row})")
 
 
-def _arranged(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _arranged(rows: DataFrame, spec: TableSpec, ranges: int | None) -> DataFrame:
     """Deal a ranged table's rows to tasks. Ranges are cut over whole rows, so a key can span many.
 
     Rows that still lack their ids are in the order of the distribution column, and get rising ids.
@@ -431,4 +434,6 @@ def _arranged(rows: DataFrame, spec: TableSpec) -> DataFrame:
     if not spec.ranged:
         return rows
     leading = [spec.slice_number(), spec.key, spec.distribution] if spec.slices else []
+    if ranges:
+        return rows.repartitionByRange(ranges, *leading, *spec.columns)
     return rows.repartitionByRange(*leading, *spec.columns)

@@ -22,6 +22,7 @@ from playmart.storage.exports import Export
 from playmart.storage.files import Folder
 from playmart.storage.scratch import scratch_folder
 from playmart.storage.spec import TableSpec
+from playmart.storage.splits import tasks_for
 from playmart.storage.table import COMMITS, Table
 
 ALL_TABLES = (*STAGING_TABLES, *STAR_TABLES)
@@ -119,36 +120,40 @@ class Warehouse:
 
     def row_counts(self, specs: Iterable[TableSpec] = ALL_TABLES) -> DataFrame:
         """Per table, the stored and the quarantined rows, counted in the files as they are now."""
-        return self._keys(specs).groupBy("table_name").agg(*_row_totals())
+        return self._rows(specs).groupBy("table_name").agg(*_row_totals())
 
     def key_counts(self, specs: Iterable[TableSpec] = STAR_TABLES) -> DataFrame:
         """``row_counts`` with the number of different keys, which is lower where keys repeat."""
-        rows = self._keys(specs)
-        keys = [column for column in rows.columns if column.startswith("key_")]
-        per_key = rows.groupBy("table_name", *keys).agg(*_row_totals())
-        stored_keys = F.expr("count_if(row_count > 0) AS distinct_keys")
-        return per_key.groupBy("table_name").agg(*_row_totals(), stored_keys)
+        specs = list(specs)
+        counts = union_all([self._rows(specs), *(_key_shares(self[spec]) for spec in specs)])
+        stored_keys = F.expr("coalesce(sum(keys), 0) AS distinct_keys")
+        return counts.groupBy("table_name").agg(*_row_totals(), stored_keys)
 
     def _found(self) -> list[Table]:
         """The tables with a commit here, dropped ones too, opened by their name alone."""
         logs = Folder(self.spark, self.location).glob(f"*/{COMMITS}")
         return [Table(self.spark, self.location, TableSpec(log.split("/")[0], {})) for log in logs]
 
-    def _keys(self, specs: Iterable[TableSpec]) -> DataFrame:
-        """A row for each stored or quarantined row, and one per table that counts as neither.
-
-        Keys of different types get a column each, so that one aggregation serves all tables.
-        """
+    def _rows(self, specs: Iterable[TableSpec]) -> DataFrame:
+        """A row for each stored or quarantined row, and one per table that counts as neither."""
         specs = list(specs)
         blanks = [(spec.name, 0, 0) for spec in specs]
         parts = [small_frame(self.spark, blanks, "table_name string, row_count int, rejected int")]
         for spec in specs:
             table, name = self[spec], f"'{spec.name}' AS table_name"
-            key = f"{spec.key} AS key_{spec.columns[spec.key]}"
-            parts.append(table.read().selectExpr(name, "1 AS row_count", key))
+            parts.append(table.read().selectExpr(name, "1 AS row_count"))
             parts.append(table.quarantine().selectExpr(name, "1 AS rejected"))
         return union_all(parts)
 
 
+def _key_shares(table: Table) -> DataFrame:
+    """Rows whose ``keys`` add up to the number of the table's different keys, null being one."""
+    spec = table.spec
+    keys, name = table.read().select(spec.key).toDF("key"), f"'{spec.name}' AS table_name"
+    if spec.columns[spec.key] == "timestamp_ntz" and (tasks := tasks_for(keys)):
+        keys = keys.repartition(tasks, "key")
+    return keys.distinct().selectExpr(name, "count(*) AS keys")
+
+
 def _row_totals() -> list[Column]:
     return [F.sum(count).alias(count) for count in ("row_count", "rejected")]

@@ -90,6 +90,7 @@ def work(spark, tmp_path_factory):
             shuffled_rows=sum(shuffle["Shuffle Records Written"] for shuffle in shuffles),
             shuffled_bytes=sum(shuffle["Shuffle Bytes Written"] for shuffle in shuffles),
             most_shuffled=max(shuffle["Shuffle Records Written"] for shuffle in shuffles),
+            most_fetched=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
             most_written=max(task["Output Metrics"]["Records Written"] for task in tasks),
             most_memory=max(task["Peak Execution Memory"] for task in tasks),
         )
@@ -273,3 +274,30 @@ def test_a_rewrite_sorts_small_splits(spark, settings, folder, warehouse, work,
     monkeypatch.setattr("playmart.storage.splits.SPLIT_BYTES", 200_000)
     done = work(lambda: staged.revise(staged.folders(), lambda rows: rows.where("userid != '0'")))
     assert staged.read().count() == PLAYS - 20 and done.most_written < PLAYS / 5
+
+
+def test_moments_are_sorted_in_bounded_ranges(spark, folder, warehouse, work, monkeypatch):
+    monkeypatch.setattr("playmart.storage.splits.ROWS_PER_TASK", 1000)
+    star = Star.over(spark, folder)
+    done = work(lambda: load_star(warehouse, star, tables=[TIME], layout=KeyLayout()))
+    found = verify_sorted([warehouse[TIME]]).first()
+    assert (found.row_count, found.order_breaks, found.overlapping_pairs) == (PLAYS, 0, 0)
+    assert done.most_written < 2000
+
+
+def test_moments_are_counted_in_bounded_shares(spark, folder, warehouse, work, monkeypatch):
+    monkeypatch.setattr("playmart.storage.splits.ROWS_PER_TASK", 2000)
+    for _ in range(2):
+        load_star(warehouse, Star.over(spark, folder), tables=[TIME])
+    done = work(lambda: rows_of(warehouse.key_counts([TIME, USERS])))
+    assert done.result == [("time", 2 * PLAYS, 0, PLAYS), ("users", 0, 0, 0)]
+    assert done.most_fetched < 3000
+
+
+def test_new_facts_meet_only_the_sliced_ones_around_them(spark, settings, folder, warehouse, work):
+    settings(NO_BROADCAST)
+    data = Dataset(spark, folder)
+    warehouse.lay_out_star(4)
+    add_facts(warehouse, data.events.where("userid != '1'"), data.songs)
+    done = work(lambda: add_facts(warehouse, data.events.where("userid IN ('0', '1')"), data.songs))
+    assert warehouse[SONGPLAYS].read().count() == PLAYS and done.shuffled_rows < PLAYS / 5
