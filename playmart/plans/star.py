@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.conversion import whole_seconds
@@ -126,11 +126,14 @@ def songplay_candidates(
         return project(played.join(catalog, list(MATCH_KEY)), columns).distinct()
     # Texts of steady length come first, which makes the shuffled rows more alike and so smaller.
     listener = [column for column in columns if column not in (*taken, "ts")]
-    played = having(keyed_events(chosen), *MATCH_KEY).select(*listener, *MATCH_KEY, "ts")
+    played = having(keyed_events(chosen), *MATCH_KEY).select(*listener, _match_text(), "ts")
+    # Rows are compressed in the order in which they are sent, so a listener's go side by side.
+    played = played.sortWithinPartitions(F.hash("useragent"), "userid")
     # Songs that merely share a hash count as listed twice, which changes none of their facts.
-    hashed = having(catalog, *MATCH_KEY).withColumn("_song", F.xxhash64(*taken))
+    listed = having(catalog, *MATCH_KEY).select(*taken, _match_text())
+    hashed = listed.withColumn("_song", F.xxhash64(*taken))
     marked = with_group_value(hashed, ["_song"], F.expr("count(*) > 1 AS twice"))
-    matches = join_distinct(played, marked, MATCH_KEY)
+    matches = join_distinct(played, marked, ["_match"])
     once, twice = (project(matches.where(test), columns) for test in ("NOT twice", "twice"))
     return once.union(twice.distinct())
 
@@ -247,3 +250,9 @@ class Star:
 
     def _keeps_one_per_key(self, spec: TableSpec) -> bool:
         return self.rules.one_per_key and spec.name in (USERS.name, SONGS.name, ARTISTS.name)
+
+
+def _match_text() -> Column:
+    """A match key without nulls as one text, cheaper to shuffle and sort. No two keys share one."""
+    # If it could be null, Spark would filter one use of the catalog and shuffle that apart.
+    return F.expr("concat_ws(' ', seconds, octet_length(artist), artist, song) AS _match")

@@ -150,6 +150,11 @@ def _key_shares(table: Table) -> DataFrame:
     """Rows whose ``keys`` add up to the number of the table's different keys, null being one."""
     spec = table.spec
     keys, name = table.read().select(spec.key).toDF("key"), f"'{spec.name}' AS table_name"
+    if spec.columns[spec.key] == "bigint":
+        # Ids are handed out in runs, so 64 neighbours are shuffled as the bits of one number.
+        bits = F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")
+        words = keys.groupBy(F.shiftright("key", 6)).agg(bits)
+        return words.selectExpr(name, "sum(coalesce(bit_count(bits), 1)) AS keys")
     if spec.columns[spec.key] == "timestamp_ntz" and (tasks := tasks_for(keys)):
         keys = keys.repartition(tasks, "key")
     return keys.distinct().selectExpr(name, "count(*) AS keys")

@@ -28,8 +28,9 @@ from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, US
 from playmart.session import small_frame
 from playmart.sources.dataset import Dataset
 from playmart.storage.merging import delete_matching
+from playmart.storage.spec import TableSpec
 from playmart.streaming.replay import replay_events
-from tests.support import at, event, rows_of, song, write_dataset
+from tests.support import at, event, events_frame, rows_of, song, songs_frame, write_dataset
 
 PLAYS = 12_000
 TRACKS = 150
@@ -301,3 +302,32 @@ def test_new_facts_meet_only_the_sliced_ones_around_them(spark, settings, folder
     add_facts(warehouse, data.events.where("userid != '1'"), data.songs)
     done = work(lambda: add_facts(warehouse, data.events.where("userid IN ('0', '1')"), data.songs))
     assert warehouse[SONGPLAYS].read().count() == PLAYS and done.shuffled_rows < PLAYS / 5
+
+
+def test_runs_of_ids_are_counted_without_shuffling_each(spark, warehouse, work):
+    spec, odd = TableSpec("ids", {"id": "bigint"}), [None, None, -(2**63), -64, -1, 63, 2**63 - 1]
+    warehouse[spec].append(spark.range(PLAYS).union(small_frame(spark, zip(odd), "id bigint")))
+    done = work(lambda: rows_of(warehouse.key_counts([spec])))
+    assert done.result == [("ids", PLAYS + 7, 0, PLAYS + 5)] and done.shuffled_rows < PLAYS / 20
+
+
+def test_matching_does_not_pay_for_the_user_agent_of_each_play(spark, settings, work):
+    settings(NO_BROADCAST)
+    # The agents are digests, made up for the test so that only their repeats compress.
+    listeners = spark.range(0, PLAYS, 1, 1).selectExpr(
+        "string(id) AS sessionid", "sha2(string(id % 500), 512) AS useragent"
+    )
+    events = listeners.crossJoin(
+        F.broadcast(events_frame(spark, [event()]).drop(*listeners.columns))
+    )
+    done = work(lambda: songplay_candidates(events, songs_frame(spark, [song()])).collect())
+    assert len(done.result) == PLAYS and done.shuffled_bytes < 50 * PLAYS
+
+
+def test_names_that_run_together_alike_do_not_match(spark, settings):
+    settings(NO_BROADCAST)
+    names = [("ab", "c"), ("a", "bc"), ("", "abc"), ("a b", "c"), ("a", "b c"), ("1 a", "bc")]
+    events = [event(artist=a, song=b, userid=str(n)) for n, (a, b) in enumerate(names)]
+    songs = [song(artist_name=a, title=b, song_id=str(n)) for n, (a, b) in enumerate(names)]
+    facts = songplay_candidates(events_frame(spark, events), songs_frame(spark, songs))
+    assert rows_of(facts, "user_id", "song_id") == [(str(n), str(n)) for n in range(len(names))]
