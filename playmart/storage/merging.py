@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from itertools import product
 
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import month_of
-from playmart.operators.joins import join_on
+from playmart.operators.joins import join_on, will_be_broadcast
 from playmart.operators.rows import having
+from playmart.storage.scratch import materialized
 from playmart.storage.spec import TableSpec
 from playmart.storage.table import Batch, Table
 
@@ -94,15 +96,19 @@ def append_new(
     if table.has_taken(batch):
         return
     spec, new = table.spec, rows if are_distinct else rows.distinct()
-    if table.folders():
+    if not table.folders():
+        table.append(new, batch)
+        return
+    with ExitStack() as scratch:
         if time := _time_column(spec):
             spans = time_spans(rows if times is None else times, time)
             stored = stored_during(table, spans).where(F.isnull(time) | overlaps(spans, time, time))
+            if times is not None and not will_be_broadcast(stored):
+                stored = scratch.enter_context(_at_moments(stored, times, time))
         else:
             stored = table.read_with_quarantine()
         compared = [column for column in spec.columns if column != spec.identity]
-        new = join_on(new, stored, compared, "left_anti")
-    table.append(new, batch)
+        table.append(join_on(new, stored, compared, "left_anti"), batch)
 
 
 def rewrite(
@@ -201,6 +207,23 @@ def _merge(table: Table, places: set[str]) -> None:
         table.revise(places, lambda rows: rows if spec.ranged else rows.repartitionByRange(*order))
 
 
+@contextmanager
+def _at_moments(stored: DataFrame, times: DataFrame, time: str) -> Iterator[DataFrame]:
+    """The stored rows, without those at other moments than ``times`` if few moments are shared.
+
+    A few late rows stretch a batch over weeks of stored ones, hardly any of which it repeats. Those
+    that it may repeat are written down, so that Spark knows they are few and sends them to it.
+    """
+    sides = stored.selectExpr(time, "1 AS side").union(times.selectExpr(time, "2 AS side"))
+    moments = sides.groupBy(time).agg(F.expr("min(side) < max(side) AS is_shared"))
+    with materialized(moments.where("is_shared").select(time), "moments") as shared:
+        if will_be_broadcast(shared):
+            with materialized(join_on(stored, shared, [time], "left_semi"), "repeatable") as few:
+                yield few
+        else:
+            yield stored
+
+
 def _time_column(spec: TableSpec) -> str | None:
     """The column that dates the rows of a table laid out by month or by key, if there is one."""
     if spec.ranged:

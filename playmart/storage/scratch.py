@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +34,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, at whose end the files are removed."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.discard()
+
+
 def materialize_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     """``materialize`` in buckets, so that grouping or joining by the key needs no shuffle.
 

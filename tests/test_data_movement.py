@@ -331,3 +331,15 @@ def test_names_that_run_together_alike_do_not_match(spark, settings):
     songs = [song(artist_name=a, title=b, song_id=str(n)) for n, (a, b) in enumerate(names)]
     facts = songplay_candidates(events_frame(spark, events), songs_frame(spark, songs))
     assert rows_of(facts, "user_id", "song_id") == [(str(n), str(n)) for n in range(len(names))]
+
+
+def test_late_plays_do_not_shuffle_the_facts_between_them(spark, settings, folder, warehouse, work):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "24k"})
+    data, facts = Dataset(spark, folder), warehouse[SONGPLAYS]
+    is_late = F.expr("userid % 100 = 1")
+    add_facts(warehouse, data.events.where(~is_late), data.songs)
+    before = rows_of(facts.read())
+    late = data.events.where(is_late | F.expr("userid % 100 = 99"))
+    done = work(lambda: add_facts(warehouse, late, data.songs))
+    assert set(before) < set(rows_of(facts.read())) and done.shuffled_bytes < 20 * PLAYS
+    assert rows_of(facts.read().drop("songplay_id")) == rows_of(Star(data).facts)
